@@ -58,7 +58,7 @@ def syntax_repairs(text: Sql) -> Sql:
         "combined_json_normalization": _drop_trailing_commas(_quote_values(_quote_names("broken"))),
     }
     listed = ", ".join(candidate(rewrite, step) for step, rewrite in rewrites.items())
-    changed = f"filter(array({listed}), rewrite -> rewrite.text <> broken)"
+    changed = f"filter(array({listed}), (rewrite, place) -> place = 0 OR rewrite.text <> broken)"
     return f"IF({opens_like_object(text)}, {let('broken', trimmed(text), changed)}, array())"
 
 
@@ -89,9 +89,7 @@ def record_repairs(text: Sql) -> Sql:
     requoted = f"""IF(contains(sent, '"'), NULL, replace(sent, {lit("'")}, '"'))"""
     rewrites = {
         "normalized_wrapped_json_string": unwrapped,
-        "removed_trailing_commas": (
-            f"IF({matches('sent', _TRAILING_COMMA)}, {_drop_trailing_commas('sent')}, NULL)"
-        ),
+        "removed_trailing_commas": _drop_trailing_commas("sent"),
         "replaced_single_quotes_json": requoted,
         "normalized_wrapped_json_and_removed_trailing_commas": _drop_trailing_commas(unwrapped),
     }

@@ -34,7 +34,8 @@ def iso_clock(text: Sql) -> Sql:
         "IF(year(shifted) >= 1 AND year(shifted) <= 9999, shifted, NULL)",
     )
     return f"""CASE WHEN NOT {matches_whole(text, _ISO_TIME)} THEN NULL
-        WHEN endswith({text}, 'Z') AND contains({text}, '-') THEN try_cast({text} AS TIMESTAMP_NTZ)
+        WHEN endswith({text}, 'Z') AND contains({text}, '-')
+            THEN try_cast(replace({text}, 'Z', '') AS TIMESTAMP_NTZ)
         ELSE {clock} END"""
 
 

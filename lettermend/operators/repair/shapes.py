@@ -1,7 +1,7 @@
 """Rules for values of the wrong shape: lists, records and scalars in each other's place."""
 
-from lettermend.functions import field_types, json_values
-from lettermend.functions.field_types import CHECKED_TYPES, NUMBER_TYPES
+from lettermend.functions import field_types, json_values, numeric
+from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES
 from lettermend.functions.json_values import NULL, is_container, is_missing, is_string
 from lettermend.functions.sql import Sql, compact, let, one_of
 from lettermend.operators import cells, hints
@@ -121,11 +121,13 @@ def drop_incomplete_records(catalog: Catalog) -> Rule:
 def _converted_item() -> Sql:
     """`item` as a value of the repeated field's type; null if it cannot be converted."""
     readable = f"""kind = 'string' OR kind = 'boolean' AND field.type = 'BOOL'
-        OR kind = 'number' AND {one_of("field.type", NUMBER_TYPES)}"""
+        OR kind = 'number' AND {one_of("field.type", DECIMAL_TYPES)}"""
     coerced = field_types.coerced_text("field.type", json_values.text_of("item"))
     standard_text = f"""coalesce(
         CASE WHEN kind = 'number' AND field.type = 'INT64'
                 THEN string({field_types.integer_of("item")})
+            WHEN kind = 'number' AND field.type = 'FLOAT64'
+                THEN IF(isnull({numeric.finite_double("item")}), NULL, item)
             WHEN {readable} THEN {coerced} END,
         IF(field.type = 'TIMESTAMP' AND kind <> 'boolean', failed_at, NULL))"""
     converted = f"""CASE

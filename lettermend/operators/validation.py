@@ -18,9 +18,10 @@ _REASON_PARTS = 5
 # What the value of `node` should have been, or null if it is fine.
 _EXPECTED = f"""CASE
     WHEN isnull(node.value) THEN NULL
+    WHEN node.value = 'null' AND NOT node.item
+        THEN IF(node.field.repeated AND node.level = 0, 'list', NULL)
     WHEN node.field.repeated AND NOT node.item
         THEN IF({json_values.is_list("node.value")}, NULL, 'list')
-    WHEN node.value = 'null' AND NOT node.item THEN NULL
     WHEN node.field.type = 'RECORD' THEN IF({json_values.is_record("node.value")}, NULL, 'record')
     WHEN node.value = 'null' OR NOT {field_types.fits("node.field.type", "node.value")}
         THEN node.field.declared_type END"""

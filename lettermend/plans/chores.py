@@ -4,6 +4,8 @@ Each is identified by its name and the settings' time, so running it again for t
 finishes whatever writes are missing and repeats none.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +103,7 @@ def merge_storable(warehouse: Warehouse, table_id: str, whole_rows: bool) -> Non
     catalog = warehouse.catalog
     rows = validation.storable(targets.addressed_to(_due(warehouse), catalog, table_id), catalog)
     name = "merge-rows" if whole_rows else "merge-patches"
-    _merge(warehouse, table_id, rows, whole_rows, _write_id(name, warehouse))
+    _merge(warehouse, table_id, rows, _write_id(name, warehouse), whole_rows)
 
 
 def merge_after_outage(warehouse: Warehouse, table_id: str) -> None:
@@ -110,7 +112,7 @@ def merge_after_outage(warehouse: Warehouse, table_id: str) -> None:
     stranded = _unguarded(warehouse, _due(warehouse)).where("operational")
     storable = validation.storable(targets.addressed_to(stranded, catalog, table_id), catalog)
     with staged(storable.select("payload", *FAILURE_ORDER)) as rows:
-        _merge(warehouse, table_id, rows, False, write_id)
+        _merge(warehouse, table_id, rows, write_id, whole_rows=False)
         replayed = verdict(decisions.REPLAY, lit(decisions.DIRECT_MERGE_FIX))
         _stamp(warehouse, with_verdict(rows, replayed), write_id)
 
@@ -133,7 +135,7 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
         )
     )
     storable = checked.where("storable")
-    _merge(warehouse, table_id, storable, True, write_id)
+    _merge(warehouse, table_id, storable, write_id, whole_rows=True)
     _stamp(warehouse, with_verdict(storable, verdict(decisions.REPLAY, "''")), write_id)
 
     winners = storable.groupBy("key").agg(F.expr(f"max({FAILURE_PLACE}).dlq_id AS winner"))
@@ -146,10 +148,13 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
     )
 
 
-def replay_conversion_failures(warehouse: Warehouse, table_id: str) -> None:
+def replay_conversion_failures(
+    warehouse: Warehouse, table_id: str, columns: Collection[str] | None = None
+) -> None:
     """Replay a target's type-conversion failures with no repair but coercing their strings.
 
     Letters with unknown fields, or that still cannot be stored, are archived instead.
+    ``columns`` fixes the columns that the last accepted letter of a key sets.
     """
     settings, catalog = warehouse.settings, warehouse.catalog
     write_id = _write_id(f"replay-conversions-{table_id}", warehouse)
@@ -173,7 +178,8 @@ def replay_conversion_failures(warehouse: Warehouse, table_id: str) -> None:
         rejected = outcomes.where("isnotnull(discard_reason)")
         discards = rejected.withColumn("decision", F.lit(decisions.DISCARD))
         warehouse.archive.append(side_tables.archive_rows(discards, settings), write_id)
-        _merge(warehouse, table_id, outcomes.where("isnull(discard_reason)"), True, write_id)
+        accepted = outcomes.where("isnull(discard_reason)")
+        _merge(warehouse, table_id, accepted, write_id, whole_rows=True, columns=columns)
 
 
 def _write_id(name: str, warehouse: Warehouse) -> str:
@@ -193,10 +199,16 @@ def _unguarded(warehouse: Warehouse, letters: DataFrame) -> DataFrame:
 
 
 def _merge(
-    warehouse: Warehouse, table_id: str, rows: DataFrame, whole_rows: bool, write_id: str
+    warehouse: Warehouse,
+    table_id: str,
+    rows: DataFrame,
+    write_id: str,
+    whole_rows: bool,
+    columns: Collection[str] | None = None,
 ) -> None:
+    table, target = warehouse.target(table_id), warehouse.catalog.targets[table_id]
     marked = rows.withColumn("whole_row", F.lit(whole_rows))
-    merge.merge_into(warehouse.target(table_id), warehouse.catalog.targets[table_id], marked, write_id)
+    merge.merge_into(table, target, marked, write_id, columns)
 
 
 def _stamp(warehouse: Warehouse, verdicts: DataFrame, write_id: str) -> None:

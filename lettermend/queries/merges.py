@@ -9,6 +9,7 @@ from lettermend.queries.deployment import (
     FANOUT_FIELDS,
     ORDERS,
     PAYMENTS,
+    READING_COLUMNS,
     READINGS,
     due_letters,
     for_reading,
@@ -91,5 +92,5 @@ def merge_with_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_type_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coerce, validate and merge the readings that failed on a conversion; return the table."""
     warehouse = for_writing(spark, sf_dir)
-    chores.replay_conversion_failures(warehouse, READINGS)
+    chores.replay_conversion_failures(warehouse, READINGS, READING_COLUMNS)
     return warehouse.target(READINGS).scan()

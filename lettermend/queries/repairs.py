@@ -18,6 +18,7 @@ from lettermend.queries.deployment import FANOUT_FIELDS, PAYMENTS, for_reading
 from lettermend.sources.catalog import Field
 from lettermend.sources.warehouse import Warehouse
 
+_LISTED_TYPES = ("STRING", "INT64", "BOOL", "TIMESTAMP", "RECORD")
 _CELL_ACTION = ("dlq_id", "field_name", "action")
 _VALUE_JSON = "coalesce(value, 'null') AS value_json"
 
@@ -193,7 +194,9 @@ def normalize_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def normalize_repeated_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each repeated field as a list of converted items, with the positions that did not convert."""
-    letters = _addressed(for_reading(spark, sf_dir), lambda field: field.repeated)
+    letters = _addressed(
+        for_reading(spark, sf_dir), lambda field: field.repeated and field.type in _LISTED_TYPES
+    )
     return shapes.NORMALIZE_LISTS.proposals(letters).selectExpr(
         "dlq_id",
         "field_name",
