@@ -1,7 +1,8 @@
-"""The command line: ``python -m lettermend replay|stream ...``."""
+"""The command line: ``python -m lettermend replay|stream|query ...``."""
 
 import argparse
 import json
+import logging
 import os
 from collections.abc import Sequence
 from dataclasses import fields
@@ -10,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from lettermend.plans.replay import replay
+from lettermend.queries import ready_made
 from lettermend.session import build_session
 from lettermend.settings import Settings, SettingsError, environment_settings, parse_settings_file
 from lettermend.sources import layouts
@@ -32,6 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code. Settings are checked before any table is read."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(options.log_level)
+    if options.command == "query":
+        return _query(options)
     try:
         settings = _settings(options)
     except (SettingsError, OSError) as error:
@@ -52,6 +58,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return EXIT_FAILED_LETTERS if counters["failed"] else 0
 
 
+def _query(options: argparse.Namespace) -> int:
+    result = ready_made()[options.name](_session(), options.tables)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = _Parser(prog="lettermend", description="Repair and replay dead letters.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -59,8 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("stream", help="replay letters as they arrive", allow_abbrev=False)
     stream.add_argument("--arrivals", required=True, help="folder in which letter files land")
     stream.add_argument("--interval", help='keep running, with a batch every, say, "1 minute"')
-    for command in (batch, stream):
+    query = commands.add_parser("query", help="run a ready-made query")
+    query.add_argument("name", choices=ready_made(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--output", help="new folder for the result; by default its top is shown")
+    for command in (batch, stream, query):
         command.add_argument("--tables", required=True, help="folder of the Parquet tables")
+        command.add_argument("--log-level", default="INFO", choices=("INFO", "WARNING", "ERROR"))
+    for command in (batch, stream):
         command.add_argument("--state", help="folder for everything that the job writes")
         command.add_argument("--settings", help="JSON or YAML settings file")
         overrides = command.add_argument_group("settings, which override file and environment")

@@ -6,7 +6,7 @@ A value *fits* a type if it can be stored as it is. A string that does not fit m
 
 from lettermend.functions import json_values, numeric, temporal
 from lettermend.functions.sql import Sql, constant, let, one_of
-from lettermend.functions.text import matches, matches_whole, trimmed
+from lettermend.functions.text import matches, matches_whole, replaced, trimmed
 
 DECIMAL_TYPES = tuple(numeric.DECIMAL_LIMITS)
 NUMBER_TYPES = ("INT64", "FLOAT64", *DECIMAL_TYPES)
@@ -20,6 +20,8 @@ _BOOLEANS = {
     **dict.fromkeys(("false", "f", "no", "n", "0"), False),
 }
 
+_PLAIN_AMOUNT = r"[1-9]\d{0,28}(?:\.\d{1,9})?"
+
 
 def fits(field_type: Sql, value: Sql) -> Sql:
     """Whether a non-null value can be stored, as it is, in a scalar field of the type."""
@@ -77,7 +79,13 @@ def coerced_text(field_type: Sql, text: Sql) -> Sql:
         WHEN {field_type} = 'TIMESTAMP' THEN concat(clock, 'Z')
         WHEN {field_type} = 'DATETIME' THEN clock
         ELSE coalesce(string({temporal.plain_date("bare")}), left(clock, 10)) END"""
+    without_zeros = replaced("bare", r"\.0+$|(\..*?)0+$", "$1")
+    # The first two branches are short cuts for the commonest strings.
     reading = f"""CASE
+        WHEN {field_type} = 'TIMESTAMP' AND {matches_whole("bare", temporal.STANDARD_TIMESTAMP)}
+            THEN bare
+        WHEN {one_of(field_type, DECIMAL_TYPES)} AND {matches_whole("bare", _PLAIN_AMOUNT)}
+            THEN {without_zeros}
         WHEN {one_of(field_type, NUMBER_TYPES)}
             THEN {let("found", numeric.find_number("bare"), number)}
         WHEN {field_type} = 'BOOL' THEN string({_boolean("bare")})

@@ -56,8 +56,12 @@ def struct(**members: Sql) -> Sql:
 
 
 def let(name: str, value: Sql, body: Sql) -> Sql:
-    """Evaluate ``value`` once and make it available to ``body`` as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    """Evaluate ``value`` once and make it available to ``body`` as ``name``.
+
+    SQL has no local variables. A fold over nothing hands its start value straight to its finishing
+    function, without the copying that ``transform`` on an array of one would do.
+    """
+    return f"aggregate(array(), {value}, (start, none) -> start, {name} -> {body})"
 
 
 def compact(items: Sql) -> Sql:

@@ -17,6 +17,14 @@ _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d(?:\.\d{1,6})?"
 # A run of letters other than those that belong in a timestamp.
 _STRAY_WORD = r"(?<![a-z])(?!(?:t|z|utc)(?![a-z]))[a-z]"
 
+# The standard spellings. The day pattern takes every real date but the 29th of February.
+STANDARD_DAY = (
+    r"(?!0000)\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+)
+STANDARD_TIME = rf"{_HOUR}:{_MINUTE}:{_MINUTE}(?:\.(?!0{{6}})\d{{6}})?"
+STANDARD_TIMESTAMP = f"{STANDARD_DAY}T{STANDARD_TIME}Z"
+
 _MICROS = 1_000_000
 _DAY_SECONDS = 86_400
 

@@ -67,13 +67,18 @@ def readings(text: Sql, decoded: Sql, content: Sql) -> Sql:
         array({struct(text=f"string({decoded}.bytes)", steps=f"array({decoded}.step)")},
               {struct(text=f"string({content})", steps=f"array({decoded}.step, {codec})")}),
         layer -> isnotnull(layer.text))"""
-    charset = "IF(is_valid_utf8(layer.text), 'decoded_utf8', 'decoded_utf8_with_replacement')"
-    as_text = struct(text="make_valid_utf8(layer.text)", steps=f"layer.steps || array({charset})")
+
+    def read_as(charset: str, characters: Sql) -> Sql:
+        return struct(text=characters, steps=f"layer.steps || array('decoded_{charset}')")
+
+    as_texts = f"""IF(is_valid_utf8(layer.text), array({read_as("utf8", "layer.text")}), array(
+        {read_as("utf8_with_replacement", "make_valid_utf8(layer.text)")},
+        {read_as("latin1_fallback", "decode(binary(layer.text), 'ISO-8859-1')")}))"""
     cleaned = struct(
         text=replaced("plain.text", STRAY_CONTROL),
         steps="plain.steps || array('sanitized_control_chars')",
     )
     return f"""flatten(transform(
-        array({candidate(text)}) || transform({layers}, layer -> {as_text}),
+        array({candidate(text)}) || flatten(transform({layers}, layer -> {as_texts})),
         plain -> IF({matches("plain.text", STRAY_CONTROL)},
                     array(plain, {cleaned}), array(plain))))"""

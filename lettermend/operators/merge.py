@@ -5,7 +5,7 @@ failure order, each setting only the fields it holds. Then the last whole row of
 applied as one set: it sets every column that any of those last rows holds, null where it has none.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -24,9 +24,9 @@ KEY = payloads.key_of("payload[merge_key]")
 
 
 def upsert(
-    stored: DataFrame, changes: DataFrame, keys: Sequence[str], assignments: Mapping[str, Sql]
+    stored: DataFrame, changes: DataFrame, key: str, assignments: Mapping[str, Sql]
 ) -> DataFrame:
-    """The stored rows after a MERGE with changes that are unique by ``keys``.
+    """The stored rows after a MERGE with changes that are unique by ``key``.
 
     ``assignments`` gives a column's value from the structs ``old`` and ``new``, where ``old`` is
     null for an inserted row. Other columns keep their value.
@@ -35,8 +35,8 @@ def upsert(
     only split the former when many stored rows share a key.
     """
     old, new = stored.selectExpr("struct(*) AS old"), changes.selectExpr("struct(*) AS new")
-    same_key = F.expr(" AND ".join(f"old.{column(key)} = new.{column(key)}" for key in keys))
-    stored_keys = stored.selectExpr(*map(column, keys)).distinct().selectExpr("struct(*) AS old")
+    same_key = F.expr(f"old.{column(key)} = new.{column(key)}")
+    stored_keys = stored.selectExpr(column(key)).distinct().selectExpr("struct(*) AS old")
     pairs = old.join(new, same_key, "left").unionByName(
         new.join(stored_keys, same_key, "left_anti"), allowMissingColumns=True
     )
@@ -50,11 +50,7 @@ def upsert(
 
 
 def merge_into(
-    table: Table,
-    target: Target,
-    rows: DataFrame,
-    write_id: str,
-    columns: Collection[str] | None = None,
+    table: Table, target: Target, rows: DataFrame, write_id: str, columns: Collection[str] = ()
 ) -> None:
     """Merge storable rows (``payload``, ``whole_row`` and failure order) into a target's table.
 
@@ -69,9 +65,9 @@ def merge_into(
         written = {target.merge_key, *(columns or (row.name for row in held))}
         assignments = {field.name: _assignment(field.name, written) for field in target.fields}
         table.update(
-            changes.selectExpr(column(target.merge_key)),
-            lambda stored: upsert(stored, changes, [target.merge_key], assignments),
+            lambda stored: upsert(stored, changes, target.merge_key, assignments),
             write_id,
+            keys=changes.selectExpr(column(target.merge_key)),
         )
 
 

@@ -55,9 +55,9 @@ def park(
             **{name: f"IF(isnull(old), {value}, old.{name})" for name, value in on_insert.items()},
         }
         table.update(
-            changes.select("pending_key"),
-            lambda stored: upsert(stored, changes, ["pending_key"], assignments),
+            lambda stored: upsert(stored, changes, "pending_key", assignments),
             write_id,
+            keys=changes.select("pending_key"),
         )
 
 

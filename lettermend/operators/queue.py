@@ -59,9 +59,9 @@ class Queue:
     def stamp(self, verdicts: DataFrame, write_id: str) -> None:
         """Record verdicts, at most one for each ``dlq_id``, on the rows that are still open."""
         self._table.update(
-            verdicts.select("dlq_id"),
             lambda stored: self._stamped(stored, verdicts),
             write_id,
+            keys=verdicts.select("dlq_id"),
             stored_keys=[self._row_id],
         )
 

@@ -26,7 +26,7 @@ def recover(letters: DataFrame, wanted: Sql, repair_json: bool) -> DataFrame:
     found = pin(unpacked, winner=f"IF({lost}, {json_repair.first_object(candidates)}, NULL)")
     return pin(
         found,
-        payload=f"coalesce(payload, {json_values.members('winner.text')})",
+        payload=f"IF(isnull(winner), payload, {json_values.members('winner.text')})",
         recovery_notes="coalesce(winner.steps, array())",
     ).drop("decoded", "inflated", "winner")
 

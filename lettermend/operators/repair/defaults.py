@@ -2,7 +2,7 @@
 
 from lettermend.functions import field_types, temporal
 from lettermend.functions.json_values import NULL, in_quotes, is_missing
-from lettermend.functions.sql import Sql, let, lit
+from lettermend.functions.sql import Sql, lit
 from lettermend.functions.text import trimmed
 from lettermend.operators import hints
 from lettermend.operators.cells import HELD, fields_where
@@ -13,12 +13,12 @@ FAILURE_TIME = in_quotes("failed_at")
 _TAKES_FAILURE_TIME = "field.type = 'TIMESTAMP' AND isnotnull(failed_at)"
 _FILLED_WITH_TIME = note("filled_missing_{field}_from_failed_timestamp")
 _FILLED_WITH_TEXT = note("filled_missing_{field}_with_default_empty_string")
-_IS_REPORTED = f"isnull({HELD}) AND array_contains(reported, field.name)"
 
 # Give a default to the absent fields that the error details name. Required data is never made up.
 FILL_REPORTED = Rule(
     applies="contains(error_details, '[')",
-    visits=let("reported", hints.missing_fields(), fields_where(_IS_REPORTED)),
+    given={"reported_missing": hints.missing_fields()},
+    visits=fields_where(f"array_contains(reported_missing, field.name) AND isnull({HELD})"),
     edit=f"""CASE
         WHEN {_TAKES_FAILURE_TIME} THEN {edit("reported", _FILLED_WITH_TIME, to=FAILURE_TIME)}
         WHEN field.required THEN NULL
@@ -53,7 +53,7 @@ def _partition_edit() -> Sql:
         isnull({temporal.plain_date(trimmed("cell.text"))}),
         isnull({field_types.clock_of("value")}))"""
     return f"""CASE
-        WHEN field.name = {hints.partition_column()} THEN {reset("forced")}
+        WHEN field.name = partition_column THEN {reset("forced")}
         WHEN {is_missing("value")} THEN {reset("filled")}
         WHEN {is_unusable} THEN {reset("repaired")} END"""
 
@@ -62,6 +62,7 @@ def _partition_edit() -> Sql:
 REPAIR_PARTITION_COLUMNS = Rule(
     applies=f"""isnotnull(failed_timestamp)
         AND ({hints.error_is("PARTITION_ERROR")} OR {hints.error_says("partition")})""",
+    given={"partition_column": hints.partition_column()},
     visits=fields_where(f"field.type IN ('TIMESTAMP', 'DATE') AND isnotnull({HELD})"),
     edit=_partition_edit(),
 )

@@ -8,8 +8,8 @@ time as UTC text. Its edit also sees ``field``, ``value``, and ``cell``: the val
 ``text`` and any of the costlier readings below that the rule asks for.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -35,26 +35,21 @@ _READINGS = {
         {field_types.typed_value("field.type", field_types.coerced_text("field.type", _TEXT))},
         NULL)""",
     # The items of a list, or of a list sent as a string to a repeated field.
-    "items": json_values.items(
-        let(
-            "bare",
-            f"IF(field.repeated, {trimmed(_TEXT)}, value)",
-            f"IF({json_values.is_list('bare')}, bare, NULL)",
-        )
-    ),
-    # A string in a record field, as the object that it stands for and the edit that this took.
-    "record": let(
-        "mended",
-        f"""IF({_IS_STRING} AND field.type = 'RECORD',
-            {json_repair.first_object(json_repair.record_repairs(_TEXT))}, NULL)""",
-        struct(value=json_values.canonical("mended.text"), method="get(mended.steps, 0)"),
-    ),
+    "items": f"""IF({json_values.is_list("value")} OR {_IS_STRING} AND field.repeated,
+        {json_values.items(trimmed(_TEXT))}, NULL)""",
+    # A string in a record field, as the candidate rewrite of it that is a JSON object.
+    "record": f"""IF({_IS_STRING} AND field.type = 'RECORD',
+        {json_repair.first_object(json_repair.record_repairs(_TEXT))}, NULL)""",
 }
 
-# Those of `edits` that set a value, and the payload after them.
-_CHANGES = "filter(edits, one -> isnotnull(one.new))"
-EDITED_PAYLOAD = f"""aggregate({_CHANGES}, payload,
-    (edited, one) -> {json_values.with_member("edited", "one.field.name", "one.new")})"""
+
+def _set_by_edit(payload: Sql) -> Sql:
+    return json_values.with_member(payload, "one.field.name", "one.new")
+
+
+# The payload after the column `edits`.
+EDITED_PAYLOAD = f"""aggregate(edits, payload,
+    (edited, one) -> IF(isnull(one.new), edited, {_set_by_edit("edited")}))"""
 
 
 def edit(action: str, *notes: Sql, to: Sql = "string(NULL)", evidence: Sql = _NO_TEXTS) -> Sql:
@@ -92,15 +87,17 @@ class Rule:
     """One repair.
 
     For letters where ``applies`` holds, ``edit`` is evaluated for each field in ``visits`` and
-    gives an edit or null. ``reads`` names the readings of ``cell`` that it uses. ``letter_note`` is
-    a note about the letter as a whole, or null, and may look at the rule's ``edits``.
+    gives an edit or null. ``given`` are values that it needs once per letter, by name, and
+    ``reads`` the readings of ``cell`` that it uses. ``letter_note`` is a note about the letter as a
+    whole, or null, and may look at the rule's ``edits``.
     """
 
     applies: Sql = "true"
-    visits: Sql = NO_FIELDS
-    edit: Sql = "NULL"
+    given: Mapping[str, Sql] = field(default_factory=dict)
+    visits: Sql | None = None
+    edit: Sql | None = None
     reads: tuple[str, ...] = ()
-    letter_note: Sql = "NULL"
+    letter_note: Sql | None = None
 
     def limited_to(self, condition: Sql) -> "Rule":
         """The same rule for just those fields that meet a condition on ``field``."""
@@ -108,7 +105,7 @@ class Rule:
 
     def with_edits(self, letters: DataFrame) -> DataFrame:
         """The letters that the rule applies to, with its ``edits`` as an array."""
-        applicable = _with_context(letters).where(self.applies)
+        applicable = _with_context(letters.where(self.applies), [self])
         return pin(applicable, edits=_edits(self.visits, self.edit, self.reads))
 
     def proposals(self, letters: DataFrame, every_letter: bool = False) -> DataFrame:
@@ -116,7 +113,7 @@ class Rule:
 
         With ``every_letter``, the rule also looks at the letters that it does not apply to.
         """
-        applicable = _with_context(letters).where("true" if every_letter else self.applies)
+        applicable = _with_context(letters if every_letter else letters.where(self.applies), [self])
         edits = _edits(self.visits, self.edit, self.reads)
         return expand(applicable, edits, "field", "action", "new", "notes", "evidence").selectExpr(
             "*", "field.name AS field_name", "coalesce(new, payload[field.name]) AS value"
@@ -132,6 +129,7 @@ def first_of(*rules: Rule) -> Rule:
     )
     return Rule(
         applies=" OR ".join(f"({rule.applies})" for rule in rules),
+        given={name: value for rule in rules for name, value in rule.given.items()},
         visits=f"array_distinct(concat({', '.join(visited)}))",
         edit=f"CASE {' '.join(branches)} END",
         reads=tuple(reading for rule in rules for reading in rule.reads),
@@ -148,34 +146,43 @@ def apply_rules(letters: DataFrame, rules: Sequence[Rule], where: Sql = "true")
     rules that concern it, and the readings appear in the plan once instead of once per rule.
     """
 
-    def by_step(parts: Iterable[Sql]) -> Sql:
-        branches = (f"WHEN step = {number} THEN {part}" for number, part in enumerate(parts))
-        return f"CASE {' '.join(branches)} END"
+    def by_step(parts: Iterable[Sql | None]) -> Sql:
+        # The rules that every letter gets come last in a chain, so they are tried first.
+        numbered = reversed(list(enumerate(parts)))
+        return f"CASE {' '.join(f'WHEN step = {n} THEN {part}' for n, part in numbered if part)} END"
 
-    steps = ", ".join(f"IF({rule.applies}, {number}, NULL)" for number, rule in enumerate(rules))
+    steps = ", ".join(f"IF({rule.applies}, {number}, -1)" for number, rule in enumerate(rules))
     edits = _edits(
-        by_step(rule.visits for rule in rules),
+        f"coalesce({by_step(rule.visits for rule in rules)}, {NO_FIELDS})",
         by_step(rule.edit for rule in rules),
         {reading for rule in rules for reading in rule.reads},
     )
-    new_notes = f"array({by_step(rule.letter_note for rule in rules)}) || flatten(edits.notes)"
-    edited_fields = fields_where("isnotnull(field.type)", f"{_CHANGES}.field")
-    after_step = struct(
-        payload=EDITED_PAYLOAD,
-        notes=f"state.notes || {new_notes}",
-        suspects=f"array_union(state.suspects, {edited_fields})",
+    letter_notes = [rule.letter_note for rule in rules]
+    notes = f"state.notes || array({by_step(letter_notes)})" if any(letter_notes) else "state.notes"
+    changed = "isnotnull(one.new)"
+    after_edit = struct(
+        payload=f"IF({changed}, {_set_by_edit('state.payload')}, state.payload)",
+        notes="state.notes || one.notes",
+        suspects=f"""IF({changed} AND isnotnull(one.field.type),
+            state.suspects || array(one.field), state.suspects)""",
+    )
+    before_edits = struct(payload="state.payload", notes=notes, suspects="state.suspects")
+    after_step = let(
+        "edits",
+        let("payload", "state.payload", edits),
+        f"aggregate(edits, {before_edits}, (state, one) -> {after_edit})",
     )
     finished = struct(
         payload="state.payload",
         notes=f"array_distinct({compact('state.notes')})",
         suspects="state.suspects",
     )
+    untouched = struct(payload="payload", notes=_NO_TEXTS, suspects="suspects")
     repaired = f"""aggregate(
-        IF({where}, {compact(f"array({steps})")}, array()),
-        {struct(payload="payload", notes=_NO_TEXTS, suspects="suspects")},
-        (state, step) -> {let("payload", "state.payload", let("edits", edits, after_step))},
-        state -> array({finished}))"""
-    return expand(_with_context(letters), repaired, "payload", "notes", "suspects")
+        array_remove(array({steps}), -1), {untouched},
+        (state, step) -> {after_step}, state -> {finished})"""
+    outcome = f"array(IF({where}, {repaired}, {untouched}))"
+    return expand(_with_context(letters, rules, where), outcome, "payload", "notes", "suspects")
 
 
 def _edits(visits: Sql, cell_edit: Sql, reads: Iterable[str]) -> Sql:
@@ -184,7 +191,11 @@ def _edits(visits: Sql, cell_edit: Sql, reads: Iterable[str]) -> Sql:
     return compact(each_cell(let("cell", cell, cell_edit), visits))
 
 
-def _with_context(letters: DataFrame) -> DataFrame:
+def _with_context(letters: DataFrame, rules: Sequence[Rule], where: Sql = "true") -> DataFrame:
+    context = {"failed_at": f"IF({where}, {utc_text('failed_timestamp')}, NULL)"}
     if "fields" not in letters.columns:
-        letters = letters.selectExpr("*", f"{NO_FIELDS} AS fields")
-    return pin(letters, failed_at=utc_text("failed_timestamp"))
+        context["fields"] = NO_FIELDS
+    for rule in rules:
+        for name, value in rule.given.items():
+            context[name] = f"IF({where} AND ({rule.applies}), {value}, NULL)"
+    return pin(letters, **context)

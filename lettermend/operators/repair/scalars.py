@@ -27,7 +27,8 @@ _NAMES_CONVERSION_ERROR = one_of(
 
 
 def _coerced(pattern: str, **parts: Sql) -> Sql:
-    return edit("coerced", note("coerced_{field}_" + pattern, **parts), to="cell.coerced")
+    if_different = "IF(cell.coerced = value, NULL, cell.coerced)"
+    return edit("coerced", note("coerced_{field}_" + pattern, **parts), to=if_different)
 
 
 # After a conversion failure, coerce every value that may have caused it; null or escalate those
@@ -55,7 +56,8 @@ _HOLDS_BAD_VALUE = f"""{IS_SCALAR} AND NOT {is_container(HELD)}
 REPAIR_BAD_VALUE = Rule(
     applies=f"""{hints.error_is(hints.INSERT_FAILED, hints.SCHEMA_ERROR)}
         AND {hints.error_says("value:", "value):")}""",
-    visits=let("bad_value", hints.bad_value(), fields_where(_HOLDS_BAD_VALUE)),
+    given={"bad_value": hints.bad_value()},
+    visits=fields_where(_HOLDS_BAD_VALUE),
     edit=f"""CASE
         WHEN isnotnull(cell.coerced) THEN {_coerced("from_bq_conversion_error")}
         WHEN {_IS_AMBIGUOUS} THEN {_TO_REVIEW_AS_AMBIGUOUS}

@@ -4,6 +4,7 @@ from lettermend.functions import field_types, json_values, numeric
 from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES
 from lettermend.functions.json_values import NULL, is_container, is_missing, is_string
 from lettermend.functions.sql import Sql, compact, let, one_of
+from lettermend.functions.text import trimmed
 from lettermend.operators import cells, hints
 from lettermend.operators.cells import HELD, IS_SINGLE_RECORD, fields_where
 from lettermend.operators.repair.rule import Rule, edit, fields_named, note, review_note
@@ -13,7 +14,8 @@ from lettermend.sources.catalog import Catalog
 QUOTED_PATHS = 5
 QUOTED_POSITIONS = 10
 
-_METHOD_NOTE = note("{cell.record.method}_{field}")
+_PARSED_RECORD = json_values.canonical("cell.record.text")
+_METHOD_NOTE = note("{method}_{field}", method="get(cell.record.steps, 0)")
 _PARSED_STRING_NOTE = note("parsed_{field}_json_string_to_record")
 
 
@@ -26,8 +28,7 @@ def _flattened(fix_note: Sql) -> Sql:
 
 
 def _parsed(fix_note: Sql) -> Sql:
-    method = "array(cell.record.method)"
-    return edit("parsed", fix_note, _METHOD_NOTE, to="cell.record.value", evidence=method)
+    return edit("parsed", fix_note, _METHOD_NOTE, to=_PARSED_RECORD, evidence="cell.record.steps")
 
 
 def _reported(pattern: str) -> Sql:
@@ -55,7 +56,7 @@ REPAIR_NAMED_RECORD = Rule(
     applies=f"isnotnull({hints.RECORD_FIELD})",
     visits=fields_named(f"array({hints.RECORD_FIELD})"),
     edit=f"""CASE
-        WHEN isnotnull(cell.record.value) THEN {_parsed(_reported("parsed_{field}_to_record"))}
+        WHEN isnotnull(cell.record) THEN {_parsed(_reported("parsed_{field}_to_record"))}
         WHEN field.type = 'RECORD' AND cell.kind = 'object'
             THEN {edit("kept", _reported("kept_{field}_as_record"))}
         WHEN coalesce(field.type, 'STRING') = 'STRING' AND {is_container("value")}
@@ -84,7 +85,7 @@ PARSE_RECORD_STRINGS = Rule(
     visits=fields_where(f"{IS_SINGLE_RECORD} AND {is_string(HELD)}"),
     edit=f"""CASE
         WHEN field.type <> 'RECORD' OR cell.kind <> 'string' THEN NULL
-        WHEN isnotnull(cell.record.value) THEN {_parsed(_PARSED_STRING_NOTE)}
+        WHEN isnotnull(cell.record) THEN {_parsed(_PARSED_STRING_NOTE)}
         WHEN field.required THEN {edit("manual", review_note("record_string_mismatch_{field}"))}
         ELSE {edit("nulled", note("set_{field}_null_from_record_string_mismatch"), to=NULL)} END""",
     reads=("record",),
@@ -96,24 +97,25 @@ def drop_incomplete_records(catalog: Catalog) -> Rule:
 
     The evidence lists the missing paths. A record sent as a string is parsed on the way.
     """
-    nodes = cells.nodes_of("coalesce(cell.record.value, value)", catalog)
+    nodes = cells.nodes_of(f"coalesce({trimmed('cell.record.text')}, value)", catalog)
     lacking = f"node.level > 0 AND node.field.required AND {is_missing('node.value')}"
 
     def judged(action: str, pattern: str, to: Sql) -> Sql:
-        parsing = f"IF(isnull(cell.record.value), NULL, {_PARSED_STRING_NOTE})"
+        parsing = f"IF(isnull(cell.record), NULL, {_PARSED_STRING_NOTE})"
         gaps = note(pattern, paths=f"array_join(slice(gaps, 1, {QUOTED_PATHS}), '|')")
         return edit(action, parsing, _METHOD_NOTE, gaps, to=to, evidence="gaps")
 
-    flagged = judged("flagged", "missing_required_nested_in_{field}:{paths}", "cell.record.value")
+    flagged = judged("flagged", "missing_required_nested_in_{field}:{paths}", _PARSED_RECORD)
     nulled = judged("nulled", "set_{field}_null_missing_required_nested:{paths}", NULL)
+    outcome = let(
+        "gaps",
+        f"filter({nodes}, node -> {lacking}).path",
+        f"IF(size(gaps) > 0, IF(field.required, {flagged}, {nulled}), NULL)",
+    )
     records = fields_where(f"{IS_SINGLE_RECORD} AND {json_values.is_record(HELD)}")
     return Rule(
         visits=cells.unsettled(catalog, records),
-        edit=let(
-            "gaps",
-            f"IF({IS_SINGLE_RECORD}, filter({nodes}, node -> {lacking}).path, NULL)",
-            f"IF(size(gaps) > 0, IF(field.required, {flagged}, {nulled}), NULL)",
-        ),
+        edit=f"IF({IS_SINGLE_RECORD}, {outcome}, NULL)",
         reads=("record",),
     )
 

@@ -1,8 +1,4 @@
-"""Jobs that do one part of a replay, for operators who need just that part.
-
-Each is identified by its name and the settings' time, so running it again for the same time
-finishes whatever writes are missing and repeats none.
-"""
+"""Jobs that do one part of a replay, for when just that part is needed."""
 
 from collections.abc import Collection
 
@@ -14,7 +10,6 @@ from lettermend.functions.sql import lit
 from lettermend.operators import (
     attempts,
     decisions,
-    fetch,
     hints,
     merge,
     payloads,
@@ -32,13 +27,52 @@ from lettermend.operators.repair import chain, hygiene, scalars
 from lettermend.operators.repair.rule import apply_rules
 from lettermend.plans.decide import undeliverable_verdict
 from lettermend.sources.scratch import materialize, staged
+from lettermend.sources.tables import Table
 from lettermend.sources.warehouse import Warehouse
 
 
+class _Chore:
+    """The reads and writes of one job.
+
+    A job is identified by its name and its time, so running it again with the same ``as_of``
+    finishes whatever writes are missing and repeats none.
+    """
+
+    def __init__(self, name: str, warehouse: Warehouse):
+        self.warehouse = warehouse.at_fixed_time()
+        self.settings = self.warehouse.settings
+        self.queue = Queue(self.warehouse.queue, self.settings)
+        self.write_id = f"{name}-{self.settings.queue_table}-{self.settings.now:%Y%m%dT%H%M%S%f}"
+
+    def routed(self) -> DataFrame:
+        return routing.route(self.queue.fetch(), self.warehouse.terms, self.settings)
+
+    def unguarded(self, letters: DataFrame) -> DataFrame:
+        guarded = routing.with_guard(letters, self.warehouse.terms, self.settings)
+        return guarded.where("isnull(guard)")
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        return table.added_by(table.append(rows, self.write_id))
+
+    def archive(self, outcomes: DataFrame) -> DataFrame:
+        rows = side_tables.archive_rows(outcomes, self.settings)
+        return self.append(self.warehouse.archive, rows)
+
+    def merge(
+        self, table_id: str, rows: DataFrame, whole_rows: bool, columns: Collection[str] = ()
+    ) -> None:
+        table, target = self.warehouse.target(table_id), self.warehouse.catalog.targets[table_id]
+        marked = rows.withColumn("whole_row", F.lit(whole_rows))
+        merge.merge_into(table, target, marked, self.write_id, columns)
+
+    def stamp(self, verdicts: DataFrame) -> None:
+        self.queue.stamp(verdicts, self.write_id)
+
+
 def archive_guarded(warehouse: Warehouse) -> None:
     """Add the poison pills and policy-routed letters to the review archive."""
-    rows = side_tables.archive_rows(_routed(warehouse), warehouse.settings)
-    warehouse.archive.append(rows, _write_id("archive-guarded", warehouse))
+    chore = _Chore("archive-guarded", warehouse)
+    chore.archive(chore.routed())
 
 
 def discard_undeliverable(warehouse: Warehouse) -> DataFrame:
@@ -47,83 +81,81 @@ def discard_undeliverable(warehouse: Warehouse) -> DataFrame:
     Transport failures without a payload are left for a full run to decode. Returns the verdicts
     together with the archived rows.
     """
-    settings, write_id = warehouse.settings, _write_id("discard-undeliverable", warehouse)
-    unguarded = _unguarded(warehouse, spread(_due(warehouse)))
-    checked = pin(unguarded, has_payload=json_values.is_json_object("original_message"))
-    judged = with_verdict(
-        targets.with_target(checked, warehouse.catalog),
-        undeliverable_verdict("has_payload", settings),
+    chore = _Chore("discard-undeliverable", warehouse)
+    checked = pin(
+        targets.with_target(chore.unguarded(spread(chore.queue.fetch())), warehouse.catalog),
+        has_payload=json_values.is_json_object("original_message"),
     )
     discards = materialize(
-        judged.where("isnotnull(decision) AND (has_payload OR NOT error_class <=> 'transport')")
-    ).withColumn("route", F.expr("IF(has_payload, 'no_target', 'unparsed')"))
-    archived = warehouse.archive.append(side_tables.archive_rows(discards, settings), write_id)
-    _stamp(warehouse, discards, write_id)
-    verdicts = discards.select("dlq_id", *decisions.VERDICT_COLUMNS)
-    return verdicts.join(warehouse.archive.added_by(archived), "dlq_id")
+        with_verdict(checked, undeliverable_verdict("has_payload", chore.settings))
+        .where("isnotnull(decision) AND (has_payload OR NOT error_class <=> 'transport')")
+        .selectExpr("*", "IF(has_payload, 'no_target', 'unparsed') AS route")
+    )
+    archived = chore.archive(discards)
+    chore.stamp(discards)
+    return discards.select("dlq_id", *decisions.VERDICT_COLUMNS).join(archived, "dlq_id")
 
 
 def requeue(warehouse: Warehouse) -> DataFrame:
     """Put the letters that failed for a passing reason in the outbox. Returns their messages."""
-    write_id = _write_id("requeue", warehouse)
-    requeued = _routed(warehouse).where("route = 'requeue'")
-    commit = warehouse.outbox.append(side_tables.outbox_rows(requeued, warehouse.settings), write_id)
-    _stamp(warehouse, requeued, write_id)
-    return warehouse.outbox.added_by(commit)
+    chore = _Chore("requeue", warehouse)
+    requeued = chore.routed().where("route = 'requeue'")
+    messages = chore.append(warehouse.outbox, side_tables.outbox_rows(requeued, chore.settings))
+    chore.stamp(requeued)
+    return messages
 
 
 def park_changes(warehouse: Warehouse) -> None:
     """Move conflicting and out-of-order change events to the pending table."""
-    write_id = _write_id("park-changes", warehouse)
-    changes = _routed(warehouse).where("route = 'cdc'")
+    chore = _Chore("park-changes", warehouse)
+    changes = chore.routed().where("route = 'cdc'")
     opened = pin(changes, payload=json_values.members("original_message"))
-    pending.park(warehouse.pending, opened, warehouse.settings, write_id)
-    _stamp(warehouse, changes, write_id)
+    pending.park(warehouse.pending, opened, chore.settings, chore.write_id, chore.queue.has_ids)
+    chore.stamp(changes)
 
 
 def log_sanitized(warehouse: Warehouse) -> None:
     """Log every due payload before and after the one repair that needs no target: cleaning."""
-    parsed = payloads.with_payload_json(spread(_due(warehouse)))
+    chore = _Chore("log-sanitized", warehouse)
+    parsed = payloads.with_payload_json(spread(chore.queue.fetch()))
     logged = with_verdict(
         parsed.withColumnRenamed("payload_json", "original_json"),
         verdict(decisions.FIX_ONLY, lit(hygiene.SANITIZED_NOTE)),
     )
-    rows = side_tables.fix_log_rows(logged, json_values.without_stray_characters("original_json"))
-    warehouse.fix_log.append(rows, _write_id("log-sanitized", warehouse))
+    cleaned = json_values.without_stray_characters("original_json")
+    chore.append(warehouse.fix_log, side_tables.fix_log_rows(logged, cleaned))
 
 
 def stamp_from_attempts(warehouse: Warehouse) -> None:
     """Bring the open letters up to date with their latest write attempt."""
     verdicts = attempts.latest_verdicts(warehouse.attempts.scan(), warehouse.letters())
-    _stamp(warehouse, verdicts, _write_id("stamp-from-attempts", warehouse))
+    _Chore("stamp-from-attempts", warehouse).stamp(verdicts)
 
 
 def merge_storable(warehouse: Warehouse, table_id: str, whole_rows: bool) -> None:
     """Merge a target's due letters that need no repair, as whole rows or as patches."""
-    catalog = warehouse.catalog
-    rows = validation.storable(targets.addressed_to(_due(warehouse), catalog, table_id), catalog)
-    name = "merge-rows" if whole_rows else "merge-patches"
-    _merge(warehouse, table_id, rows, _write_id(name, warehouse), whole_rows)
+    chore = _Chore("merge-rows" if whole_rows else "merge-patches", warehouse)
+    letters = targets.addressed_to(chore.queue.fetch(), warehouse.catalog, table_id)
+    chore.merge(table_id, validation.storable(letters, warehouse.catalog), whole_rows)
 
 
 def merge_after_outage(warehouse: Warehouse, table_id: str) -> None:
     """Merge and stamp a target's undamaged letters that only failed because of an outage."""
-    catalog, write_id = warehouse.catalog, _write_id(f"merge-after-outage-{table_id}", warehouse)
-    stranded = _unguarded(warehouse, _due(warehouse)).where("operational")
+    chore, catalog = _Chore(f"merge-after-outage-{table_id}", warehouse), warehouse.catalog
+    stranded = chore.unguarded(chore.queue.fetch()).where("operational")
     storable = validation.storable(targets.addressed_to(stranded, catalog, table_id), catalog)
     with staged(storable.select("payload", *FAILURE_ORDER)) as rows:
-        _merge(warehouse, table_id, rows, write_id, whole_rows=False)
-        replayed = verdict(decisions.REPLAY, lit(decisions.DIRECT_MERGE_FIX))
-        _stamp(warehouse, with_verdict(rows, replayed), write_id)
+        chore.merge(table_id, rows, whole_rows=False)
+        chore.stamp(with_verdict(rows, verdict(decisions.REPLAY, lit(decisions.DIRECT_MERGE_FIX))))
 
 
 def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
     """Merge and stamp a target's storable letters; the others stay open and block nothing.
 
-    Returns each letter's ``key``, ``bad_fields`` and ``outcome``.
+    Returns each letter's ``key``, ``outcome`` and ``bad_fields``.
     """
-    catalog, write_id = warehouse.catalog, _write_id(f"merge-or-quarantine-{table_id}", warehouse)
-    letters = targets.addressed_to(_due(warehouse), catalog, table_id)
+    chore, catalog = _Chore(f"merge-or-quarantine-{table_id}", warehouse), warehouse.catalog
+    letters = targets.addressed_to(chore.queue.fetch(), catalog, table_id)
     bad_fields = f"sort_array({validation.bad_fields(catalog)})"
     checked = materialize(
         pin(letters, key=merge.KEY, bad_fields=bad_fields).selectExpr(
@@ -135,8 +167,8 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
         )
     )
     storable = checked.where("storable")
-    _merge(warehouse, table_id, storable, write_id, whole_rows=True)
-    _stamp(warehouse, with_verdict(storable, verdict(decisions.REPLAY, "''")), write_id)
+    chore.merge(table_id, storable, whole_rows=True)
+    chore.stamp(with_verdict(storable, verdict(decisions.REPLAY, "''")))
 
     winners = storable.groupBy("key").agg(F.expr(f"max({FAILURE_PLACE}).dlq_id AS winner"))
     return checked.join(winners.select("winner"), F.expr("dlq_id = winner"), "left").selectExpr(
@@ -149,67 +181,31 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
 
 
 def replay_conversion_failures(
-    warehouse: Warehouse, table_id: str, columns: Collection[str] | None = None
+    warehouse: Warehouse, table_id: str, columns: Collection[str] = ()
 ) -> None:
     """Replay a target's type-conversion failures with no repair but coercing their strings.
 
     Letters with unknown fields, or that still cannot be stored, are archived instead.
     ``columns`` fixes the columns that the last accepted letter of a key sets.
     """
-    settings, catalog = warehouse.settings, warehouse.catalog
-    write_id = _write_id(f"replay-conversions-{table_id}", warehouse)
-    failures = _due(warehouse).where(
-        f"{hints.error_is(*scalars.CONVERSION_ERRORS)} AND {hints.RETRIES} < {settings.max_retries}"
-    )
-    letters = chain.with_suspects(targets.addressed_to(failures, catalog, table_id), catalog)
+    chore, catalog = _Chore(f"replay-conversions-{table_id}", warehouse), warehouse.catalog
+    has_retries_left = f"{hints.RETRIES} < {chore.settings.max_retries}"
+    failures = chore.queue.fetch().where(hints.error_is(*scalars.CONVERSION_ERRORS))
+    letters = targets.addressed_to(failures.where(has_retries_left), catalog, table_id)
     coerced = pin(
-        apply_rules(letters, [scalars.COERCE_OR_NULL_STRINGS]), unknown=hygiene.UNKNOWN_NAMES
+        apply_rules(chain.with_suspects(letters, catalog), [scalars.COERCE_OR_NULL_STRINGS]),
+        unknown=hygiene.UNKNOWN_NAMES,
+        errors=chain.remaining_errors(catalog),
     )
-    rejection = f"""CASE
-        WHEN size(unknown) > 0 THEN {hygiene.unknown_fields_note("unknown")}
-        WHEN NOT ({validation.is_storable(catalog, "suspects")})
-            THEN {validation.reason_from("errors")} END"""
-    judged = pin(coerced, errors=chain.remaining_errors(catalog)).selectExpr(
-        "* EXCEPT (fields, suspects, decision, discard_reason)",
-        "'repair' AS route",
-        f"{rejection} AS discard_reason",
-    )
-    with staged(judged) as outcomes:
-        rejected = outcomes.where("isnotnull(discard_reason)")
-        discards = rejected.withColumn("decision", F.lit(decisions.DISCARD))
-        warehouse.archive.append(side_tables.archive_rows(discards, settings), write_id)
-        accepted = outcomes.where("isnull(discard_reason)")
-        _merge(warehouse, table_id, accepted, write_id, whole_rows=True, columns=columns)
-
-
-def _write_id(name: str, warehouse: Warehouse) -> str:
-    return f"{name}-{warehouse.settings.now:%Y%m%dT%H%M%S%f}"
-
-
-def _due(warehouse: Warehouse) -> DataFrame:
-    return fetch.due(warehouse.letters(), warehouse.settings)
-
-
-def _routed(warehouse: Warehouse) -> DataFrame:
-    return routing.route(_due(warehouse), warehouse.terms, warehouse.settings)
-
-
-def _unguarded(warehouse: Warehouse, letters: DataFrame) -> DataFrame:
-    return routing.with_guard(letters, warehouse.terms, warehouse.settings).where("isnull(guard)")
-
-
-def _merge(
-    warehouse: Warehouse,
-    table_id: str,
-    rows: DataFrame,
-    write_id: str,
-    whole_rows: bool,
-    columns: Collection[str] | None = None,
-) -> None:
-    table, target = warehouse.target(table_id), warehouse.catalog.targets[table_id]
-    marked = rows.withColumn("whole_row", F.lit(whole_rows))
-    merge.merge_into(table, target, marked, write_id, columns)
-
-
-def _stamp(warehouse: Warehouse, verdicts: DataFrame, write_id: str) -> None:
-    Queue(warehouse.queue, warehouse.settings).stamp(verdicts, write_id)
+    notes = "array_join(notes, ',')"
+    judgement = f"""CASE
+        WHEN size(unknown) > 0
+            THEN {verdict(decisions.DISCARD, notes, hygiene.unknown_fields_note("unknown"))}
+        WHEN size(errors) > 0
+            THEN {verdict(decisions.DISCARD, notes, validation.reason_from("errors"))}
+        ELSE {verdict(decisions.FIX_AND_REPLAY, notes)} END"""
+    judged = with_verdict(coerced, judgement).withColumn("route", F.lit("repair"))
+    with staged(judged.drop("fields", "suspects")) as outcomes:
+        chore.archive(outcomes)
+        accepted = outcomes.where(decisions.decided(decisions.FIX_AND_REPLAY))
+        chore.merge(table_id, accepted, whole_rows=True, columns=columns)

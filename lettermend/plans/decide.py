@@ -38,8 +38,8 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms) -> DataFrame
     """
     settings = catalog.settings
     guarded = routing.with_guard(spread(letters).select(*_CARRIED), terms, settings)
-    addressed = targets.with_fields(targets.with_target(guarded, catalog), catalog)
-    screened = chain.with_suspects(_opened(addressed, settings), catalog, where=_IS_DELIVERABLE)
+    opened = _opened(targets.with_target(guarded, catalog), settings)
+    screened = chain.with_suspects(targets.with_fields(opened, catalog), catalog, _IS_DELIVERABLE)
     tried = pin(screened, direct_merge=_direct_merge(catalog)).selectExpr(
         "*",
         f"{_IS_DELIVERABLE} AND coalesce(direct_merge, 'refused') = 'refused' AS repairing",
@@ -110,14 +110,14 @@ def _verdict(settings: Settings) -> Sql:
         template("retry_pending_unexpected_processing_error:Missing merge key in payload: {merge_key}"),
     )
     notes = "array_join(notes || recovery_notes, ',')"
+    direct_notes = f"concat_ws(',', {lit(decisions.DIRECT_MERGE_FIX)}, recovery_notes)"
     repaired = decisions.FIX_ONLY if settings.fix_only else decisions.FIX_AND_REPLAY
     return f"""CASE
         WHEN isnotnull(guard) THEN {routing.guard_verdict("isnotnull(payload)")}
         WHEN isnull(payload) AND error_class = 'transport' THEN {lost_in_transport}
         WHEN NOT ({_IS_DELIVERABLE}) THEN {undeliverable_verdict("isnotnull(payload)", settings)}
         WHEN direct_merge = 'keyless' THEN {keyless}
-        WHEN direct_merge = 'stored'
-            THEN {verdict(decisions.REPLAY, lit(decisions.DIRECT_MERGE_FIX))}
+        WHEN direct_merge = 'stored' THEN {verdict(decisions.REPLAY, direct_notes)}
         WHEN size(review_notes) > 0
             THEN {verdict(decisions.DISCARD, notes, validation.reason_from("review_notes"))}
         WHEN size(errors) > 0

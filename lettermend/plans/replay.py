@@ -11,6 +11,7 @@ and carry the run's id, so they agree with each other and none happens twice:
 A job that finds an unfinished run completes it instead of starting another.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from lettermend.sources.catalog import Catalog
 from lettermend.sources.tables import Table
 from lettermend.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 IS_MERGED = decided(decisions.REPLAY, decisions.FIX_AND_REPLAY)
 
 # How many tables are written at the same time.
@@ -54,15 +57,16 @@ class Run:
 
     def deliver(self, rows: DataFrame | None = None) -> None:
         """Write the targets and side tables. ``rows`` overrides which rows are merged."""
-        spark = self.warehouse.spark
+        writes = [*self._merges(rows), *self._side_writes()]
+        in_this_session = inheritable_thread_target(self.warehouse.spark)
         with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            writes = (*self._merges(rows), *self._side_writes())
-            for started in [pool.submit(inheritable_thread_target(spark)(w)) for w in writes]:
+            for started in [pool.submit(in_this_session(write)) for write in writes]:
                 started.result()
 
     def publish_counters(self) -> None:
         """Report the counters to monitoring."""
         publish(self.warehouse, self.run_id, self.counters)
+        log.info("%s finished: %s", self.run_id, self.counters)
 
     @cached_property
     def _counts_by_target(self) -> list[Row]:
@@ -79,15 +83,18 @@ class Run:
                 yield partial(merge.merge_into, table, target, own_rows, self.run_id)
 
     def _side_writes(self) -> Iterator[Callable[[], object]]:
-        tables, settings, outcomes = self.warehouse, self.warehouse.settings, self.outcomes
-        if self.counters["cdc_pending_routed"]:
-            yield partial(pending.park, tables.pending, outcomes, settings, self.run_id, self.has_ids)
-        if settings.archive_table and self.counters["discarded"]:
-            yield lambda: tables.archive.append(side_tables.archive_rows(outcomes, settings), self.run_id)
-        if settings.fix_log_table and self.counters["fetched"]:
-            yield lambda: tables.fix_log.append(side_tables.fix_log_rows(outcomes), self.run_id)
-        if settings.retry_topic and self.counters["replayed"]:
-            yield lambda: tables.outbox.append(side_tables.outbox_rows(outcomes, settings), self.run_id)
+        warehouse, outcomes, counters = self.warehouse, self.outcomes, self.counters
+        settings, run_id = warehouse.settings, self.run_id
+        if counters["cdc_pending_routed"]:
+            yield partial(pending.park, warehouse.pending, outcomes, settings, run_id, self.has_ids)
+        if settings.archive_table and counters["discarded"]:
+            discards = side_tables.archive_rows(outcomes, settings)
+            yield partial(warehouse.archive.append, discards, run_id)
+        if settings.fix_log_table and counters["fetched"]:
+            yield partial(warehouse.fix_log.append, side_tables.fix_log_rows(outcomes), run_id)
+        if settings.retry_topic and counters["replayed"]:
+            messages = side_tables.outbox_rows(outcomes, settings)
+            yield partial(warehouse.outbox.append, messages, run_id)
 
 
 def replay(warehouse: Warehouse) -> Run:
@@ -106,7 +113,7 @@ def replay(warehouse: Warehouse) -> Run:
 
 def begin_run(warehouse: Warehouse) -> Run:
     """Decide the letters that are due and journal the outcomes. No other table changes yet."""
-    warehouse = warehouse.using(warehouse.settings.at_fixed_time())
+    warehouse = warehouse.at_fixed_time()
     settings, journal = warehouse.settings, journal_of(warehouse)
     queue = Queue(warehouse.queue, settings)
     commit = journal.append(
@@ -123,6 +130,7 @@ def unfinished_run(warehouse: Warehouse) -> Run | None:
     commit = journal.latest()
     if commit.note is None or warehouse.metrics.commit_of(commit.write_id):
         return None
+    log.warning("%s did not finish; completing it under its own settings", commit.write_id)
     as_begun = warehouse.using(Settings.load(commit.note["settings"]))
     return Run(as_begun, commit.write_id, journal.added_by(commit), commit.note["has_ids"])
 

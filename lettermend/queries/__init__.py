@@ -5,8 +5,24 @@ the deployment in ``settings.json``. The folder is never changed: a query that w
 fresh state folder, which is removed when the Spark application ends.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+from lettermend.queries import merges, parsing, repairs, reports, runs, streams, triage
+
+
+def ready_made() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries of a session and a folder, by name."""
+    return {
+        name: function
+        for module in (runs, triage, parsing, repairs, merges, reports, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }
+
 
 def duckdb_sql(name: str) -> str:
     """An independent statement, in DuckDB's SQL, of what the named query returns."""

@@ -8,7 +8,7 @@ from lettermend.functions import json_values, temporal
 from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES, TEMPORAL_TYPES
 from lettermend.functions.json_values import text_of
 from lettermend.functions.sql import Sql, lit, one_of
-from lettermend.operators import fanout, hints, merge, payloads, targets
+from lettermend.operators import fanout, merge, payloads, targets
 from lettermend.operators.cells import IS_SCALAR
 from lettermend.operators.frames import pin, spread
 from lettermend.operators.payloads import EVENT_ID, PAYLOAD_JSON
@@ -180,7 +180,7 @@ def repair_type_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_reported_bad_value(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What happens to each field that holds the value quoted in the warehouse's error."""
     return scalars.REPAIR_BAD_VALUE.proposals(_addressed(for_reading(spark, sf_dir))).selectExpr(
-        "dlq_id", "field_name", f"{hints.bad_value()} AS bad_value", "action"
+        "dlq_id", "field_name", "bad_value", "action"
     )
 
 
@@ -212,7 +212,7 @@ def parse_record_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     letters = _addressed(for_reading(spark, sf_dir), lambda field: field.type == "RECORD")
     return shapes.PARSE_RECORD_STRINGS.proposals(letters).selectExpr(
         *_CELL_ACTION,
-        "IF(action = 'parsed', coalesce(evidence[0], 'plain'), NULL) AS method",
+        "IF(action = 'parsed', coalesce(get(evidence, 0), 'plain'), NULL) AS method",
         "IF(action = 'parsed', value, NULL) AS record_json",
     )
 

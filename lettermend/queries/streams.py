@@ -58,8 +58,8 @@ def merged_readings(letters: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _points(warehouse: Warehouse) -> DataFrame:
-    return arrivals(warehouse.spark, warehouse.metrics.seed, layouts.JOB_METRICS)
+    return arrivals(warehouse.spark, warehouse.metrics.source, layouts.JOB_METRICS)
 
 
 def _letters(warehouse: Warehouse) -> DataFrame:
-    return arrivals(warehouse.spark, warehouse.queue.seed, layouts.LETTERS)
+    return arrivals(warehouse.spark, warehouse.queue.source, layouts.LETTERS)

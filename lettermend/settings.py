@@ -3,7 +3,7 @@
 import json
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -101,10 +101,6 @@ class Settings:
         """The settings as plain JSON values, which ``load`` reads back."""
         return asdict(self) | {"as_of": self.as_of and self.as_of.isoformat()}
 
-    def at_fixed_time(self) -> "Settings":
-        """These settings with the clock stopped, so that every step of a run sees one "now"."""
-        return replace(self, as_of=self.now)
-
     @property
     def now(self) -> datetime:
         """The time that a run acts at."""

@@ -1,5 +1,7 @@
 """Small files and folders on whatever file system the cluster reads from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,6 +11,7 @@ class Files:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root.rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -44,11 +47,22 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not publish {path}")
 
-    def make_session_folder(self, path: str) -> None:
-        """Create a folder that is removed when the Spark application ends."""
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+    def session_folder(self) -> str:
+        """A new folder under the root, which is removed when the Spark application ends."""
+        folder = self._new_folder()
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
-    def remove(self, path: str) -> None:
-        """Remove a folder that this run made."""
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder under the root, which is removed when the block ends."""
+        folder = self._new_folder()
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
+    def _new_folder(self) -> str:
+        folder = f"{self._root}/lettermend-{uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        return folder

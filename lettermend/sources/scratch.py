@@ -7,7 +7,6 @@ redo, and possibly decide differently, the work before it.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,33 +17,25 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def session_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the Spark application."""
-    folder = _unused_path(spark)
-    Files(spark, folder).make_session_folder(folder)
-    return folder
+    return Files(spark, _shared_root(spark)).session_folder()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Write the rows once and read them back, for results that are used lazily later."""
-    return _round_trip(frame, f"{session_folder(frame.sparkSession)}/rows")
+    return _round_trip(frame, session_folder(frame.sparkSession))
 
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Write the rows once for several uses inside the block, and remove them after it."""
-    folder = _unused_path(frame.sparkSession)
-    try:
+    spark = frame.sparkSession
+    with Files(spark, _shared_root(spark)).temporary_folder() as folder:
         yield _round_trip(frame, folder)
-    finally:
-        Files(frame.sparkSession, folder).remove(folder)
 
 
 def _round_trip(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
-def _unused_path(spark: SparkSession) -> str:
-    return f"{_shared_root(spark).rstrip('/')}/lettermend-{uuid4().hex}"
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,16 +10,11 @@ import re
 from typing import TYPE_CHECKING
 
 from lettermend.functions.json_values import STRING_PATTERN
+from lettermend.functions.temporal import STANDARD_DAY, STANDARD_TIME, STANDARD_TIMESTAMP
 
 if TYPE_CHECKING:
     from lettermend.sources.catalog import Field
 
-# Any real date but the 29th of February.
-_DAY = (
-    r"(?!0000)\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
-)
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.(?!0{6})\d{6})?"
 _DIGITS = r"-?\d{1,29}(?:\.\d{1,9})?"
 _DECIMAL = f'(?:"{_DIGITS}"|{_DIGITS})'
 
@@ -29,10 +24,10 @@ _SCALARS = {
     "NUMERIC": _DECIMAL,
     "BIGNUMERIC": _DECIMAL,
     "BOOL": "(?:true|false)",
-    "TIMESTAMP": f'"{_DAY}T{_CLOCK}Z"',
-    "DATE": f'"{_DAY}"',
-    "DATETIME": f'"{_DAY}T{_CLOCK}"',
-    "TIME": f'"{_CLOCK}"',
+    "TIMESTAMP": f'"{STANDARD_TIMESTAMP}"',
+    "DATE": f'"{STANDARD_DAY}"',
+    "DATETIME": f'"{STANDARD_DAY}T{STANDARD_TIME}"',
+    "TIME": f'"{STANDARD_TIME}"',
 }
 _SEPARATOR = r"(?:,|(?=[\]}]))"
 

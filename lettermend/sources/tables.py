@@ -5,13 +5,14 @@ and a small commit file then lists the paths that make up the table. Readers fol
 and see the old or the new state, never a mix. Commits carry a write id, and a write whose id is
 already committed is skipped: that is what lets a stopped job simply be run again.
 
-A table has one writer at a time. Nothing is ever overwritten or removed.
+One job at a time commits to a table, while others may keep adding files to its source. No file is
+ever overwritten or removed.
 """
 
 import json
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -24,38 +25,38 @@ from lettermend.functions.sql import Sql, column
 from lettermend.sources.files import Files
 
 
-def scan_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain scan, which Spark knows from listing them."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the table while this one was writing."""
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. The folder that its write added is the last of ``paths``."""
+    """One state of a table.
+
+    ``paths`` is what jobs have written, ending in the folder that this write added. ``absorbed``
+    are the source files whose rows were rewritten into those paths and so no longer count.
+    """
 
     version: int = 0
     write_id: str = ""
     paths: list[str] = field(default_factory=list)
+    absorbed: list[str] = field(default_factory=list)
     schema: dict[str, Any] | None = None
     note: dict[str, Any] | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that starts as the Parquet at ``seed``, if any, and keeps changes in ``folder``.
+    """The Parquet files at ``source``, if any, with the changes that are kept in ``folder``.
 
-    ``layout`` names the columns that it must have. Those that stored files lack read as null,
-    which is how a table is created and how an old layout gains columns. Written files are
+    ``layout`` names the columns that the table must have. Those that stored files lack read as
+    null, which is how a table is created and how an old layout gains columns. Written files are
     partitioned by the expressions in ``partition_by`` and sorted by ``cluster_by``.
     """
 
     spark: SparkSession
     folder: str | None
-    seed: str | None = None
+    source: str | None = None
     layout: StructType = field(default_factory=StructType)
     partition_by: Mapping[str, Sql] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
@@ -63,36 +64,31 @@ class Table:
     rewrite_whole_bytes: int = 256 * 1024 * 1024
 
     def latest(self) -> Commit:
-        """The table's current state."""
-        if commit := self._find("*"):
-            return commit
-        if self.seed and (files := Files(self.spark, self.seed)).exists(self.seed):
-            return Commit(paths=[files.qualified(self.seed)])
-        return Commit()
+        """The table's last commit."""
+        return self._find("*") or Commit()
 
     def commit_of(self, write_id: str) -> Commit | None:
         """The commit of the given write, or None if that has not happened yet."""
         return self._find(safe_name(write_id))
 
     def exists(self) -> bool:
-        """Whether anything is stored."""
-        return bool(self.latest().paths)
+        """Whether there is a source or anything has been written."""
+        return bool(self._live_paths(self.latest()))
 
     def scan(self) -> DataFrame:
         """The current rows in the declared layout, without opening any file to learn its schema."""
-        return self._load(self.latest().paths, self.layout)
+        return self._load(self._live_paths(self.latest()), self.layout)
 
     def read(self) -> DataFrame:
         """The current rows with all stored columns, followed by any declared ones they lack."""
-        commit = self.latest()
-        return self._load(commit.paths, self._schema(commit))
+        return self._rows_at(self.latest())
 
     def added_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         return self._load(commit.paths[-1:], self._schema(commit))
 
     def kept_by(self, commit: Commit) -> DataFrame:
-        """The rows that one commit took over from the commit before it."""
+        """The rows that earlier commits wrote and this one left in place."""
         return self._load(commit.paths[:-1], self._schema(commit))
 
     def append(self, rows: DataFrame, write_id: str, note: dict[str, Any] | None = None) -> Commit:
@@ -100,36 +96,35 @@ class Table:
         if done := self.commit_of(write_id):
             return done
         base = self.latest()
-        schema = _widened(self._schema(base), rows.schema)
-        return self._write(rows, write_id, base, base.paths, schema, note)
-
-    def replace(self, rows: DataFrame, write_id: str) -> Commit:
-        """Make the rows the whole content of the table."""
-        return self.commit_of(write_id) or self._write(rows, write_id, self.latest(), [], rows.schema)
+        schema = _widened(self._schema(base), rows.schema).jsonValue()
+        return self._write(rows, replace(base, write_id=write_id, schema=schema, note=note))
 
     def update(
         self,
-        keys: DataFrame,
         change: Callable[[DataFrame], DataFrame],
         write_id: str,
+        keys: DataFrame | None = None,
         stored_keys: Sequence[Sql] = (),
     ) -> Commit:
-        """Replace the files that hold any of ``keys`` by what ``change`` makes of their rows.
+        """Replace the stored rows by what ``change`` makes of them.
 
-        ``change`` must pass on the rows of other keys. Files without a match are not rewritten,
+        If the change only concerns some ``keys``, it is shown just the files that hold any of them,
         so a small change to a large table stays a small write. ``stored_keys`` derives the key
         columns from a stored row, if they are not stored under the same names.
         """
         if done := self.commit_of(write_id):
             return done
         base = self.latest()
-        stored, kept = self._load(base.paths, self._schema(base)), []
-        if base.paths and scan_bytes(stored) > self.rewrite_whole_bytes:
-            key_columns = stored_keys or [column(name) for name in keys.columns]
-            touched, kept = _split_files(stored, keys, key_columns)
-            stored = self._load(touched, stored.schema)
+        stored = self._rows_at(base)
+        files = touched = _files_of(stored)
+        if keys is not None and files and scan_bytes(stored) > self.rewrite_whole_bytes:
+            touched = _files_holding(stored, keys, stored_keys or list(map(column, keys.columns)))
+            stored = self._load(sorted(touched), stored.schema)
         rows = change(stored)
-        return self._write(rows, write_id, base, kept, rows.schema)
+        written = _files_of(self._load(base.paths, stored.schema))
+        absorbed = sorted({*base.absorbed, *(touched - written)})
+        kept = Commit(base.version, write_id, sorted(written - touched), absorbed)
+        return self._write(rows, replace(kept, schema=rows.schema.jsonValue()))
 
     def _find(self, name_pattern: str) -> Commit | None:
         if self.folder is None:
@@ -138,46 +133,56 @@ class Table:
         path = files.last_match(f"{self.folder}/commits/*@{name_pattern}.json")
         return Commit(**json.loads(files.read_text(path))) if path else None
 
+    def _live_paths(self, commit: Commit) -> list[str]:
+        if not self.source or not Files(self.spark, self.source).exists(self.source):
+            return commit.paths
+        if not commit.absorbed:
+            return [self.source, *commit.paths]
+        landed = _files_of(self._load([self.source], self._schema(commit)))
+        return [*sorted(landed.difference(commit.absorbed)), *commit.paths]
+
+    def _rows_at(self, commit: Commit) -> DataFrame:
+        return self._load(self._live_paths(commit), self._schema(commit))
+
     def _schema(self, commit: Commit) -> StructType:
         if commit.schema:
-            stored = StructType.fromJson(commit.schema)
-        else:
-            stored = self.spark.read.parquet(*commit.paths).schema if commit.paths else StructType()
-        return _widened(stored, self.layout)
+            return _widened(StructType.fromJson(commit.schema), self.layout)
+        if paths := self._live_paths(commit):
+            found = self.spark.read.parquet(*paths, recursiveFileLookup=True)
+            return _widened(found.schema, self.layout)
+        return self.layout
 
     def _load(self, paths: list[str], schema: StructType) -> DataFrame:
         if not paths:
             return self.spark.range(1).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        write_id: str,
-        base: Commit,
-        kept: list[str],
-        schema: StructType,
-        note: dict[str, Any] | None = None,
-    ) -> Commit:
+    def _write(self, rows: DataFrame, kept: Commit) -> Commit:
+        """Write the rows to a new folder, and commit it on top of what is kept of a version."""
         if self.folder is None:
             raise PermissionError("the table is open for reading only")
-        files = Files(self.spark, self.folder)
-        version = base.version + 1
+        files, version = Files(self.spark, self.folder), kept.version + 1
         added = files.qualified(f"{self.folder}/data/{version:010d}-{uuid4().hex}")
         if self.partition_by:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
+            rows = rows.hint("rebalance", *self.partition_by)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
         rows.write.parquet(added, partitionBy=list(self.partition_by) or None)
 
-        if self.latest().version != base.version:
-            raise ConcurrentWriteError(f"{self.folder} changed during write {write_id}")
-        commit = Commit(version, write_id, [*kept, added], schema.jsonValue(), note)
-        path = f"{self.folder}/commits/{version:010d}@{safe_name(write_id)}.json"
+        if self.latest().version != kept.version:
+            raise ConcurrentWriteError(f"{self.folder} changed during write {kept.write_id}")
+        commit = replace(kept, version=version, paths=[*kept.paths, added])
+        path = f"{self.folder}/commits/{version:010d}@{safe_name(commit.write_id)}.json"
         files.publish_text(path, json.dumps(asdict(commit)))
         return commit
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark knows from listing them."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def safe_name(name: str) -> str:
     """A name as one path segment, with anything unusual spelled by its code point."""
     return re.sub(r"^[._]|[^A-Za-z0-9_.-]", lambda hit: f"~{ord(hit[0]):x}~", name)
@@ -187,18 +192,18 @@ def _widened(schema: StructType, wanted: StructType) -> StructType:
     return StructType([*schema, *(extra for extra in wanted if extra.name not in schema.names)])
 
 
-def _split_files(
-    stored: DataFrame, keys: DataFrame, key_columns: Sequence[Sql]
-) -> tuple[list[str], list[str]]:
-    """The files that hold any of the keys, and the others. Only key columns are read."""
-    located = stored.selectExpr(*key_columns, "_metadata.file_path").toDF(*keys.columns, "_file")
+def _files_of(scan: DataFrame) -> set[str]:
+    return set(map(_plain_path, scan.inputFiles()))
+
+
+def _files_holding(scan: DataFrame, keys: DataFrame, key_columns: Sequence[Sql]) -> set[str]:
+    """The files that hold any of the keys. Only the key columns are read."""
+    located = scan.selectExpr(*key_columns, "_metadata.file_path").toDF(*keys.columns, "_file")
     hits = located.distinct().join(keys.distinct(), keys.columns, "left_semi")
-    hit_paths = {_local_path(file) for (file,) in hits.select("_file").distinct().collect()}
-    touched, kept = [], []
-    for file in stored.inputFiles():
-        (touched if _local_path(file) in hit_paths else kept).append(unquote(file))
-    return touched, kept
+    return {_plain_path(url) for (url,) in hits.select("_file").distinct().collect()}
 
 
-def _local_path(url: str) -> str:
-    return unquote(urlsplit(url).path)
+def _plain_path(url: str) -> str:
+    """One spelling for a file, which Spark reports as a URL in several ways."""
+    parts = urlsplit(url)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

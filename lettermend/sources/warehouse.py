@@ -6,10 +6,12 @@ from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lettermend.functions.sql import column, lit
 from lettermend.functions.temporal import utc_day
+from lettermend.session import allow_repeated_json_names
 from lettermend.settings import Settings
 from lettermend.sources import layouts
 from lettermend.sources.catalog import Catalog
@@ -24,8 +26,9 @@ MAX_CONFIGURATION_ROWS = 100_000
 class Warehouse:
     """The tables of one deployment.
 
-    A table starts as ``<folder>/<name>.parquet``, which is never changed; one that is not there
-    starts empty. What jobs write goes to ``state_folder``. Without one, nothing can be written.
+    A table's source is ``<folder>/<name>.parquet``, a file or a folder of files, which is only ever
+    read; a table without one starts empty. What jobs write goes to ``state_folder``. Without that,
+    nothing can be written.
     """
 
     spark: SparkSession
@@ -33,17 +36,24 @@ class Warehouse:
     folder: str
     state_folder: str | None = None
 
+    def __post_init__(self) -> None:
+        allow_repeated_json_names(self.spark)
+
     def using(self, settings: Settings) -> "Warehouse":
         """The same tables under other settings."""
         return self if settings == self.settings else replace(self, settings=settings)
 
+    def at_fixed_time(self) -> "Warehouse":
+        """The same tables with the clock stopped, so that every step of a job sees one "now"."""
+        return self.using(replace(self.settings, as_of=self.settings.now))
+
     def table(self, name: str, layout: StructType | None = None, **options: Any) -> Table:
         """Any table by name."""
         stored_name = safe_name(self.settings.stored_as.get(name, name))
         return Table(
             self.spark,
             folder=self.state_folder and f"{self.state_folder}/{stored_name}",
-            seed=f"{self.folder}/{stored_name}.parquet",
+            source=f"{self.folder}/{stored_name}.parquet",
             layout=layout or StructType(),
             **options,
         )
@@ -63,7 +73,10 @@ class Warehouse:
 
     def letters(self) -> DataFrame:
         """Every letter of the queue in the full layout, for reading."""
-        return self.table(self.settings.queue_table, layouts.LETTERS).scan()
+        table, id_column = self.table(self.settings.queue_table, layouts.LETTERS), self.settings.id_column
+        if id_column in ("dlq_id", ""):
+            return table.scan()
+        return table.read().withColumn("dlq_id", F.expr(f"string({column(id_column)})"))
 
     @property
     def queue(self) -> Table:
@@ -125,5 +138,5 @@ def _configuration(table: Table) -> list[Row]:
     """All rows of a configuration table. An empty one is refused, as it would misroute letters."""
     rows = table.scan().take(MAX_CONFIGURATION_ROWS + 1)
     if not 0 < len(rows) <= MAX_CONFIGURATION_ROWS:
-        raise ValueError(f"{table.seed} must hold between 1 and {MAX_CONFIGURATION_ROWS} rows")
+        raise ValueError(f"{table.source} must hold between 1 and {MAX_CONFIGURATION_ROWS} rows")
     return rows

@@ -25,7 +25,7 @@ def replay_arrivals(
     catalog, journal = warehouse.catalog, journal_of(warehouse, name)
 
     def step(outcomes: DataFrame, write_id: str) -> None:
-        note = {"settings": warehouse.settings.at_fixed_time().as_mapping()}
+        note = {"settings": warehouse.at_fixed_time().settings.as_mapping()}
         commit = journal.append(outcomes, write_id, note)
         as_begun = warehouse.using(Settings.load(commit.note["settings"]))
         run = Run(as_begun, write_id, journal.added_by(commit))

@@ -47,7 +47,7 @@ def track_alert_incidents(
         series = monitoring.aligned(batch, [monitoring.MANUAL_REVIEW_COUNTER], monitoring.ALERT_SECONDS)
         _refresh_windows(warehouse, ALERT_WINDOWS, series, _series_totals, write_id)
         firing = warehouse.table(ALERT_WINDOWS).read().where(F.col("total") > threshold)
-        warehouse.table(ALERT_INCIDENTS).replace(monitoring.incidents(firing), write_id)
+        warehouse.table(ALERT_INCIDENTS).update(lambda _: monitoring.incidents(firing), write_id)
 
     return batches.start(points, warehouse, ALERT_INCIDENTS, step, interval)
 
@@ -82,19 +82,20 @@ def track_failure_bursts(
     Failures within one gap's length always share a burst, so they are counted into such spans
     first. What reaches the session window is then bounded by time, even for a job that floods.
     """
+    span = F.expr(window_number("first_failure", BURST_GAP_SECONDS))
+    seconds = "(unix_micros(last_failure) - unix_micros(first_failure)) * 0.000001"
+    reach = F.make_interval(secs=F.expr(f"{seconds} + {BURST_GAP_SECONDS}"))
+    burst = F.session_window("first_failure", reach)
 
     def step(batch: DataFrame, write_id: str) -> None:
-        span = F.expr(window_number("first_failure", BURST_GAP_SECONDS))
         spans = _combine(batch, span)
-        length = "(unix_micros(last_failure) - unix_micros(first_failure)) * 0.000001"
-        reach = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {length} + {BURST_GAP_SECONDS})")
         warehouse.table(FAILURE_BURSTS, spans.schema).update(
-            batch.select("pipeline_job_id"),
-            lambda stored: _combine(stored.unionByName(spans), F.session_window("first_failure", reach)),
+            lambda stored: _combine(stored.unionByName(spans), burst),
             write_id,
+            keys=batch.select("pipeline_job_id"),
         )
 
-    failures = letters.where("isnotnull(pipeline_job_id) AND isnotnull(failed_timestamp)").selectExpr(
+    failures = letters.dropna(subset=["pipeline_job_id", "failed_timestamp"]).selectExpr(
         "pipeline_job_id",
         "failed_timestamp AS first_failure",
         "failed_timestamp AS last_failure",
@@ -133,8 +134,8 @@ def _refresh_windows(
     hours = [row.hour for row in touched.collect()]
     fresh = finish(log.read().where(one_of("hour", hours)))
     warehouse.table(name, fresh.schema).update(
-        touched,
         lambda stored: stored.where(f"NOT {one_of(_HOUR, hours)}").unionByName(fresh),
         write_id,
+        keys=touched,
         stored_keys=[_HOUR],
     )
