@@ -71,7 +71,9 @@ def stored(field_type: str, value: Sql) -> Sql:
 
 def coerced_text(field_type: Sql, text: Sql) -> Sql:
     """A noisy text in the standard spelling of the type; null if it cannot be read as one."""
-    digits = numeric.exact_decimal("found", f"IF({field_type} = 'NUMERIC', 'NUMERIC', 'BIGNUMERIC')")
+    digits = numeric.exact_decimal(
+        "found", f"IF({field_type} = 'NUMERIC', 'NUMERIC', 'BIGNUMERIC')"
+    )
     extreme_double = f"IF({field_type} = 'FLOAT64', string({numeric.finite_double('found')}), NULL)"
     number = f"""IF({field_type} = 'INT64',
         string({numeric.leading_integer("found")}), coalesce({digits}, {extreme_double}))"""

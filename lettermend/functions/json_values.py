@@ -65,7 +65,9 @@ def is_missing(value: Sql) -> Sql:
 
 def is_empty(value: Sql) -> Sql:
     """Whether the value is missing, false, zero, or a list or object with nothing in it."""
-    return matches(f"coalesce({value}, 'null')", r'\A(?:null|false|""|\[]|\{}|-?[0.]+(?:[eE].+)?)\z')
+    return matches(
+        f"coalesce({value}, 'null')", r'\A(?:null|false|""|\[]|\{}|-?[0.]+(?:[eE].+)?)\z'
+    )
 
 
 def text_of(value: Sql) -> Sql:
@@ -117,7 +119,8 @@ def members(text: Sql, keep: Sql | None = None) -> Sql:
     if keep:
         parts = f"map_filter({parts}, (name, part) -> {keep})"
     return f"""transform_values(
-        transform_values({parts}, (name, part) -> to_json(part)), (name, written) -> {_CANONICAL})"""
+        transform_values({parts}, (name, part) -> to_json(part)),
+        (name, written) -> {_CANONICAL})"""
 
 
 def items(text: Sql, name: str | None = None) -> Sql:
@@ -174,7 +177,9 @@ def without_stray_characters(value: Sql) -> Sql:
 def _extract(text: Sql, name: str | None, data_type: str) -> Sql:
     path = f'$[0]["{name}"]' if name else "$[0]"
     found = f"try_variant_get(marked, {lit(path)}, {lit(data_type)})"
-    return let("marked", _parse_with_end_mark(text), f"IF({_ends_at_mark('marked')}, {found}, NULL)")
+    return let(
+        "marked", _parse_with_end_mark(text), f"IF({_ends_at_mark('marked')}, {found}, NULL)"
+    )
 
 
 def _parse_with_end_mark(text: Sql) -> Sql:
@@ -206,7 +211,9 @@ def _marked(json_text: Sql) -> Sql:
     numbers = replaced(json_text, rf"{up_to_number}({_NUMBER})(?=\s*[,\]}}])", f'$1"{_MARK}$2"')
     shortened = replaced(numbers, rf'({_MARK}-?[0-9]++\.[0-9]+?)0++"', '$1"')
     pair = r"\\ud[89ab]..\\ud[c-f].."
-    return replaced(shortened, rf"(?is)\G((?:[^\\]++|{pair}|\\(?!{_SURROGATE}).)*+)\\", f"$1{_MARK}")
+    return replaced(
+        shortened, rf"(?is)\G((?:[^\\]++|{pair}|\\(?!{_SURROGATE}).)*+)\\", f"$1{_MARK}"
+    )
 
 
 def _unmarked(json_text: Sql) -> Sql:

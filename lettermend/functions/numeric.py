@@ -1,6 +1,6 @@
 """Reading numbers out of noisy text."""
 
-from lettermend.functions.sql import Sql, constant, let, lit, one_of, struct
+from lettermend.functions.sql import Sql, constant, let, one_of, struct
 from lettermend.functions.text import all_matches, first_match, replaced
 
 INTEGER_TEXT = r"[-+]?[0-9]+"

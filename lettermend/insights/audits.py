@@ -25,10 +25,11 @@ def unstored_replays(
     """The event ids of letters stamped as replayed that the given targets do not hold."""
     merged = decisions.decided(decisions.REPLAY, decisions.FIX_AND_REPLAY)
     replayed = targets.targeted(letters.where(f"reprocessed AND {merged}"), catalog)
+    cleaned = cleaned_id(json_values.text_of("sent_id"))
     as_repaired = let(
         "sent_id",
         json_values.canonical("original_message", EVENT_ID),
-        f"IF({json_values.is_string('sent_id')}, {cleaned_id(json_values.text_of('sent_id'))}, NULL)",
+        f"IF({json_values.is_string('sent_id')}, {cleaned}, NULL)",
     )
     return (
         pin(replayed.where(F.col("target_table").isin(*table_ids)), key=as_repaired)
@@ -85,7 +86,8 @@ def review_reasons(archive: DataFrame) -> DataFrame:
 def fix_note_usage(fix_log: DataFrame) -> DataFrame:
     """For each error type and fix note, how many of its different log rows have that note."""
     head = trimmed("substring_index(piece, ':', 1)")
-    notes = f"array_remove(array_distinct(transform(split(fixes_applied, ','), piece -> {head})), '')"
+    heads = f"transform(split(fixes_applied, ','), piece -> {head})"
+    notes = f"array_remove(array_distinct({heads}), '')"
     results = fix_log.select(
         _digest(F.to_json(F.struct("*"))),
         F.expr(label("error_type")).alias("error_type"),

@@ -98,7 +98,12 @@ def error_signatures(letters: DataFrame, top: int = 10) -> DataFrame:
         .where(F.col("position") <= top)
     )
     return commonest.join(signed.groupBy("error_type").count(), "error_type").selectExpr(
-        "error_type", "position", "signature", "letters", "letters / count AS share", "example_dlq_id"
+        "error_type",
+        "position",
+        "signature",
+        "letters",
+        "letters / count AS share",
+        "example_dlq_id",
     )
 
 

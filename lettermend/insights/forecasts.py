@@ -32,7 +32,7 @@ def infer_error_types(letters: DataFrame, train_before: datetime) -> DataFrame:
         "dlq_id",
         f"nullif({label('error_type')}, '') AS actual_type",
         f"{replaced('lower(error_message)', '[0-9]+', '#')} AS wording",
-        f"coalesce(isnotnull(actual_type) AND failed_timestamp < {lit(train_before)}, false) AS trains",
+        _trains("actual_type", train_before),
     )
     examples = described.where("trains").groupBy("wording", "actual_type").count()
     votes = (
@@ -48,7 +48,7 @@ def infer_error_types(letters: DataFrame, train_before: datetime) -> DataFrame:
         )
     )
     asked = described.where("NOT trains").withColumn("wording_id", F.sha2("wording", 256))
-    # The rebalanced side gets a shuffle of its own, which lets adaptive execution split common cues.
+    # A rebalanced side has a shuffle of its own, which lets adaptive execution split common keys.
     answers = (
         _cues(asked.select("wording_id", "wording").distinct())
         .join(votes.hint("rebalance"), "cue")
@@ -69,23 +69,35 @@ def discard_risk(letters: DataFrame, settings: Settings, train_before: datetime)
     described = letters.selectExpr(
         "dlq_id",
         f"{outcome} AS discarded",
-        f"coalesce(isnotnull(discarded) AND failed_timestamp < {lit(train_before)}, false) AS trains",
+        _trains("discarded", train_before),
         f"isnotnull(discarded) OR {fetch.is_due(settings)} AS wanted",
         f"{_traits()} AS traits",
     )
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_RISK_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=_RISK_FEATURES, binary=True
+    )
     asked = described.where("wanted AND NOT trains")
-    with staged(described.where("trains").selectExpr("traits", "double(discarded) AS label")) as known:
+    examples = described.where("trains").selectExpr("traits", "double(discarded) AS label")
+    with staged(examples) as known:
         size, discards = known.selectExpr("count(*)", "count_if(label = 1)").first()
         if discards in (0, size):
-            return asked.select("dlq_id", "discarded", F.lit((discards + 1) / (size + 2)).alias("risk"))
-        learner = LogisticRegression(regParam=_RISK_PRIOR / size, standardization=False, maxIter=30, tol=1e-3)
+            return asked.select(
+                "dlq_id", "discarded", F.lit((discards + 1) / (size + 2)).alias("risk")
+            )
+        learner = LogisticRegression(
+            regParam=_RISK_PRIOR / size, standardization=False, maxIter=30, tol=1e-3
+        )
         model = learner.fit(hashing.transform(known))
     return model.transform(hashing.transform(asked)).select(
         "dlq_id", "discarded", vector_to_array("probability")[1].alias("risk")
     )
 
 
+def _trains(label_column: str, before: datetime) -> Sql:
+    in_period = f"coalesce(failed_timestamp < {lit(before)}, false)"
+    return f"isnotnull({label_column}) AND {in_period} AS trains"
+
+
 def _cues(messages: DataFrame) -> DataFrame:
     """One row for each ``cue`` of a wording: all of it, its words, its word pairs, and "".
 

@@ -17,7 +17,13 @@ ALERT_SECONDS = 300
 MANUAL_REVIEW_COUNTER = "discarded_routed_to_manual"
 # The counters that the dashboard shows: its throughput, then its exceptions.
 EXCEPTION_COUNTERS = (MANUAL_REVIEW_COUNTER, "cdc_pending_routed", "merge_failed", "failed")
-DASHBOARD_COUNTERS = ("fetched", "replayed", "fixed_and_replayed", "fixed_only", *EXCEPTION_COUNTERS)
+DASHBOARD_COUNTERS = (
+    "fetched",
+    "replayed",
+    "fixed_and_replayed",
+    "fixed_only",
+    *EXCEPTION_COUNTERS,
+)
 # The counters that together should account for every fetched letter.
 OUTCOME_COUNTERS = (
     "replayed",
@@ -44,7 +50,9 @@ def aligned(points: DataFrame, counters: Sequence[str], seconds: int) -> DataFra
 
 def peaks(readings: DataFrame) -> DataFrame:
     """One ``peak`` for each series and window, out of several."""
-    return readings.groupBy("job_id", "metric_name", "window_start").agg(F.max("peak").alias("peak"))
+    return readings.groupBy("job_id", "metric_name", "window_start").agg(
+        F.max("peak").alias("peak")
+    )
 
 
 def totals(series: DataFrame) -> DataFrame:

@@ -100,7 +100,9 @@ def settle(
     )
     ranked = (
         answers.distinct()
-        .withColumn("used", F.row_number().over(Window.partitionBy("dlq_id").orderBy(*_ATTEMPT_ORDER)))
+        .withColumn(
+            "used", F.row_number().over(Window.partitionBy("dlq_id").orderBy(*_ATTEMPT_ORDER))
+        )
         .where(f"used <= {max(most - fewest_retries, 1)}")
     )
 
@@ -125,6 +127,8 @@ def settle(
         ranked.join(letters, "dlq_id")
         .groupBy("dlq_id", "retries")
         .agg(F.expr(f"min({ends_here}) AS first_end"), F.max("used").alias("used"))
-        .withColumn("result", F.expr(f"""coalesce(first_end, {ending("'open'", "used", "used")})"""))
+        .withColumn(
+            "result", F.expr(f"""coalesce(first_end, {ending("'open'", "used", "used")})""")
+        )
         .select("dlq_id", "result.outcome", "result.attempts_used", "result.final_retries")
     )

@@ -16,7 +16,9 @@ from lettermend.operators.frames import expand, pin
 from lettermend.sources.catalog import Catalog
 
 
-def with_choices(letters: DataFrame, fanout_fields: Sequence[str], where: Sql = "true") -> DataFrame:
+def with_choices(
+    letters: DataFrame, fanout_fields: Sequence[str], where: Sql = "true"
+) -> DataFrame:
     """Add ``choices``, a map from each expanding field's name to its items."""
     single = "exists(fields, known -> known.name = fanned AND NOT known.repeated)"
     is_list = json_values.is_list("payload[fanned]")

@@ -14,7 +14,9 @@ TOP_K_ROWS = 10_000
 def is_wanted(settings: Settings) -> Sql:
     """Whether a letter is open, and of an error type and table that the settings ask for."""
     wanted = f"reprocessed = false AND NOT {one_of('error_type', settings.skipped_error_types)}"
-    return f"{wanted} AND table_name = {lit(settings.table_name)}" if settings.table_name else wanted
+    if settings.table_name:
+        wanted += f" AND table_name = {lit(settings.table_name)}"
+    return wanted
 
 
 def is_due(settings: Settings) -> Sql:

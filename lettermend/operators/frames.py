@@ -33,7 +33,7 @@ def expand(frame: DataFrame, structs: Sql, *names: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores. A large one already has enough splits and is left be."""
+    """Deal a small input out to idle cores. A large one has enough splits and is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(scan)
     if not _BYTES_PER_BUSY_CORE < size < cores * _BYTES_PER_SPLIT:

@@ -59,7 +59,8 @@ def error_class(terms: ErrorTerms) -> Sql:
 
 def is_operational(terms: ErrorTerms) -> Sql:
     """Whether an insert failed because the warehouse was unwell, not because of the message."""
-    return f"coalesce({error_is(INSERT_FAILED)} AND {error_says(*terms.phrases_of('outage'))}, false)"
+    reports_outage = error_says(*terms.phrases_of("outage"))
+    return f"coalesce({error_is(INSERT_FAILED)} AND {reports_outage}, false)"
 
 
 def is_decorated(terms: ErrorTerms) -> Sql:

@@ -185,4 +185,5 @@ def _assignment(name: str, written: set[str]) -> Sql:
     patched = f"IF(array_contains(new.__patched, {lit(name)}), {new}, {old})"
     if name not in written:
         return patched
-    return f"IF(isnull(new.__held), {patched}, IF(array_contains(new.__held, {lit(name)}), {new}, NULL))"
+    from_whole_row = f"IF(array_contains(new.__held, {lit(name)}), {new}, NULL)"
+    return f"IF(isnull(new.__held), {patched}, {from_whole_row})"

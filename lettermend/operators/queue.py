@@ -50,7 +50,9 @@ class Queue:
     def fetch(self) -> DataFrame:
         """The letters for one run, each with a unique ``dlq_id``."""
         names = layouts.PLAIN_LETTERS.names
-        letters = fetch.due(self._rows, self._settings).selectExpr(f"{self._row_id} AS dlq_id", *names)
+        letters = fetch.due(self._rows, self._settings).selectExpr(
+            f"{self._row_id} AS dlq_id", *names
+        )
         if not self.has_ids:
             letters = _one_per_identity(letters)
         size = self._settings.run_size

@@ -12,7 +12,9 @@ _ID_CHARACTERS = "A-Za-z0-9_.:-"
 ID_PATTERN = f"[{_ID_CHARACTERS}]+"
 
 # Where a missing merge key is looked for, in order: in the error details, then in the payload.
-_KEY_DETAILS = constant(("merge_key_value", "key_value", "primary_key_value", "id"), "array<string>")
+_KEY_DETAILS = constant(
+    ("merge_key_value", "key_value", "primary_key_value", "id"), "array<string>"
+)
 _KEY_ALIASES = """array(
     lower(merge_key), upper(merge_key), replace(merge_key, '-', '_'),
     IF(endswith(merge_key, '_id'), 'id', NULL), 'event_id', 'record_id', 'key')"""
@@ -31,7 +33,8 @@ def _event_id_edit() -> Sql:
     was_cleaned = "IF(usable <> cell.text, 'sanitized_event_id_removed_disallowed_chars', NULL)"
     added = edit("added", note("added_missing_{field}_with_replay_event_id"), to="derived")
     filled = note("filled_{field}_with_replay_event_id")
-    from_content = f"IF(isnull(value), {added}, {edit('replaced', was_cleaned, filled, to='derived')})"
+    swapped = edit("replaced", was_cleaned, filled, to="derived")
+    from_content = f"IF(isnull(value), {added}, {swapped})"
     return let(
         "usable",
         f"IF(cell.kind = 'string', {cleaned_id('cell.text')}, NULL)",

@@ -149,7 +149,8 @@ def apply_rules(letters: DataFrame, rules: Sequence[Rule], where: Sql = "true")
     def by_step(parts: Iterable[Sql | None]) -> Sql:
         # The rules that every letter gets come last in a chain, so they are tried first.
         numbered = reversed(list(enumerate(parts)))
-        return f"CASE {' '.join(f'WHEN step = {n} THEN {part}' for n, part in numbered if part)} END"
+        branches = (f"WHEN step = {number} THEN {part}" for number, part in numbered if part)
+        return f"CASE {' '.join(branches)} END"
 
     steps = ", ".join(f"IF({rule.applies}, {number}, -1)" for number, rule in enumerate(rules))
     edits = _edits(

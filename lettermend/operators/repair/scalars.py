@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lettermend.functions import field_types, json_values, temporal
 from lettermend.functions.field_types import CHECKED_TYPES, NUMBER_TYPES, TEMPORAL_TYPES
 from lettermend.functions.json_values import NULL, is_container, is_string
-from lettermend.functions.sql import Sql, let, one_of
+from lettermend.functions.sql import Sql, one_of
 from lettermend.functions.text import trimmed
 from lettermend.operators import hints, targets
 from lettermend.operators.cells import HELD, IS_SCALAR, explode_cells, fields_where
@@ -34,7 +34,8 @@ def _coerced(pattern: str, **parts: Sql) -> Sql:
 # After a conversion failure, coerce every value that may have caused it; null or escalate those
 # that resist. Some producers report such a failure in the payload's own `event_type`.
 REPAIR_CONVERSION = Rule(
-    applies=f"{hints.error_is(*CONVERSION_ERRORS, hints.INSERT_FAILED)} OR {_NAMES_CONVERSION_ERROR}",
+    applies=f"""{hints.error_is(*CONVERSION_ERRORS, hints.INSERT_FAILED)}
+        OR {_NAMES_CONVERSION_ERROR}""",
     visits=fields_where(
         f"""{one_of("field.type", CHECKED_TYPES)} AND NOT field.repeated AND IF(
             {_IS_TEMPORAL},
@@ -107,7 +108,7 @@ NORMALIZE_TIMESTAMPS = Rule(
 
 
 def string_readings(letters: DataFrame, catalog: Catalog, *types: str) -> DataFrame:
-    """Every string in a scalar field of the given types: ``raw_value`` and its ``standard_text``."""
+    """Each string in a scalar field of these types: ``raw_value`` and its ``standard_text``."""
     keep = targets.names_field(catalog, lambda field: field.type in types)
     strings = fields_where(f"{one_of('field.type', types)} AND {IS_SCALAR} AND {is_string(HELD)}")
     return explode_cells(targets.addressed(letters, catalog, keep), strings).selectExpr(

@@ -45,7 +45,8 @@ REPAIR_NAMED_ARRAY = Rule(
         WHEN field.repeated THEN {edit("kept", note("kept_array_{field}_for_repeated_field"))}
         WHEN coalesce(field.type, 'STRING') = 'STRING'
             THEN {_serialized(_reported("serialized_array_{field}"))}
-        WHEN size(cell.items) = 1 THEN {_flattened(_reported("flattened_single_item_array_{field}"))}
+        WHEN size(cell.items) = 1
+            THEN {_flattened(_reported("flattened_single_item_array_{field}"))}
         WHEN field.required THEN {edit("kept")}
         ELSE {edit("nulled", _reported("dropped_array_{field}"), to=NULL)} END""",
     reads=("items",),

@@ -64,7 +64,7 @@ def fix_log_rows(outcomes: DataFrame, fixed_json: Sql = PAYLOAD_JSON) -> DataFra
 
 
 def outbox_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """One message for every requeued letter: its body unchanged, and attributes for the consumer."""
+    """One message for each requeued letter: its body unchanged, and attributes for the consumer."""
     attributes = {
         "source": lit(settings.job_name),
         "reason": "'requeue_error_type'",

@@ -81,7 +81,8 @@ def storable(letters: DataFrame, catalog: Catalog) -> DataFrame:
 def payload_errors(nodes: Sql, settings: Settings) -> Sql:
     """The errors of a payload, sorted and once each: its nodes' faults and the broken rules."""
     texts = f"transform({faults_among(nodes)}, fault -> array({_MISSING_ERROR}, {_MISMATCH_ERROR}))"
-    return f"sort_array(array_distinct({compact(f'{_broken_rules(settings)} || flatten({texts})')}))"
+    errors = compact(f"{_broken_rules(settings)} || flatten({texts})")
+    return f"sort_array(array_distinct({errors}))"
 
 
 def reason_from(errors: Sql) -> Sql:

@@ -107,7 +107,9 @@ def _verdict(settings: Settings) -> Sql:
     keyless = verdict(
         decisions.RETRY_PENDING,
         "'unexpected_processing_error'",
-        template("retry_pending_unexpected_processing_error:Missing merge key in payload: {merge_key}"),
+        template(
+            "retry_pending_unexpected_processing_error:Missing merge key in payload: {merge_key}"
+        ),
     )
     notes = "array_join(notes || recovery_notes, ',')"
     direct_notes = f"concat_ws(',', {lit(decisions.DIRECT_MERGE_FIX)}, recovery_notes)"

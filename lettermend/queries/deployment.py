@@ -28,7 +28,9 @@ SETTINGS_FILE = files(__package__) / "settings.json"
 
 def settings(**parameters: Any) -> Settings:
     """The deployment's settings file, overridden by launch parameters."""
-    return Settings.load(parse_settings_file(SETTINGS_FILE.name, SETTINGS_FILE.read_text()), parameters)
+    return Settings.load(
+        parse_settings_file(SETTINGS_FILE.name, SETTINGS_FILE.read_text()), parameters
+    )
 
 
 def for_reading(spark: SparkSession, folder: str, **parameters: Any) -> Warehouse:

@@ -29,7 +29,9 @@ def validate_nested_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = for_reading(spark, sf_dir)
     catalog = warehouse.catalog
     records = targets.names_field(catalog, lambda field: field.type == "RECORD")
-    return validation.check_records(targets.addressed(warehouse.letters(), catalog, records), catalog)
+    return validation.check_records(
+        targets.addressed(warehouse.letters(), catalog, records), catalog
+    )
 
 
 def validate_fanout_children(spark: SparkSession, sf_dir: str) -> DataFrame:

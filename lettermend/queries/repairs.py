@@ -174,7 +174,9 @@ def repair_type_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     letters = _addressed(
         for_reading(spark, sf_dir), lambda field: field.type in CHECKED_TYPES, "event_type"
     )
-    return scalars.REPAIR_CONVERSION.proposals(letters).selectExpr(*_CELL_ACTION, "notes[0] AS note")
+    return scalars.REPAIR_CONVERSION.proposals(letters).selectExpr(
+        *_CELL_ACTION, "notes[0] AS note"
+    )
 
 
 def repair_reported_bad_value(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -247,7 +249,9 @@ def repair_named_record_field(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reshape_scalar_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What becomes of each object and list that arrived in a scalar field."""
     letters = _addressed(for_reading(spark, sf_dir))
-    return shapes.RESHAPE.limited_to(IS_SCALAR).proposals(letters).selectExpr(*_CELL_ACTION, _VALUE_JSON)
+    return shapes.RESHAPE.limited_to(IS_SCALAR).proposals(letters).selectExpr(
+        *_CELL_ACTION, _VALUE_JSON
+    )
 
 
 def fan_out_list_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -265,8 +269,9 @@ def _addressed(
     warehouse: Warehouse, wanted: Callable[[Field], bool] | None = None, *other_names: str
 ) -> DataFrame:
     """All addressed letters, their payloads cut down to the wanted fields and the other names."""
-    keep = wanted and f"{targets.names_field(warehouse.catalog, wanted)} OR {one_of('name', other_names)}"
-    return targets.addressed(warehouse.letters(), warehouse.catalog, keep)
+    catalog = warehouse.catalog
+    keep = wanted and f"{targets.names_field(catalog, wanted)} OR {one_of('name', other_names)}"
+    return targets.addressed(warehouse.letters(), catalog, keep)
 
 
 def _readings(spark: SparkSession, sf_dir: str, types: tuple[str, ...], *results: Sql) -> DataFrame:

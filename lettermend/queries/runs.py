@@ -76,7 +76,12 @@ def replay_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def replay_launch_for_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the 1000 oldest letters of one table name, as a scheduler would launch it."""
-    launch = {"table-name": "order_events", "limit": "1000", "max-records": "5000", "fix-only": "false"}
+    launch = {
+        "table-name": "order_events",
+        "limit": "1000",
+        "max-records": "5000",
+        "fix-only": "false",
+    }
     run = replay(for_writing(spark, sf_dir, **launch))
     taken = fetch.with_position(_as_stamped(run), run.warehouse.settings.run_size)
     return taken.select("dlq_id", "position", "route", "reprocessed")
@@ -85,13 +90,17 @@ def replay_launch_for_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def replay_with_json_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay with JSON repair on, and tell for each unreadable letter whether it was recovered."""
     return replay(for_writing(spark, sf_dir, json_repair=True)).outcomes.selectExpr(
-        "dlq_id", "route", "IF(route = 'recover', isnotnull(payload), NULL) AS recovered", "decision"
+        "dlq_id",
+        "route",
+        "IF(route = 'recover', isnotnull(payload), NULL) AS recovered",
+        "decision",
     )
 
 
 def replay_without_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay the queue that has neither ids nor verdict columns, and return it afterwards."""
-    return replay(for_writing(spark, sf_dir, queue_table=deployment.PLAIN_QUEUE)).warehouse.queue.read()
+    run = replay(for_writing(spark, sf_dir, queue_table=deployment.PLAIN_QUEUE))
+    return run.warehouse.queue.read()
 
 
 def replay_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,7 +144,9 @@ def replay_final_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
         .read()
         .select(
             F.lit(table_id).alias("target_table"),
-            F.expr(f"string({column(target.merge_key) if target.key_field else 'NULL'}) AS event_id"),
+            F.expr(
+                f"string({column(target.merge_key) if target.key_field else 'NULL'}) AS event_id"
+            ),
             F.to_json(F.struct("*"), _ROW_JSON_OPTIONS).alias("row_json"),
         )
         for table_id, target in warehouse.catalog.targets.items()

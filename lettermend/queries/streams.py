@@ -53,7 +53,8 @@ def replayed_arrivals(letters: DataFrame, warehouse: Warehouse) -> DataFrame:
 def merged_readings(letters: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Upsert the storable readings in a stream of letters, and return the table."""
     table_id = deployment.READINGS
-    replay.merge_arrivals(letters, warehouse, table_id, deployment.READING_COLUMNS).awaitTermination()
+    columns = deployment.READING_COLUMNS
+    replay.merge_arrivals(letters, warehouse, table_id, columns).awaitTermination()
     return warehouse.target(table_id).scan()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "lettermend", **options: str) -> SparkSession:
+def build_session(name: str = "lettermend", options: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; the master and sizing come from spark-submit."""
     recommended = {
         "spark.sql.session.timeZone": "UTC",
@@ -13,7 +13,8 @@ def build_session(app_name: str = "lettermend", **options: str) -> SparkSession:
         # Recording a Python call site for every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(app_name).config(map=recommended | options).getOrCreate()
+    chosen = recommended | (options or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 def allow_repeated_json_names(spark: SparkSession) -> None:

@@ -113,7 +113,7 @@ class Settings:
 
     @property
     def skipped_error_types(self) -> tuple[str, ...]:
-        """The error types that are not fetched. JSON repair makes unreadable letters worth a try."""
+        """The error types that are not fetched. With JSON repair, unreadable letters are."""
         repairable = {UNREADABLE_ERROR_TYPE} if self.json_repair else set()
         return tuple(name for name in self.excluded_error_types if name not in repairable)
 

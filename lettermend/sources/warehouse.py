@@ -68,12 +68,15 @@ class Warehouse:
         for table_id in table_ids:
             if key_field := self.catalog.targets[table_id].key_field:
                 rows = self.target(table_id).scan()
-                keys = keys.union(rows.selectExpr(lit(table_id), f"string({column(key_field.name)})"))
+                keys = keys.union(
+                    rows.selectExpr(lit(table_id), f"string({column(key_field.name)})")
+                )
         return keys
 
     def letters(self) -> DataFrame:
         """Every letter of the queue in the full layout, for reading."""
-        table, id_column = self.table(self.settings.queue_table, layouts.LETTERS), self.settings.id_column
+        table = self.table(self.settings.queue_table, layouts.LETTERS)
+        id_column = self.settings.id_column
         if id_column in ("dlq_id", ""):
             return table.scan()
         return table.read().withColumn("dlq_id", F.expr(f"string({column(id_column)})"))

@@ -71,4 +71,6 @@ def _taken(letters: DataFrame, settings: Settings) -> DataFrame:
     At a fixed time those are the due ones. On a running clock no letter waits out a grace period,
     because the stream would never see it again.
     """
-    return fetch.due(letters, settings) if settings.as_of else letters.where(fetch.is_wanted(settings))
+    return fetch.due(letters, settings) if settings.as_of else letters.where(
+        fetch.is_wanted(settings)
+    )

@@ -32,7 +32,9 @@ def track_counter_series(
     """Keep the dashboard's series in the table ``counter_series``."""
 
     def step(batch: DataFrame, write_id: str) -> None:
-        series = monitoring.aligned(batch, monitoring.DASHBOARD_COUNTERS, monitoring.DASHBOARD_SECONDS)
+        series = monitoring.aligned(
+            batch, monitoring.DASHBOARD_COUNTERS, monitoring.DASHBOARD_SECONDS
+        )
         _refresh_windows(warehouse, COUNTER_SERIES, series, _series_totals, write_id)
 
     return batches.start(points, warehouse, COUNTER_SERIES, step, interval)
@@ -44,7 +46,9 @@ def track_alert_incidents(
     """Keep the manual-review alert's incidents in the table ``alert_incidents``."""
 
     def step(batch: DataFrame, write_id: str) -> None:
-        series = monitoring.aligned(batch, [monitoring.MANUAL_REVIEW_COUNTER], monitoring.ALERT_SECONDS)
+        series = monitoring.aligned(
+            batch, [monitoring.MANUAL_REVIEW_COUNTER], monitoring.ALERT_SECONDS
+        )
         _refresh_windows(warehouse, ALERT_WINDOWS, series, _series_totals, write_id)
         firing = warehouse.table(ALERT_WINDOWS).read().where(F.col("total") > threshold)
         warehouse.table(ALERT_INCIDENTS).update(lambda _: monitoring.incidents(firing), write_id)

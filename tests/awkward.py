@@ -11,7 +11,9 @@ import zlib
 from datetime import UTC, datetime, timedelta
 
 ZOO = "proj.lab.zoo"
-_ZOO_TYPES = "INT64 FLOAT NUMERIC BIGNUMERIC BOOL TIMESTAMP DATE DATETIME TIME STRING JSON GEOGRAPHY"
+_ZOO_TYPES = (
+    "INT64 FLOAT NUMERIC BIGNUMERIC BOOL TIMESTAMP DATE DATETIME TIME STRING JSON GEOGRAPHY"
+)
 # A target with every type in every mode, and records three deep.
 ZOO_FIELDS = [
     ("event_id", "STRING", "REQUIRED"),
@@ -27,9 +29,12 @@ ZOO_FIELDS = [
 
 _ESCAPE = "\\" + "u"
 _STRINGS = [
-    *("", " ", "7", " +007\t", "-0", "1,204.9 usd", "no-5", "7,5", "2e3", "1e999", "5e-10", "0e-10"),
-    *("0e99999", "1.5000000000", ".5", "5.", "NaN", "-inf", "1_000", "0x1F", "1d", "\u0663", "\xa012"),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808.9", "9" * 29, "1" + "0" * 29),
+    *("", " ", "7", " +007\t", "-0", "1,204.9 usd"),
+    *("no-5", "7,5", "2e3", "1e999", "5e-10", "0e-10"),
+    *("0e99999", "1.5000000000", ".5", "5.", "NaN", "-inf"),
+    *("1_000", "0x1F", "1d", "\u0663", "\xa012"),
+    *("9223372036854775807", "9223372036854775808", "-9223372036854775808.9"),
+    *("9" * 29, "1" + "0" * 29),
     "578960446186580977117854925043439539266.34992332820282019728792003956564819967",
     "578960446186580977117854925043439539266.34992332820282019728792003956564819968",
     *("Twenty-One", "two billion, six", "one,two", "hundred", "zero", "zero thousand", "and only"),
@@ -40,21 +45,26 @@ _STRINGS = [
     *("0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00", "0000-01-01", "1582-10-10T00:00Z"),
     *("2024-01-05T10:00:00.000000Z", "1969-12-31T23:59:59.5Z", "2024-01-05 10:00:00 UTC", "12:00"),
     *("20240105T10:00Z", "last friday", "7:5:3", "23:59:59.25", "23:59:59.1234567", "24:00:00"),
-    *("a\x00b\x1fc\x0b\t\n\r\x7f", "\x01", _ESCAPE + "0001", 'say "hi" \\', "\U0001f600\uff01\u2028"),
+    *("a\x00b\x1fc\x0b\t\n\r\x7f", "\x01", _ESCAPE + "0001"),
+    *('say "hi" \\', "\U0001f600\uff01\u2028"),
     *(' ["1", 2.9, "x", null, true] ', "[1,", "[]", "{'zone_no': 7}", '{"zone_no": 7,}', "{[{"),
     *('"{\\"account\\": \\"a\\"}"', '"{\\"zone_no\\": 1, }"', '{"city": "x"}', "id\n", "???"),
 ]
 # JSON texts of values.
 VALUES = [
     *(json.dumps(text, ensure_ascii=place % 2 == 0) for place, text in enumerate(_STRINGS)),
-    *("null", "true", "false", "0", "1", "-0.0", "1.50", "-2.9", "20240105", "1e2", "1E-9", "1e999"),
+    *("null", "true", "false", "0", "1", "-0.0"),
+    *("1.50", "-2.9", "20240105", "1e2", "1E-9", "1e999"),
     *("9223372036854775808", "1234567890" * 4 + "1", "0." + "1234567890" * 4, "0.1234567891"),
-    *("[]", "{}", "[3]", '["3"]', "[null]", "[[1]]", '[1, null, "two"]', '["a", "b", "a"]', "[4, 5]"),
+    *("[]", "{}", "[3]", '["3"]', "[null]"),
+    *("[[1]]", '[1, null, "two"]', '["a", "b", "a"]', "[4, 5]"),
     *('[true, "no", 1]', '["2024-01-05", 5, false]', json.dumps(["x"] * 12), '[1.5, "2.50"]'),
     f'"lone {_ESCAPE}d800 and {_ESCAPE}DC00 and paired {_ESCAPE}d83d{_ESCAPE}de00"',
     json.dumps({"\U0001f600": 1, "\uff01": 2, "b\x1f": ["\x1e"], "a": {"z": 1, "y": "}"}}),
-    *('{"zone_no": 1, "geo": {"lat": 1, "lon": "2"}}', '{"zone_no": "", "geo": {}}', '{"zone_no": 1.5}'),
-    *('{"account": "a", "wallets": [{"brand": "b"}, {}, 3, null]}', '{"account": 5, "wallets": null}'),
+    *('{"zone_no": 1, "geo": {"lat": 1, "lon": "2"}}', '{"zone_no": "", "geo": {}}'),
+    '{"zone_no": 1.5}',
+    '{"account": "a", "wallets": [{"brand": "b"}, {}, 3, null]}',
+    '{"account": 5, "wallets": null}',
     *('[{"label": "p", "grams": " 3"}, {"grams": 1}, null]', '[{"label": {"b": 1, "a": 2}}]'),
     '[{"label": "p", "geo": {"lat": "1.25", "seen": ["2024-1-5"]}, "extra": 1}]',
     '[{"label": "p", "geo": {"seen": [null]}}]',
@@ -74,11 +84,15 @@ _SOUND = {
     "lab.zoo": {},
     "ops.audit_notes": {"note_id": '"n"'},
 }
-_OTHER_NAMES = "event_time event_type op operation version timestamp id key x_id _x Status a.b".split()
+_OTHER_NAMES = (
+    "event_time event_type op operation version timestamp id key x_id _x Status a.b".split()
+)
 _ERROR_TYPES = [
-    *("BIGQUERY_INSERT_FAILED", "bigquery_schema_error", "TYPE_CONVERSION_ERROR", "VALIDATION_ERROR") * 4,
+    *("BIGQUERY_INSERT_FAILED", "bigquery_schema_error") * 4,
+    *("TYPE_CONVERSION_ERROR", "VALIDATION_ERROR") * 4,
     *("PARTITION_ERROR", " PARTITION_ERROR", "SCHEMA_MISMATCH", "NESTING_DEPTH_EXCEEDED", None, ""),
-    *("MESSAGE_TOO_LARGE", "INVALID_UTF8", " out_of_order_event\xa0", "VERSION_CONFLICT", "RATE_LIMITED"),
+    *("MESSAGE_TOO_LARGE", "INVALID_UTF8", " out_of_order_event\xa0"),
+    *("VERSION_CONFLICT", "RATE_LIMITED"),
     *("FK_NOT_FOUND", "MAX_RETRY_EXCEEDED", "LOGGING_SINK_ERROR", "DESERIALIZATION_ERROR"),
 ]
 _TIMES = [
@@ -104,18 +118,29 @@ def broken_messages():
         b"[1]",
     ]
     packed = gzip.compress(sound.encode(), mtime=0)
-    contents += [packed, packed[:-3], packed + b"junk", zlib.compress(contents[1]), zlib.compress(b"{}")[:-1]]
+    contents += [
+        packed,
+        packed[:-3],
+        packed + b"junk",
+        zlib.compress(contents[1]),
+        zlib.compress(b"{}")[:-1],
+    ]
     encoded = [
         spelled(content).decode()
         for content in contents
         for spelled in (base64.b64encode, base64.urlsafe_b64encode)
     ]
     return [
-        *(None, "", " \xa0", "null", " true", "12.50", '"{}"', "[1, {}]", "{}", "{} {}", "{},{}", "{}]"),
-        *('{"a": NaN}', '{"a": 01}', '{"a": 1e}', "{1e5: 2}", "\ufeff{}", "\xa0{}", '{"a": "\\x"}', "===="),
-        *(sound + " x", sound[:-1], sound[:-1] + ", }", sound.replace("~", "\x00"), sound.replace("~", "\n")),
-        *('{"a": ",}", "b": [1,],}', "{a: 1, b : 2}", '{"a": on-hold, "b": true, "c": nullish }', "{a:b,}"),
-        *('{\r\n "a": 1\r\n "b": [\n]\n}', '{"a": 1\n"b": 2}', '{"event_id": 1, "event_id": "last"}'),
+        *(None, "", " \xa0", "null", " true", "12.50"),
+        *('"{}"', "[1, {}]", "{}", "{} {}", "{},{}", "{}]"),
+        *('{"a": NaN}', '{"a": 01}', '{"a": 1e}', "{1e5: 2}"),
+        *("\ufeff{}", "\xa0{}", '{"a": "\\x"}', "===="),
+        *(sound + " x", sound[:-1], sound[:-1] + ", }"),
+        *(sound.replace("~", "\x00"), sound.replace("~", "\n")),
+        *('{"a": ",}", "b": [1,],}', "{a: 1, b : 2}"),
+        *('{"a": on-hold, "b": true, "c": nullish }', "{a:b,}"),
+        *('{\r\n "a": 1\r\n "b": [\n]\n}', '{"a": 1\n"b": 2}'),
+        '{"event_id": 1, "event_id": "last"}',
         *encoded,
         *(f" {text.rstrip('=')}\n" for text in encoded),
     ]
@@ -135,7 +160,13 @@ def extra_rows(target_fields, seed=7):
     """Awkward rows to add to each table."""
     chance = random.Random(seed)
     zoo = [
-        {"table_id": ZOO, "field_path": path, "field_no": number // 2, "field_type": kind, "field_mode": mode}
+        {
+            "table_id": ZOO,
+            "field_path": path,
+            "field_no": number // 2,
+            "field_type": kind,
+            "field_mode": mode,
+        }
         for number, (path, kind, mode) in enumerate(ZOO_FIELDS)
     ]
     letters = [*_field_letters(chance, [*target_fields, *zoo]), *_broken_letters(chance)]
@@ -175,7 +206,12 @@ def _field_letters(chance, target_fields):
 
 def _broken_letters(chance):
     for message in broken_messages():
-        for error_type in ("COMPRESSION_ERROR", "VALIDATION_ERROR", "BATCH_DUPLICATE", "FK_NOT_FOUND"):
+        for error_type in (
+            "COMPRESSION_ERROR",
+            "VALIDATION_ERROR",
+            "BATCH_DUPLICATE",
+            "FK_NOT_FOUND",
+        ):
             yield letter(message, error_type=error_type)
         yield letter(message, **_failure(chance, "note", "1", "note"))
     for table_name in ("gone", "a.b.c.d", "Order_Events", " "):

@@ -68,7 +68,9 @@ class Tables:
     def catalog(self):
         catalog = defaultdict(dict)
         rows = self.rows("target_fields")
-        for row in sorted(rows, key=lambda r: (r["field_path"].count("."), r["field_no"], r["field_path"])):
+        for row in sorted(
+            rows, key=lambda r: (r["field_path"].count("."), r["field_no"], r["field_path"])
+        ):
             *parents, name = row["field_path"].split(".")
             level = catalog[row["table_id"]]
             for parent in parents:
@@ -78,11 +80,15 @@ class Tables:
 
     @cached_property
     def terms(self):
-        return {row["term"]: (row["term_kind"], row["term_class"]) for row in self.rows("error_terms")}
+        return {
+            row["term"]: (row["term_kind"], row["term_class"]) for row in self.rows("error_terms")
+        }
 
     def hits(self, phrase_class, text):
         lowered = (text or "").lower()
-        return any(t in lowered for t, entry in self.terms.items() if entry == ("phrase", phrase_class))
+        return any(
+            t in lowered for t, entry in self.terms.items() if entry == ("phrase", phrase_class)
+        )
 
     @cached_property
     def letters(self):
@@ -127,7 +133,8 @@ class Letter:
         self.failed_at = utc_text(self.failed_timestamp)
         term_kind, term_class = tables.terms.get(trim(self.code), (None, None))
         self.error_class = term_class if term_kind == "type" else None
-        self.operational = self.code == "BIGQUERY_INSERT_FAILED" and tables.hits("outage", self.says)
+        outage = tables.hits("outage", self.says)
+        self.operational = self.code == "BIGQUERY_INSERT_FAILED" and outage
 
         attempted = self.detail("attempted_table")
         self.names_tried = [resolve(self.table_name)] + [resolve(attempted)] * bool(attempted)
@@ -220,7 +227,9 @@ class Letter:
             "loop": self.retries >= 3 and self.operational,
             "decorator": self.decorated,
         }
-        taken = [(r, re.sub("^@", "manual_intervention_", reasons[r])) for r in reasons if holds.get(r)]
+        taken = [
+            (r, re.sub("^@", "manual_intervention_", reasons[r])) for r in reasons if holds.get(r)
+        ]
         return taken[0] if taken else None
 
     @property

@@ -23,7 +23,8 @@ class Edit(NamedTuple):
     detail: Any = None
 
     def notes(self, field):
-        return self.note.replace("F", field.name).replace("@", REVIEW).split(";") if self.note else []
+        spelled = self.note.replace("F", field.name).replace("@", REVIEW)
+        return spelled.split(";") if spelled else []
 
 
 def edits(judge, letter, payload=None, names=None):
@@ -93,7 +94,8 @@ def backfill(letter, field, value):
 
 def failed_on_conversion(letter, payload):
     own_report = (v.as_text(payload.get("event_type")) or "").upper()
-    return letter.code in (*CONVERSION_ERRORS, WAREHOUSE_ERRORS[0]) or own_report in CONVERSION_ERRORS
+    by_type = letter.code in (*CONVERSION_ERRORS, WAREHOUSE_ERRORS[0])
+    return by_type or own_report in CONVERSION_ERRORS
 
 
 def conversion(letter, field, value):
@@ -109,7 +111,8 @@ def conversion(letter, field, value):
 
 def bad_value(letter, field, value):
     comparable = field.scalar and kind(value) in ("string", "number", "boolean")
-    if letter.code in WAREHOUSE_ERRORS and comparable and v.trim(v.as_text(value)) == letter.bad_value:
+    is_quoted = comparable and v.trim(v.as_text(value)) == letter.bad_value
+    if letter.code in WAREHOUSE_ERRORS and is_quoted:
         return _coerce_or_give_up(field, value, "from_bq_conversion_error", Edit("kept", value))
 
 
@@ -126,7 +129,9 @@ def named_array(letter, field, value):
 
 def named_record(letter, field, value):
     if field.type == "RECORD":
-        parsed = isinstance(value, str) and _parsed(value, _as_reported("parsed_F_to_record", field))
+        parsed = isinstance(value, str) and _parsed(
+            value, _as_reported("parsed_F_to_record", field)
+        )
         noted = _as_reported("kept_F_as_record", field) * isinstance(value, dict)
         return parsed or Edit("kept", value, noted)
     if field.type not in ("STRING", None) and not field.required:
@@ -164,7 +169,9 @@ def nesting(letter, field, value):
 
 
 def partition(letter, field, value):
-    concerned = letter.failed_at and (letter.code == "PARTITION_ERROR" or "partition" in letter.says)
+    concerned = letter.failed_at and (
+        letter.code == "PARTITION_ERROR" or "partition" in letter.says
+    )
     if not concerned or value is ABSENT or field.type not in ("TIMESTAMP", "DATE"):
         return None
     holds = {
@@ -259,7 +266,8 @@ def timestamp(letter, field, value):
     if standard and standard != value:
         return Edit("normalized", standard, "normalized_F_timestamp")
     if standard or not letter.failed_at:
-        return Edit("dropped", None, "dropped_bool_F_timestamp") if flaw == "bool" else Edit("kept", value)
+        dropped = Edit("dropped", None, "dropped_bool_F_timestamp")
+        return dropped if flaw == "bool" else Edit("kept", value)
     if v.ambiguous(value):
         return Edit("manual", value, "@ambiguous_temporal_F")
     return Edit("replaced", letter.failed_at, f"replaced_{flaw}_F_with_failed_timestamp")
@@ -336,7 +344,8 @@ def _reshaped(field, value):
 
 def _list_item(letter, field_type, item):
     if item is None or field_type not in (*v.NUMERIC, *v.TEMPORAL, "BOOL"):
-        as_string = field_type in ("STRING", "JSON", "BYTES") and kind(item) not in ("null", "string")
+        holds_text = field_type in ("STRING", "JSON", "BYTES")
+        as_string = holds_text and kind(item) not in ("null", "string")
         return canonical(item) if as_string else item
     match kind(item), field_type:
         case "number", "INT64":

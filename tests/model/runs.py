@@ -3,7 +3,6 @@
 import copy
 import hashlib
 import itertools
-import re
 from dataclasses import dataclass, replace
 
 from tests.model import repair
@@ -70,7 +69,9 @@ def decide(letter, repair_json=False, fix_only=False, fan_out=False):
         as_repaired.fields = letter.fields | lists
     payload, notes = repair.repaired(as_repaired, payload)
     if fan_out:
-        notes += [f"fanout_{name}_{len(items)}" for name, items in expanding(letter, payload).items()]
+        notes += [
+            f"fanout_{name}_{len(items)}" for name, items in expanding(letter, payload).items()
+        ]
     discarded = Outcome(letter, "DISCARD", payload, notes + recovery_notes)
     if discarded.review_notes:
         return discarded
@@ -84,7 +85,7 @@ def decide(letter, repair_json=False, fix_only=False, fan_out=False):
 
 
 def merged(tables, table_id, patches=(), whole_rows=(), columns=None):
-    """A target's rows after applying the patches in turn, and then the last whole row of each key."""
+    """A target's rows after each patch in turn, and then the last whole row of each key."""
     fields, by_key = tables.catalog[table_id], {}
     for row in tables.stored_rows(table_id):
         by_key.setdefault(row["event_id"], []).append(row)
@@ -101,7 +102,9 @@ def archived_message(letter, for_null):
     if letter.original_message is None:
         return for_null
     value = v.parse(letter.original_message)
-    return canonical({"_raw_original_message": letter.original_message} if value is ABSENT else value)
+    return canonical(
+        {"_raw_original_message": letter.original_message} if value is ABSENT else value
+    )
 
 
 def parked(tables, letters):

@@ -17,7 +17,9 @@ ABSENT = type("Absent", (), {"__repr__": lambda self: "ABSENT"})()
 
 _NUMBER = r"[-+]?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 _ISO = r"(\d{4}-\d\d-\d\d|\d{8})([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[-+]\d\d:?[0-5]\d)?)?"
-_TRUTH = {word: word in "true t yes y 1".split() for word in "true t yes y 1 false f no n 0".split()}
+_TRUTH = {
+    word: word in "true t yes y 1".split() for word in "true t yes y 1 false f no n 0".split()
+}
 _BELOW_TWENTY = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen "
     "fifteen sixteen seventeen eighteen nineteen"
@@ -47,7 +49,9 @@ def parse(text):
         raise ValueError(constant)
 
     try:
-        return json.loads(text, parse_int=Number.read, parse_float=Number.read, parse_constant=refuse)
+        return json.loads(
+            text, parse_int=Number.read, parse_float=Number.read, parse_constant=refuse
+        )
     except (TypeError, ValueError):
         return ABSENT
 
@@ -60,7 +64,8 @@ def parse_object(text):
 def canonical(value):
     match value:
         case dict():
-            return "{" + ",".join(f"{canonical(k)}:{canonical(value[k])}" for k in sorted(value)) + "}"
+            members = (f"{canonical(name)}:{canonical(value[name])}" for name in sorted(value))
+            return "{" + ",".join(members) + "}"
         case list():
             return "[" + ",".join(map(canonical, value)) + "]"
         case Number(text):
@@ -100,7 +105,9 @@ def depth(value):
 def cleaned(value):
     match value:
         case str():
-            return re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "", value.encode(errors="ignore").decode())
+            return re.sub(
+                r"[\x00-\x08\x0b\x0c\x0e-\x1f]", "", value.encode(errors="ignore").decode()
+            )
         case list():
             return list(map(cleaned, value))
         case dict():
@@ -123,7 +130,9 @@ def utc_text(moment):
 
 
 def ambiguous(value):
-    return isinstance(value, str) and bool(set(re.findall("[a-z]+", value.lower())) - {"t", "z", "utc"})
+    return isinstance(value, str) and bool(
+        set(re.findall("[a-z]+", value.lower())) - {"t", "z", "utc"}
+    )
 
 
 def stored(field_type, value):
@@ -203,7 +212,8 @@ def _from_words(text):
     groups = [0]
     for word in words:
         if word in _BELOW_TWENTY + _TENS:
-            groups[-1] += 20 + 10 * _TENS.index(word) if word in _TENS else _BELOW_TWENTY.index(word)
+            is_tens = word in _TENS
+            groups[-1] += 20 + 10 * _TENS.index(word) if is_tens else _BELOW_TWENTY.index(word)
             continue
         groups[-1] *= factors.get(word, 0)
         if not groups[-1]:

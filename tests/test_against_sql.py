@@ -8,7 +8,9 @@ import pytest
 from lettermend.queries import duckdb_sql, reports, streams, triage
 from tests.support import TABLES, assert_same_rows
 
-NAMES = sorted(path.name.removesuffix(".sql") for path in (files("lettermend.queries") / "sql").iterdir())
+NAMES = sorted(
+    path.name.removesuffix(".sql") for path in (files("lettermend.queries") / "sql").iterdir()
+)
 QUERIES = vars(reports) | vars(streams) | vars(triage)
 
 

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, rows_of
 
 
 def failed_before(letter, day):
-    return bool(letter.failed_timestamp and letter.failed_timestamp < datetime(2024, 1, day, tzinfo=UTC))
+    return bool(
+        letter.failed_timestamp and letter.failed_timestamp < datetime(2024, 1, day, tzinfo=UTC)
+    )
 
 
 def keyed(tables):
@@ -90,7 +92,9 @@ def test_error_types_are_suggested_for_every_letter_outside_training(spark, tabl
     labels = {letter.dlq_id: v.trim(letter.code) or None for letter in described}
     training = {one.dlq_id for one in described if labels[one.dlq_id] and failed_before(one, 24)}
     actual = reports.infer_error_type(spark, tables.folder).collect()
-    assert_same_rows([row[:2] for row in actual], [(i, labels[i]) for i in labels.keys() - training])
+    assert_same_rows(
+        [row[:2] for row in actual], [(i, labels[i]) for i in labels.keys() - training]
+    )
     assert {row.predicted_type for row in actual} <= {labels[i] for i in training}
     assert all(0 <= row.confidence <= 1 for row in actual)
     messages = {letter.dlq_id: letter.error_message for letter in described}
@@ -99,7 +103,7 @@ def test_error_types_are_suggested_for_every_letter_outside_training(spark, tabl
 
 
 def test_suggested_error_types_are_mostly_right(spark, sample):
-    held_out = reports.infer_error_type(spark, str(sample)).where("isnotnull(actual_type)").collect()
+    held_out = reports.infer_error_type(spark, str(sample)).dropna(subset="actual_type").collect()
     assert sum(row.predicted_type == row.actual_type for row in held_out) >= 0.6 * len(held_out)
 
 
@@ -122,5 +126,7 @@ def test_forecasts_without_anything_to_learn_from(spark, make_tables):
     recent = datetime(2024, 1, 29, tzinfo=UTC)
     row = made_up_letter({}, dlq_id="a", error_message="no luck", failed_timestamp=recent)
     folder = make_tables(dead_letters=[row]).folder
-    assert_same_rows(reports.infer_error_type(spark, folder), [("a", "VALIDATION_ERROR", None, None)])
+    assert_same_rows(
+        reports.infer_error_type(spark, folder), [("a", "VALIDATION_ERROR", None, None)]
+    )
     assert rows_of(reports.predict_discard_risk(spark, folder))[0]["risk"] == 0.5

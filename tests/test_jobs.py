@@ -47,11 +47,19 @@ def folder(make_tables):
 
 
 def stamps(warehouse):
-    return dict(warehouse.letters().dropna(subset="decision").select("dlq_id", "decision").collect())
+    return dict(
+        warehouse.letters().dropna(subset="decision").select("dlq_id", "decision").collect()
+    )
 
 
 def all_tables(warehouse):
-    others = (warehouse.queue, warehouse.archive, warehouse.fix_log, warehouse.pending, warehouse.outbox)
+    others = (
+        warehouse.queue,
+        warehouse.archive,
+        warehouse.fix_log,
+        warehouse.pending,
+        warehouse.outbox,
+    )
     return [*others, *map(warehouse.target, warehouse.catalog.targets)]
 
 
@@ -141,7 +149,8 @@ def test_fan_out_and_a_merge_key_of_a_targets_own(spark, folder):
 
 def test_fan_out_after_reshaping_only_finds_lists_that_repair_kept(spark, folder):
     settings = {"fanout_fields": "sku,quantity", "fanout_after_reshape": True, "dry_run": True}
-    outcome = replay(for_reading(spark, folder, **settings)).outcomes.where("dlq_id = 'listed'").first()
+    run = replay(for_reading(spark, folder, **settings))
+    outcome = run.outcomes.where("dlq_id = 'listed'").first()
     assert outcome.fix_applied.endswith("serialized_sku_to_string,fanout_quantity_2")
     assert outcome.decision == "FIX_AND_REPLAY"
 
@@ -149,7 +158,12 @@ def test_fan_out_after_reshaping_only_finds_lists_that_repair_kept(spark, folder
 def test_without_defaults_short_table_names_are_unmapped(spark, make_tables):
     rows = [
         letter({}, dlq_id="blank"),
-        letter({}, dlq_id="short", table_name="t", error_details=json.dumps({"attempted_table": ORDERS})),
+        letter(
+            {},
+            dlq_id="short",
+            table_name="t",
+            error_details=json.dumps({"attempted_table": ORDERS}),
+        ),
         letter({}, dlq_id="tried", table_name="d.t", error_details='{"attempted_table": "u"}'),
     ]
     folder = make_tables(dead_letters=rows).folder
@@ -191,7 +205,10 @@ def test_chores_stamp_just_their_own_letters_and_can_be_repeated(spark, folder):
 @pytest.mark.parametrize(("whole_rows", "status"), [(True, None), (False, "stored")])
 def test_merging_twice_equals_merging_once(spark, make_tables, whole_rows, status):
     stored = {"event_id": "o", "quantity": 9, "created_at": datetime.now(UTC), "status": "stored"}
-    letters = [letter(ORDER, dlq_id="a"), letter(ORDER | {"event_id": 7, "status": "s"}, dlq_id="b")]
+    letters = [
+        letter(ORDER, dlq_id="a"),
+        letter(ORDER | {"event_id": 7, "status": "s"}, dlq_id="b"),
+    ]
     folder = make_tables(dead_letters=letters, order_events=[stored | {"note": "n"}]).folder
     warehouse = for_writing(spark, folder)
     for day in ("2024-01-31", "2024-02-01"):

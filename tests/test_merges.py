@@ -42,7 +42,9 @@ def test_validate_payloads(spark, tables):
             "regex_not_string": not isinstance(key, str | None),
             "regex_mismatch": isinstance(key, str) and not re.fullmatch(r"(?a)[\w.:-]+", key),
         }
-        errors = sorted(errors + [f"{rule}:event_id" for rule in broken_rules if broken_rules[rule]])
+        errors = sorted(
+            errors + [f"{rule}:event_id" for rule in broken_rules if broken_rules[rule]]
+        )
         expected.append((letter.dlq_id, not errors, errors, ";".join(errors[:5]) or None))
     assert_same_rows(merges.validate_payloads(spark, tables.folder), expected)
 
@@ -67,7 +69,9 @@ def test_validate_fanout_children(spark, tables):
     for letter in tables.addressed:
         if letter.target == ORDERS and runs.expanding(letter, letter.payload):
             valid = [letter.can_store(child) for child in runs.children(letter, letter.payload)]
-            expected.append((letter.dlq_id, len(valid), valid.count(False), all(valid), len(valid) * all(valid)))
+            expected.append(
+                (letter.dlq_id, len(valid), valid.count(False), all(valid), len(valid) * all(valid))
+            )
     assert_same_rows(merges.validate_fanout_children(spark, tables.folder), expected)
 
 
@@ -76,10 +80,21 @@ def test_field_quality_profile(spark, tables):
     for letter in tables.addressed:
         for name, field in letter.fields.items():
             value = letter.payload.get(name, v.ABSENT)
-            holds = [value is v.ABSENT, value is None, value == "", bool(expected_shape(field, value)), True]
+            holds = [
+                value is v.ABSENT,
+                value is None,
+                value == "",
+                bool(expected_shape(field, value)),
+                True,
+            ]
             counts[letter.target, name][holds.index(True)] += 1
     expected = [
-        (table_id, name, counts[table_id, name].total(), *(counts[table_id, name][n] for n in range(5)))
+        (
+            table_id,
+            name,
+            counts[table_id, name].total(),
+            *(counts[table_id, name][n] for n in range(5)),
+        )
         for table_id, fields in tables.catalog.items()
         for name in fields
     ]
@@ -106,7 +121,9 @@ def test_merge_impact_by_target(spark, tables):
         stored = Counter(row["event_id"] for row in tables.stored_rows(table_id))
         copies = [stored[key] for key in set(keys)]
         inserted = copies.count(0)
-        expected.append((table_id, len(letters), len(keys), inserted, len(copies) - inserted, sum(copies)))
+        expected.append(
+            (table_id, len(letters), len(keys), inserted, len(copies) - inserted, sum(copies))
+        )
     assert_same_rows(merges.merge_impact_by_target(spark, tables.folder), expected)
 
 

@@ -22,7 +22,9 @@ def test_parse_messages(spark, tables):
     for letter in tables.letters:
         text = None if letter.payload is None else canonical(letter.payload)
         digest = text and hashlib.sha1(text.encode()).hexdigest()
-        expected.append((letter.dlq_id, letter.parse_error, text, digest, letter.key or letter.dlq_id))
+        expected.append(
+            (letter.dlq_id, letter.parse_error, text, digest, letter.key or letter.dlq_id)
+        )
     assert_same_rows(parsing.parse_messages(spark, tables.folder), expected)
 
 

@@ -85,7 +85,14 @@ def test_rules_for_a_named_field(spark, tables, query, judge, names):
 
 def test_normalize_repeated_fields(spark, tables):
     expected = [
-        (letter.dlq_id, field.name, edit.action, canonical(edit.value), edit.detail, bool(edit.detail))
+        (
+            letter.dlq_id,
+            field.name,
+            edit.action,
+            canonical(edit.value),
+            edit.detail,
+            bool(edit.detail),
+        )
         for letter, field, edit in proposals(tables, repair.as_list)
         if field.type in ("STRING", "INT64", "BOOL", "TIMESTAMP", "RECORD")
     ]
@@ -113,7 +120,9 @@ def test_limit_nesting_depth(spark, tables):
     expected = []
     for letter, field, edit in proposals(tables, repair.nesting):
         text = edit.value if edit.action == "serialized" else None
-        expected.append((letter.dlq_id, field.name, v.depth(letter.payload[field.name]), edit.action, text))
+        expected.append(
+            (letter.dlq_id, field.name, v.depth(letter.payload[field.name]), edit.action, text)
+        )
     assert_same_rows(repairs.limit_nesting_depth(spark, tables.folder), expected)
 
 
@@ -189,7 +198,10 @@ def test_fill_merge_keys(spark, tables):
         held = {name: value for name, value in letter.payload.items() if not v.missing(value)}
         id_like = [name for name in held if name.endswith("_id")]
         sources = {
-            "error_details": (letter.details, ["merge_key_value", "key_value", "primary_key_value", "id"]),
+            "error_details": (
+                letter.details,
+                ["merge_key_value", "key_value", "primary_key_value", "id"],
+            ),
             "alias": (held, [key.upper(), "id", "event_id", "record_id", "key"]),
             "only_id_field": (held, id_like if len(id_like) == 1 else []),
         }
@@ -222,6 +234,10 @@ def test_repair_payloads_equals_the_rules_one_after_another(spark, tables):
     for letter in tables.addressed:
         payload, notes = repair.repaired(letter, letter.payload)
         needs_review = any(note.startswith(repair.REVIEW) for note in notes)
-        expected.append((letter.dlq_id, letter.target, comparable(canonical(payload)), notes, needs_review))
+        expected.append(
+            (letter.dlq_id, letter.target, comparable(canonical(payload)), notes, needs_review)
+        )
     actual = rows_of(repairs.repair_payloads(spark, tables.folder))
-    assert_same_rows([row | {"payload_json": comparable(row["payload_json"])} for row in actual], expected)
+    assert_same_rows(
+        [row | {"payload_json": comparable(row["payload_json"])} for row in actual], expected
+    )

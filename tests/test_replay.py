@@ -28,7 +28,9 @@ def finished(spark, tables):
 
 
 def merged_rows(outcomes, table_id, *decisions):
-    wanted = (one for one in outcomes if one.letter.target == table_id and one.decision in decisions)
+    wanted = (
+        one for one in outcomes if one.letter.target == table_id and one.decision in decisions
+    )
     return [row for outcome in wanted for row in outcome.rows]
 
 
@@ -53,15 +55,21 @@ def test_replay_batch(spark, tables, outcomes):
     ]
     assert_same_rows(actual.selectExpr(*actual.columns[:6], "isnull(discard_reason)"), expected)
     stamped_notes = dict(actual.select("dlq_id", "fix_applied").collect())
-    assert all(stamped_notes[one.letter.dlq_id] == ",".join(one.notes) for one in outcomes if one.notes)
+    assert all(
+        stamped_notes[one.letter.dlq_id] == ",".join(one.notes) for one in outcomes if one.notes
+    )
 
 
 def test_unknown_fields_are_discarded_and_plain_storable_payloads_replayed(tables, finished):
     decisions = dict(finished.letters().select("dlq_id", "decision").collect())
     for letter in (one for one in tables.due if one.route == "repair"):
         values = letter.payload.values()
-        plain = all(v.kind(x) in ("string", "number", "boolean") and len(v.as_text(x)) < 16000 for x in values)
-        untouched = not (letter.details or letter.record_field) and v.cleaned(letter.payload) == letter.payload
+        plain = all(
+            v.kind(x) in ("string", "number", "boolean") and len(v.as_text(x)) < 16000
+            for x in values
+        )
+        has_hints = letter.details or letter.record_field
+        untouched = not has_hints and v.cleaned(letter.payload) == letter.payload
         if repair.unknown_names(letter, letter.payload):
             assert decisions[letter.dlq_id] == "DISCARD"
         elif letter.storable and plain and untouched:
@@ -70,7 +78,9 @@ def test_unknown_fields_are_discarded_and_plain_storable_payloads_replayed(table
 
 def test_targets_hold_direct_and_then_repaired_letters(tables, outcomes, finished):
     for table_id in tables.catalog:
-        assert_same_rows(finished.target(table_id).read(), set_based_target(tables, outcomes, table_id))
+        assert_same_rows(
+            finished.target(table_id).read(), set_based_target(tables, outcomes, table_id)
+        )
 
 
 def test_every_discard_is_archived_once(tables, outcomes, finished):
@@ -80,13 +90,16 @@ def test_every_discard_is_archived_once(tables, outcomes, finished):
         (
             one.letter.dlq_id,
             one.letter.target if one.review_notes else one.letter.table_name,
-            bool(one.letter.guard or one.review_notes or one.letter.route == "transport" and one.payload is None),
+            bool(one.letter.guard or one.review_notes)
+            or (one.letter.route == "transport" and one.payload is None),
         )
         for one in outcomes
         if one.decision == "DISCARD"
     ]
     added = archive.where("isnotnull(dlq_id) AND isnotnull(fixed_message)")
-    assert_same_rows(added.selectExpr("dlq_id", "target_table", "reason NOT LIKE 'auto%'"), expected)
+    assert_same_rows(
+        added.selectExpr("dlq_id", "target_table", "reason NOT LIKE 'auto%'"), expected
+    )
 
 
 def test_completed_repairs_are_logged(outcomes, finished):
@@ -101,7 +114,9 @@ def test_completed_repairs_are_logged(outcomes, finished):
 
 def test_change_events_are_parked_and_requeued_letters_reach_the_outbox(tables, finished):
     pending = runs.parked(tables, [letter for letter in tables.due if letter.route == "cdc"])
-    assert_same_rows(finished.pending.read().select("pending_key"), [[row["pending_key"]] for row in pending])
+    assert_same_rows(
+        finished.pending.read().select("pending_key"), [[row["pending_key"]] for row in pending]
+    )
     requeued = [[letter.dlq_id] for letter in tables.due if letter.route == "requeue"]
     assert_same_rows(finished.outbox.read().select("dlq_id"), requeued)
 
@@ -122,7 +137,9 @@ def test_replay_final_targets(spark, tables, outcomes):
         for row in set_based_target(tables, outcomes, table_id)
     ]
     for row in actual:
-        row["row_json"] = [name for name, value in json.loads(row["row_json"]).items() if value is not None]
+        row["row_json"] = [
+            name for name, value in json.loads(row["row_json"]).items() if value is not None
+        ]
     assert_same_rows(actual, expected)
 
 
@@ -180,7 +197,8 @@ def test_replay_dry_run(spark, tables, outcomes):
 def test_replay_fix_only(spark, tables):
     expected = []
     for letter in tables.due:
-        outcome, route = runs.decide(letter, fix_only=True), letter.route.replace("direct", "repair")
+        outcome = runs.decide(letter, fix_only=True)
+        route = letter.route.replace("direct", "repair")
         before = v.canonical(letter.payload) if route == "repair" else None
         logged = [None, None]
         if outcome.decision == "FIX_ONLY":

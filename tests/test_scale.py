@@ -91,12 +91,16 @@ def test_version_gaps_do_not_depend_on_where_slices_are_cut(spark, tables):
     warehouse = for_reading(spark, tables.folder)
     in_one_slice = audits.version_gaps(warehouse.pending.scan(), warehouse.settings)
     with configured(spark, UNCOALESCED):
-        assert_same_rows(audits.version_gaps(warehouse.pending.scan(), warehouse.settings), in_one_slice)
+        assert_same_rows(
+            audits.version_gaps(warehouse.pending.scan(), warehouse.settings), in_one_slice
+        )
 
 
 def test_a_batch_too_large_for_a_top_k_is_still_exact(spark, tables, monkeypatch):
     monkeypatch.setattr(fetch, "TOP_K_ROWS", 10)
     with configured(spark, UNCOALESCED):
-        batch = fetch.with_position(fetch.oldest(due_letters(for_reading(spark, tables.folder)), 700), 700)
+        batch = fetch.with_position(
+            fetch.oldest(due_letters(for_reading(spark, tables.folder)), 700), 700
+        )
     expected = [(one.dlq_id, place) for place, one in enumerate(tables.due[:700], start=1)]
     assert_same_rows(batch.select("dlq_id", "position"), expected)

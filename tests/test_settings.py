@@ -12,7 +12,9 @@ REQUIRED = {"project": "p", "queue_table": "q"}
 def test_later_layers_override_earlier_ones():
     from_file = parse_settings_file("s.json", '{"merge_key": "a", "limit": 7, "job_name": "n"}')
     from_environment = environment_settings({"LETTERMEND_MERGE_KEY": "b", "LIMIT": "8"})
-    settings = Settings.load(REQUIRED, from_file, from_environment, {"job-name": "m", "limit": None})
+    settings = Settings.load(
+        REQUIRED, from_file, from_environment, {"job-name": "m", "limit": None}
+    )
     assert (settings.merge_key, settings.limit, settings.job_name) == ("b", 7, "m")
 
 

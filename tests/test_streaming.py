@@ -55,15 +55,30 @@ def shuffled_waves(rows, count=2):
 @pytest.mark.parametrize(
     ("source", "track", "table", "in_one_batch"),
     [
-        ("job_metrics", rollups.track_counter_series, rollups.COUNTER_SERIES, streams.stream_counter_series),
+        (
+            "job_metrics",
+            rollups.track_counter_series,
+            rollups.COUNTER_SERIES,
+            streams.stream_counter_series,
+        ),
         (
             "job_metrics",
             lambda *given: rollups.track_alert_incidents(*given, MANUAL_REVIEW_THRESHOLD),
             rollups.ALERT_INCIDENTS,
             streams.stream_alert_incidents,
         ),
-        ("dead_letters", rollups.track_failure_counts, rollups.FAILURE_COUNTS, streams.stream_failure_counts),
-        ("dead_letters", rollups.track_failure_bursts, rollups.FAILURE_BURSTS, streams.stream_failure_bursts),
+        (
+            "dead_letters",
+            rollups.track_failure_counts,
+            rollups.FAILURE_COUNTS,
+            streams.stream_failure_counts,
+        ),
+        (
+            "dead_letters",
+            rollups.track_failure_bursts,
+            rollups.FAILURE_BURSTS,
+            streams.stream_failure_bursts,
+        ),
     ],
 )
 def test_rollups(spark, tables, deliver, source, track, table, in_one_batch):
@@ -77,12 +92,18 @@ def test_rollups(spark, tables, deliver, source, track, table, in_one_batch):
 def test_each_reading_ends_as_its_last_letter_in_failure_order(spark, tables, deliver):
     warehouse = for_writing(spark, tables.folder)
     waves = shuffled_waves(tables.rows("dead_letters"), 3)
-    actual = deliver("dead_letters", waves, lambda stream: streams.merged_readings(stream, warehouse))
+    actual = deliver(
+        "dead_letters", waves, lambda stream: streams.merged_readings(stream, warehouse)
+    )
     storable = [one.payload for one in tables.due if one.target == READINGS and one.storable]
-    assert_same_rows(actual, runs.merged(tables, READINGS, whole_rows=storable, columns=READING_COLUMNS))
+    assert_same_rows(
+        actual, runs.merged(tables, READINGS, whole_rows=storable, columns=READING_COLUMNS)
+    )
 
 
-def test_replaying_stores_each_outcome_once_and_ignores_overtaken_letters(spark, make_tables, deliver):
+def test_replaying_stores_each_outcome_once_and_ignores_overtaken_letters(
+    spark, make_tables, deliver
+):
     def order(letter_id, key, quantity, day):
         payload = {"event_id": key, "quantity": quantity, "created_at": "2024-01-01"}
         return letter(payload, dlq_id=letter_id, failed_timestamp=NOW.replace(day=day))
@@ -92,8 +113,12 @@ def test_replaying_stores_each_outcome_once_and_ignores_overtaken_letters(spark,
         [order("late", "a", 2, 5), order("b2", "b", 2, 15), letter("{", dlq_id="torn")],
     ]
     warehouse = for_writing(spark, make_tables().folder)
-    outcomes = deliver("dead_letters", waves, lambda stream: streams.replayed_arrivals(stream, warehouse))
+    outcomes = deliver(
+        "dead_letters", waves, lambda stream: streams.replayed_arrivals(stream, warehouse)
+    )
     replayed = [(letter_id, "FIX_AND_REPLAY") for letter_id in ("a1", "b1", "late", "b2")]
     assert_same_rows(outcomes.select("dlq_id", "decision"), [*replayed, ("torn", "DISCARD")])
-    assert_same_rows(warehouse.target(ORDERS).read().select("event_id", "quantity"), [("a", 1), ("b", 2)])
+    assert_same_rows(
+        warehouse.target(ORDERS).read().select("event_id", "quantity"), [("a", 1), ("b", 2)]
+    )
     assert warehouse.archive.read().count() == 1

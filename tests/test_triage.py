@@ -15,7 +15,12 @@ def not_found(letter):
 
 def test_route_dead_letters(spark, tables):
     expected = [
-        (letter.dlq_id, letter.route, runs.GUARD_DECISIONS.get(letter.route, "DISCARD"), letter.guard[1])
+        (
+            letter.dlq_id,
+            letter.route,
+            runs.GUARD_DECISIONS.get(letter.route, "DISCARD"),
+            letter.guard[1],
+        )
         if letter.guard
         else (letter.dlq_id, "payload", None, None)
         for letter in tables.due
@@ -27,7 +32,9 @@ def test_resolve_targets(spark, tables):
     expected = []
     for letter in tables.letters:
         own_name = letter.names_tried[0]
-        found_by = letter.target and ("table_name" if letter.target == own_name else "attempted_table")
+        found_by = letter.target and (
+            "table_name" if letter.target == own_name else "attempted_table"
+        )
         reason = None if letter.target else not_found(letter)
         expected.append((letter.dlq_id, own_name, letter.target, found_by, reason))
     assert_same_rows(triage.resolve_targets(spark, tables.folder), expected)
@@ -56,7 +63,9 @@ def test_archive_manual_reviews(spark, tables):
     for letter in tables.due:
         if letter.guard and letter.route not in runs.GUARD_DECISIONS:
             is_poison = letter.route in ("poison", "max_retry", "loop")
-            shown = runs.archived_message(letter, '{"_raw_original_message":"None"}' if is_poison else "null")
+            shown = runs.archived_message(
+                letter, '{"_raw_original_message":"None"}' if is_poison else "null"
+            )
             error = (letter.error_type, letter.error_message, letter.guard[1])
             expected.append((letter.original_message, shown, *error, letter.table_name, NOW))
     assert_same_rows(triage.archive_manual_reviews(spark, tables.folder), expected)
@@ -67,7 +76,8 @@ def test_archive_plain_discards(spark, tables):
     for letter in tables.due:
         if letter.route in ("unparsed", "no_target"):
             why = letter.parse_error or not_found(letter)
-            reason, shown = f"auto_manual_from_discard:{why[:500]}", runs.archived_message(letter, "{}")
+            reason = f"auto_manual_from_discard:{why[:500]}"
+            shown = runs.archived_message(letter, "{}")
             expected.append((letter.dlq_id, why, reason, shown, letter.table_name, NOW))
     assert_same_rows(triage.archive_plain_discards(spark, tables.folder), expected)
 
@@ -102,8 +112,12 @@ def test_retry_until_settled(spark, tables):
             answer = attempt["error_text"]
             if attempt["succeeded"] or tables.hits("bad_payload", answer):
                 return "replayed" if attempt["succeeded"] else "needs_repair", used + 1, retries
-            if retries >= 4 and (tables.hits("outage", answer) or tables.hits("merge_outage", answer)):
+            if retries >= 4 and (
+                tables.hits("outage", answer) or tables.hits("merge_outage", answer)
+            ):
                 return "requeue_limit", used + 1, retries
 
-    expected = [(letter.dlq_id, *play(letter)) for letter in tables.due if letter.dlq_id in attempts]
+    expected = [
+        (letter.dlq_id, *play(letter)) for letter in tables.due if letter.dlq_id in attempts
+    ]
     assert_same_rows(triage.retry_until_settled(spark, tables.folder), expected)
