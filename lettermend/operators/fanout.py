@@ -10,10 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lettermend.functions import json_values
-from lettermend.functions.sql import Sql, compact, constant, let, lit, struct, template
+from lettermend.functions.sql import Sql, constant, let, lit, struct, template
 from lettermend.operators import cells, validation
 from lettermend.operators.frames import expand, pin
-from lettermend.sources.catalog import Catalog
+from lettermend.sources.catalog import FIELD_MEMBERS, Catalog
+
+# The values that a letter's children have for `field`.
+CHILD_VALUES = f"coalesce(choices[field.name], array({cells.HELD}))"
+# A fix note with the number of items for each field that expands.
+NOTES = "transform(map_entries(choices), one -> concat('fanout_', one.key, '_', size(one.value)))"
 
 
 def with_choices(
@@ -44,39 +49,32 @@ def children(letters: DataFrame, fanout_fields: Sequence[str], where: Sql = "tru
                 with_item, "merge_key", let("child_key", key, json_values.quoted("child_key"))
             ),
             child_no=f"child_no * size(choices[{name}]) + place",
+            choices=f"map_filter(choices, (fanned, items) -> fanned <> {name})",
         )
         born = f"transform(choices[{name}], (item, place) -> {child})"
-        unchanged = "array(struct(payload, child_no))"
-        rows = expand(rows, f"coalesce({born}, {unchanged})", "payload", "child_no")
+        unchanged = "array(struct(payload, child_no, choices))"
+        rows = expand(rows, f"coalesce({born}, {unchanged})", "payload", "child_no", "choices")
     return rows.drop("choices")
 
 
-# The values that a letter's children have for `field`.
-CHILD_VALUES = f"coalesce(choices[field.name], array({cells.HELD}))"
+def declare_as_lists(letters: DataFrame, fanout_fields: Sequence[str]) -> DataFrame:
+    """Mark the expanding ``fields`` as repeated, until ``restore_fields``.
 
-# A fix note with the number of items for each field that expands.
-NOTES = compact(
-    "transform(map_entries(choices), one -> {})".format(
-        template("fanout_{one.key}_{count}", count="size(one.value)")
+    Repair then converts their items one by one instead of collapsing the list.
+    """
+    members = {name: f"field.{name}" for name in FIELD_MEMBERS}
+    marked = f"IF(isnull(choices[field.name]), field, {struct(**members | {'repeated': 'true'})})"
+    return pin(
+        with_choices(letters, fanout_fields),
+        fields=f"transform(fields, field -> {marked})",
+        stored_fields="fields",
     )
-)
-
 
-def as_lists(fields: Sql) -> Sql:
-    """The fields with the expanding ones marked as repeated.
 
-    Shown this schema, repair converts their items one by one instead of collapsing the list.
-    """
-    repeated = struct(
-        name="field.name",
-        type="field.type",
-        declared_type="field.declared_type",
-        required="field.required",
-        repeated="true",
-        scope="field.scope",
-        shape="field.shape",
-    )
-    return f"transform({fields}, field -> IF(isnull(choices[field.name]), field, {repeated}))"
+def restore_fields(letters: DataFrame) -> DataFrame:
+    """Undo ``declare_as_lists``, for ``fields`` and ``suspects``."""
+    suspects = cells.fields_where("array_contains(suspects.name, field.name)", "stored_fields")
+    return pin(letters, fields="stored_fields", suspects=suspects).drop("stored_fields")
 
 
 def acceptance(letters: DataFrame, catalog: Catalog, fanout_fields: Sequence[str]) -> DataFrame:

@@ -28,25 +28,26 @@ def upsert(
 ) -> DataFrame:
     """The stored rows after a MERGE with changes that are unique by ``key``.
 
-    ``assignments`` gives a column's value from the structs ``old`` and ``new``, where ``old`` is
-    null for an inserted row. Other columns keep their value.
+    ``assignments`` gives a column's value from the rows ``old`` and ``new``; for an inserted row
+    every column of ``old`` is null. Other columns keep their value.
 
     This is a left join plus an anti join, not one full outer join, because adaptive execution can
     only split the former when many stored rows share a key.
     """
-    old, new = stored.selectExpr("struct(*) AS old"), changes.selectExpr("struct(*) AS new")
-    same_key = F.expr(f"old.{column(key)} = new.{column(key)}")
-    stored_keys = stored.selectExpr(column(key)).distinct().selectExpr("struct(*) AS old")
-    pairs = old.join(new, same_key, "left").unionByName(
-        new.join(stored_keys, same_key, "left_anti"), allowMissingColumns=True
-    )
-    kept = {name: f"old.{column(name)}" for name in stored.columns}
-    return pairs.selectExpr(
-        *(
-            f"IF(isnull(new), {value}, {assignments.get(name, value)}) AS {column(name)}"
-            for name, value in kept.items()
-        )
-    )
+    new, new_key = changes.alias("new"), f"new.{column(key)}"
+    same_key = F.expr(f"old.{column(key)} = {new_key}")
+    merged_row = []
+    for name in stored.columns:
+        value = f"old.{column(name)}"
+        if name in assignments:
+            value = f"IF(isnull({new_key}), {value}, {assignments[name]})"
+        merged_row.append(f"{value} AS {column(name)}")
+
+    updated = stored.alias("old").join(new, same_key, "left")
+    stored_keys = stored.selectExpr(column(key)).distinct().alias("old")
+    no_row = F.lit(None).cast(stored.schema).alias("old")
+    inserted = new.join(stored_keys, same_key, "left_anti").select("*", no_row)
+    return updated.selectExpr(*merged_row).union(inserted.selectExpr(*merged_row))
 
 
 def merge_into(
@@ -135,6 +136,9 @@ def not_overtaken(rows: DataFrame, history: DataFrame) -> Iterator[DataFrame]:
 
     Only the history since the oldest of the rows is read.
     """
+    if history.isEmpty():
+        yield rows
+        return
     key, since = ["target_table", "key"], rows.select(F.min("failed_timestamp")).scalar()
     recent = history.where(F.col("failed_timestamp") >= since)
     with staged(recent.groupBy(*key).agg(F.expr(f"max({FAILURE_PLACE}) AS newest"))) as marks:

@@ -44,7 +44,7 @@ def park(
     """Upsert the parked letters. A change that is already there keeps its id and its history."""
     if table.commit_of(write_id):
         return
-    now = lit(settings.now)
+    now, is_new = lit(settings.now), "isnull(old.pending_key)"
     # Deriving the id from the key makes a repeated run write the very same rows.
     new_id = replaced("new.pending_key", "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
     on_insert = {"pending_id": new_id, "retry_count": "0L", "first_seen_at": now, "created_at": now}
@@ -52,7 +52,7 @@ def park(
         assignments = {
             **{name: f"new.{name}" for name in changes.columns},
             **{"status": "'PENDING'", "next_retry_at": now, "updated_at": now},
-            **{name: f"IF(isnull(old), {value}, old.{name})" for name, value in on_insert.items()},
+            **{name: f"IF({is_new}, {value}, old.{name})" for name, value in on_insert.items()},
         }
         table.update(
             lambda stored: upsert(stored, changes, "pending_key", assignments),

@@ -17,7 +17,6 @@ REVIEW_NOTES = f"filter(notes, one_note -> startswith(one_note, {lit(NEEDS_REVIE
 def standard_rules(catalog: Catalog) -> tuple[Rule, ...]:
     """The chain: first the repairs that the error calls for, then those that every payload gets."""
     return (
-        hygiene.SANITIZE,
         hygiene.GUARD_DEPTH,
         keys.REPAIR_EVENT_ID,
         defaults.FILL_REPORTED,
@@ -43,26 +42,17 @@ def with_suspects(letters: DataFrame, catalog: Catalog, where: Sql = "true") ->
 
 
 def repair(letters: DataFrame, catalog: Catalog, where: Sql = "true") -> DataFrame:
-    """Apply the standard rules to letters with ``suspects``: changes ``payload``, adds ``notes``.
-
-    With fan-out, ``choices`` is added too. Lists in fan-out fields are kept for it, unless the
-    settings ask to reshape them first like any other misplaced list.
-    """
-    rules, fanout_fields = standard_rules(catalog), catalog.settings.fanout_fields
-    notes = f"array({lit(hygiene.SANITIZED_NOTE)}) || notes"
-    if fanout_fields and not catalog.settings.fanout_after_reshape:
-        shown = {name: fanout.as_lists(name) for name in ("fields", "suspects")}
-        disguised = pin(fanout.with_choices(letters, fanout_fields), **shown, real_fields="fields")
-        repaired = pin(
-            apply_rules(disguised, rules, where),
-            fields="real_fields",
-            suspects=cells.fields_where("array_contains(suspects.name, field.name)", "real_fields"),
-        ).drop("real_fields")
+    """Clean and repair letters that have ``suspects``: changes ``payload`` and adds ``notes``."""
+    cleaned, rules = hygiene.sanitize(letters, where), standard_rules(catalog)
+    fanout_fields = catalog.settings.fanout_fields
+    if not fanout_fields:
+        return apply_rules(cleaned, rules, where)
+    if catalog.settings.fanout_after_reshape:
+        repaired = apply_rules(cleaned, rules, where)
     else:
-        repaired = apply_rules(letters, rules, where)
-    if fanout_fields:
-        repaired, notes = fanout.with_choices(repaired, fanout_fields), f"{notes} || {fanout.NOTES}"
-    return repaired.selectExpr("* EXCEPT (notes)", f"{notes} AS notes")
+        spared = fanout.declare_as_lists(cleaned, fanout_fields)
+        repaired = fanout.restore_fields(apply_rules(spared, rules, where))
+    return pin(fanout.with_choices(repaired, fanout_fields), notes=f"notes || {fanout.NOTES}")
 
 
 def remaining_errors(catalog: Catalog) -> Sql:
@@ -89,7 +79,7 @@ def _fit_to_schema(catalog: Catalog) -> Rule:
     )
     first_edit = f"coalesce({', '.join(rule.edit for rule in for_single_values)})"
     return Rule(
-        visits=let("doubted", "state.suspects.name", visits),
+        visits=let("doubted", "suspects.name", visits),
         edit=f"IF(field.repeated, {shapes.NORMALIZE_LISTS.edit}, {first_edit})",
         reads=("coerced", "items", "record"),
     )

@@ -1,12 +1,15 @@
 """Rules about a payload as a whole: stray characters, unknown fields, size and depth."""
 
+from pyspark.sql import DataFrame
+
 from lettermend.functions import json_values
-from lettermend.functions.json_values import NULL, has_escapes, is_container
-from lettermend.functions.sql import Sql, constant, let, lit
+from lettermend.functions.json_values import NULL, is_container
+from lettermend.functions.sql import Sql, constant, let, lit, struct
 from lettermend.operators import hints
 from lettermend.operators.cells import HELD, fields_where
+from lettermend.operators.frames import expand
 from lettermend.operators.payloads import EVENT_ID
-from lettermend.operators.repair.rule import Rule, edit, fields_named, note, review_note
+from lettermend.operators.repair.rule import Rule, edit, note, review_note
 
 # What the warehouse accepts: levels of nesting, and characters in a string of an oversized row.
 MAX_DEPTH = 14
@@ -24,17 +27,25 @@ _CLEANING_NOTES = {
 }
 CLEANING_NOTE = f"{constant(_CLEANING_NOTES, 'map<string,string>')}[upper(error_type)]"
 
-# Remove control characters and unpaired surrogates from string values at any depth.
-SANITIZE = Rule(
-    applies=f"exists(map_values(payload), held -> {has_escapes('held')})",
-    visits=fields_named(f"map_keys(map_filter(payload, (name, held) -> {has_escapes('held')}))"),
-    edit=let(
+
+def sanitize(letters: DataFrame, where: Sql = "true") -> DataFrame:
+    """Remove stray characters from every string in ``payload``, and start its ``notes``.
+
+    If that changes anything, all fields become ``suspects``.
+    """
+    escaped = json_values.has_escapes("array_join(map_values(payload), '')")
+    clean_member = json_values.without_stray_characters("held")
+    clean = f"transform_values(payload, (name, held) -> {clean_member})"
+    opening = lit(SANITIZED_NOTE)
+    cleaned = struct(payload="clean", notes=f"array({opening}, {CLEANING_NOTE})", suspects="fields")
+    as_it_was = struct(payload="payload", notes=f"array({opening})", suspects="suspects")
+    outcome = let(
         "clean",
-        json_values.without_stray_characters("value"),
-        f"IF(clean = value, NULL, {edit('cleaned', to='clean')})",
-    ),
-    letter_note=f"IF(size(edits) > 0, {CLEANING_NOTE}, NULL)",
-)
+        f"IF({where} AND {escaped}, {clean}, NULL)",
+        f"array(IF(map_values(clean) <> map_values(payload), {cleaned}, {as_it_was}))",
+    )
+    return expand(letters, outcome, "payload", "notes", "suspects")
+
 
 PAYLOAD_DEPTH = f"""1 + coalesce(array_max(transform(
     filter(map_values(payload), held -> {is_container("held")}),

@@ -20,13 +20,14 @@ from lettermend.functions.text import trimmed
 from lettermend.operators.cells import IS_SCALAR, each_cell, fields_where
 from lettermend.operators.frames import expand, pin
 from lettermend.operators.routing import MANUAL_PREFIX
-from lettermend.sources.catalog import FIELD_TYPE
+from lettermend.sources.catalog import FIELD_MEMBERS, FIELD_TYPE
 
 # A note that starts like this sends the letter to manual review instead of its target.
 NEEDS_REVIEW = f"{MANUAL_PREFIX}required_"
 
 NO_FIELDS = constant([], f"array<{FIELD_TYPE}>")
 _NO_TEXTS = "array()::array<string>"
+_STATE_TYPE = f"struct<payload:map<string,string>,notes:array<string>,suspects:array<{FIELD_TYPE}>>"
 _IS_STRING, _TEXT = json_values.is_string("value"), json_values.text_of("value")
 
 _READINGS = {
@@ -73,7 +74,8 @@ def review_note(pattern: str, **parts: Sql) -> Sql:
 
 def field_named(name: Sql) -> Sql:
     """The target's field of that name or, if there is none, a stand-in whose type is null."""
-    stand_in = f"struct({name}, NULL, NULL, false, false, NULL, NULL)::{FIELD_TYPE}"
+    known = {"name": name, "required": "false", "repeated": "false"}
+    stand_in = struct(**dict.fromkeys(FIELD_MEMBERS, "NULL") | known)
     return f"coalesce({first('fields', 'known', f'known.name = {name}')}, {stand_in})"
 
 
@@ -139,51 +141,54 @@ def first_of(*rules: Rule) -> Rule:
 def apply_rules(letters: DataFrame, rules: Sequence[Rule], where: Sql = "true") -> DataFrame:
     """Run the rules in order on the rows where the condition holds.
 
-    Changes ``payload``, adds ``notes``, and adds every edited field to ``suspects``. Which rules
-    apply is judged on the letter as it came; each rule then sees what those before it left.
+    Changes ``payload``, extends ``notes``, and adds every edited field to ``suspects``. Which rules
+    apply is judged before the first of them; each then sees what those before it left.
 
     The rules are one fold over the numbers of the applicable ones. A letter thus pays only for the
     rules that concern it, and the readings appear in the plan once instead of once per rule.
     """
+    steps = ", ".join(f"IF({rule.applies}, {number}, -1)" for number, rule in enumerate(rules))
+    notes = "notes" if "notes" in letters.columns else _NO_TEXTS
+    untouched = struct(payload="payload", notes=notes, suspects="suspects")
+    repaired = f"""aggregate(
+        array_remove(array({steps}), -1),
+        {untouched}::{_STATE_TYPE},
+        (state, step) -> {_after_step(rules)},
+        state -> {_state(notes=f"array_distinct({compact('state.notes')})")})"""
+    outcome = f"array(IF({where}, {repaired}, {untouched}))"
+    return expand(_with_context(letters, rules, where), outcome, "payload", "notes", "suspects")
 
-    def by_step(parts: Iterable[Sql | None]) -> Sql:
-        # The rules that every letter gets come last in a chain, so they are tried first.
-        numbered = reversed(list(enumerate(parts)))
-        branches = (f"WHEN step = {number} THEN {part}" for number, part in numbered if part)
-        return f"CASE {' '.join(branches)} END"
 
-    steps = ", ".join(f"IF({rule.applies}, {number}, -1)" for number, rule in enumerate(rules))
+def _after_step(rules: Sequence[Rule]) -> Sql:
+    """``state`` after the rule whose number is ``step``."""
     edits = _edits(
-        f"coalesce({by_step(rule.visits for rule in rules)}, {NO_FIELDS})",
-        by_step(rule.edit for rule in rules),
+        _by_step([rule.visits for rule in rules], NO_FIELDS),
+        _by_step([rule.edit for rule in rules]),
         {reading for rule in rules for reading in rule.reads},
     )
-    letter_notes = [rule.letter_note for rule in rules]
-    notes = f"state.notes || array({by_step(letter_notes)})" if any(letter_notes) else "state.notes"
-    changed = "isnotnull(one.new)"
-    after_edit = struct(
-        payload=f"IF({changed}, {_set_by_edit('state.payload')}, state.payload)",
+    letter_note = _by_step([rule.letter_note for rule in rules])
+    after_edit = _state(
+        payload=f"IF(isnull(one.new), state.payload, {_set_by_edit('state.payload')})",
         notes="state.notes || one.notes",
-        suspects=f"""IF({changed} AND isnotnull(one.field.type),
-            state.suspects || array(one.field), state.suspects)""",
+        suspects="""IF(isnull(one.new) OR isnull(one.field.type),
+            state.suspects, state.suspects || array(one.field))""",
     )
-    before_edits = struct(payload="state.payload", notes=notes, suspects="state.suspects")
-    after_step = let(
+    before_edits = _state(notes=f"state.notes || array({letter_note})")
+    return let(
         "edits",
-        let("payload", "state.payload", edits),
+        let("payload", "state.payload", let("suspects", "state.suspects", edits)),
         f"aggregate(edits, {before_edits}, (state, one) -> {after_edit})",
     )
-    finished = struct(
-        payload="state.payload",
-        notes=f"array_distinct({compact('state.notes')})",
-        suspects="state.suspects",
-    )
-    untouched = struct(payload="payload", notes=_NO_TEXTS, suspects="suspects")
-    repaired = f"""aggregate(
-        array_remove(array({steps}), -1), {untouched},
-        (state, step) -> {after_step}, state -> {finished})"""
-    outcome = f"array(IF({where}, {repaired}, {untouched}))"
-    return expand(_with_context(letters, rules, where), outcome, "payload", "notes", "suspects")
+
+
+def _by_step(parts: Sequence[Sql | None], otherwise: Sql = "NULL") -> Sql:
+    """The part for ``step``. A chain's last rules apply most often, so they are tried first."""
+    branches = [f"WHEN step = {number} THEN {part}" for number, part in enumerate(parts) if part]
+    return f"CASE {' '.join(reversed(branches))} ELSE {otherwise} END" if branches else otherwise
+
+
+def _state(**changed: Sql) -> Sql:
+    return struct(**{name: f"state.{name}" for name in ("payload", "notes", "suspects")} | changed)
 
 
 def _edits(visits: Sql, cell_edit: Sql, reads: Iterable[str]) -> Sql:

@@ -45,7 +45,7 @@ class _Chore:
         self.write_id = f"{name}-{self.settings.queue_table}-{self.settings.now:%Y%m%dT%H%M%S%f}"
 
     def routed(self) -> DataFrame:
-        return routing.route(self.queue.fetch(), self.warehouse.terms, self.settings)
+        return routing.route(spread(self.queue.fetch()), self.warehouse.terms, self.settings)
 
     def unguarded(self, letters: DataFrame) -> DataFrame:
         guarded = routing.with_guard(letters, self.warehouse.terms, self.settings)

@@ -10,6 +10,8 @@ def build_session(name: str = "lettermend", options: dict[str, str] | None = Non
         "spark.sql.adaptive.enabled": "true",
         # Split a hot key's join partition even if that costs a later shuffle.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Payload work costs much per byte, so even small shuffles should stay spread out.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # Recording a Python call site for every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -28,10 +28,16 @@ _SPARK_TYPES = {
 
 # A field as expressions see it. `scope` leads to a record's own fields in `Catalog.scopes`, and
 # `shape` to the field's branch of `Catalog.settled_pattern`.
-FIELD_TYPE = (
-    "struct<name:string,type:string,declared_type:string,"
-    "required:boolean,repeated:boolean,scope:string,shape:string>"
-)
+FIELD_MEMBERS = {
+    "name": "string",
+    "type": "string",
+    "declared_type": "string",
+    "required": "boolean",
+    "repeated": "boolean",
+    "scope": "string",
+    "shape": "string",
+}
+FIELD_TYPE = f"struct<{','.join(map(':'.join, FIELD_MEMBERS.items()))}>"
 
 
 @dataclass(frozen=True)
