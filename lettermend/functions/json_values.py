@@ -209,7 +209,7 @@ def _marked(json_text: Sql) -> Sql:
     """
     up_to_number = rf'\G((?:{STRING_PATTERN}|[^"0-9-]++|{_EXACT_PART}(?![0-9.eE]))*+)'
     numbers = replaced(json_text, rf"{up_to_number}({_NUMBER})(?=\s*[,\]}}])", f'$1"{_MARK}$2"')
-    shortened = replaced(numbers, rf'({_MARK}-?[0-9]++\.[0-9]+?)0++"', '$1"')
+    shortened = replaced(numbers, rf'({_MARK}-?[0-9]++\.[0-9](?:0*+[1-9])*+)0++"', '$1"')
     pair = r"\\ud[89ab]..\\ud[c-f].."
     return replaced(
         shortened, rf"(?is)\G((?:[^\\]++|{pair}|\\(?!{_SURROGATE}).)*+)\\", f"$1{_MARK}"

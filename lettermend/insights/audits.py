@@ -1,21 +1,19 @@
-"""Reports on the side tables, and checks that the queue's stamps agree with what is stored."""
+"""Reports on the archive and the fix log, and checks that stamps agree with what is stored."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lettermend.functions import json_values
-from lettermend.functions.sql import let, lit
+from lettermend.functions.sql import let
 from lettermend.functions.temporal import utc_day
 from lettermend.functions.text import label, trimmed
 from lettermend.operators import decisions, targets
 from lettermend.operators.frames import pin
-from lettermend.operators.ordering import in_slices
 from lettermend.operators.payloads import EVENT_ID
 from lettermend.operators.repair.keys import cleaned_id
-from lettermend.operators.side_tables import AUTOMATIC_PREFIX
-from lettermend.settings import Settings
+from lettermend.operators.side_tables import AUTOMATIC_PREFIX, REASON_FAMILY
 from lettermend.sources.catalog import Catalog
 
 
@@ -67,14 +65,13 @@ def misarchived_discards(letters: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def review_reasons(archive: DataFrame) -> DataFrame:
-    """The archive's rows and different messages by day and by the first word of their reason."""
-    reason = F.coalesce("reason", F.lit(""))
+    """The archive's rows and different messages by day and by the family of their reason."""
     return (
         archive.where("isnotnull(created_at)")
         .groupBy(
             F.expr(utc_day("created_at")).alias("review_day"),
-            F.regexp_extract(reason, f"^(?:{AUTOMATIC_PREFIX})?([^:;]*)", 1).alias("family"),
-            reason.startswith(AUTOMATIC_PREFIX).alias("automatic"),
+            F.expr(REASON_FAMILY).alias("family"),
+            F.col("reason").startswith(AUTOMATIC_PREFIX).eqNullSafe(True).alias("automatic"),
         )
         .agg(
             F.count("*").alias("reviews"),
@@ -102,63 +99,6 @@ def fix_note_usage(fix_log: DataFrame) -> DataFrame:
     )
 
 
-def pending_status(pending: DataFrame, settings: Settings) -> DataFrame:
-    """Parked changes by status and error type: how many are ready, and how many out of tries."""
-    exhausted = f"retry_count >= coalesce(max_retry_count, {settings.max_retries})"
-    ready = f"status = 'PENDING' AND NOT {exhausted} AND next_retry_at <= {lit(settings.now)}"
-    return pending.groupBy("status", F.expr(label("error_type")).alias("error_type")).agg(
-        F.count("*").alias("changes"),
-        F.count_distinct("merge_key_value").alias("distinct_keys"),
-        F.expr(f"count_if({exhausted}) AS exhausted"),
-        F.expr(f"count_if({ready}) AS ready"),
-        F.min("first_seen_at").alias("oldest_seen"),
-    )
-
-
-def version_gaps(pending: DataFrame, settings: Settings) -> DataFrame:
-    """The gaps in each key's parked versions, and how many pending changes wait behind each.
-
-    A key with very many versions is spread over several slices. Each slice is searched on its own
-    and then told what lies above it by a summary that has one row per key and slice.
-    """
-    key = ["target_table", "merge_key_value"]
-    versions = in_slices(
-        pending.where("isnotnull(merge_key_value) AND isnotnull(event_version)")
-        .groupBy(
-            F.expr(targets.full_name("target_table", settings)).alias("target_table"),
-            "merge_key_value",
-            F.col("event_version").alias("version"),
-        )
-        .agg(F.expr("count_if(status = 'PENDING') AS waiting")),
-        order=[*key, "version"],
-    )
-
-    def with_higher(rows: DataFrame, group: list[str], prefix: str) -> DataFrame:
-        downwards = Window.partitionBy(*group).orderBy(F.desc("version"))
-        return rows.withColumns(
-            {
-                f"{prefix}_next": F.lag("version").over(downwards),
-                f"{prefix}_waiting": F.sum("waiting").over(downwards) - F.col("waiting"),
-            }
-        )
-
-    slices = versions.groupBy(*key, "slice").agg(
-        F.min("version").alias("version"), F.sum("waiting").alias("waiting")
-    )
-    beyond = with_higher(slices, key, "beyond").drop("version", "waiting")
-    return (
-        with_higher(versions, [*key, "slice"], "within")
-        .join(beyond, [*key, "slice"])
-        .selectExpr(
-            *key,
-            "version AS after_version",
-            "coalesce(within_next, beyond_next) AS before_version",
-            "within_waiting + beyond_waiting AS blocked",
-        )
-        .where("before_version - 1 > after_version")
-    )
-
-
 def _digest(text: Column | str) -> Column:
     """Stands in for a long text in a shuffle."""
     return F.unhex(F.sha2(text, 256)).alias("digest")

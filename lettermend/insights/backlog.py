@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lettermend.functions import json_values
 from lettermend.functions.sql import lit, one_of
 from lettermend.functions.temporal import utc_day
 from lettermend.functions.text import is_blank, label, replaced, trimmed
@@ -136,23 +135,6 @@ def requeue_loops(letters: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def schema_drift(letters: DataFrame, catalog: Catalog) -> DataFrame:
-    """The names that producers send but targets lack: how often, since when, and as what."""
-    is_unknown = f"NOT {targets.names_field(catalog)} AND NOT startswith(name, '_')"
-    return (
-        targets.addressed(letters, catalog, keep=is_unknown)
-        .selectExpr("*", "explode(payload) AS (field_name, value)")
-        .groupBy("target_table", "field_name")
-        .agg(
-            F.count("*").alias("letters"),
-            F.count_distinct("pipeline_job_id").alias("jobs"),
-            F.min("failed_timestamp").alias("first_seen"),
-            F.max("failed_timestamp").alias("last_seen"),
-            F.expr(f"sort_array(collect_set({json_values.kind_of('value')})) AS json_kinds"),
-        )
-    )
-
-
 def failing_keys(letters: DataFrame, catalog: Catalog) -> DataFrame:
     """For each target and day, its letters and an estimate of their different event ids."""
     return (

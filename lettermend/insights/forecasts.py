@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lettermend.functions.sql import Sql, lit
 from lettermend.functions.text import all_matches, is_blank, label, replaced
 from lettermend.operators import decisions, fetch, hints
-from lettermend.operators.frames import pin
+from lettermend.operators.frames import pin, splittable
 from lettermend.settings import Settings
 from lettermend.sources.scratch import staged
 
@@ -48,14 +48,13 @@ def infer_error_types(letters: DataFrame, train_before: datetime) -> DataFrame:
         )
     )
     asked = described.where("NOT trains").withColumn("wording_id", F.sha2("wording", 256))
-    # A rebalanced side has a shuffle of its own, which lets adaptive execution split common keys.
     answers = (
         _cues(asked.select("wording_id", "wording").distinct())
-        .join(votes.hint("rebalance"), "cue")
+        .join(splittable(votes), "cue")
         .groupBy("wording_id")
         .agg(F.max("vote").alias("vote"))
     )
-    return asked.join(answers.hint("rebalance"), "wording_id", "left").select(
+    return asked.join(splittable(answers), "wording_id", "left").select(
         "dlq_id", "actual_type", "vote.predicted_type", "vote.confidence"
     )
 

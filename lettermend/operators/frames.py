@@ -39,3 +39,12 @@ def spread(scan: DataFrame) -> DataFrame:
     if not _BYTES_PER_BUSY_CORE < size < cores * _BYTES_PER_SPLIT:
         return scan
     return scan.repartition(min(cores, math.ceil(size / _BYTES_PER_BUSY_CORE)))
+
+
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Prepare rows that were just grouped by a key for a join with a side where it may be hot.
+
+    Adaptive execution only splits a join's hot partition if both sides are shuffled for the join
+    itself, and a grouped side would otherwise reuse its grouping's shuffle.
+    """
+    return aggregated.hint("rebalance")

@@ -60,11 +60,9 @@ def merge_into(
     if target.key_field is None or table.commit_of(write_id):
         return
     with staged(changes_by_key(rows, target)) as changes:
-        held = changes.selectExpr("explode_outer(__held) AS name").distinct().collect()
-        if not held:
+        assignments = assignments_for(changes, target, columns)
+        if not assignments:
             return
-        written = {target.merge_key, *(columns or (row.name for row in held))}
-        assignments = {field.name: _assignment(field.name, written) for field in target.fields}
         table.update(
             lambda stored: upsert(stored, changes, target.merge_key, assignments),
             write_id,
@@ -99,6 +97,15 @@ def changes_by_key(rows: DataFrame, target: Target) -> DataFrame:
     )
 
 
+def assignments_for(
+    changes: DataFrame, target: Target, columns: Collection[str] = ()
+) -> dict[str, Sql]:
+    """How changes set each column of their target, for ``upsert``; empty if there are none."""
+    held = changes.selectExpr("explode_outer(__held) AS name").distinct().collect()
+    written = {target.merge_key, *(columns or (row.name for row in held))}
+    return {field.name: _assignment(field.name, written) for field in target.fields if held}
+
+
 def stored_value(field: Field, value: Sql) -> Sql:
     """A storable JSON value as the Spark value of its field, lists and records included."""
     if field.repeated:

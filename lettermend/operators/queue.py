@@ -69,7 +69,6 @@ class Queue:
 
     def _stamped(self, stored: DataFrame, verdicts: DataFrame) -> DataFrame:
         stamps = verdicts.select(F.struct("dlq_id", *VERDICT_COLUMNS).alias("stamp"))
-        is_stamped = F.expr(f"{self._row_id} = stamp.dlq_id AND NOT reprocessed")
         settled = f"stamp.decision <> {lit(decisions.RETRY_PENDING)}"
         retried = one_of("stamp.decision", (decisions.RETRY_PENDING, decisions.REQUEUED))
         count_type = stored.schema["retry_count"].dataType.simpleString()
@@ -84,7 +83,12 @@ class Queue:
             for name, (condition, value) in updates.items()
             if name in stored.columns
         }
-        return stored.join(stamps, is_stamped, "left").withColumns(new_values).drop("stamp")
+        # Rows that were settled before skip the join. That also puts them in files of their own,
+        # which later runs need not read or rewrite.
+        same_letter = F.expr(f"{self._row_id} = stamp.dlq_id")
+        joined = stored.where("NOT reprocessed").join(stamps, same_letter, "left")
+        closed = stored.where("reprocessed OR isnull(reprocessed)")
+        return joined.withColumns(new_values).drop("stamp").union(closed)
 
 
 def _one_per_identity(letters: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lettermend.functions import json_values
 from lettermend.functions.sql import Sql, lit
-from lettermend.functions.text import excerpt
+from lettermend.functions.text import excerpt, first_match
 from lettermend.operators import decisions, hints
 from lettermend.operators.payloads import PAYLOAD_JSON, RAW_MESSAGE_NAME
 from lettermend.operators.repair.rule import NEEDS_REVIEW
@@ -12,6 +12,8 @@ from lettermend.operators.routing import MANUAL_PREFIX
 from lettermend.settings import Settings
 
 AUTOMATIC_PREFIX = "auto_manual_from_discard:"
+# An archived reason without the automatic prefix and without its particulars.
+REASON_FAMILY = first_match("coalesce(reason, '')", f"^(?:{AUTOMATIC_PREFIX})?([^:;]*)", 1)
 
 _SENT_BY_REPAIR = f"startswith(discard_reason, {lit(NEEDS_REVIEW)})"
 # On these routes a letter without a message is archived as JSON null.

@@ -29,15 +29,15 @@ _NEEDS_PAYLOAD = "coalesce(guard, 'cdc') = 'cdc'"
 _IS_DELIVERABLE = "isnull(guard) AND isnotnull(payload) AND isnotnull(target_table)"
 
 
-def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms) -> DataFrame:
-    """One outcome for each letter.
+def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str) -> DataFrame:
+    """One outcome for each letter, with any ``extra`` columns of the letter passed along.
 
     An outcome has the letter's ``route`` and ``target_table``; the ``decision``, ``fix_applied``
     and ``discard_reason`` to stamp on it; its final ``payload``; ``original_json``, the payload
     before repair if it was repaired; and ``merge_failed``, if a direct merge was not possible.
     """
     settings = catalog.settings
-    guarded = routing.with_guard(spread(letters).select(*_CARRIED), terms, settings)
+    guarded = routing.with_guard(spread(letters).select(*_CARRIED, *extra), terms, settings)
     opened = _opened(targets.with_target(guarded, catalog), settings)
     screened = chain.with_suspects(targets.with_fields(opened, catalog), catalog, _IS_DELIVERABLE)
     tried = pin(screened, direct_merge=_direct_merge(catalog)).selectExpr(
@@ -54,6 +54,7 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms) -> DataFrame
     original_json = json_values.object_json("original_payload")
     return pin(checked, verdict=_verdict(settings)).selectExpr(
         *_CARRIED,
+        *extra,
         f"{_route(settings)} AS route",
         "target_table",
         "verdict.*",

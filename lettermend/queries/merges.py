@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lettermend.insights import previews
 from lettermend.operators import fanout, merge, targets, validation
 from lettermend.plans import chores
 from lettermend.queries.deployment import (
@@ -64,6 +65,15 @@ def merge_impact_by_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     return every_target.join(impact, "table_id", "left").fillna(0)
 
 
+def preview_column_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each order column, the stored values that a set-based merge would change or clear."""
+    warehouse = for_reading(spark, sf_dir)
+    catalog = warehouse.catalog
+    orders = targets.addressed_to(due_letters(warehouse), catalog, ORDERS)
+    rows = validation.storable(orders, catalog).selectExpr("*", "true AS whole_row")
+    return previews.column_changes(warehouse.target(ORDERS).scan(), rows, catalog.targets[ORDERS])
+
+
 def merge_set_based(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the storable orders as one set, the last of each key winning; return the table."""
     warehouse = for_writing(spark, sf_dir)

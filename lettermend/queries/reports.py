@@ -4,8 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lettermend.insights import audits, backlog, forecasts, monitoring
-from lettermend.queries.deployment import MANUAL_REVIEW_THRESHOLD, ORDERS, READINGS, for_reading
+from lettermend.insights import audits, backlog, drift, forecasts, monitoring, parked, previews
+from lettermend.queries.deployment import (
+    MANUAL_REVIEW_THRESHOLD,
+    ORDERS,
+    READINGS,
+    due_letters,
+    for_reading,
+)
 
 # How much of the most recent past each forecast keeps out of training, to be judged on.
 _TYPE_HOLDOUT = timedelta(days=7)
@@ -70,7 +76,13 @@ def requeue_loops(spark: SparkSession, sf_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fields that producers send but targets lack."""
     warehouse = for_reading(spark, sf_dir)
-    return backlog.schema_drift(warehouse.letters(), warehouse.catalog)
+    return drift.report(warehouse.letters(), warehouse.catalog)
+
+
+def suggest_schema_additions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fields to add to each target so that due letters stop going to review for them."""
+    warehouse = for_reading(spark, sf_dir)
+    return drift.suggested_fields(due_letters(warehouse), warehouse.catalog)
 
 
 def distinct_failing_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,6 +108,12 @@ def manual_review_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.review_reasons(for_reading(spark, sf_dir).archive.scan())
 
 
+def recheck_archived_discards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the review archive today's rules, with JSON repair, could replay after all."""
+    warehouse = for_reading(spark, sf_dir, json_repair=True)
+    return previews.second_chances(warehouse.archive.scan(), warehouse.catalog, warehouse.terms)
+
+
 def reconcile_replayed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders and readings that are stamped as replayed but missing from their table."""
     warehouse, checked = for_reading(spark, sf_dir), (ORDERS, READINGS)
@@ -113,13 +131,19 @@ def reconcile_discards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pending_queue_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many parked changes wait, are ready for another try, or have run out of tries."""
     warehouse = for_reading(spark, sf_dir)
-    return audits.pending_status(warehouse.pending.scan(), warehouse.settings)
+    return parked.status(warehouse.pending.scan(), warehouse.settings)
 
 
 def pending_version_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The missing versions that keep parked changes from being applied in order."""
     warehouse = for_reading(spark, sf_dir)
-    return audits.version_gaps(warehouse.pending.scan(), warehouse.settings)
+    return parked.version_gaps(warehouse.pending.scan(), warehouse.settings)
+
+
+def releasable_pending_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The parked changes that are ready and can be applied without skipping a version."""
+    warehouse = for_reading(spark, sf_dir)
+    return parked.releasable(warehouse.pending.scan(), warehouse.settings)
 
 
 def infer_error_type(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lettermend.functions.sql import column, lit
 from lettermend.operators import decisions, fetch
+from lettermend.operators.frames import splittable
 from lettermend.operators.payloads import PAYLOAD_JSON
 from lettermend.plans.counters import count_outcomes
 from lettermend.plans.replay import Run, begin_run, replay, rows_to_merge, summarize
@@ -158,7 +159,7 @@ def replay_with_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replay with fan-out on; return each letter's verdict and how many of its rows are stored."""
     run = replay(for_writing(spark, sf_dir, fanout_fields=deployment.FANOUT_FIELDS))
     catalog = run.warehouse.catalog
-    stored_keys = run.warehouse.stored_keys(catalog.targets).distinct().hint("rebalance")
+    stored_keys = splittable(run.warehouse.stored_keys(catalog.targets).distinct())
     landed = (
         rows_to_merge(run.outcomes, catalog)
         .join(stored_keys, ["target_table", "key"], "left_semi")

@@ -52,6 +52,20 @@ def test_exactly_the_valid_json_texts_get_their_canonical_form(spark):
     assert_same_rows(actual, expected)
 
 
+def test_giant_values_are_read_whole(spark):
+    texts = [
+        "0." + "0" * 300_000 + "100",
+        "[" + '"\\b", ' * 100_000 + "1e5]",
+        "{" + ", ".join(f'"{number}": "\\f"' for number in range(50_000)) + "}",
+    ]
+    nested = "[" * 999 + "]" * 999
+    expected = [(text, v.canonical(v.parse(text)), v.depth(v.parse(text))) for text in texts]
+    actual = evaluate(spark, [*texts, nested], value=json_values.canonical("text"))
+    assert_same_rows(
+        actual.selectExpr("*", json_values.depth("value")), [*expected, (nested, nested, 999)]
+    )
+
+
 @pytest.mark.parametrize("field_type", field_types.CHECKED_TYPES)
 def test_fitting_storing_and_coercing_agree_with_the_model(spark, field_type):
     strings = [value for value in map(v.parse, SHORT_VALUES) if isinstance(value, str)]

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from lettermend.insights import audits
+from lettermend.insights import parked
 from lettermend.operators import fetch, merge
 from lettermend.operators.ordering import in_slices, numbered
 from lettermend.plans.decide import decide
@@ -89,10 +89,10 @@ def test_numbering_spreads_rows_that_tie_in_time(spark):
 
 def test_version_gaps_do_not_depend_on_where_slices_are_cut(spark, tables):
     warehouse = for_reading(spark, tables.folder)
-    in_one_slice = audits.version_gaps(warehouse.pending.scan(), warehouse.settings)
+    in_one_slice = parked.version_gaps(warehouse.pending.scan(), warehouse.settings)
     with configured(spark, UNCOALESCED):
         assert_same_rows(
-            audits.version_gaps(warehouse.pending.scan(), warehouse.settings), in_one_slice
+            parked.version_gaps(warehouse.pending.scan(), warehouse.settings), in_one_slice
         )
 
 
