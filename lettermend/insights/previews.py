@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lettermend.functions.sql import column, lit, struct
-from lettermend.operators import merge
+from lettermend.operators import merge, validation
+from lettermend.operators.frames import pin
 from lettermend.operators.side_tables import REASON_FAMILY
 from lettermend.plans.decide import decide
 from lettermend.sources.catalog import Catalog, Target
@@ -12,6 +13,31 @@ from lettermend.sources.scratch import materialize
 from lettermend.sources.terms import ErrorTerms
 
 
+def impact(letters: DataFrame, catalog: Catalog, stored_keys: DataFrame) -> DataFrame:
+    """What merging the storable letters would do to each target that letters are addressed to.
+
+    ``stored_keys`` has a ``target_table`` and ``key`` for every stored row. Both sides are counted
+    per key in one aggregation, so there is no join for a hot key to unbalance.
+    """
+    checked = pin(letters, storable=validation.is_storable(catalog))
+    incoming = checked.selectExpr(
+        "target_table", f"IF(storable, {merge.KEY}, NULL) AS key", "true AS is_letter"
+    )
+    per_key = (
+        incoming.unionByName(stored_keys.withColumn("is_letter", F.lit(False)))
+        .groupBy("target_table", "key")
+        .agg(F.expr("count_if(is_letter) AS letters"), F.expr("count_if(NOT is_letter) AS rows"))
+    )
+    merging = "isnotnull(key) AND letters > 0"
+    return per_key.groupBy(F.col("target_table").alias("table_id")).agg(
+        F.expr("sum(letters) AS letters"),
+        F.expr(f"sum(IF({merging}, letters, 0)) AS storable"),
+        F.expr(f"count_if({merging} AND rows = 0) AS inserted_keys"),
+        F.expr(f"count_if({merging} AND rows > 0) AS updated_keys"),
+        F.expr(f"sum(IF({merging}, rows, 0)) AS updated_rows"),
+    )
+
+
 def column_changes(stored: DataFrame, rows: DataFrame, target: Target) -> DataFrame:
     """For each column, how many stored values a merge of the rows would fill, change or clear.
 

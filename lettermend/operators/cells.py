@@ -30,8 +30,8 @@ def fields_where(condition: Sql, fields: Sql = "fields") -> Sql:
 
 def unsettled(catalog: Catalog, fields: Sql = "fields") -> Sql:
     """The fields whose value, or lack of one, needs a closer look."""
-    tagged = f"concat(field.shape, ':', coalesce({HELD}, ''))"
-    return fields_where(f"NOT {matches_whole(tagged, catalog.settled_pattern)}", fields)
+    is_settled = matches_whole(f"concat(field.shape, {HELD})", catalog.settled_pattern)
+    return fields_where(f"coalesce(NOT {is_settled}, field.required)", fields)
 
 
 def each_cell(body: Sql, fields: Sql = "fields") -> Sql:

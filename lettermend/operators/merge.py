@@ -5,21 +5,21 @@ failure order, each setting only the fields it holds. Then the last whole row of
 applied as one set: it sets every column that any of those last rows holds, null where it has none.
 """
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lettermend.functions import field_types, json_values
 from lettermend.functions.sql import Sql, column, let, lit
-from lettermend.operators import payloads, targets, validation
+from lettermend.operators import payloads, targets
 from lettermend.operators.frames import pin
 from lettermend.operators.ordering import FAILURE_PLACE
 from lettermend.sources.catalog import Catalog, Field, Target
 from lettermend.sources.scratch import staged
 from lettermend.sources.tables import Table
 
+# An addressed letter's merge key as text, or null if it has none.
 KEY = payloads.key_of("payload[merge_key]")
 
 
@@ -137,46 +137,6 @@ def latest_per_key(letters: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-@contextmanager
-def not_overtaken(rows: DataFrame, history: DataFrame) -> Iterator[DataFrame]:
-    """The rows for whose target and key nothing later in failure order was merged before.
-
-    Only the history since the oldest of the rows is read.
-    """
-    if history.isEmpty():
-        yield rows
-        return
-    key, since = ["target_table", "key"], rows.select(F.min("failed_timestamp")).scalar()
-    recent = history.where(F.col("failed_timestamp") >= since)
-    with staged(recent.groupBy(*key).agg(F.expr(f"max({FAILURE_PLACE}) AS newest"))) as marks:
-        yield rows.join(marks, key, "left").where(f"isnull(newest) OR {FAILURE_PLACE} > newest")
-
-
-def impact(letters: DataFrame, catalog: Catalog, stored_keys: DataFrame) -> DataFrame:
-    """What merging the storable letters would do to each target that letters are addressed to.
-
-    ``stored_keys`` has a ``target_table`` and ``key`` for every stored row. Both sides are counted
-    per key in one aggregation, so there is no join for a hot key to unbalance.
-    """
-    checked = pin(letters, storable=validation.is_storable(catalog))
-    incoming = checked.selectExpr(
-        "target_table", f"IF(storable, {KEY}, NULL) AS key", "true AS is_letter"
-    )
-    per_key = (
-        incoming.unionByName(stored_keys.withColumn("is_letter", F.lit(False)))
-        .groupBy("target_table", "key")
-        .agg(F.expr("count_if(is_letter) AS letters"), F.expr("count_if(NOT is_letter) AS rows"))
-    )
-    merging = "isnotnull(key) AND letters > 0"
-    return per_key.groupBy(F.col("target_table").alias("table_id")).agg(
-        F.expr("sum(letters) AS letters"),
-        F.expr(f"sum(IF({merging}, letters, 0)) AS storable"),
-        F.expr(f"count_if({merging} AND rows = 0) AS inserted_keys"),
-        F.expr(f"count_if({merging} AND rows > 0) AS updated_keys"),
-        F.expr(f"sum(IF({merging}, rows, 0)) AS updated_rows"),
-    )
-
-
 def _single_value(field: Field, value: Sql) -> Sql:
     if not field.children:
         return field_types.stored(field.type, value)

@@ -60,7 +60,7 @@ def merge_impact_by_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = for_reading(spark, sf_dir)
     catalog = warehouse.catalog
     letters = targets.addressed(due_letters(warehouse), catalog)
-    impact = merge.impact(letters, catalog, warehouse.stored_keys(catalog.targets))
+    impact = previews.impact(letters, catalog, warehouse.stored_keys(catalog.targets))
     every_target = warehouse.target_fields.scan().select("table_id").distinct()
     return every_target.join(impact, "table_id", "left").fillna(0)
 

@@ -148,13 +148,13 @@ class Catalog:
 
     @cached_property
     def settled_pattern(self) -> str:
-        """Matches a top-level field's shape, a colon, and a value that is settled for it."""
-        return "|".join(f"{shape}:{pattern}" for pattern, shape in self._shapes.items())
+        """Matches a top-level field's shape followed by a value that is settled for it."""
+        return "|".join(shape + pattern for pattern, shape in self._shapes.items())
 
     @cached_property
     def _shapes(self) -> dict[str, str]:
         patterns = Counter(settled_pattern(field) for field in self.fields)
-        return {pattern: str(rank) for rank, (pattern, _) in enumerate(patterns.most_common())}
+        return {pattern: f"{rank}:" for rank, (pattern, _) in enumerate(patterns.most_common())}
 
     def _describe(self, scope: str, fields: tuple[Field, ...]) -> Iterator[tuple[str, list[dict]]]:
         inner = {field.name: f"{scope}/{field.name}" for field in fields if field.type == "RECORD"}

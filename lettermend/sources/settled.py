@@ -33,11 +33,7 @@ _SEPARATOR = r"(?:,|(?=[\]}]))"
 
 
 def settled_pattern(field: "Field") -> str:
-    """A pattern for the canonical JSON of a settled value; the empty text stands for absent."""
-    return _present(field) if field.required else f"(?:{_present(field)})?"
-
-
-def _present(field: "Field") -> str:
+    """A pattern for the canonical JSON of the field's settled values."""
     if field.type == "RECORD":
         in_order = sorted(field.children, key=lambda child: child.name)
         single = r"\{" + "".join(map(_member, in_order)) + "}"
@@ -51,4 +47,4 @@ def _present(field: "Field") -> str:
 def _member(field: "Field") -> str:
     name = json.dumps(field.name, ensure_ascii=False)
     literal = re.sub(r"[^\w\"]", lambda hit: rf"\x{{{ord(hit[0]):x}}}", name)
-    return f"(?:{literal}:{_present(field)}{_SEPARATOR})" + ("" if field.required else "?")
+    return f"(?:{literal}:{settled_pattern(field)}{_SEPARATOR})" + ("" if field.required else "?")

@@ -11,7 +11,7 @@ from lettermend.plans.decide import decide
 from lettermend.plans.replay import Run, journal_of, rows_to_merge
 from lettermend.settings import Settings
 from lettermend.sources.warehouse import Warehouse
-from lettermend.streaming import batches
+from lettermend.streaming import batches, late
 
 
 def replay_arrivals(
@@ -30,7 +30,7 @@ def replay_arrivals(
         as_begun = warehouse.using(Settings.load(commit.note["settings"]))
         run = Run(as_begun, write_id, journal.added_by(commit))
         history = rows_to_merge(journal.kept_by(commit), catalog)
-        with merge.not_overtaken(rows_to_merge(run.outcomes, catalog), history) as rows:
+        with late.behind_newer(rows_to_merge(run.outcomes, catalog), history, catalog) as rows:
             run.deliver(rows)
         run.publish_counters()
 
@@ -55,7 +55,7 @@ def merge_arrivals(
 
     def step(rows: DataFrame, write_id: str) -> None:
         commit = log.append(rows, write_id)
-        with merge.not_overtaken(log.added_by(commit), log.kept_by(commit)) as current:
+        with late.behind_newer(log.added_by(commit), log.kept_by(commit), catalog) as current:
             merge.merge_into(warehouse.target(table_id), target, current, write_id, columns)
 
     addressed = targets.addressed_to(_taken(letters, warehouse.settings), catalog, table_id)
@@ -71,6 +71,5 @@ def _taken(letters: DataFrame, settings: Settings) -> DataFrame:
     At a fixed time those are the due ones. On a running clock no letter waits out a grace period,
     because the stream would never see it again.
     """
-    return fetch.due(letters, settings) if settings.as_of else letters.where(
-        fetch.is_wanted(settings)
-    )
+    condition = fetch.is_due(settings) if settings.as_of else fetch.is_wanted(settings)
+    return letters.where(condition)

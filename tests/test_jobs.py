@@ -108,6 +108,14 @@ def test_the_command_line_refuses_wrong_parameters(flags):
     assert refusal.value.code == cli.EXIT_BAD_SETTINGS
 
 
+def test_a_live_stream_takes_letters_that_have_only_just_failed(spark, make_tables, tmp_path):
+    fresh = letter(ORDER, dlq_id="fresh", table_name=ORDERS, failed_timestamp=datetime.now(UTC))
+    folder = make_tables(dead_letters=[fresh]).folder
+    command = ["stream", "--tables", folder, "--arrivals", f"{folder}/dead_letters.parquet"]
+    assert cli.main([*command, f"--state={tmp_path}", "--project=proj", "--queue-table=q"]) == 0
+    assert Table(spark, str(tmp_path / ORDERS)).read().count() == 1
+
+
 def test_the_command_line_writes_a_query_result(spark, folder, tmp_path):
     output = str(tmp_path / "out")
     assert cli.main(["query", "route_dead_letters", "--tables", folder, "--output", output]) == 0

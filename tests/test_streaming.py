@@ -101,24 +101,29 @@ def test_each_reading_ends_as_its_last_letter_in_failure_order(spark, tables, de
     )
 
 
-def test_replaying_stores_each_outcome_once_and_ignores_overtaken_letters(
+def test_replaying_stores_each_outcome_once_and_puts_late_letters_behind(
     spark, make_tables, deliver
 ):
-    def order(letter_id, key, quantity, day):
-        payload = {"event_id": key, "quantity": quantity, "created_at": "2024-01-01"}
-        return letter(payload, dlq_id=letter_id, failed_timestamp=NOW.replace(day=day))
-
-    waves = [
-        [order("a1", "a", 1, 10), order("b1", "b", 1, 10), order("fresh", "c", 1, 31)],
-        [order("late", "a", 2, 5), order("b2", "b", 2, 15), letter("{", dlq_id="torn")],
-    ]
+    def order(letter_id, day, failure=(), **fields):
+        payload = {"event_id": letter_id[0], "quantity": day, "created_at": "2024-01-01", **fields}
+        time = NOW.replace(day=day)
+        return letter(payload, dlq_id=letter_id, failed_timestamp=time, **dict(failure))
+
+    outage = {"error_type": "BIGQUERY_INSERT_FAILED", "error_message": "quota exceeded"}
+    early = [order("a1", 10), order("b1", 10), order("c1", 10, outage)]
+    late = [order("a2", 5, note="old"), order("b2", 15), order("c2", 5, outage, note="kept")]
+    waves = [[*early, order("in_grace", 31)], [*late, letter("{", dlq_id="torn")]]
     warehouse = for_writing(spark, make_tables().folder)
     outcomes = deliver(
         "dead_letters", waves, lambda stream: streams.replayed_arrivals(stream, warehouse)
     )
-    replayed = [(letter_id, "FIX_AND_REPLAY") for letter_id in ("a1", "b1", "late", "b2")]
-    assert_same_rows(outcomes.select("dlq_id", "decision"), [*replayed, ("torn", "DISCARD")])
+    repaired = [(letter_id, "FIX_AND_REPLAY") for letter_id in ("a1", "a2", "b1", "b2")]
     assert_same_rows(
-        warehouse.target(ORDERS).read().select("event_id", "quantity"), [("a", 1), ("b", 2)]
+        outcomes.select("dlq_id", "decision"),
+        [*repaired, ("c1", "REPLAY"), ("c2", "REPLAY"), ("torn", "DISCARD")],
+    )
+    assert_same_rows(
+        warehouse.target(ORDERS).read().select("event_id", "quantity", "note"),
+        [("a", 10, None), ("b", 15, None), ("c", 10, "kept")],
     )
     assert warehouse.archive.read().count() == 1

@@ -1,6 +1,7 @@
 """Atomic, repeatable writes, and the scratch folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -84,3 +85,9 @@ def test_staged_rows_live_in_the_shared_folder_until_the_block_ends(spark):
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(root) and rows.count() == 3
     assert root.exists() and not file.exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.session_folder(SimpleNamespace(conf={}, sparkContext=context))
