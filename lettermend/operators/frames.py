@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 
 from lettermend.functions.sql import Sql, column, struct
+from lettermend.operators.ordering import FAILURE_ORDER
 from lettermend.session import allow_repeated_json_names
 from lettermend.sources.tables import scan_bytes
 
@@ -33,12 +34,12 @@ def expand(frame: DataFrame, structs: Sql, *names: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a small input out to idle cores. A large one has enough splits and is not shuffled."""
+    """Deal a few letters out to idle cores. Many have enough splits and are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = scan_bytes(scan)
     if not _BYTES_PER_BUSY_CORE < size < cores * _BYTES_PER_SPLIT:
         return scan
-    return scan.repartition(min(cores, math.ceil(size / _BYTES_PER_BUSY_CORE)))
+    return scan.repartition(min(cores, math.ceil(size / _BYTES_PER_BUSY_CORE)), *FAILURE_ORDER)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

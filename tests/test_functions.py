@@ -45,10 +45,16 @@ def test_exactly_the_valid_json_texts_get_their_canonical_form(spark):
     for text in texts:
         value = v.parse(text)
         forms = (v.canonical(value), v.depth(value), v.canonical(v.cleaned(value)))
-        expected.append((text, *([None] * 3 if value is v.ABSENT else forms)))
-    actual = evaluate(spark, texts, value=json_values.canonical("text")).selectExpr(
-        "*", json_values.depth("value"), json_values.without_stray_characters("value")
-    )
+        inner = value.get("b", v.ABSENT) if isinstance(value, dict) else v.ABSENT
+        parts = (value is not v.ABSENT, None if inner is v.ABSENT else v.canonical(inner))
+        expected.append((text, *parts, *([None] * 3 if value is v.ABSENT else forms)))
+    actual = evaluate(
+        spark,
+        texts,
+        valid=json_values.is_json("text"),
+        inner=json_values.canonical("text", "b"),
+        value=json_values.canonical("text"),
+    ).selectExpr("*", json_values.depth("value"), json_values.without_stray_characters("value"))
     assert_same_rows(actual, expected)
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from lettermend.insights import parked
 from lettermend.operators import fetch, merge
+from lettermend.operators.frames import spread
 from lettermend.operators.ordering import in_slices, numbered
 from lettermend.plans.decide import decide
 from lettermend.queries import merges, repairs, reports, triage
@@ -38,8 +39,14 @@ def test_deciding_is_one_filtered_scan_without_joins_or_grouping(spark, sample):
     with configured(spark, {"analyzer.maxIterations": "80"}):
         plan = plan_of(decide(due_letters(warehouse), warehouse.catalog, warehouse.terms))
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
     assert "EqualTo(reprocessed" in plan and "LessThan(failed_timestamp" in plan
-    assert not re.search("Join|hashpartitioning|SinglePartition|BatchEvalPython", plan)
+    assert not re.search("Join|ENSURE_REQUIREMENTS|SinglePartition|BatchEvalPython", plan)
+
+
+def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
+    many = spark.range(10**12).selectExpr("string(id) AS dlq_id", "now() AS failed_timestamp")
+    assert spread(many) is many
 
 
 @pytest.mark.parametrize(
