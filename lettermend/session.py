@@ -12,6 +12,8 @@ def build_session(name: str = "lettermend", options: dict[str, str] | None = Non
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Payload work costs much per byte, so even small shuffles should stay spread out.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # One run generates more classes than the default cache holds, and streams repeat runs.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording a Python call site for every column makes plans several times slower to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
