@@ -36,12 +36,12 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, content: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(path)):

@@ -14,15 +14,23 @@ from lettermend.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups, measured after every row, bound a reader's memory even when rows are large.
+_FILE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def session_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts as long as the Spark application."""
     return Files(spark, _shared_root(spark)).session_folder()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows once and read them back, for results that are used lazily later."""
-    return _round_trip(frame, session_folder(frame.sparkSession))
+    return _round_trip(frame, session_folder(frame.sparkSession), *partition_by)
 
 
 @contextmanager
@@ -33,8 +41,8 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _round_trip(frame, folder)
 
 
-def _round_trip(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+def _round_trip(frame: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    frame.write.partitionBy(*partition_by).options(**_FILE_OPTIONS).parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 

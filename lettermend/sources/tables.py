@@ -174,7 +174,7 @@ class Table:
             raise ConcurrentWriteError(f"{self.folder} changed during write {kept.write_id}")
         commit = replace(kept, version=version, paths=[*kept.paths, added])
         path = f"{self.folder}/commits/{version:010d}@{safe_name(commit.write_id)}.json"
-        files.publish_text(path, json.dumps(asdict(commit)))
+        files.publish(path, json.dumps(asdict(commit)).encode())
         return commit
 
 
