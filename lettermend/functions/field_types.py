@@ -118,6 +118,4 @@ def _boolean(bare: Sql) -> Sql:
 def _integer(bare: Sql, value: Sql) -> Sql:
     return f"""CASE
         WHEN {matches_whole(bare, numeric.INTEGER_TEXT)} THEN try_cast({bare} AS BIGINT)
-        WHEN {json_values.kind_of(value)} <> 'number' THEN NULL
-        WHEN {matches(bare, "[eE]")} THEN try_cast(double({bare}) AS BIGINT)
-        ELSE {numeric.leading_integer(bare)} END"""
+        WHEN {json_values.kind_of(value)} = 'number' THEN {numeric.whole_part(bare)} END"""

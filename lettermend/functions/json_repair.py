@@ -19,6 +19,7 @@ from lettermend.functions.text import (
 
 CANDIDATE_TYPE = "struct<text:string,steps:array<string>>"
 
+_OPENS_OBJECT = r"\A\s*\{"
 _TRAILING_COMMA = rf",{SPACE}*+(?=[}}\]])"
 _BARE_NAME = rf"(?<=[{{,{SPACE}])([A-Za-z_]\w*+){SPACE}*+:"
 _BARE_VALUE = (
@@ -34,11 +35,13 @@ def candidate(text: Sql, *steps: str) -> Sql:
 
 
 def first_object(candidates: Sql) -> Sql:
-    """The first candidate that is a JSON object, or null. Later ones are not parsed."""
+    """The first candidate that is a JSON object, made canonical, or null. Later ones are not read."""
+    worth_reading = f"isnull(winner.text) AND {matches('tried.text', _OPENS_OBJECT)}"
+    read = struct(text=json_values.canonical("tried.text"), steps="tried.steps")
     return f"""aggregate(
         {candidates}, CAST(NULL AS {CANDIDATE_TYPE}),
-        (winner, tried) -> IF(isnull(winner) AND {json_values.is_json_object("tried.text")},
-                              tried, winner))"""
+        (winner, tried) -> IF({worth_reading}, {read}, winner),
+        winner -> IF(isnull(winner.text), NULL, winner))"""
 
 
 def opens_like_object(text: Sql) -> Sql:

@@ -5,26 +5,35 @@ of them. An absent name (SQL null), ``null`` and ``""`` thus stay three things,
 
 *Canonical JSON* has no white space, names sorted by code point at every level, minimal escapes in
 lower case, and numbers without trailing fraction zeros.
+
+No text makes these expressions throw, and none is too deep or too long: what a VARIANT would refuse
+or distort is read by ``json_exact`` instead.
 """
 
+from collections.abc import Callable
+
+from lettermend.functions import json_exact
+from lettermend.functions.json_exact import STRING_PATTERN
 from lettermend.functions.sql import Sql, constant, let, lit
 from lettermend.functions.text import all_matches, matches, replaced
 
 NULL = "'null'"
-STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
 _QUOTE, _BACKSLASH = lit('"'), lit("\\")
 # The kind of a value by its first character. All others start a number.
 _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
-# A Unicode noncharacter, reserved for a program's own use. While a text is parsed, it marks the
-# text's end and whatever a VARIANT would otherwise distort.
-_MARK = chr(0xFDD0)
-
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
-# As much of a number as a VARIANT holds exactly: 38 characters and no exponent.
-_EXACT_PART = r"-?[0-9][0-9.]{0,37}+"
-_SURROGATE = "ud[89a-f][0-9a-f]{2}"
+# What a VARIANT may distort: a number with an exponent or of over 38 characters, which it rounds,
+# and characters in or beside the surrogate range, which it sorts by UTF-16 unit or replaces.
+_DISTORTED = "|".join(
+    (
+        r"[:,\[]\s*+-?[0-9][0-9.]{0,37}+(?:[0-9.]|[eE][-+]?[0-9]++\s*+[,\]}])",
+        r"[\x{D7FF}\x{10000}-\x{10FFFF}]",
+        r"\\u[dD][7-9a-fA-F]",
+    )
+)
+# No text shorter than this can reach a VARIANT's limit on depth, the lowest of its limits.
+_WITHIN_LIMITS = 1000
 
 
 def kind_of(value: Sql) -> Sql:
@@ -73,15 +82,14 @@ def is_empty(value: Sql) -> Sql:
 def text_of(value: Sql) -> Sql:
     """A value as text: a string's content, SQL null for null, and canonical JSON for the rest."""
     return f"""CASE
-        WHEN {is_string(value)} AND {has_escapes(value)} THEN string(parse_json({value}))
+        WHEN {is_string(value)} AND {has_escapes(value)} THEN {json_exact.unescaped(value)}
         WHEN {value} <> 'null' THEN btrim({value}, {_QUOTE}) END"""
 
 
 def quoted(text: Sql) -> Sql:
     """Any text as a JSON string."""
     needs_escapes = matches(text, r'["\\\x00-\x1F]')
-    escaped = _lower_case_escapes(f"to_json({text}::VARIANT)")
-    return f"IF({needs_escapes}, {escaped}, {in_quotes(text)})"
+    return f"IF({needs_escapes}, {_escaped(text)}, {in_quotes(text)})"
 
 
 def in_quotes(text: Sql) -> Sql:
@@ -96,7 +104,7 @@ def serialized(value: Sql) -> Sql:
 
 def is_json(text: Sql) -> Sql:
     """Whether any text is exactly one JSON value; never null."""
-    return _ends_at_mark(_parse_with_end_mark(text))
+    return f"isnotnull({_read(text, lit(''), str, canonical=False)})"
 
 
 def is_json_object(text: Sql) -> Sql:
@@ -107,26 +115,32 @@ def is_json_object(text: Sql) -> Sql:
 
 def canonical(text: Sql, name: str | None = None) -> Sql:
     """The value of any JSON text, or that of one member if it is an object; else null."""
-    return let("written", f"to_json({_extract(text, name, 'variant')})", _CANONICAL)
+    if name is None:
+        return _read(text, _written(_part("$[0]", "variant")), json_exact.whole)
+    member = _written(_part(f'$[0]["{name}"]', "variant"))
+    return _read(text, member, lambda outline: f"{json_exact.members(outline)}[{lit(name)}]")
 
 
-def members(text: Sql, keep: Sql | None = None) -> Sql:
+def members(text: Sql, keep: Sql | None = None, is_value: bool = False) -> Sql:
     """The values of a JSON object by name, or null if the text is anything else.
 
     ``keep``, a condition on ``name``, spares the work of converting members that nobody looks at.
+    ``is_value`` tells that the text is canonical already, which makes for a smaller plan.
     """
-    parts = _extract(text, None, "map<string,variant>")
-    if keep:
-        parts = f"map_filter({parts}, (name, part) -> {keep})"
-    return f"""transform_values(
-        transform_values({parts}, (name, part) -> to_json(part)),
+
+    def kept(parts: Sql) -> Sql:
+        return f"map_filter({parts}, (name, part) -> {keep})" if keep else parts
+
+    converted = f"""transform_values(
+        transform_values({kept(_part("$[0]", "map<string,variant>"))}, (name, part) -> to_json(part)),
         (name, written) -> {_CANONICAL})"""
+    return _read(text, converted, lambda outline: kept(json_exact.members(outline)), not is_value)
 
 
-def items(text: Sql, name: str | None = None) -> Sql:
-    """The values of a JSON list, or of the list that an object holds as ``name``; else null."""
-    parts = _extract(text, name, "array<variant>")
-    return f"transform(transform({parts}, part -> to_json(part)), written -> {_CANONICAL})"
+def items(text: Sql, is_value: bool = False) -> Sql:
+    """The values of a JSON list, or null if the text is anything else."""
+    written = f"transform({_part('$[0]', 'array<variant>')}, part -> to_json(part))"
+    return _read(text, f"transform({written}, written -> {_CANONICAL})", json_exact.items, not is_value)
 
 
 def list_json(values: Sql) -> Sql:
@@ -136,7 +150,10 @@ def list_json(values: Sql) -> Sql:
 
 def object_json(values: Sql) -> Sql:
     """A map of values as one value."""
-    pair = f"concat({quoted('entry.key')}, ':', coalesce(entry.value, 'null'))"
+    escaped = json_exact.with_surrogates_restored(_escaped("entry.key"))
+    is_plain = matches("entry.key", r"\A\w*+\z")
+    name = f"IF({is_plain}, {in_quotes('entry.key')}, {escaped})"
+    pair = f"concat({name}, ':', coalesce(entry.value, 'null'))"
     pairs = f"transform(sort_array(map_entries({values})), entry -> {pair})"
     return f"concat('{{', array_join({pairs}, ','), '}}')"
 
@@ -174,60 +191,34 @@ def without_stray_characters(value: Sql) -> Sql:
     return f"IF({has_escapes(value)}, array_join({kept}, ''), {value})"
 
 
-def _extract(text: Sql, name: str | None, data_type: str) -> Sql:
-    path = f'$[0]["{name}"]' if name else "$[0]"
-    found = f"try_variant_get(marked, {lit(path)}, {lit(data_type)})"
-    return let(
-        "marked", _parse_with_end_mark(text), f"IF({_ends_at_mark('marked')}, {found}, NULL)"
-    )
-
-
-def _parse_with_end_mark(text: Sql) -> Sql:
-    """Parse ``[text, mark]``.
+def _read(
+    text: Sql, from_variant: Sql, from_outline: Callable[[Sql], Sql], canonical: bool = True
+) -> Sql:
+    """Read a text as the VARIANT ``parsed`` if that is safe, or else exactly; null if it is not JSON.
 
-    Spark stops reading after the first complete value and so overlooks trailing text. Only if the
-    mark turns up as the second item was the text exactly one value.
+    Spark stops after the first complete value and so overlooks trailing text. What is parsed is
+    therefore a list of the text and its own digest, which no text can contain: only if that turns
+    up as the second item was the text exactly one value.
     """
-    has_inexact_number = matches("listed", rf"[:,\[]\s*+{_EXACT_PART}[0-9.eE]")
-    has_surrogate = " OR ".join(f"contains(listed, {lit(start)})" for start in (r"\ud", r"\uD"))
-    return let(
-        "listed",
-        f"""concat('[', {text}, ',"{_MARK}"]')""",
-        f"try_parse_json(IF({has_inexact_number} OR {has_surrogate}, {_marked('listed')}, listed))",
-    )
-
-
-def _ends_at_mark(marked: Sql) -> Sql:
-    return f"equal_null(try_variant_get({marked}, '$[1]', 'string'), '{_MARK}')"
+    listed = """concat('[', source, ',"', md5(source), '"]')"""
+    is_distorted = matches("concat('[', source, ']')", _DISTORTED)
+    reading = f"""CASE
+        WHEN {_part("$[1]", "string")} = md5(source) THEN {from_variant}
+        WHEN octet_length(source) >= {_WITHIN_LIMITS} OR {is_distorted}
+            THEN {from_outline(json_exact.outline("source", canonical))} END"""
+    return let("source", text, let("parsed", f"try_parse_json(IF({is_distorted}, NULL, {listed}))", reading))
 
 
-def _marked(json_text: Sql) -> Sql:
-    """Protect what a VARIANT would distort.
+def _part(path: str, data_type: str) -> Sql:
+    return f"try_variant_get(parsed, {lit(path)}, {lit(data_type)})"
 
-    Long numbers and exponents would become doubles, so they are put in marked strings. Unpaired
-    surrogates would become question marks, so the mark takes the place of their backslash.
-    """
-    up_to_number = rf'\G((?:{STRING_PATTERN}|[^"0-9-]++|{_EXACT_PART}(?![0-9.eE]))*+)'
-    numbers = replaced(json_text, rf"{up_to_number}({_NUMBER})(?=\s*[,\]}}])", f'$1"{_MARK}$2"')
-    shortened = replaced(numbers, rf'({_MARK}-?[0-9]++\.[0-9](?:0*+[1-9])*+)0++"', '$1"')
-    pair = r"\\ud[89ab]..\\ud[c-f].."
-    return replaced(
-        shortened, rf"(?is)\G((?:[^\\]++|{pair}|\\(?!{_SURROGATE}).)*+)\\", f"$1{_MARK}"
-    )
 
+def _written(variant: Sql) -> Sql:
+    return let("written", f"to_json({variant})", _CANONICAL)
 
-def _unmarked(json_text: Sql) -> Sql:
-    numbers = replaced(json_text, rf'(?<![^:,\[])"{_MARK}({_NUMBER})"(?!:)', "$1")
-    return replaced(numbers, f"{_MARK}(?=u)(?i)(?={_SURROGATE})", r"\\")
 
-
-def _sorted_by_code_point(json_text: Sql) -> Sql:
-    """Spark sorts names by UTF-16 unit, which puts U+E000 to U+FFFF after all other characters.
-
-    Prefixing those with U+D7FF for one more sort moves them to their place.
-    """
-    prefixed = replaced(json_text, r"[\x{D7FF}\x{E000}-\x{FFFF}]", chr(0xD7FF) + "$0")
-    return replaced(f"to_json(parse_json({prefixed}))", r"\x{D7FF}(.)", "$1")
+def _escaped(text: Sql) -> Sql:
+    return _lower_case_escapes(f"btrim(to_json(array({text})), '[]')")
 
 
 def _lower_case_escapes(json_text: Sql) -> Sql:
@@ -237,7 +228,4 @@ def _lower_case_escapes(json_text: Sql) -> Sql:
 
 
 # `written`, JSON as Spark writes it, in canonical form. Few texts need any mending.
-_CANONICAL = "IF({}, {}, written)".format(
-    matches("written", r"[\\\x{E000}-\x{FFFF}]"),
-    _lower_case_escapes(_unmarked(_sorted_by_code_point("written"))),
-)
+_CANONICAL = f"IF(contains(written, {lit(r'\u')}), {_lower_case_escapes('written')}, written)"

@@ -54,6 +54,18 @@ def leading_integer(number: Sql) -> Sql:
     return f"try_cast({first_match(number, INTEGER_TEXT)} AS BIGINT)"
 
 
+def whole_part(number: Sql) -> Sql:
+    """A number text without its fraction as a bigint, exactly; null beyond 64 bits."""
+    width = "length(parts.digits) - parts.scale"
+    return let(
+        "parts",
+        _parts(number),
+        f"""CASE WHEN parts.digits = '' OR {width} <= 0 THEN 0L
+            WHEN {width} <= 19
+                THEN try_cast(parts.sign || rpad(parts.digits, int({width}), '0') AS BIGINT) END""",
+    )
+
+
 def finite_double(number: Sql) -> Sql:
     """The nearest double of a number text; null if that is infinite."""
     finite = "IF(abs(nearest) < double('Infinity'), nearest, NULL)"
@@ -69,14 +81,7 @@ def exact_decimal(number: Sql, decimal_type: Sql) -> Sql:
     limits = {
         name: {"scale": scale, "top": str(top)} for name, (scale, top) in DECIMAL_LIMITS.items()
     }
-    fraction = first_match("spelled", r"\.([0-9]+)", 1)
-    exponent = first_match("spelled", r"[eE](.+)", 1)
-    parts = struct(
-        sign="IF(startswith(spelled, '-'), '-', '')",
-        digits=replaced("replace(spelled, '.', '')", r"^[-+]?0*|[eE].*"),
-        scale=f"coalesce(length({fraction}), 0) - coalesce(double({exponent}), 0)",
-        bound=f"{constant(limits, 'map<string,struct<scale:int,top:string>>')}[{decimal_type}]",
-    )
+    bound = f"{constant(limits, 'map<string,struct<scale:int,top:string>>')}[{decimal_type}]"
     width, padding = "length(parts.bound.top)", "parts.bound.scale - parts.scale"
     units = f"lpad(concat(parts.digits, repeat('0', int({padding}))), {width}, '0')"
     pointed = f"overlay(units, '.', {width} - parts.bound.scale + 1, 0)"
@@ -84,8 +89,21 @@ def exact_decimal(number: Sql, decimal_type: Sql) -> Sql:
     in_range = let("units", units, f"IF(units <= parts.bound.top, parts.sign || {plain}, NULL)")
     return let(
         "parts",
-        let("spelled", number, parts),
+        _parts(number, bound=bound),
         f"""CASE WHEN {padding} < 0 THEN NULL
             WHEN parts.digits = '' THEN '0'
             WHEN length(parts.digits) + {padding} <= {width} THEN {in_range} END""",
     )
+
+
+def _parts(number: Sql, **others: Sql) -> Sql:
+    """A number text's ``sign``, its ``digits`` without leading zeros, and their ``scale``."""
+    fraction = first_match("spelled", r"\.([0-9]+)", 1)
+    exponent = first_match("spelled", r"[eE](.+)", 1)
+    parts = struct(
+        sign="IF(startswith(spelled, '-'), '-', '')",
+        digits=replaced("replace(spelled, '.', '')", r"^[-+]?0*|[eE].*"),
+        scale=f"coalesce(length({fraction}), 0) - coalesce(double({exponent}), 0)",
+        **others,
+    )
+    return let("spelled", number, parts)

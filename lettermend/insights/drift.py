@@ -41,7 +41,7 @@ def suggested_fields(letters: DataFrame, catalog: Catalog) -> DataFrame:
     ``unblocked`` counts the letters that have no other unknown name, so it ranks the additions.
     """
     is_list = json_values.is_list("value")
-    singles = f"IF({is_list}, {json_values.items('value')}, array_remove(array(value), 'null'))"
+    singles = f"IF({is_list}, {json_values.items('value', is_value=True)}, array_remove(array(value), 'null'))"
     sorts = f"sort_array(array_distinct(transform({singles}, single -> {_sort_of('single')})))"
     types = constant(
         [{"name": name, "holds": held} for name, held in _HOLDS.items()],

@@ -65,10 +65,10 @@ def nodes_of(value: Sql, catalog: Catalog) -> Sql:
         field="child",
         value="record[child.name]",
     )
-    items = f"transform({json_values.items('node.value')}, (listed_item, place) -> {item})"
+    items = f"transform({json_values.items('node.value', is_value=True)}, (listed_item, place) -> {item})"
     members = let(
         "record",
-        json_values.members("node.value"),
+        json_values.members("node.value", is_value=True),
         f"transform({catalog.scopes}[node.field.scope], child -> {member})",
     )
     inside = f"""CASE

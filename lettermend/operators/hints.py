@@ -93,7 +93,7 @@ def partition_column() -> Sql:
 
 def missing_fields() -> Sql:
     """The field names that the error details report as missing, in order."""
-    listed = json_values.items("error_details", "missing_fields")
+    listed = json_values.items(json_values.canonical("error_details", "missing_fields"), is_value=True)
     return f"coalesce({compact(f'transform({listed}, detail -> {_DETAIL_TEXT})')}, array())"
 
 

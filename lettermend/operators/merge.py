@@ -109,7 +109,7 @@ def assignments_for(
 def stored_value(field: Field, value: Sql) -> Sql:
     """A storable JSON value as the Spark value of its field, lists and records included."""
     if field.repeated:
-        converted = f"transform({json_values.items(value)}, item -> {_single_value(field, 'item')})"
+        converted = f"transform({json_values.items(value, is_value=True)}, item -> {_single_value(field, 'item')})"
     else:
         converted = _single_value(field, value)
     return f"IF({value} <> 'null', {converted}, NULL)"
@@ -144,7 +144,7 @@ def _single_value(field: Field, value: Sql) -> Sql:
         f"{lit(child.name)}, {stored_value(child, f'record[{lit(child.name)}]')}"
         for child in field.children
     )
-    return let("record", json_values.members(value), f"named_struct({members})")
+    return let("record", json_values.members(value, is_value=True), f"named_struct({members})")
 
 
 def _names(target: Target) -> Sql:

@@ -26,7 +26,7 @@ def recover(letters: DataFrame, wanted: Sql, repair_json: bool) -> DataFrame:
     found = pin(unpacked, winner=f"IF({lost}, {json_repair.first_object(candidates)}, NULL)")
     return pin(
         found,
-        payload=f"IF(isnull(winner), payload, {json_values.members('winner.text')})",
+        payload=f"IF(isnull(winner), payload, {json_values.members('winner.text', is_value=True)})",
         recovery_notes="coalesce(winner.steps, array())",
     ).drop("decoded", "inflated", "winner")
 
@@ -52,9 +52,7 @@ def decode_transport(letters: DataFrame, terms: ErrorTerms) -> DataFrame:
 
 def _outcomes(letters: DataFrame, candidates: Sql) -> DataFrame:
     return pin(letters, winner=json_repair.first_object(candidates)).selectExpr(
-        "dlq_id",
-        "get(winner.steps, 0) AS repair",
-        f"{json_values.canonical('winner.text')} AS payload_json",
+        "dlq_id", "get(winner.steps, 0) AS repair", "winner.text AS payload_json"
     )
 
 

@@ -38,7 +38,7 @@ _READINGS = {
     # The items of a list, or of a list sent as a string to a repeated field.
     "items": f"""IF({json_values.is_list("value")} OR {_IS_STRING} AND field.repeated,
         {json_values.items(trimmed(_TEXT))}, NULL)""",
-    # A string in a record field, as the candidate rewrite of it that is a JSON object.
+    # A string in a record field, as the object that the first fitting rewrite makes of it.
     "record": f"""IF({_IS_STRING} AND field.type = 'RECORD',
         {json_repair.first_object(json_repair.record_repairs(_TEXT))}, NULL)""",
 }

@@ -4,7 +4,6 @@ from lettermend.functions import field_types, json_values, numeric
 from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES
 from lettermend.functions.json_values import NULL, is_container, is_missing, is_string
 from lettermend.functions.sql import Sql, compact, let, one_of
-from lettermend.functions.text import trimmed
 from lettermend.operators import cells, hints
 from lettermend.operators.cells import HELD, IS_SINGLE_RECORD, fields_where
 from lettermend.operators.repair.rule import Rule, edit, fields_named, note, review_note
@@ -14,7 +13,7 @@ from lettermend.sources.catalog import Catalog
 QUOTED_PATHS = 5
 QUOTED_POSITIONS = 10
 
-_PARSED_RECORD = json_values.canonical("cell.record.text")
+_PARSED_RECORD = "cell.record.text"
 _METHOD_NOTE = note("{method}_{field}", method="get(cell.record.steps, 0)")
 _PARSED_STRING_NOTE = note("parsed_{field}_json_string_to_record")
 
@@ -98,7 +97,7 @@ def drop_incomplete_records(catalog: Catalog) -> Rule:
 
     The evidence lists the missing paths. A record sent as a string is parsed on the way.
     """
-    nodes = cells.nodes_of(f"coalesce({trimmed('cell.record.text')}, value)", catalog)
+    nodes = cells.nodes_of(f"coalesce({_PARSED_RECORD}, value)", catalog)
     lacking = f"node.level > 0 AND node.field.required AND {is_missing('node.value')}"
 
     def judged(action: str, pattern: str, to: Sql) -> Sql:

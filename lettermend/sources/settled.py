@@ -9,7 +9,7 @@ import json
 import re
 from typing import TYPE_CHECKING
 
-from lettermend.functions.json_values import STRING_PATTERN
+from lettermend.functions.json_exact import STRING_PATTERN
 from lettermend.functions.temporal import STANDARD_DAY, STANDARD_TIME, STANDARD_TIMESTAMP
 
 if TYPE_CHECKING:

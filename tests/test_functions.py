@@ -21,6 +21,15 @@ from tests.support import assert_same_rows, rows_of
 
 SHORT_VALUES = [text for text in awkward.VALUES if len(text) < 200]
 
+TREACHEROUS = [
+    '{"a":1},"\ufdd0"] junk',
+    '{"a":1},{"b":2}',
+    '{"b":"\ufdd0123","c":"\\ufdd0ud800"}',
+    '{"b":{"\\udc00":1,"\\uD800":2,"?":3,"\ud7ffd800":4,"\ue000":5,"\U00010000":6,"\\u003f":7}}',
+    '{"b":[-0.0,-0,1.50,100,1.0e+5,-0e0,"\\/\\u0041\\u001F\\u000a\\\\u0041"], "\ud7ff" : { } }',
+    *('[1e5,"a":2]', '{"a":1e5,2}', "[1e5}", "1e5,2", "[1e5]]", "[[1e5]", "[1e5,]", '["\x01",1e5]'),
+]
+
 
 def evaluate(spark, texts, **expressions):
     frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
@@ -38,9 +47,13 @@ def damaged(originals, alphabet, count):
         yield "".join(characters)
 
 
-def test_exactly_the_valid_json_texts_get_their_canonical_form(spark):
+@pytest.mark.parametrize("reader", ["either", "exact only"])
+def test_exactly_the_valid_json_texts_get_their_canonical_form(spark, monkeypatch, reader):
+    if reader == "exact only":
+        monkeypatch.setattr(json_values, "_DISTORTED", "")
     objects = [f'{{"b": {value}, "a": [{value}]}}' for value in SHORT_VALUES]
     texts = list(damaged([*SHORT_VALUES, *objects], '{}[]",:\\ \n019.eE-+ud', 30_000))
+    texts += TREACHEROUS
     expected = []
     for text in texts:
         value = v.parse(text)
@@ -72,6 +85,35 @@ def test_giant_values_are_read_whole(spark):
     )
 
 
+def test_no_text_is_too_deep_or_too_long(spark):
+    deep = '{"k":' * 1200 + "[]" + "}" * 1200
+    long_string = '"' + ("x" * 999_999 + "\\n") * 21 + '"'
+    values = [deep, long_string, f'{{"{"n" * 50_001}":1}}', f'{{"{"！" * 26_000}":1}}']
+    texts = [f'{{"b": [{value}] , "\\ud800": 1, "a": 0, "a": 2}}' for value in values]
+    opened = evaluate(spark, texts, payload=json_values.members("text"))
+    listed = pin(opened, item=json_values.items("payload['b']", is_value=True) + "[0]")
+    actual = listed.selectExpr(
+        json_values.object_json("payload"), f"length({json_values.text_of('item')})"
+    )
+    lengths = [len(deep), 21_000_000, 50_007, 26_006]
+    whole = [f'{{"a":2,"b":[{value}],"\\ud800":1}}' for value in values]
+    assert_same_rows(actual, zip(whole, lengths))
+
+
+def test_integers_with_an_exponent_are_exact(spark):
+    cases = {
+        "9007199254740993e0": 2**53 + 1,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "-92233720368547758089E-1": -(2**63),
+        "1e19": None,
+        "0e999": 0,
+        "5e-999": 0,
+    }
+    actual = evaluate(spark, list(cases), number=field_types.integer_of("text"))
+    assert_same_rows(actual, cases.items())
+
+
 @pytest.mark.parametrize("field_type", field_types.CHECKED_TYPES)
 def test_fitting_storing_and_coercing_agree_with_the_model(spark, field_type):
     strings = [value for value in map(v.parse, SHORT_VALUES) if isinstance(value, str)]
