@@ -9,16 +9,18 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lettermend.llm.support.arrays import (
     from_blobs,
     from_lists,
     histograms,
+    mix,
     owners,
     pair_counts,
     rows_to_blobs,
+    segment_sums,
 )
 from lettermend.llm.support.words import split_words
 from lettermend.llm.support.workers import batch_slices, map_batches, named, whole_text
@@ -46,41 +48,56 @@ def with_views(
     docs: DataFrame, id_column: str, text_column: str, metadata_columns: Sequence[str]
 ) -> DataFrame:
     """``doc_id``, and each view as a packed vector of 16-bit floats."""
-    text = whole_text(named(text_column))
-    facts = [*map(named, metadata_columns), *_layout(text)]
-    hashed = F.array(*(F.xxhash64(F.lit(place), fact) for place, fact in enumerate(facts)))
-    rows = docs.select(named(id_column).alias("doc_id"), text.alias("text"), hashed.alias("facts"))
+    facts = F.array(*(F.xxhash64(named(name)) for name in metadata_columns)).cast("array<long>")
+    rows = docs.select(
+        named(id_column).alias("doc_id"),
+        whole_text(named(text_column)).alias("text"),
+        facts.alias("facts"),
+    )
     return map_batches(rows, _views, f"doc_id {rows.dtypes[0][1]}, content binary, metadata binary")
 
 
 def _views(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batch_slices(batches, "text"):
-        views = {"content": _content(batch["text"]), "metadata": _one_hot(batch["facts"])}
+        texts, given = batch["text"], from_lists(batch["facts"])[0].reshape(len(batch), -1)
+        views = {"content": _content(texts), "metadata": _one_hot(np.c_[given, _layout(texts)])}
         yield pa.record_batch({"doc_id": batch["doc_id"]} | views)
 
 
-def _layout(text: Column) -> list[Column]:
-    """A page's size, lines, mean and longest line, repeated lines and spacing, in coarse steps."""
-    size, lines = F.length(text) + 1, F.split(text, "\n")
-    spaces = size - F.length(F.replace(text, F.lit(" ")))
+def _layout(texts: pa.Array) -> np.ndarray:
+    """Each page's size, lines, mean and longest line, repeated lines and spacing, in coarse steps."""
+    content, offsets = from_blobs(texts)
+    size, spaces = np.diff(offsets) + 1, segment_sums(content == ord(" "), offsets) + 1
+    split = pc.split_pattern(texts, "\n")
+    lines, line_offsets = split.flatten(), split.offsets.to_numpy()
+    n_lines = np.diff(line_offsets)
+    page, *_ = pair_counts(owners(line_offsets), lines.dictionary_encode().indices.to_numpy())
     steps = (
-        2 * F.log2(size),
-        F.log2(F.size(lines)),
-        2 * F.log2(size / F.size(lines)),
-        F.log2(F.array_max(F.transform(lines, F.length)) + 1),
-        5 * F.size(F.array_distinct(lines)) / F.size(lines),
-        8 * F.log2(size / spaces),
+        2 * np.log2(size),
+        np.log2(n_lines),
+        2 * np.log2(size / n_lines),
+        np.log2(np.maximum.reduceat(pc.binary_length(lines).to_numpy(), line_offsets[:-1]) + 1),
+        5 * np.bincount(page) / n_lines,
+        8 * np.log2(size / spaces),
     )
-    return list(map(F.floor, steps))
+    return np.column_stack(steps).astype(np.int64)
 
 
-def _one_hot(hashes: pa.Array) -> pa.Array:
-    values, offsets = from_lists(hashes)
-    features = np.zeros((len(hashes), VIEWS["metadata"]), np.float16)
-    features[owners(offsets), values % VIEWS["metadata"]] = 1
+def _one_hot(facts: np.ndarray) -> pa.Array:
+    slots = mix(mix(facts) + np.arange(facts.shape[1], dtype=np.uint64)) % VIEWS["metadata"]
+    features = np.zeros((len(facts), VIEWS["metadata"]), np.float16)
+    np.put_along_axis(features, slots.astype(int), 1, axis=1)
     return rows_to_blobs(features)
 
 
+def _shapes(vocabulary: pa.Array) -> np.ndarray:
+    shape, undecided = np.full(len(vocabulary), len(_WORD_SHAPES)), np.arange(len(vocabulary))
+    for number, pattern in enumerate(_WORD_SHAPES):
+        matching = np.asarray(pc.match_substring_regex(vocabulary.take(undecided), pattern))
+        shape[undecided[matching]], undecided = number, undecided[~matching]
+    return shape
+
+
 def _content(texts: pa.Array) -> pa.Array:
     """The square roots of the shares of each character, word shape, word length and repetition."""
     content, byte_offsets = from_blobs(texts)
@@ -91,14 +108,12 @@ def _content(texts: pa.Array) -> pa.Array:
         counts = histograms(rows, bins.clip(max=size - 1), np.zeros((len(texts), size)))
         return counts / counts.sum(axis=1, keepdims=True).clip(min=1)
 
-    matches = [np.asarray(pc.match_substring_regex(words.vocabulary, one)) for one in _WORD_SHAPES]
-    shape = np.select(matches, range(len(matches)), default=len(matches))
     length = pc.utf8_length(words.vocabulary).to_numpy() - 1
     holder, _, uses = pair_counts(text_of, words.codes)
     echoes = (words.codes[1:] == words.codes[:-1]) & (text_of[1:] == text_of[:-1])
     features = (
         shares(owners(byte_offsets), content, _BYTE_BINS),
-        shares(text_of, shape[words.codes], _SHAPE_BINS),
+        shares(text_of, _shapes(words.vocabulary)[words.codes], _SHAPE_BINS),
         shares(text_of, length[words.codes], _LENGTH_BINS),
         shares(holder, np.log2(uses).astype(int), _REPEAT_BINS),
         np.bincount(holder, minlength=len(texts)) / n_words,
