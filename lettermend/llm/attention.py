@@ -66,7 +66,7 @@ class Vocabulary:
 
 
 class Windows:
-    """Overlapping windows over texts, such that every token and each text's end is a target once."""
+    """Overlapping windows over texts, in which every token and each text's end is a target once."""
 
     def __init__(self, tokens: np.ndarray, offsets: np.ndarray, boundary: int, sizes: Architecture):
         lengths, lead = np.diff(offsets), sizes.window - sizes.stride + 1

@@ -82,7 +82,9 @@ class LanguageModel:
             whole_text(named(text_column)).alias("text"),
             named(language_column).cast("string").alias("label"),
         ).where(r"isnotnull(label) AND text RLIKE '\\p{L}'")
-        distinct = labelled.groupBy("label").agg(F.approx_count_distinct("text", 0.01), F.count("*"))
+        distinct = labelled.groupBy("label").agg(
+            F.approx_count_distinct("text", 0.01), F.count("*")
+        )
         sizes = distinct.take(MAX_LANGUAGES + 1)
         if len(sizes) > MAX_LANGUAGES:
             raise ValueError(f"{language_column} holds more than {MAX_LANGUAGES} languages")
@@ -115,8 +117,8 @@ class LanguageModel:
 
         ``score`` is the cosine of the whole text, and a rejected text still shows its nearest
         language; of tied languages the first by name wins. A text that is null or has no letter is
-        ``und``, scores 0 and is rejected. A model that learned nothing says ``und`` too, but rejects
-        no text with a letter. Ids may be null or repeat, and an empty table gives no rows.
+        ``und``, scores 0 and is rejected. A model that learned nothing says ``und`` too, but
+        rejects no text with a letter. Ids may be null or repeat, and an empty table gives no rows.
         """
         verdict = self._verdict(docs.sparkSession, text_column)
         judged = docs.select(named(id_column).alias("doc_id"), verdict.alias("verdict"))

@@ -55,15 +55,20 @@ def pack(
     """
     if window < 1 or shard_bytes < 1:
         raise ValueError("window and shard_bytes must be positive")
-    corpus = docs.select(named(id_column).alias("doc_id"), whole_text(named(text_column)).alias("text"))
+    corpus = docs.select(
+        named(id_column).alias("doc_id"), whole_text(named(text_column)).alias("text")
+    )
     census = sum_vectors(corpus.select("text"), _take_census, FREQUENCY_SLOTS + _TOPICS + 2)
     holding, topic_bytes, (documents, words) = _parts_of(census)
 
     encoder = _Encoder(Subwords.load(tokenizer_path), offsets_of(topic_bytes))
     schema = "ids binary, terms binary, counts binary, topic_start long, topic_bytes long"
     encode = column_function(docs.sparkSession, encoder, schema)
-    encoded = corpus.select("doc_id", draw("doc_id", "text").alias("draw"), encode("text").alias("doc"))
-    # Topics lie end to end, and a document falls anywhere in its own. A large one spans many shards.
+    encoded = corpus.select(
+        "doc_id", draw("doc_id", "text").alias("draw"), encode("text").alias("doc")
+    )
+    # Topics lie end to end, and a document falls anywhere in its own. A large one spans many
+    # shards.
     sharded = encoded.selectExpr(
         *("doc_id", "draw", "doc.ids", "doc.terms", "doc.counts"),
         f"floor((doc.topic_start + draw * doc.topic_bytes) / {shard_bytes}) AS shard",
@@ -71,7 +76,9 @@ def pack(
     return map_groups(
         sharded,
         "shard",
-        _ShardPacker(Statistics.of(holding, documents, words), encoder.subwords.dtype, window, end_id),
+        _ShardPacker(
+            Statistics.of(holding, documents, words), encoder.subwords.dtype, window, end_id
+        ),
         f"doc_id {corpus.schema['doc_id'].dataType.simpleString()}, start long, length long,"
         " token_ids binary, doc_tokens long, sequence_id long, offset long",
     )
@@ -83,12 +90,17 @@ def sequences(pieces: DataFrame, *, window: int = 1024, padding_id: int = 0) ->
     The ids are padded to ``window``, unless the length is a power of two.
     """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
-    grouped = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("length"))
+    grouped = pieces.groupBy("sequence_id").agg(
+        in_order.alias("pieces"), F.sum("length").alias("length")
+    )
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, 4 * window, F.lit(padding_id.to_bytes(4, "little")))
     token_ids = F.when(F.bit_count("length") == 1, joined).otherwise(padded)
     return grouped.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "length", token_ids.alias("token_ids")
+        "sequence_id",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        "length",
+        token_ids.alias("token_ids"),
     )
 
 
@@ -182,7 +194,9 @@ class _ShardPacker:
                 "length": np.diff(cuts),
                 "token_ids": to_blobs(stream, cuts),
                 "doc_tokens": lengths[order[turn]],
-                "sequence_id": shard["shard"][0].as_py() << _SEQUENCE_BITS | cuts[:-1] // self.window,
+                "sequence_id": shard["shard"][
+                    0
+                ].as_py() << _SEQUENCE_BITS | cuts[:-1] // self.window,
                 "offset": cuts[:-1] % self.window,
             }
         )

@@ -53,7 +53,9 @@ def _decimal(digits: Sql) -> Sql:
 
 def _refilled(slot: str, fillings: Sql) -> Sql:
     """The value with each character that matches ``slot`` replaced by the next of the fillings."""
-    pairs = f"zip_with(split(value, {lit(slot)}), {fillings}, (kept, new) -> concat_ws('', kept, new))"
+    pairs = (
+        f"zip_with(split(value, {lit(slot)}), {fillings}, (kept, new) -> concat_ws('', kept, new))"
+    )
     return f"array_join({pairs}, '')"
 
 
@@ -210,7 +212,9 @@ def feistel(symbols: Sql, secret: str, restore: bool = False) -> Sql:
     digest = f"sha2(concat_ws('|', {lit(secret)}, turn, size(state), string({still})), 256)"
     shift = "pmod(xxhash64(digest, place), symbols[place].radix)"
     moved = f"int(pmod(n {'-' if restore else '+'} {shift}, symbols[place].radix))"
-    step = let("digest", digest, f"transform(state, (n, place) -> if(place % 2 = turn % 2, {moved}, n))")
+    step = let(
+        "digest", digest, f"transform(state, (n, place) -> if(place % 2 = turn % 2, {moved}, n))"
+    )
     return let("symbols", symbols, f"aggregate({turns}, symbols.n, (state, turn) -> {step})")
 
 
@@ -255,7 +259,7 @@ def pseudonymized_text(text_column: str, key: str, *, restore: bool = False) ->
 def pseudonymize(
     docs: DataFrame, key: str, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Replace e-mail and IPv4 addresses, dates, and card, account, phone and social security numbers.
+    """Replace e-mail and IP addresses, dates, and card, bank, phone and social security numbers.
 
     Returns one row for each input row: ``doc_id``, the new ``text`` of the same length, and
     ``pseudonyms``, the ``kind`` and ``pseudonym`` of each replacement in order. A candidate that

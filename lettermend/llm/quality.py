@@ -55,7 +55,9 @@ class Logistic:
         for _ in range(_NEWTON_STEPS):
             chance = sigmoid(design @ fitted.astype(design.dtype))
             slope = (importance * (chance - targets)).astype(design.dtype) @ design + ridge * fitted
-            scaled = design * np.sqrt(importance * chance * (1 - chance), dtype=design.dtype)[:, None]
+            scaled = (
+                design * np.sqrt(importance * chance * (1 - chance), dtype=design.dtype)[:, None]
+            )
             fitted -= np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(fitted)), slope)
         return cls(fitted[:-1], float(fitted[-1]))
 
@@ -89,7 +91,9 @@ class QualityModel:
         features = {view: _matrix(view, labelled[view]) for view in VIEWS}
         unseen = np.zeros(len(labels), bool)
         for label in (0, 1):
-            unseen[np.flatnonzero(labels == label)[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]] = True
+            unseen[
+                np.flatnonzero(labels == label)[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]
+            ] = True
 
         def teach(view: str, pseudo_rows: np.ndarray, pseudo_labels: np.ndarray) -> Logistic:
             rows = np.concatenate([features[view][~unseen], pseudo_rows])
@@ -169,7 +173,7 @@ def _pseudo_labels(
 
 
 def _weigh(log_odds: np.ndarray, labels: np.ndarray) -> Logistic:
-    """Fit columns of log-odds to labels, softened as Platt does; their mean if a class is absent."""
+    """Fit columns of log-odds to labels, softened as Platt does; with one class, their mean."""
     poor, good = np.bincount(labels, minlength=2)
     if not (poor and good):
         return Logistic(np.full(log_odds.shape[1], 1 / log_odds.shape[1]), 0.0)

@@ -65,7 +65,7 @@ def _views(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _layout(texts: pa.Array) -> np.ndarray:
-    """Each page's size, lines, mean and longest line, repeated lines and spacing, in coarse steps."""
+    """Each page's size, lines, mean and longest line, repeated lines and spacing, in steps."""
     content, offsets = from_blobs(texts)
     size, spaces = np.diff(offsets) + 1, segment_sums(content == ord(" "), offsets) + 1
     split = pc.split_pattern(texts, "\n")

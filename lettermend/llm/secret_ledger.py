@@ -45,7 +45,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         min_length=8,
         group=2,
     ),
@@ -75,7 +76,11 @@ class BlobLedger:
         self.rules = list(dict.fromkeys(rules))
 
     def scan(
-        self, versions: DataFrame, *, id_columns: Sequence[str] = ("doc_id",), text_column: str = "text"
+        self,
+        versions: DataFrame,
+        *,
+        id_columns: Sequence[str] = ("doc_id",),
+        text_column: str = "text",
     ) -> DataFrame:
         """Bring the ledger up to date with the versions, and return their findings.
 
@@ -97,7 +102,9 @@ class BlobLedger:
 
         with staged(self._unseen(addresses)) as unseen:
             if not unseen.isEmpty():
-                self.table.append(self._examine(addressed.join(unseen, ["blob", "copy"])), uuid4().hex)
+                self.table.append(
+                    self._examine(addressed.join(unseen, ["blob", "copy"])), uuid4().hex
+                )
 
         return lookup(addresses, self._findings(), "blob", spread_by="copy").selectExpr(
             "version", "lower(hex(blob)) AS blob", "coalesce(findings, array()) AS findings"
@@ -110,7 +117,7 @@ class BlobLedger:
         return self.table.scan().where(F.col("rule").isin([rule.version for rule in self.rules]))
 
     def _unseen(self, addresses: DataFrame) -> DataFrame:
-        """One ``copy`` of each blob that some rules have not seen, and those rules as ``pending``."""
+        """One ``copy`` of each blob that some rules have not seen, and those ``pending``."""
         seen = self._entries().where("isnull(start)").groupBy("blob")
         blobs = addresses.groupBy("blob").agg(F.min("copy").alias("copy"))
         known = blobs.join(seen.agg(F.collect_set("rule").alias("seen")), "blob", "left")
@@ -124,7 +131,9 @@ class BlobLedger:
             for rule in self.rules
         )
         walked = blobs.selectExpr("blob", f"inline(concat({steps}))").distinct()
-        end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("blob", "rule").orderBy("place"))
+        end = F.sum(F.col("gap") + F.col("size")).over(
+            Window.partitionBy("blob", "rule").orderBy("place")
+        )
         placed = walked.withColumn("end", end).where("counts")
         return placed.selectExpr("blob", "rule", "end - size AS start", "end")
 
@@ -136,11 +145,13 @@ class BlobLedger:
             F.array_sort(F.collect_set(finding)),
             lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))),
         )
-        return self._entries().where("isnotnull(start)").groupBy("blob").agg(in_order.alias("findings"))
+        return self._entries().where("isnotnull(start)").groupBy("blob").agg(
+            in_order.alias("findings")
+        )
 
 
 def _steps(rule: Rule) -> Sql:
-    """The mark that a rule has seen ``text``, then the length of each match and the gap before it."""
+    """The mark that a rule has seen ``text``, then each match's size and the gap before it."""
     pattern = lit(rule.pattern)
 
     def step(place: Sql, gap: Sql, size: Sql, counts: Sql) -> Sql:
@@ -154,5 +165,8 @@ def _steps(rule: Rule) -> Sql:
         f"arrays_zip(split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),"
         f" regexp_extract_all(text, {pattern}, {rule.group}))"
     )
-    match = step("place", "length(one['0'])", "length(one['1'])", f"length(one['2']) >= {rule.min_length}")
-    return f"if(text RLIKE {pattern}, concat({mark}, transform({parts}, (one, place) -> {match})), {mark})"
+    match = step(
+        "place", "length(one['0'])", "length(one['1'])", f"length(one['2']) >= {rule.min_length}"
+    )
+    matches = f"transform({parts}, (one, place) -> {match})"
+    return f"if(text RLIKE {pattern}, concat({mark}, {matches}), {mark})"

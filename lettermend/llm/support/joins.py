@@ -54,5 +54,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether no node has two lower neighbours, or both a lower and a higher one."""
     ends = edges.selectExpr("stack(2, node, true, other, false) AS (node, is_upper)")
-    degrees = ends.groupBy("node").agg(F.count_if("is_upper").alias("down"), F.count("*").alias("n"))
+    degrees = ends.groupBy("node").agg(
+        F.count_if("is_upper").alias("down"), F.count("*").alias("n")
+    )
     return degrees.where("down > 0 AND n > 1").count() == 0

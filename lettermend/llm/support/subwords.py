@@ -57,7 +57,9 @@ class Subwords:
         ids, offsets = from_blobs(_encoder(self).encode(stretches.dictionary), self.dtype)
         codes = stretches.indices.to_numpy()
         sizes = np.diff(offsets)[codes]
-        return ids[ranges(offsets[codes], sizes)], offsets_of(sizes)[cuts.searchsorted(text_offsets)]
+        return (
+            ids[ranges(offsets[codes], sizes)], offsets_of(sizes)[cuts.searchsorted(text_offsets)]
+        )
 
 
 def _safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:

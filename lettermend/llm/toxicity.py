@@ -111,7 +111,9 @@ class ToxicityModel:
             named(label_column).cast("int").alias("label"),
             draw(named(id_column)).alias("draw"),
         ).where("label IN (0, 1)")
-        texts = docs.select(named(id_column).alias("id"), whole_text(named(text_column)).alias("text"))
+        texts = docs.select(
+            named(id_column).alias("id"), whole_text(named(text_column)).alias("text")
+        )
         chosen = F.broadcast(sample_rows(usable, training.max_rows))
         examples = materialize(texts.join(chosen, "id").drop("id"))
 
@@ -187,7 +189,8 @@ def _telling_ngrams(examples: DataFrame, wanted: int) -> np.ndarray:
         return np.zeros(0, np.int64)
     expected = (F.col("harmless") + F.col("toxic")) / sum(totals)
     evidence = sum(
-        F.col(name) * F.zeroifnull(F.log(F.col(name) / (expected * totals[name]))) for name in classes
+        F.col(name) * F.zeroifnull(F.log(F.col(name) / (expected * totals[name])))
+        for name in classes
     )
     best = counts.orderBy(evidence.desc(), "hash").limit(wanted)
     return best.select("hash").toArrow()["hash"].to_numpy()

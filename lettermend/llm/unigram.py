@@ -68,7 +68,9 @@ class Unigram:
         others = tallies.selectExpr("row", "explode(tally.others) AS word")
         found = others.join(self.counts.where("count > 0"), "word").groupBy("row")
         gains = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
-        joined = rows.join(found.agg(F.count("*").alias("known"), gains.alias("gain")), "row", "left")
+        joined = rows.join(
+            found.agg(F.count("*").alias("known"), gains.alias("gain")), "row", "left"
+        )
 
         unknown = math.log10(SMOOTHING / (self.tokens + SMOOTHING * (self.distinct + 1)))
         end_gain = math.log10(1 + self.texts / SMOOTHING)
@@ -123,5 +125,7 @@ def _tally(most_used: pa.Table, texts: pa.Array) -> pa.Array:
         words=np.diff(words.offsets),
         known=segment_sums((counts > 0)[words.codes], words.offsets, np.int64),
         gain=segment_sums(np.log10(1 + counts / SMOOTHING)[words.codes], words.offsets),
-        others=to_lists(words.vocabulary.take(words.codes[other]), offsets_of(other)[words.offsets]),
+        others=to_lists(
+            words.vocabulary.take(words.codes[other]), offsets_of(other)[words.offsets]
+        ),
     )

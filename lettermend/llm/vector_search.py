@@ -103,13 +103,16 @@ class VectorIndex:
             .groupBy("file", "block")
             .agg(F.collect_list(F.struct("id", "vector", "floor")).alias("queries"))
         )
+        score_type = "long" if integral and self.integral else "double"
         hits = map_batches(
             visits.join(self._per_block(block_count), ["file", "block"]),
             partial(_refine, k, skip_own_id, np.int64 if self.integral else np.float64),
-            f"query_id long, vec_id long, score {'long' if integral and self.integral else 'double'}",
+            f"query_id long, vec_id long, score {score_type}",
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+        ranked = hits.select(
+            "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score"
+        )
         return ranked.where(F.col("rank") <= k)
 
     def _per_block(self, block_count: int) -> DataFrame:
@@ -117,7 +120,9 @@ class VectorIndex:
 
     def _tiles(self, asked: DataFrame, block_count: int) -> DataFrame:
         """Each block of queries beside the cells of each file."""
-        blocks = asked.groupBy("block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
+        blocks = asked.groupBy("block").agg(
+            F.collect_list(F.struct("id", "vector")).alias("queries")
+        )
         per_file = blocks.selectExpr("*", f"explode(sequence(0L, {self.file_count - 1})) AS file")
         return self._per_block(block_count).drop("exact").join(per_file, ["file", "block"])
 
@@ -143,7 +148,7 @@ def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
 
 
 def _make_file(bits: int, rows: pa.Table) -> pa.Table:
-    """Cut each dimension into equally filled cells, and note each cell's least and greatest value."""
+    """Cut each dimension into equally filled cells, and note the range of each cell."""
     exact = _matrix(rows["vector"].combine_chunks())
     order = exact.argsort(axis=0)
     ordered = np.take_along_axis(exact, order, axis=0).astype(np.float64)

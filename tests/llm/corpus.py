@@ -26,7 +26,9 @@ def prose(seed, words, language="aa"):
     """So many words of a language, the same for the same seed."""
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def numbered(texts, first=0, **columns):

@@ -80,7 +80,9 @@ def test_unknown_languages_are_rejected_and_short_texts_are_not(spark):
     assert not any(row.rejected for row in verdicts)
     assert all(row.score > 0.9 for row in verdicts[1::2])
 
-    foreign = ["это совсем другой язык и другая письменность " * 5, "jdy wyjdz gdj hyj dwg bjdyg " * 9]
+    foreign = [
+        "это совсем другой язык и другая письменность " * 5, "jdy wyjdz gdj hyj dwg bjdyg " * 9
+    ]
     unusual = documents(spark, numbered(foreign) + odd_rows())
     verdicts = {row.doc_id: row[1:] for row in model.identify(unusual).collect()}
     assert all(verdicts[n][0] in names.values() and verdicts[n][2] for n in (0, 1))
@@ -112,28 +114,38 @@ def test_the_metadata_view_teaches_the_content_view_an_unlabelled_kind_of_junk(s
         if number % 3 == 1:
             text = text.upper()
         elif number % 3 == 2:
-            text = "".join(sign if sign == " " else chance.choice("0123456789") for sign in text[:350]) + text[350:]
+            text = "".join(
+                sign if sign == " " else chance.choice("0123456789") for sign in text[:350]
+            ) + text[350:]
         return {"doc_id": number, "text": text, "source": "farm" if number % 3 else "library"}
 
     # Pages full of digits are never labelled, but come from where the shouting ones do.
-    marks = spark.createDataFrame([(n, 1 - n % 3) for n in range(120) if n % 3 < 2], "doc_id long, label int")
+    marks = spark.createDataFrame(
+        [(n, 1 - n % 3) for n in range(120) if n % 3 < 2], "doc_id long, label int"
+    )
     viewed = with_views(documents(spark, list(map(page, range(600)))), "doc_id", "text", ["source"])
     viewed = materialize(viewed.join(marks, "doc_id", "left"))
 
     def content_scores(rounds):
         model = quality.QualityModel.fit(viewed, quality.CoTraining(rounds=rounds))
         assert all(min(received.values()) > 0 for received in model.exchanged)
-        return np.array([row.content_score for row in model.score(viewed).orderBy("doc_id").collect()])
+        return np.array(
+            [row.content_score for row in model.score(viewed).orderBy("doc_id").collect()]
+        )
 
     alone, taught = content_scores(0), content_scores(2)
     assert taught[2::3].max() < 0.5 < alone[2::3].mean()
     assert taught[0::3].min() > 0.8
 
 
-@pytest.mark.parametrize("marks", [[], [(9000, 0), (9100, 1), (9100, 0), (9006, 1), (None, 1), (9001, None)]])
+@pytest.mark.parametrize(
+    "marks", [[], [(9000, 0), (9100, 1), (9100, 0), (9006, 1), (None, 1), (9001, None)]]
+)
 def test_quality_of_odd_rows(spark, marks):
     settings = quality.CoTraining(rounds=1)
-    scored = quality.score_documents(documents(spark, odd_rows()), labels(spark, marks), settings=settings)
+    scored = quality.score_documents(
+        documents(spark, odd_rows()), labels(spark, marks), settings=settings
+    )
     scores = [row.score for row in scored.collect()]
     assert len(scores) == len(odd_rows())
     assert all(0 <= score <= 1 if marks else score == 0.5 for score in scores)

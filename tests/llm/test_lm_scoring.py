@@ -1,4 +1,4 @@
-"""The attention model is a proper causal distribution, learns, and stands beside an exact baseline."""
+"""The attention model is a proper causal distribution, learns, and has an exact baseline."""
 
 import math
 import zlib
@@ -25,7 +25,9 @@ def network():
     """Random weights over twelve ids, three of them unseen."""
     counts = np.array([9, 0, 7, 1, 0, 30, 2, 2, 5, 0, 1, 4])
     untrained = Network.untrained(TINY, Vocabulary.of(counts, texts=3))
-    return replace(untrained, weights=np.random.default_rng(1).normal(0, 0.6, len(untrained.weights)))
+    return replace(
+        untrained, weights=np.random.default_rng(1).normal(0, 0.6, len(untrained.weights))
+    )
 
 
 def test_windows_make_every_token_and_end_a_target_once():
@@ -58,7 +60,9 @@ def test_gradients_match_finite_differences(network):
     Layers(network).run(*batch, network.parts(gradient))
 
     def loss(shift):
-        return -Layers(replace(network, weights=network.weights + shift)).run(*batch)[batch[2]].sum()
+        return (
+            -Layers(replace(network, weights=network.weights + shift)).run(*batch)[batch[2]].sum()
+        )
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(gradient))]
     assert gradient == pytest.approx(slopes, abs=1e-5)

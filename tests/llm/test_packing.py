@@ -17,7 +17,9 @@ from lettermend.llm.support.subwords import Subwords
 from tests.llm.corpus import SYLLABLES, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "Bc", "'s", "é", "語", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", "  ", "\n", "\t", " ", " ", "\x1c", "a", "Bc", "'s", "é", "語", "7", "!", "<|endoftext|>"
+]
 
 
 @cache
@@ -41,7 +43,9 @@ def by_sequence(pieces, window):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1)
+)
 def test_encoding_by_stretches_equals_encoding_whole_texts(texts):
     ids, offsets = tokenizers()[0].encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(token_ids, texts))
@@ -55,7 +59,9 @@ def test_the_index_gives_bm25_scores():
     def weight(term, bag):
         holding = sum(term in other for other in counts)
         idf = math.log(1 + (len(texts) - holding + 0.5) / (holding + 0.5))
-        return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() * len(texts) / words))
+        return idf * bag[term] * 2.2 / (
+            bag[term] + 1.2 * (0.25 + 0.75 * bag.total() * len(texts) / words)
+        )
 
     bags = bm25.Bags.of(pa.array(texts))
     holding = np.bincount(bags.terms % bm25.FREQUENCY_SLOTS, minlength=bm25.FREQUENCY_SLOTS)
@@ -96,7 +102,9 @@ def test_odd_rows_survive_a_round_trip_through_sequences(spark):
             placed = enumerate(ids[piece["offset"] :][: piece["length"]], start=piece["start"])
             found.update((piece["doc_id"], *one) for one in placed)
     assert found == Counter(
-        (row["doc_id"], *one) for row in odd_rows() for one in enumerate([*token_ids(row["text"]), 7])
+        (row["doc_id"], *one)
+        for row in odd_rows()
+        for one in enumerate([*token_ids(row["text"]), 7])
     )
 
 

@@ -24,7 +24,9 @@ def folder(tmp_path):
 
 def test_each_stage_drops_or_changes_just_its_own_cases(spark, folder):
     long = prose("copied", 3000)
-    cases = [long, long.upper(), long + " ka", f"{prose('a', 50)} {ITEM}", f"{prose('b', 50)} {CARD}"]
+    cases = [
+        long, long.upper(), long + " ka", f"{prose('a', 50)} {ITEM}", f"{prose('b', 50)} {CARD}"
+    ]
     rows = numbered([*cases, *(prose(n, 20 + 5 * n) for n in range(40))], lang="aa")
     docs = documents(spark, [*rows, *numbered(["совсем другой язык " * 9], first=-1), *odd_rows()])
 

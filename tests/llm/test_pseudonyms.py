@@ -57,7 +57,9 @@ def examples():
     yield from (("iban", x) for x in ("GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00"))
     yield from (("date", x) for x in ("29.02.2024", "12/31/2099", "1900/01/01"))
     yield from (("email", x) for x in ("Jo.Doe+7@mail2.example.org", "zoë_1@example.org"))
-    phones = ("+1 (017) 555-0113", "(212) 555-0199", "212.555.0199", "+44 20 7946 0958", "+12125550199")
+    phones = (
+        "+1 (017) 555-0113", "(212) 555-0199", "212.555.0199", "+44 20 7946 0958", "+12125550199"
+    )
     yield from (("phone", x) for x in phones)
 
 
@@ -68,7 +70,10 @@ def replaced(spark, texts, key=KEY):
 def test_the_network_permutes_its_whole_domain(spark):
     radixes = {"id % 7": 7, "id div 7 % 10": 10, "id div 70": 3}
     symbols = ", ".join(f"named_struct('n', int({n}), 'radix', {r})" for n, r in radixes.items())
-    images = [tuple(x) for (x,) in spark.range(210).selectExpr(feistel(f"array({symbols})", KEY)).collect()]
+    images = [
+        tuple(x)
+        for (x,) in spark.range(210).selectExpr(feistel(f"array({symbols})", KEY)).collect()
+    ]
     domain = [(n % 7, n // 7 % 10, n // 70) for n in range(210)]
     assert sorted(images) == sorted(domain)
     assert sum(map(tuple.__eq__, images, domain)) < 8
@@ -76,7 +81,9 @@ def test_the_network_permutes_its_whole_domain(spark):
 
 def test_pseudonyms_differ_but_keep_format_and_validity(spark):
     cases = list(examples())
-    for (kind, value), row in zip(cases, replaced(spark, [f"é see {value}." for _, value in cases])):
+    for (kind, value), row in zip(
+        cases, replaced(spark, [f"é see {value}." for _, value in cases])
+    ):
         [(found_kind, pseudonym)] = row.pseudonyms
         assert (found_kind, row.text) == (kind, f"é see {pseudonym}.")
         assert pseudonym != value and shape(pseudonym) == shape(value)

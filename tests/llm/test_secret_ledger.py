@@ -20,13 +20,18 @@ TEXTS = [
     f"secret=token = 12345678 x{HEX}{HEX.upper()} AKIAAKIA{'1' * 32}",
     f"api_key={HEX}\n" * 2000,
     "see postgres://admin:hunter22@db and ghp_" + "x" * 36,
-    "-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----END RSA PRIVATE KEY----- eyJaaaaaaaa.eyJbbbbbbbb.cccccccc",
+    "-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----END RSA PRIVATE KEY-----"
+    " eyJaaaaaaaa.eyJbbbbbbbb.cccccccc",
 ]
 
 
 def base_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    assign = (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    )
+    kinds = [
+        ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    ]
     return [
         (kind, *hit.span())
         for kind, pattern, group, least in kinds
@@ -46,7 +51,11 @@ def test_findings_match_a_plain_scan(spark, tmp_path):
     for row in rows:
         text = row["text"] or ""
         base = base_spans(text)
-        more = [(rule.kind, *hit.span()) for rule in RULES[3:] for hit in re.finditer(rule.pattern, text)]
+        more = [
+            (rule.kind, *hit.span())
+            for rule in RULES[3:]
+            for hit in re.finditer(rule.pattern, text)
+        ]
         counts = [sum(kind == rule.kind for kind, *_ in base) for rule in BASE_RULES]
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
         expected.append((row.get("doc_id"), *counts, digest, listed(base + more)))

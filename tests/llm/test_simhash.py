@@ -46,7 +46,9 @@ def test_every_difference_of_up_to_three_bits_leaves_a_shared_key():
 
 
 def test_the_query_matches_brute_force(spark, sample):
-    rows = sorted(rows_of(queries.table(spark, str(sample), "documents")), key=lambda row: row["doc_id"])
+    rows = sorted(
+        rows_of(queries.table(spark, str(sample), "documents")), key=lambda row: row["doc_id"]
+    )
     prints = [fingerprint(row["text"]) for row in rows]
     places = components(prints)
     sizes = Counter(places)

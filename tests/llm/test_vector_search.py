@@ -48,11 +48,15 @@ def test_many_files_and_blocks_with_ties_and_a_hot_vector(spark, bits):
     schema = "vec_id long, embedding array<long>, score string"
     index = VectorIndex.build(spark.createDataFrame(rows, schema), bits=bits, rows_per_file=70)
     asked = rows[:40] + rows[-2:]
-    found = index.search(spark.createDataFrame(asked, schema), 4, skip_own_id=True, queries_per_block=16)
+    found = index.search(
+        spark.createDataFrame(asked, schema), 4, skip_own_id=True, queries_per_block=16
+    )
     assert_same_rows(found, brute_force(rows, asked, 4, skip_own_id=True))
 
 
-@pytest.mark.parametrize("vectors", [[], [[0.5, -1.25], [math.nan, 1.0], [-math.inf, 0.0], [2.0, 0.25]]])
+@pytest.mark.parametrize(
+    "vectors", [[], [[0.5, -1.25], [math.nan, 1.0], [-math.inf, 0.0], [2.0, 0.25]]]
+)
 def test_fewer_candidates_than_wanted(spark, vectors):
     rows = list(enumerate(vectors))
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
