@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, that with the least id. Texts without words are one group."""
+    """Keep the row with the least id of each SimHash group. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -41,7 +41,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut all documents into the pieces of 1024-token sequences. A null text is an end token alone."""
+    """Cut all documents into pieces of 1024-token sequences. A null text is an end token."""
     return packing.pack(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
