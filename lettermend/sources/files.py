@@ -19,14 +19,22 @@ class Files:
         """The path with its scheme, so that it means the same from any working folder."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """How many names lead from the top of the file system to the path."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last path, in name order, that matches a glob pattern."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[-1].getPath().toString() if found else None
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._system.isDirectory(self._path(path))
+
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The paths that match a glob pattern, from the last in name order to the first."""
+        found = self._system.globStatus(self._path(pattern)) or ()
+        return (found[place].getPath().toString() for place in reversed(range(len(found))))
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -37,15 +45,22 @@ class Files:
             stream.close()
 
     def publish(self, path: str, content: bytes) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        """Create a file that does not exist yet."""
+        stream = self._system.create(self._path(path), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not publish {path}")
+
+    def claim(self, folder: str, name: str, content: str) -> bool:
+        """Make a folder appear with one whole file in it; false if another writer was first.
+
+        Renaming a file replaces its target on some file systems. Renaming a folder never does.
+        """
+        draft = f"{folder}.{uuid4().hex}.draft"
+        self.publish(f"{draft}/{name}", content.encode())
+        self._system.rename(self._path(draft), self._path(folder))
+        return self.read_text(f"{folder}/{name}") == content
 
     def session_folder(self) -> str:
         """A new folder under the root, which is removed when the Spark application ends."""

@@ -1,9 +1,9 @@
-"""Parquet tables whose writes are atomic and safe to repeat.
+"""Partitioned Parquet tables whose writes are atomic and safe to repeat.
 
-Plain Parquet has neither MERGE nor transactions. So Spark writes every change to a new folder,
-and a small commit file then lists the paths that make up the table. Readers follow the last commit
-and see the old or the new state, never a mix. Commits carry a write id, and a write whose id is
-already committed is skipped: that is what lets a stopped job simply be run again.
+Plain Parquet has neither MERGE nor transactions. So Spark writes every change to new partition
+folders, and a small commit file then lists the folders that make up the table. Readers follow the
+last commit and see the old or the new state, never a mix. Commits carry a write id, and a write
+whose id is already committed is skipped: that is what lets a stopped job simply be run again.
 
 One job at a time commits to a table, while others may keep adding files to its source. No file is
 ever overwritten or removed.
@@ -11,21 +11,29 @@ ever overwritten or removed.
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import Any
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lettermend.functions.sql import Sql, column
+from lettermend.functions.sql import Sql, column, lit, one_of
 from lettermend.sources.files import Files
+from lettermend.sources.landing import FILE_URL, Landing, folder_below
 
+_COMMIT_FILE = "commit.json"
 
-class ConcurrentWriteError(RuntimeError):
+
+class WriteError(RuntimeError):
+    """A table did not take a write, and is as it was before."""
+
+
+class ConcurrentWriteError(WriteError):
     """Another job committed to the table while this one was writing."""
 
 
@@ -33,25 +41,42 @@ class ConcurrentWriteError(RuntimeError):
 class Commit:
     """One state of a table.
 
-    ``paths`` is what jobs have written, ending in the folder that this write added. ``absorbed``
-    are the source files whose rows were rewritten into those paths and so no longer count.
+    ``added`` are the partition folders that this write made, and ``kept`` those of earlier writes
+    that still count. ``absorbed`` are the source's folders whose rows were rewritten into them; the
+    tables at ``manifests`` tell which files that took.
     """
 
     version: int = 0
     write_id: str = ""
-    paths: list[str] = field(default_factory=list)
+    kept: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
     absorbed: list[str] = field(default_factory=list)
+    manifests: list[str] = field(default_factory=list)
+    partition_by: dict[str, Sql] | None = None
     schema: dict[str, Any] | None = None
     note: dict[str, Any] | None = None
 
+    @property
+    def folders(self) -> list[str]:
+        """All written folders that count."""
+        return self.kept + self.added
+
+    def successor(self, write_id: str, note: dict[str, Any] | None) -> "Commit":
+        """The next commit, so far without any change."""
+        number, folders = self.version + 1, self.folders
+        return replace(self, version=number, write_id=write_id, kept=folders, added=[], note=note)
+
 
 @dataclass(frozen=True)
 class Table:
     """The Parquet files at ``source``, if any, with the changes that are kept in ``folder``.
 
     ``layout`` names the columns that the table must have. Those that stored files lack read as
-    null, which is how a table is created and how an old layout gains columns. Written files are
-    partitioned by the expressions in ``partition_by`` and sorted by ``cluster_by``.
+    null, which is how a table is created and how an old layout gains columns.
+
+    Written files are partitioned like the source, or if that is flat, by the expressions in
+    ``partition_by``; they are sorted by ``cluster_by``. A partition that is derived from other
+    columns is worked out anew at each write, and is not one of the table's columns.
     """
 
     spark: SparkSession
@@ -60,44 +85,75 @@ class Table:
     layout: StructType = field(default_factory=StructType)
     partition_by: Mapping[str, Sql] = field(default_factory=dict)
     cluster_by: Sequence[str] = ()
-    # Up to this size an update rewrites everything, which also keeps small tables compact.
-    rewrite_whole_bytes: int = 256 * 1024 * 1024
+    # If given, only written folders with one of these ``name=value`` in their path are looked at.
+    scope: frozenset[str] | None = None
+
+    def within(self, partition: str, values: Collection[object]) -> "Table":
+        """The table for reads and updates that concern only some values of a partition."""
+        return replace(self, scope=frozenset(f"{partition}={value}" for value in values))
 
     def latest(self) -> Commit:
         """The table's last commit."""
-        return self._find("*") or Commit()
+        found = self.folder and next(self._files.matches(f"{self.folder}/commits/*[0-9]"), None)
+        return self._commit_at(found) if found else Commit()
 
     def commit_of(self, write_id: str) -> Commit | None:
         """The commit of the given write, or None if that has not happened yet."""
-        return self._find(safe_name(write_id))
+        if self.folder is None:
+            return None
+        for attempt in self._files.matches(f"{self.folder}/data/write=*@{safe_name(write_id)}@*"):
+            path = f"{self.folder}/commits/{attempt.rpartition('=')[2].partition('@')[0]}"
+            if self._files.exists(path) and (found := self._commit_at(path)).write_id == write_id:
+                return found
+        return None
 
     def exists(self) -> bool:
-        """Whether there is a source or anything has been written."""
-        return bool(self._live_paths(self.latest()))
+        """Whether there is a source or any row has been written."""
+        return bool(self._landing() or self.latest().folders)
+
+    def stored_schema(self) -> StructType:
+        """The columns as they are stored, without any that only the layout declares."""
+        return self._stored_schema(self.latest(), self._landing())
 
     def scan(self) -> DataFrame:
         """The current rows in the declared layout, without opening any file to learn its schema."""
-        return self._load(self._live_paths(self.latest()), self.layout)
+        return self._union(self._scans(self.latest(), self._landing(), self.layout), self.layout)
 
     def read(self) -> DataFrame:
         """The current rows with all stored columns, followed by any declared ones they lack."""
-        return self._rows_at(self.latest())
+        commit, landing = self.latest(), self._landing()
+        schema = self._schema(commit, landing)
+        return self._union(self._scans(commit, landing, schema), schema)
 
     def added_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
-        return self._load(commit.paths[-1:], self._schema(commit))
-
-    def kept_by(self, commit: Commit) -> DataFrame:
-        """The rows that earlier commits wrote and this one left in place."""
-        return self._load(commit.paths[:-1], self._schema(commit))
+        schema = self._schema(commit, None)
+        return self._union(self._written(commit.added, schema), schema)
+
+    def partition_sizes(self) -> DataFrame:
+        """The values, as text, of each partition that holds rows, and its number of ``rows``."""
+        commit, landing = self.latest(), self._landing()
+        schema, partition_by = self._schema(commit, landing), self._partitioning(commit, landing)
+        placed = (
+            scan.selectExpr(
+                *(
+                    f"string({column(name) if name in scan.columns else sql}) AS {column(name)}"
+                    for name, sql in partition_by.items()
+                )
+            )
+            for scan in self._scans(commit, landing, schema) or [self._union([], schema)]
+        )
+        return reduce(DataFrame.union, placed).groupBy(*partition_by).agg(F.expr("count(*) rows"))
 
     def append(self, rows: DataFrame, write_id: str, note: dict[str, Any] | None = None) -> Commit:
         """Add rows to the table. ``note`` is kept with the commit."""
         if done := self.commit_of(write_id):
             return done
-        base = self.latest()
-        schema = _widened(self._schema(base), rows.schema).jsonValue()
-        return self._write(rows, replace(base, write_id=write_id, schema=schema, note=note))
+        base, landing = self.latest(), self._landing()
+        schema = _widened(self._schema(base, landing), rows.schema)
+        lacking = [name for name in self._partitioning(base, landing) if name not in rows.columns]
+        nulls = {one.name: F.lit(None).cast(one.dataType) for one in schema if one.name in lacking}
+        return self._write(rows.withColumns(nulls), base.successor(write_id, note), schema)
 
     def update(
         self,
@@ -105,76 +161,114 @@ class Table:
         write_id: str,
         keys: DataFrame | None = None,
         stored_keys: Sequence[Sql] = (),
+        among: Sql = "true",
+        note: dict[str, Any] | None = None,
     ) -> Commit:
         """Replace the stored rows by what ``change`` makes of them.
 
-        If the change only concerns some ``keys``, it is shown just the files that hold any of them,
-        so a small change to a large table stays a small write. ``stored_keys`` derives the key
-        columns from a stored row, if they are not stored under the same names.
+        If the change only concerns some ``keys``, it is shown just the partition folders that hold
+        any of them ``among`` the rows of that condition, so a small change to a large table stays a
+        small write. ``stored_keys`` derives the key columns from a stored row, if they are not
+        stored under the same names.
         """
         if done := self.commit_of(write_id):
             return done
-        base = self.latest()
-        stored = self._rows_at(base)
-        files = touched = _files_of(stored)
-        if keys is not None and files and scan_bytes(stored) > self.rewrite_whole_bytes:
-            touched = _files_holding(stored, keys, stored_keys or list(map(column, keys.columns)))
-            stored = self._load(sorted(touched), stored.schema)
-        rows = change(stored)
-        written = _files_of(self._load(base.paths, stored.schema))
-        absorbed = sorted({*base.absorbed, *(touched - written)})
-        kept = Commit(base.version, write_id, sorted(written - touched), absorbed)
-        return self._write(rows, replace(kept, schema=rows.schema.jsonValue()))
-
-    def _find(self, name_pattern: str) -> Commit | None:
+        base, landing = self.latest(), self._landing()
+        schema = self._schema(base, landing)
+        landed = [landing.rows(schema, base.absorbed, base.manifests)] if landing else []
+        taken, rewritten = [], self._in_scope(base.folders)
+        if landed or keys is not None or among != "true":
+            depth = self._files.depth(f"{self.folder}/data")
+            scans = [(scan, landing.depth, True) for scan in landed]
+            scans += [(scan, depth, False) for scan in self._written(rewritten, schema)]
+            taken, rewritten = _folders_holding(scans, keys, stored_keys, among)
+
+        untouched = sorted(set(base.folders).difference(rewritten))
+        commit, stored = replace(base.successor(write_id, note), kept=untouched), []
+        if taken:
+            stored = [landed[0].where(one_of(folder_below(landing.depth), taken))]
+            listed = landing.write_manifest(stored[0], f"{self.folder}/absorbed/{uuid4().hex}")
+            absorbed = sorted({*base.absorbed, *taken})
+            commit = replace(commit, absorbed=absorbed, manifests=base.manifests + listed)
+        rows = change(self._union(stored + self._written(rewritten, schema), schema))
+        return self._write(rows, commit, rows.schema)
+
+    def mark(self, note: dict[str, Any] | None) -> Commit:
+        """Commit a note, and no rows."""
+        return self._commit(self.latest().successor(f"mark-{uuid4().hex}", note))
+
+    @property
+    def _files(self) -> Files:
         if self.folder is None:
-            return None
-        files = Files(self.spark, self.folder)
-        path = files.last_match(f"{self.folder}/commits/*@{name_pattern}.json")
-        return Commit(**json.loads(files.read_text(path))) if path else None
-
-    def _live_paths(self, commit: Commit) -> list[str]:
-        if not self.source or not Files(self.spark, self.source).exists(self.source):
-            return commit.paths
-        if not commit.absorbed:
-            return [self.source, *commit.paths]
-        landed = _files_of(self._load([self.source], self._schema(commit)))
-        return [*sorted(landed.difference(commit.absorbed)), *commit.paths]
-
-    def _rows_at(self, commit: Commit) -> DataFrame:
-        return self._load(self._live_paths(commit), self._schema(commit))
-
-    def _schema(self, commit: Commit) -> StructType:
+            raise PermissionError("the table is open for reading only")
+        return Files(self.spark, self.folder)
+
+    def _commit_at(self, path: str) -> Commit:
+        return Commit(**json.loads(self._files.read_text(f"{path}/{_COMMIT_FILE}")))
+
+    def _landing(self) -> Landing | None:
+        there = self.source and Files(self.spark, self.source).exists(self.source)
+        return Landing(self.spark, self.source) if there else None
+
+    def _partitioning(self, commit: Commit, landing: Landing | None) -> dict[str, Sql]:
+        if commit.partition_by is not None:
+            return commit.partition_by
+        names = landing and landing.partition_columns or self.partition_by
+        return {name: self.partition_by.get(name, column(name)) for name in names}
+
+    def _stored_schema(self, commit: Commit, landing: Landing | None) -> StructType:
         if commit.schema:
-            return _widened(StructType.fromJson(commit.schema), self.layout)
-        if paths := self._live_paths(commit):
-            found = self.spark.read.parquet(*paths, recursiveFileLookup=True)
-            return _widened(found.schema, self.layout)
-        return self.layout
-
-    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
-        if not paths:
+            return StructType.fromJson(commit.schema)
+        derived = [name for name, sql in self.partition_by.items() if sql != column(name)]
+        found = landing.schema(self.layout) if landing else self.layout
+        return StructType([one for one in found if one.name not in derived])
+
+    def _schema(self, commit: Commit, landing: Landing | None) -> StructType:
+        return _widened(self._stored_schema(commit, landing), self.layout)
+
+    def _in_scope(self, folders: list[str]) -> list[str]:
+        return [one for one in folders if self.scope is None or self.scope & set(one.split("/"))]
+
+    def _scans(
+        self, commit: Commit, landing: Landing | None, schema: StructType
+    ) -> list[DataFrame]:
+        landed = [landing.rows(schema, commit.absorbed, commit.manifests)] if landing else []
+        return landed + self._written(self._in_scope(commit.folders), schema)
+
+    def _written(self, folders: list[str], schema: StructType) -> list[DataFrame]:
+        if not folders:
+            return []
+        root = f"{self.folder}/data"
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return [reader.parquet(*(root + folder for folder in folders))]
+
+    def _union(self, scans: list[DataFrame], schema: StructType) -> DataFrame:
+        if not scans:
             return self.spark.range(1).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, kept: Commit) -> Commit:
-        """Write the rows to a new folder, and commit it on top of what is kept of a version."""
-        if self.folder is None:
-            raise PermissionError("the table is open for reading only")
-        files, version = Files(self.spark, self.folder), kept.version + 1
-        added = files.qualified(f"{self.folder}/data/{version:010d}-{uuid4().hex}")
-        if self.partition_by:
-            rows = rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
-            rows = rows.hint("rebalance", *self.partition_by)
+        return reduce(DataFrame.union, (x.selectExpr(*map(column, schema.names)) for x in scans))
+
+    def _write(self, rows: DataFrame, commit: Commit, schema: StructType) -> Commit:
+        """Write the rows to new folders, and commit them beside those that the commit keeps."""
+        files, partition_by = self._files, self._partitioning(commit, self._landing())
+        name = f"/write={commit.version:010d}@{safe_name(commit.write_id)}@{uuid4().hex}"
+        names = list(map(column, partition_by))
+        if partition_by:
+            rows = rows.withColumns({one: F.expr(sql) for one, sql in partition_by.items()})
+            rows = rows.hint("rebalance", *map(F.col, names))
         if self.cluster_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-        rows.write.parquet(added, partitionBy=list(self.partition_by) or None)
-
-        if self.latest().version != kept.version:
-            raise ConcurrentWriteError(f"{self.folder} changed during write {kept.write_id}")
-        commit = replace(kept, version=version, paths=[*kept.paths, added])
-        path = f"{self.folder}/commits/{version:010d}@{safe_name(commit.write_id)}.json"
-        files.publish(path, json.dumps(asdict(commit)).encode())
+            rows = rows.sortWithinPartitions(*names, *self.cluster_by)
+        rows.write.parquet(f"{self.folder}/data{name}", partitionBy=list(partition_by) or None)
+
+        made = files.matches(f"{self.folder}/data{name}" + "/*=*" * len(partition_by))
+        added = sorted(name + folder.partition(name)[2] for folder in made)
+        return self._commit(
+            replace(commit, added=added, partition_by=partition_by, schema=schema.jsonValue())
+        )
+
+    def _commit(self, commit: Commit) -> Commit:
+        place = f"{self.folder}/commits/{commit.version:010d}"
+        if not self._files.claim(place, _COMMIT_FILE, json.dumps(asdict(commit))):
+            raise ConcurrentWriteError(f"{self.folder} changed during write {commit.write_id}")
         return commit
 
 
@@ -192,18 +286,35 @@ def _widened(schema: StructType, wanted: StructType) -> StructType:
     return StructType([*schema, *(extra for extra in wanted if extra.name not in schema.names)])
 
 
-def _files_of(scan: DataFrame) -> set[str]:
-    return set(map(_plain_path, scan.inputFiles()))
-
+def _folders_holding(
+    scans: list[tuple[DataFrame, int, bool]],
+    keys: DataFrame | None,
+    stored_keys: Sequence[Sql],
+    among: Sql,
+) -> tuple[list[str], list[str]]:
+    """The landed and the written folders that hold any of the keys. Only key columns are read.
 
-def _files_holding(scan: DataFrame, keys: DataFrame, key_columns: Sequence[Sql]) -> set[str]:
-    """The files that hold any of the keys. Only the key columns are read."""
-    located = scan.selectExpr(*key_columns, "_metadata.file_path").toDF(*keys.columns, "_file")
-    hits = located.distinct().join(keys.distinct(), keys.columns, "left_semi")
-    return {_plain_path(url) for (url,) in hits.select("_file").distinct().collect()}
-
-
-def _plain_path(url: str) -> str:
-    """One spelling for a file, which Spark reports as a URL in several ways."""
-    parts = urlsplit(url)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+    Each scan comes with the depth of its root, and with whether it is of landed files.
+    """
+    names = [] if keys is None else keys.columns
+    key_columns = list(zip(names, stored_keys or map(column, names)))
+    located = [
+        scan.where(among).selectExpr(
+            *(f"{sql} AS {column(name)}" for name, sql in key_columns),
+            f"{FILE_URL} AS __url",
+            f"{lit(is_landed)} AS __landed",
+        )
+        for scan, _, is_landed in scans
+    ]
+    if not located:
+        return [], []
+    rows = reduce(DataFrame.union, located)
+    files = (rows.join(keys, names, "left_semi") if names else rows).select("__url", "__landed")
+    by_root = (
+        f"WHEN {lit(landed)} THEN {folder_below(depth, '__url')}" for _, depth, landed in scans
+    )
+    folders = files.distinct().selectExpr("__landed", f"CASE __landed {' '.join(by_root)} END")
+    found = folders.distinct().collect()
+    return (
+        [one for landed, one in found if landed], [unquote(x) for landed, x in found if not landed]
+    )

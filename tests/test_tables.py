@@ -1,5 +1,7 @@
 """Atomic, repeatable writes, and the scratch folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lettermend.sources import scratch
+from lettermend.sources.files import Files
 from lettermend.sources.tables import ConcurrentWriteError, Table
 from tests.support import assert_same_rows
 
@@ -23,8 +26,8 @@ def relabel(key):
 def table(spark, tmp_path):
     source = str(tmp_path / "land ing%20zone")
     for start in (0, 2):
-        numbers(spark, start, start + 2).write.parquet(source, mode="append")
-    return Table(spark, str(tmp_path / "state"), source, rewrite_whole_bytes=0)
+        numbers(spark, start, start + 2).write.parquet(f"{source}/pair={start // 2} +%25")
+    return Table(spark, str(tmp_path / "state"), source, partition_by={"pair": "id DIV 2 || ' +%'"})
 
 
 def test_a_repeated_write_is_skipped(spark, table):
@@ -45,7 +48,7 @@ def test_a_failed_write_stays_invisible(spark, table):
     assert table.read().count() == 4
 
 
-def test_an_update_rewrites_only_the_files_that_hold_its_keys(spark, table):
+def test_an_update_rewrites_only_the_partitions_that_hold_its_keys(spark, table):
     for key in (3, 0, 2):
         commit = table.update(relabel(key), f"set-{key}", keys=spark.range(key, key + 1))
         assert table.added_by(commit).count() == 2
@@ -60,8 +63,25 @@ def test_an_update_for_new_keys_rewrites_nothing(spark, table):
 
 def test_files_that_land_after_an_update_are_part_of_the_table(spark, table):
     table.update(relabel(0), "first")
-    numbers(spark, 4, 5).write.parquet(table.source, mode="append")
-    assert_same_rows(table.read(), [(0, "new"), *((key, "old") for key in range(1, 5))])
+    for key in (1, 4):
+        numbers(spark, key, key + 1).write.parquet(f"{table.source}/pair={key // 2} +%25", "append")
+    assert_same_rows(table.read(), [(0, "new"), *((key, "old") for key in (1, 1, 2, 3, 4))])
+    table.update(relabel(1), "second", keys=spark.range(1, 2))
+    assert_same_rows(table.read().where("id < 2"), [(0, "new"), (1, "new"), (1, "new")])
+
+
+def test_a_changed_row_moves_to_its_new_partition(spark, table):
+    commit = table.update(
+        lambda rows: rows.selectExpr("IF(id = 0, 9, id) AS id", "label"), "move", spark.range(1)
+    )
+    assert_same_rows(table.partition_sizes(), [("0 +%", 1), ("1 +%", 2), ("4 +%", 1)])
+    assert ".parquet" not in repr(commit)
+
+
+def test_of_two_writers_of_one_version_exactly_one_succeeds(spark, tmp_path):
+    claim = partial(Files(spark, str(tmp_path)).claim, f"{tmp_path}/1", "commit")
+    with ThreadPoolExecutor(8) as pool:
+        assert sum(pool.map(claim, "abcdefgh")) == 1
 
 
 def test_a_write_fails_if_another_job_committed_meanwhile(spark, table):
