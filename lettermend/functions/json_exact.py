@@ -4,8 +4,9 @@ A VARIANT limits depth and the length of names and strings, rounds long numbers,
 surrogates. This reading has no limit and is exact, but slower. One pattern checks the grammar
 between neighbouring tokens, and a fold with a stack of open containers checks the rest.
 
-The result is an *outline*: the text with its outermost commas and colons as ``COMMA`` and ``COLON``.
-Those are control characters, which no valid JSON text holds, so an outline splits unambiguously.
+The result is an *outline*: the text with its outermost commas and colons as ``COMMA`` and
+``COLON``. Those are control characters, which no valid JSON text holds, so an outline splits
+unambiguously.
 """
 
 import json
@@ -18,8 +19,8 @@ STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 COMMA, COLON = "\x01", "\x02"
 _SEPARATORS = {",": COMMA, ":": COLON}
 
-# Spark's text cannot hold an unpaired surrogate. In a name, it is therefore spelled as the last code
-# point before the surrogates, which is unassigned, and four hex digits. So is that code point
+# Spark's text cannot hold an unpaired surrogate. In a name, it is therefore spelled as the last
+# code point before the surrogates, which is unassigned, and four hex digits. So is that code point
 # itself, which keeps different names different and in code point order.
 SURROGATE_LEAD = chr(0xD7FF)
 
@@ -37,7 +38,7 @@ _RESPELLED["\\/"] = "/"
 
 
 def outline(text: Sql, canonical: bool) -> Sql:
-    """The outline of a text, made canonical if so asked; null unless it is exactly one JSON value."""
+    """The outline of a text, canonical if so asked; null unless it is exactly one JSON value."""
     parted = _respelled(_compacted(text)) if canonical else text
     for sign, separator in _SEPARATORS.items():
         up_to_sign = rf'\G((?:{STRING_PATTERN}|[^"{sign}]++)*+){sign}'
@@ -117,7 +118,7 @@ def _respelled(text: Sql) -> Sql:
 
 
 def _sorted(open_object: Sql) -> Sql:
-    """An outlined object that lacks its closing brace, with the last member of each name in order."""
+    """An outlined object that is still open, with the last member of each name in order."""
     name = _name(f"substring_index(member, {lit(COLON)}, 1)")
     entries = f"""transform(split(substr({open_object}, 2), {lit(COMMA)}),
         (member, place) -> {struct(name=name, place="place", member="member")})"""

@@ -35,7 +35,7 @@ def candidate(text: Sql, *steps: str) -> Sql:
 
 
 def first_object(candidates: Sql) -> Sql:
-    """The first candidate that is a JSON object, made canonical, or null. Later ones are not read."""
+    """The first candidate that is a JSON object, made canonical, or null. Later ones go unread."""
     worth_reading = f"isnull(winner.text) AND {matches('tried.text', _OPENS_OBJECT)}"
     read = struct(text=json_values.canonical("tried.text"), steps="tried.steps")
     return f"""aggregate(

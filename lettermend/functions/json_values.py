@@ -131,8 +131,9 @@ def members(text: Sql, keep: Sql | None = None, is_value: bool = False) -> Sql:
     def kept(parts: Sql) -> Sql:
         return f"map_filter({parts}, (name, part) -> {keep})" if keep else parts
 
+    parts = kept(_part("$[0]", "map<string,variant>"))
     converted = f"""transform_values(
-        transform_values({kept(_part("$[0]", "map<string,variant>"))}, (name, part) -> to_json(part)),
+        transform_values({parts}, (name, part) -> to_json(part)),
         (name, written) -> {_CANONICAL})"""
     return _read(text, converted, lambda outline: kept(json_exact.members(outline)), not is_value)
 
@@ -140,7 +141,9 @@ def members(text: Sql, keep: Sql | None = None, is_value: bool = False) -> Sql:
 def items(text: Sql, is_value: bool = False) -> Sql:
     """The values of a JSON list, or null if the text is anything else."""
     written = f"transform({_part('$[0]', 'array<variant>')}, part -> to_json(part))"
-    return _read(text, f"transform({written}, written -> {_CANONICAL})", json_exact.items, not is_value)
+    return _read(
+        text, f"transform({written}, written -> {_CANONICAL})", json_exact.items, not is_value
+    )
 
 
 def list_json(values: Sql) -> Sql:
@@ -194,7 +197,7 @@ def without_stray_characters(value: Sql) -> Sql:
 def _read(
     text: Sql, from_variant: Sql, from_outline: Callable[[Sql], Sql], canonical: bool = True
 ) -> Sql:
-    """Read a text as the VARIANT ``parsed`` if that is safe, or else exactly; null if it is not JSON.
+    """Read a text as the VARIANT ``parsed`` if that is safe, else exactly; null unless it is JSON.
 
     Spark stops after the first complete value and so overlooks trailing text. What is parsed is
     therefore a list of the text and its own digest, which no text can contain: only if that turns
@@ -206,7 +209,11 @@ def _read(
         WHEN {_part("$[1]", "string")} = md5(source) THEN {from_variant}
         WHEN octet_length(source) >= {_WITHIN_LIMITS} OR {is_distorted}
             THEN {from_outline(json_exact.outline("source", canonical))} END"""
-    return let("source", text, let("parsed", f"try_parse_json(IF({is_distorted}, NULL, {listed}))", reading))
+    return let(
+        "source",
+        text,
+        let("parsed", f"try_parse_json(IF({is_distorted}, NULL, {listed}))", reading),
+    )
 
 
 def _part(path: str, data_type: str) -> Sql:

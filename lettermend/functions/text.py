@@ -1,5 +1,6 @@
 """Trimming, cleaning and searching text."""
 
+import re
 from collections.abc import Iterable
 
 from lettermend.functions.sql import Sql, lit
@@ -36,6 +37,11 @@ def excerpt(text: Sql, length: int = 200) -> Sql:
     return f"coalesce(left({text}, {length}), '')"
 
 
+def literal_pattern(text: str) -> str:
+    """A pattern that matches exactly this text."""
+    return re.sub(r'[^\w" ]', lambda hit: rf"\x{{{ord(hit[0]):x}}}", text)
+
+
 def matches(text: Sql, pattern: str) -> Sql:
     """Whether the pattern occurs anywhere in the text."""
     return f"regexp_like({text}, {lit(pattern)})"

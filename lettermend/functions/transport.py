@@ -3,6 +3,7 @@
 import gzip
 import io
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -12,8 +13,8 @@ from lettermend.functions.json_repair import candidate
 from lettermend.functions.sql import Sql, first, let, lit, struct
 from lettermend.functions.text import STRAY_CONTROL, matches, matches_whole, replaced, trimmed
 
-# The most that a VARIANT holds. Anything that inflates further could never become a payload.
-MAX_INFLATED_BYTES = 128 * 1024 * 1024
+# The largest value that a Spark row can hold.
+MAX_VALUE_BYTES = 2**31 - 1024
 
 
 def base64_decoded(text: Sql) -> Sql:
@@ -34,28 +35,43 @@ def base64_decoded(text: Sql) -> Sql:
 
 
 def inflated(data: Column) -> Column:
-    """The content of a complete gzip or zlib stream, or null for any other bytes.
+    """``content``, that of a complete gzip or zlib stream or else null, and ``too_large``.
+
+    The latter tells sound streams that no row could hold from corrupt ones. Contents are handed
+    back a megabyte at a time, so memory holds little more than the largest of them.
 
     Spark has no such function, so this is the one step that runs in Python. The function is
     nested so that it is shipped by value and executors need not have this package installed.
     """
+    most = MAX_VALUE_BYTES
 
-    def inflate(packed: bytes) -> bytes | None:
+    def inflate(packed: bytes) -> tuple[bytes | None, bool]:
         try:
             if packed.startswith(b"\x1f\x8b"):
-                reader = gzip.GzipFile(fileobj=io.BytesIO(packed))
-                content = reader.read(MAX_INFLATED_BYTES)
-                return None if reader.read(1) else content
-            stream = zlib.decompressobj()
-            content = stream.decompress(packed, MAX_INFLATED_BYTES)
-            return content if stream.eof else None
+                reader, content = gzip.GzipFile(fileobj=io.BytesIO(packed)), bytearray()
+                while len(content) <= most and (part := reader.read(1 << 16)):
+                    content += part
+                complete = True
+            else:
+                stream = zlib.decompressobj()
+                content, complete = stream.decompress(packed, most + 1), stream.eof
         except (OSError, EOFError, zlib.error):
-            return None
-
-    @F.arrow_udf("binary")
-    def inflate_all(batch: pa.Array) -> pa.Array:
-        contents = [inflate(packed) if packed else None for packed in batch.to_pylist()]
-        return pa.array(contents, pa.binary())
+            return None, False
+        too_large = len(content) > most
+        return bytes(content) if complete and not too_large else None, too_large
+
+    @F.arrow_udf("content binary, too_large boolean")
+    def inflate_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        result = pa.struct({"content": pa.binary(), "too_large": pa.bool_()})
+        for batch in batches:
+            done, held = [], 0
+            for packed in batch.to_pylist():
+                if held > 1 << 20:
+                    yield pa.array(done, result)
+                    done, held = [], 0
+                done.append(inflate(packed or b""))
+                held += len(done[-1][0] or b"")
+            yield pa.array(done, result)
 
     return inflate_all(data)
 

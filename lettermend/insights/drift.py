@@ -41,7 +41,8 @@ def suggested_fields(letters: DataFrame, catalog: Catalog) -> DataFrame:
     ``unblocked`` counts the letters that have no other unknown name, so it ranks the additions.
     """
     is_list = json_values.is_list("value")
-    singles = f"IF({is_list}, {json_values.items('value', is_value=True)}, array_remove(array(value), 'null'))"
+    items = json_values.items("value", is_value=True)
+    singles = f"IF({is_list}, {items}, array_remove(array(value), 'null'))"
     sorts = f"sort_array(array_distinct(transform({singles}, single -> {_sort_of('single')})))"
     types = constant(
         [{"name": name, "holds": held} for name, held in _HOLDS.items()],
@@ -71,7 +72,7 @@ def suggested_fields(letters: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _unknown_values(letters: DataFrame, catalog: Catalog) -> DataFrame:
-    is_unknown = f"NOT {targets.names_field(catalog)} AND NOT startswith(name, '_')"
+    is_unknown = f"NOT {targets.IS_WANTED} AND NOT startswith(name, '_')"
     counted = pin(targets.addressed(letters, catalog, is_unknown), unknown_names="size(payload)")
     return counted.selectExpr("* EXCEPT (payload)", "explode(payload) AS (field_name, value)")
 

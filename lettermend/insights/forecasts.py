@@ -35,18 +35,9 @@ def infer_error_types(letters: DataFrame, train_before: datetime) -> DataFrame:
         _trains("actual_type", train_before),
     )
     examples = described.where("trains").groupBy("wording", "actual_type").count()
-    votes = (
-        _cues(examples)
-        .groupBy("cue", "actual_type")
-        .agg(F.sum("count").alias("letters"))
-        .groupBy("cue")
-        .agg(
-            F.struct(
-                (F.max("letters") / (F.sum("letters") + 1)).alias("confidence"),
-                F.expr("max(struct(letters, actual_type)).actual_type AS predicted_type"),
-            ).alias("vote")
-        )
-    )
+    votes = _votes(_cues(examples), "cue")
+    # A wording that is wholly new gets the commonest type.
+    commonest = _votes(examples).scalar()
     asked = described.where("NOT trains").withColumn("wording_id", F.sha2("wording", 256))
     answers = (
         _cues(asked.select("wording_id", "wording").distinct())
@@ -54,8 +45,10 @@ def infer_error_types(letters: DataFrame, train_before: datetime) -> DataFrame:
         .groupBy("wording_id")
         .agg(F.max("vote").alias("vote"))
     )
-    return asked.join(splittable(answers), "wording_id", "left").select(
-        "dlq_id", "actual_type", "vote.predicted_type", "vote.confidence"
+    return (
+        asked.join(splittable(answers), "wording_id", "left")
+        .withColumn("vote", F.greatest("vote", commonest))
+        .select("dlq_id", "actual_type", "vote.predicted_type", "vote.confidence")
     )
 
 
@@ -97,14 +90,21 @@ def _trains(label_column: str, before: datetime) -> Sql:
     return f"isnotnull({label_column}) AND {in_period} AS trains"
 
 
-def _cues(messages: DataFrame) -> DataFrame:
-    """One row for each ``cue`` of a wording: all of it, its words, its word pairs, and "".
+def _votes(examples: DataFrame, *groups: str) -> DataFrame:
+    """Each group's ``vote``: its commonest type, and how reliably it has that type."""
+    letters = examples.groupBy(*groups, "actual_type").agg(F.sum("count").alias("letters"))
+    vote = F.struct(
+        (F.max("letters") / (F.sum("letters") + 1)).alias("confidence"),
+        F.expr("max(struct(letters, actual_type)).actual_type AS predicted_type"),
+    )
+    return letters.groupBy(*groups).agg(vote.alias("vote"))
 
-    Every wording has the empty cue, so one that is wholly new gets the commonest type.
-    """
+
+def _cues(messages: DataFrame) -> DataFrame:
+    """One row for each ``cue`` of a wording: all of it, its words and its word pairs."""
     split = pin(messages, words=all_matches("wording", r"[\p{L}#]+"))
     pairs = "transform(words, (word, place) -> concat_ws(' ', word, get(words, place + 1)))"
-    cues = f"array_distinct(array('', sha2(wording, 256)) || words || {pairs})"
+    cues = f"array_distinct(array(sha2(wording, 256)) || words || {pairs})"
     return split.selectExpr("* EXCEPT (wording, words)", f"explode({cues}) AS cue")
 
 

@@ -3,23 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lettermend.functions.sql import Sql, lit
 from lettermend.functions.text import label
-from lettermend.operators import targets
 from lettermend.operators.frames import splittable
 from lettermend.operators.ordering import in_slices
+from lettermend.operators.release import GROUP, is_exhausted, is_ready, versioned
 from lettermend.settings import Settings
 
-_KEY = ["target_table", "merge_key_value"]
-
 
 def status(pending: DataFrame, settings: Settings) -> DataFrame:
     """Parked changes by status and error type: how many are ready, and how many out of tries."""
     return pending.groupBy("status", F.expr(label("error_type")).alias("error_type")).agg(
         F.count("*").alias("changes"),
         F.count_distinct("merge_key_value").alias("distinct_keys"),
-        F.expr(f"count_if({_is_exhausted(settings)}) AS exhausted"),
-        F.expr(f"count_if({_is_ready(settings)}) AS ready"),
+        F.expr(f"count_if({is_exhausted(settings)}) AS exhausted"),
+        F.expr(f"count_if({is_ready(settings)}) AS ready"),
         F.min("first_seen_at").alias("oldest_seen"),
     )
 
@@ -31,10 +28,10 @@ def version_gaps(pending: DataFrame, settings: Settings) -> DataFrame:
     and then told what lies above it by a summary that has one row per key and slice.
     """
     versions = in_slices(
-        _versioned(pending, settings)
-        .groupBy(*_KEY, "version")
+        versioned(pending, settings)
+        .groupBy(*GROUP, "version")
         .agg(F.expr("count_if(status = 'PENDING') AS waiting")),
-        order=[*_KEY, "version"],
+        order=[*GROUP, "version"],
     )
 
     def with_higher(rows: DataFrame, group: list[str], prefix: str) -> DataFrame:
@@ -46,15 +43,15 @@ def version_gaps(pending: DataFrame, settings: Settings) -> DataFrame:
             }
         )
 
-    slices = versions.groupBy(*_KEY, "slice").agg(
+    slices = versions.groupBy(*GROUP, "slice").agg(
         F.min("version").alias("version"), F.sum("waiting").alias("waiting")
     )
-    beyond = with_higher(slices, _KEY, "beyond").drop("version", "waiting")
+    beyond = with_higher(slices, GROUP, "beyond").drop("version", "waiting")
     return (
-        with_higher(versions, [*_KEY, "slice"], "within")
-        .join(beyond, [*_KEY, "slice"])
+        with_higher(versions, [*GROUP, "slice"], "within")
+        .join(beyond, [*GROUP, "slice"])
         .selectExpr(
-            *_KEY,
+            *GROUP,
             "version AS after_version",
             "coalesce(within_next, beyond_next) AS before_version",
             "within_waiting + beyond_waiting AS blocked",
@@ -69,33 +66,18 @@ def releasable(pending: DataFrame, settings: Settings) -> DataFrame:
     Of several ``copies`` of a version, the one with the latest event time is named.
     """
     barriers = (
-        version_gaps(pending, settings).groupBy(*_KEY).agg(F.min("before_version").alias("barrier"))
+        version_gaps(pending, settings).groupBy(*GROUP).agg(
+            F.min("before_version").alias("barrier")
+        )
     )
     return (
-        _versioned(pending.where(_is_ready(settings)), settings)
-        .groupBy(*_KEY, "version")
+        versioned(pending.where(is_ready(settings)), settings)
+        .groupBy(*GROUP, "version")
         .agg(
             F.expr("max(struct(event_timestamp, pending_key, operation)) AS latest"),
             F.count("*").alias("copies"),
         )
-        .join(splittable(barriers), _KEY, "left")
+        .join(splittable(barriers), GROUP, "left")
         .where("isnull(barrier) OR version < barrier")
-        .select(*_KEY, "version", "latest.pending_key", "latest.operation", "copies")
-    )
-
-
-def _versioned(pending: DataFrame, settings: Settings) -> DataFrame:
-    return (
-        pending.dropna(subset=["merge_key_value", "event_version"])
-        .withColumn("target_table", F.expr(targets.full_name("target_table", settings)))
-        .withColumnRenamed("event_version", "version")
+        .select(*GROUP, "version", "latest.pending_key", "latest.operation", "copies")
     )
-
-
-def _is_exhausted(settings: Settings) -> Sql:
-    return f"retry_count >= coalesce(max_retry_count, {settings.max_retries})"
-
-
-def _is_ready(settings: Settings) -> Sql:
-    is_time = f"next_retry_at <= {lit(settings.now)}"
-    return f"status = 'PENDING' AND NOT {_is_exhausted(settings)} AND {is_time}"

@@ -48,7 +48,7 @@ def column_changes(stored: DataFrame, rows: DataFrame, target: Target) -> DataFr
     effects = []
     for field in target.fields:
         before = f"old.{column(field.name)}"
-        after = assignments.get(field.name, before)
+        after = assignments[field.name]
         effect = f"""CASE WHEN {before} <=> {after} THEN 'kept' WHEN isnull({before}) THEN 'filled'
             WHEN isnull({after}) THEN 'cleared' ELSE 'changed' END"""
         effects.append(struct(field_name=lit(field.name), effect=effect))
@@ -67,11 +67,11 @@ def column_changes(stored: DataFrame, rows: DataFrame, target: Target) -> DataFr
 def second_chances(archive: DataFrame, catalog: Catalog, terms: ErrorTerms) -> DataFrame:
     """For each family of archived reason, what today's rules and schemas would decide.
 
-    The archive keeps neither retry counts nor error details, so each row is judged as a first
+    The archive keeps no ids, retry counts or error details, so each row is judged as a first
     failure at the time it was archived.
     """
     letters = archive.selectExpr(
-        "string(NULL) AS dlq_id",
+        "string(monotonically_increasing_id()) AS dlq_id",
         "raw_original_message AS original_message",
         "error_type",
         "error_message",

@@ -1,4 +1,6 @@
-"""Acting on what the warehouse and the retry topic answered to earlier writes."""
+"""Acting on what the warehouse and the retry topic answer to writes."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,11 @@ from lettermend.sources.terms import ErrorTerms
 
 _ATTEMPT_ORDER = ("attempted_at", "attempt_id")
 
+# The reasons that are stamped on letters which wait for another run.
+_MERGE_FAILED = "retry_pending_operational_merge_error:{error}"
+_PUBLISH_FAILED = "retry_pending_requeue_publish_failed:{error_type}"
+_UNEXPECTED = "retry_pending_unexpected_processing_error:{error}"
+
 
 def failure_cause(terms: ErrorTerms) -> Sql:
     """Whether a merge failed on its payload, on an outage, or for an unexpected reason."""
@@ -22,21 +29,90 @@ def failure_cause(terms: ErrorTerms) -> Sql:
         ELSE 'unexpected' END"""
 
 
+def after_direct_merge(settings: Settings) -> Sql:
+    """An outage letter's verdict, from its ``tries`` and a merge's ``cause`` and ``error``."""
+    limit_hit = MANUAL_PREFIX + "poison_pill_dlq_requeue_limit"
+    give_up = verdict(
+        decisions.DISCARD, lit(f"{limit_hit}_route"), template(limit_hit + "_hit:{tries}")
+    )
+    requeue = verdict(
+        decisions.REQUEUED,
+        lit(decisions.REQUEUE_AFTER_MERGE_FIX),
+        "'requeued_after_operational_merge_error'",
+    )
+    return f"""CASE
+        WHEN cause = 'operational' AND tries >= {settings.max_retries} THEN {give_up}
+        WHEN cause = 'operational' AND {lit(bool(settings.retry_topic))} THEN {requeue}
+        ELSE {_deferred(lit(decisions.DIRECT_MERGE_FIX))} END"""
+
+
+def is_merged_into(table_id: str) -> Sql:
+    """Whether an outcome rests on a write to the target.
+
+    An outage letter's does even if it is not storable: a target that is down refuses nothing.
+    """
+    merged = decisions.decided(decisions.REPLAY, decisions.FIX_AND_REPLAY)
+    return f"target_table <=> {lit(table_id)} AND ({merged} OR direct_merge <=> 'refused')"
+
+
+def after_failed_merge(
+    outcomes: DataFrame, table_id: str, error: str, terms: ErrorTerms, settings: Settings
+) -> DataFrame:
+    """The outcomes of a run, given that its merge into one target failed with this error."""
+    revised = (
+        f"IF(isnull(direct_merge), {_deferred('fix_applied')}, {after_direct_merge(settings)})"
+    )
+    facts = outcomes.selectExpr("*", f"{lit(error)} AS error_text").selectExpr(
+        "* EXCEPT (error_text)",
+        f"{failure_cause(terms)} AS cause",
+        f"{excerpt('error_text')} AS error",
+        f"{hints.NEXT_RETRIES} AS tries",
+    )
+    marked = facts.withColumn(
+        "merge_error", F.expr(f"IF({is_merged_into(table_id)}, error, merge_error)")
+    )
+    return _revised(marked, is_merged_into(table_id), revised).drop("cause", "error", "tries")
+
+
+def after_failed_publish(outcomes: DataFrame) -> DataFrame:
+    """The outcomes of a run, given that none of its letters could be requeued."""
+    merge_failed = template(_MERGE_FAILED, error="merge_error")
+    waiting = f"""IF(isnull(merge_error),
+        {verdict(decisions.RETRY_PENDING, "fix_applied", template(_PUBLISH_FAILED))},
+        {verdict(decisions.RETRY_PENDING, lit(decisions.DIRECT_MERGE_FIX), merge_failed)})"""
+    return _revised(outcomes, decisions.decided(decisions.REQUEUED), waiting)
+
+
+def failure_rows(
+    letters: DataFrame, kind: str, error: str, run_id: str, now: datetime
+) -> DataFrame:
+    """A failed write attempt for each of the letters."""
+    return letters.selectExpr(
+        f"xxhash64({lit(run_id)}, {lit(kind)}, dlq_id) AS attempt_id",
+        "dlq_id",
+        f"{lit(kind)} AS write_kind",
+        f"{lit(now)} AS attempted_at",
+        "false AS succeeded",
+        f"{lit(error)} AS error_text",
+    )
+
+
+def _deferred(fix_applied: Sql) -> Sql:
+    reason = f"IF(cause = 'operational', {template(_MERGE_FAILED)}, {template(_UNEXPECTED)})"
+    return verdict(decisions.RETRY_PENDING, fix_applied, reason)
+
+
+def _revised(outcomes: DataFrame, affected: Sql, new_verdict: Sql) -> DataFrame:
+    unchanged = f"struct({', '.join(decisions.VERDICT_COLUMNS)})"
+    return decisions.with_verdict(outcomes, f"IF({affected}, {new_verdict}, {unchanged})")
+
+
 def triage(
     attempts: DataFrame, letters: DataFrame, terms: ErrorTerms, settings: Settings
 ) -> DataFrame:
     """For each failed merge of an existing letter: its cause, and what to do next and why."""
-
-    def step(action: str, reason: str | None = None) -> Sql:
-        return struct(action=lit(action), reason=template(reason) if reason else "string(NULL)")
-
-    give_up = step(decisions.DISCARD, MANUAL_PREFIX + "poison_pill_dlq_requeue_limit_hit:{tries}")
-    requeue = step(decisions.REQUEUED, "requeued_after_operational_merge_error")
-    wait = step(decisions.RETRY_PENDING, "retry_pending_unexpected_processing_error:{error}")
-    next_step = f"""CASE
-        WHEN cause = 'payload' THEN {step("REPAIR")}
-        WHEN cause = 'operational' THEN IF(tries >= {settings.max_retries}, {give_up}, {requeue})
-        ELSE {wait} END"""
+    repair = verdict("REPAIR", "''")
+    next_step = f"IF(cause = 'payload', {repair}, {after_direct_merge(settings)})"
     failures = attempts.where("write_kind = 'merge' AND NOT succeeded").selectExpr(
         "attempt_id",
         "dlq_id",
@@ -46,8 +122,10 @@ def triage(
     return (
         failures.distinct()
         .join(letters.selectExpr("dlq_id", f"{hints.NEXT_RETRIES} AS tries"), "dlq_id")
-        .withColumn("next_step", F.expr(next_step))
-        .select("attempt_id", "dlq_id", "cause", "next_step.*")
+        .withColumn("next", F.expr(next_step))
+        .selectExpr(
+            "attempt_id", "dlq_id", "cause", "next.decision action", "next.discard_reason reason"
+        )
     )
 
 
@@ -62,8 +140,8 @@ def latest_verdicts(attempts: DataFrame, letters: DataFrame) -> DataFrame:
         .agg(F.max(answer).alias("answer"))
     )
     merge_fix, publish_fix = lit(decisions.DIRECT_MERGE_FIX), lit(decisions.REQUEUE_FIX)
-    merge_failed = template("retry_pending_operational_merge_error:{answer.error}")
-    publish_failed = template("retry_pending_requeue_publish_failed:{error_type}")
+    merge_failed = template(_MERGE_FAILED, error="answer.error")
+    publish_failed = template(_PUBLISH_FAILED)
     outcome = f"""CASE
         WHEN answer.write_kind = 'merge' AND answer.succeeded
             THEN {verdict(decisions.REPLAY, merge_fix)}

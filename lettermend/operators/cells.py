@@ -16,7 +16,8 @@ from lettermend.sources.catalog import FIELD_TYPE, Catalog
 # The payload's value for `field`.
 HELD = "payload[field.name]"
 IS_SCALAR = "NOT field.repeated AND field.type <> 'RECORD'"
-IS_SINGLE_RECORD = "NOT field.repeated AND field.type = 'RECORD'"
+IS_RECORD = "field.type = 'RECORD'"
+IS_SINGLE_RECORD = f"NOT field.repeated AND {IS_RECORD}"
 
 # A cell, or a list item or record member somewhere inside it. `level` is 0 for the cell itself.
 _NODE_TYPE = f"struct<path:string,level:int,item:boolean,field:{FIELD_TYPE},value:string>"
@@ -50,7 +51,6 @@ def nodes_of(value: Sql, catalog: Catalog) -> Sql:
 
     The tree is opened one level at a time, so the expression has the same size for any schema.
     """
-    deepest = max((field.levels for field in catalog.fields), default=0)
     item = struct(
         path="concat(node.path, '[', string(place), ']')",
         level="node.level + 1",
@@ -65,11 +65,12 @@ def nodes_of(value: Sql, catalog: Catalog) -> Sql:
         field="child",
         value="record[child.name]",
     )
-    items = f"transform({json_values.items('node.value', is_value=True)}, (listed_item, place) -> {item})"
+    listed = json_values.items("node.value", is_value=True)
+    items = f"transform({listed}, (listed_item, place) -> {item})"
     members = let(
         "record",
         json_values.members("node.value", is_value=True),
-        f"transform({catalog.scopes}[node.field.scope], child -> {member})",
+        f"transform(scopes[node.field.scope], child -> {member})",
     )
     inside = f"""CASE
         WHEN node.level <> open_level THEN array()
@@ -79,6 +80,6 @@ def nodes_of(value: Sql, catalog: Catalog) -> Sql:
         ELSE array() END"""
     root = struct(path="field.name", level="0", item="false", field="field", value=value)
     return f"""aggregate(
-        IF({IS_SCALAR}, array(), sequence(0, {max(deepest - 1, 0)})),
+        IF({IS_SCALAR}, array(), sequence(0, {max(catalog.levels - 1, 0)})),
         array({root}::{_NODE_TYPE}),
         (nodes, open_level) -> flatten(transform(nodes, node -> array(node) || {inside})))"""

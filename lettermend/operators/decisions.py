@@ -16,6 +16,7 @@ RETRY_PENDING = "RETRY_PENDING"
 # What is stamped as `fix_applied` on letters that were merged unrepaired, and on requeued ones.
 DIRECT_MERGE_FIX = "operational_error_direct_merge_attempt"
 REQUEUE_FIX = "requeue_by_error_type_to_input_topic"
+REQUEUE_AFTER_MERGE_FIX = "operational_error_requeued_to_input_topic"
 
 VERDICT_COLUMNS = ("decision", "fix_applied", "discard_reason")
 

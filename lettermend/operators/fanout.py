@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lettermend.functions import json_values
 from lettermend.functions.sql import Sql, constant, let, lit, struct, template
 from lettermend.operators import cells, validation
-from lettermend.operators.frames import expand, pin
+from lettermend.operators.frames import pin
 from lettermend.sources.catalog import FIELD_MEMBERS, Catalog
 
 # The values that a letter's children have for `field`.
@@ -20,6 +20,10 @@ CHILD_VALUES = f"coalesce(choices[field.name], array({cells.HELD}))"
 # A fix note with the number of items for each field that expands.
 NOTES = "transform(map_entries(choices), one -> concat('fanout_', one.key, '_', size(one.value)))"
 
+_CHILDREN = "aggregate(map_values(choices), 1L, (product, items) -> product * size(items))"
+# A letter with more children than this has them made in several tasks.
+_CHILDREN_PER_SHARE = 4096
+
 
 def with_choices(
     letters: DataFrame, fanout_fields: Sequence[str], where: Sql = "true"
@@ -36,25 +40,46 @@ def with_choices(
 def children(letters: DataFrame, fanout_fields: Sequence[str], where: Sql = "true") -> DataFrame:
     """One row for each combination of items, numbered by ``child_no`` with the last field fastest.
 
-    A child's key is its letter's key plus the place of each item, so a replay is idempotent.
+    A child's key is its letter's key plus the place of each item, so a replay is idempotent. A
+    child follows from its number alone, so the numbers of a letter with very many are dealt out in
+    shares to different tasks before any payload is built.
     """
+    counted = with_choices(letters, fanout_fields, where).selectExpr(
+        "*", f"{_CHILDREN} AS children"
+    )
+    few = counted.where(f"children <= {_CHILDREN_PER_SHARE}").selectExpr(
+        "*", "1L shares", "0L share"
+    )
+    shares = f"least(ceil(children / {_CHILDREN_PER_SHARE}), ceil(sqrt(children)))"
+    tasks = int(letters.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = (
+        counted.where(f"children > {_CHILDREN_PER_SHARE}")
+        .selectExpr("*", f"{shares} AS shares")
+        .selectExpr("*", "explode(sequence(0L, shares - 1)) AS share")
+        .repartition(tasks, "dlq_id", "share")
+    )
+    numbers = "explode(sequence(share, children - 1, shares)) AS child_no"
+    born = pin(few.union(many).selectExpr("*", numbers), payload=_child_payload())
+    return born.drop("choices", "children", "shares", "share")
+
+
+def _child_payload() -> Sql:
+    """The payload of child ``child_no``, whose mixed-radix digits are the places of its items."""
+    sizes = "transform(map_values(choices), items -> size(items))"
+    step = f"aggregate(slice({sizes}, order + 2, size(choices)), 1L, (product, n) -> product * n)"
+    place = f"int(child_no DIV {step} % size(one.value))"
+    pick = let("place", place, struct(name="one.key", place="place", item="one.value[place]"))
     own_key = "payload[merge_key]"
     parent_key = f"IF({json_values.is_empty(own_key)}, '', {json_values.text_of(own_key)})"
-    rows = with_choices(letters, fanout_fields, where).selectExpr("*", "0 AS child_no")
-    for name in map(lit, fanout_fields):
-        key = template("{parent}__fanout_{name}_{place}", parent=parent_key, name=name)
-        with_item = json_values.with_member("payload", name, "item")
-        child = struct(
-            payload=json_values.with_member(
-                with_item, "merge_key", let("child_key", key, json_values.quoted("child_key"))
-            ),
-            child_no=f"child_no * size(choices[{name}]) + place",
-            choices=f"map_filter(choices, (fanned, items) -> fanned <> {name})",
-        )
-        born = f"transform(choices[{name}], (item, place) -> {child})"
-        unchanged = "array(struct(payload, child_no, choices))"
-        rows = expand(rows, f"coalesce({born}, {unchanged})", "payload", "child_no", "choices")
-    return rows.drop("choices")
+    suffixes = f"transform(picks, pick -> {template('__fanout_{pick.name}_{pick.place}')})"
+    key = let("key", f"{parent_key} || array_join({suffixes}, '')", json_values.quoted("key"))
+    shared = "map_filter(payload, (name, held) -> isnull(choices[name]) AND name <> merge_key)"
+    child = let(
+        "picks",
+        f"transform(map_entries(choices), (one, order) -> {pick})",
+        f"map_concat({shared}, map_from_arrays(picks.name, picks.item), map(merge_key, {key}))",
+    )
+    return f"IF(size(choices) = 0, payload, {child})"
 
 
 def declare_as_lists(letters: DataFrame, fanout_fields: Sequence[str]) -> DataFrame:
@@ -86,7 +111,7 @@ def acceptance(letters: DataFrame, catalog: Catalog, fanout_fields: Sequence[str
     doubtful = cells.unsettled(catalog, cells.fields_where("field.name <> merge_key"))
     counted = pin(
         with_choices(letters, fanout_fields).where("size(choices) > 0"),
-        children="aggregate(map_values(choices), 1L, (product, items) -> product * size(items))",
+        children=_CHILDREN,
         storable=f"aggregate({doubtful}, 1L, (product, field) -> product * size({good_values}))",
     )
     return counted.selectExpr(

@@ -11,8 +11,8 @@ from lettermend.sources.tables import scan_bytes
 
 # A file of this size is enough to keep one core busy with payload work.
 _BYTES_PER_BUSY_CORE = 256 * 1024
-# From this size per core on, the files' own splits spread the work well enough.
-_BYTES_PER_SPLIT = 16 * 1024 * 1024
+# The usual size of a Parquet row group, which one task has to read alone.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def pin(frame: DataFrame, **columns: Sql) -> DataFrame:
@@ -33,13 +33,16 @@ def expand(frame: DataFrame, structs: Sql, *names: str) -> DataFrame:
     return frame.selectExpr(others, f"inline({structs}) AS ({', '.join(map(column, names))})")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a few letters out to idle cores. Many have enough splits and are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan_bytes(scan)
-    if not _BYTES_PER_BUSY_CORE < size < cores * _BYTES_PER_SPLIT:
-        return scan
-    return scan.repartition(min(cores, math.ceil(size / _BYTES_PER_BUSY_CORE)), *FAILURE_ORDER)
+def spread(letters: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal letters that may all lie in one row group out to idle cores. No row changes.
+
+    Their size is that of the files behind them, or behind the plain scan ``like``.
+    """
+    size = scan_bytes(letters if like is None else like)
+    if not _BYTES_PER_BUSY_CORE < size < _ROW_GROUP_BYTES:
+        return letters
+    cores = letters.sparkSession.sparkContext.defaultParallelism
+    return letters.repartition(min(cores, math.ceil(size / _BYTES_PER_BUSY_CORE)), *FAILURE_ORDER)
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from lettermend.functions.text import (
     first_match,
     is_blank,
     label,
+    literal_pattern,
     matches,
     mentions,
     trimmed,
@@ -66,14 +67,9 @@ def is_operational(terms: ErrorTerms) -> Sql:
 def is_decorated(terms: ErrorTerms) -> Sql:
     """Whether the write was aimed at one partition (``table$20240101``), which no repair fixes."""
     report = "lower(concat(coalesce(error_message, ''), ' ', coalesce(error_details, '')))"
-    phrases = constant(terms.phrases_of("decorator"), "array<string>")
-    return let(
-        "report",
-        report,
-        f"""exists({phrases}, phrase -> contains(report, phrase))
-            OR contains(report, '$') AND {matches("report", _DAY_DECORATOR)}
-            OR contains(report, 'decorator') AND {label("error_type")} = 'PARTITION_ERROR'""",
-    )
+    phrases = "|".join([*map(literal_pattern, terms.phrases_of("decorator")), _DAY_DECORATOR])
+    return f"""({matches(report, phrases)}
+        OR {label("error_type")} = 'PARTITION_ERROR' AND contains({report}, 'decorator'))"""
 
 
 def detail_text(name: str) -> Sql:
@@ -93,7 +89,9 @@ def partition_column() -> Sql:
 
 def missing_fields() -> Sql:
     """The field names that the error details report as missing, in order."""
-    listed = json_values.items(json_values.canonical("error_details", "missing_fields"), is_value=True)
+    listed = json_values.items(
+        json_values.canonical("error_details", "missing_fields"), is_value=True
+    )
     return f"coalesce({compact(f'transform({listed}, detail -> {_DETAIL_TEXT})')}, array())"
 
 

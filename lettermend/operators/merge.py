@@ -2,7 +2,8 @@
 
 A row to merge is either a *patch* or a *whole row*. Patches take effect one after another in
 failure order, each setting only the fields it holds. Then the last whole row of each key is
-applied as one set: it sets every column that any of those last rows holds, null where it has none.
+applied as one set: it sets the same columns for all keys, null where it has none. Unless they are
+named, those are the columns that any of these last rows holds.
 """
 
 from collections.abc import Collection, Mapping
@@ -12,12 +13,12 @@ from pyspark.sql import functions as F
 
 from lettermend.functions import field_types, json_values
 from lettermend.functions.sql import Sql, column, let, lit
-from lettermend.operators import payloads, targets
+from lettermend.operators import payloads, stored_schemas, targets
 from lettermend.operators.frames import pin
-from lettermend.operators.ordering import FAILURE_PLACE
+from lettermend.operators.ordering import FAILURE_ORDER, FAILURE_PLACE
 from lettermend.sources.catalog import Catalog, Field, Target
 from lettermend.sources.scratch import staged
-from lettermend.sources.tables import Table
+from lettermend.sources.tables import Table, WriteError
 
 # An addressed letter's merge key as text, or null if it has none.
 KEY = payloads.key_of("payload[merge_key]")
@@ -51,43 +52,56 @@ def upsert(
 
 
 def merge_into(
-    table: Table, target: Target, rows: DataFrame, write_id: str, columns: Collection[str] = ()
+    table: Table,
+    target: Target,
+    changes: DataFrame,
+    write_id: str,
+    columns: Collection[str] | None = None,
+    deleted: DataFrame | None = None,
 ) -> None:
-    """Merge storable rows (``payload``, ``whole_row`` and failure order) into a target's table.
+    """Merge the result of ``changes_by_key`` into a target's table.
 
     ``columns`` fixes the columns that whole rows set, instead of taking those that they hold.
+    The stored rows of the keys in ``deleted`` are removed first.
     """
     if target.key_field is None or table.commit_of(write_id):
         return
-    with staged(changes_by_key(rows, target)) as changes:
-        assignments = assignments_for(changes, target, columns)
-        if not assignments:
-            return
-        table.update(
-            lambda stored: upsert(stored, changes, target.merge_key, assignments),
-            write_id,
-            keys=changes.selectExpr(column(target.merge_key)),
-        )
+    if clashes := stored_schemas.clashes(table.stored_schema(), target):
+        raise WriteError(f"{target.table_id} is not stored as the catalog says: {clashes}")
+    key = target.merge_key
+    with staged(changes) as new:
+        assignments, keys = assignments_for(new, target, columns), new.selectExpr(column(key))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if deleted is not None:
+                stored = stored.join(deleted, key, "left_anti").select(*map(column, stored.columns))
+            return upsert(stored, new, key, assignments)
+
+        table.update(merged, write_id, keys if deleted is None else keys.union(deleted))
 
 
-def changes_by_key(rows: DataFrame, target: Target) -> DataFrame:
+def changes_by_key(
+    rows: DataFrame, target: Target, has_patches: bool = True, place: Sql = FAILURE_PLACE
+) -> DataFrame:
     """One typed row for each key, and the names that its whole row holds and its patches set.
 
+    The rows are storable, and have ``payload``, ``whole_row`` and a ``place`` in their order.
     Everything is a ``max_by``, so a flood of letters for one key collapses before the shuffle.
     """
     patches = ", ".join(
         f"{name}, max_by(payload[{name}], "
-        f"IF(NOT whole_row AND isnotnull(payload[{name}]), {FAILURE_PLACE}, NULL))"
-        for name in (lit(field.name) for field in target.fields)
+        f"IF(NOT whole_row AND isnotnull(payload[{name}]), {place}, NULL))"
+        for name in (lit(field.name) for field in target.fields if has_patches)
     )
+    patch = f"map({patches})::map<string,string>"
     key = stored_value(target.key_field, f"payload[{lit(target.merge_key)}]")
     per_key = rows.groupBy(F.expr(key).alias("key")).agg(
-        F.expr(f"max_by(payload, IF(whole_row, {FAILURE_PLACE}, NULL)) AS last_row"),
-        F.expr(f"map_filter(map({patches}), (name, value) -> isnotnull(value)) AS patch"),
+        F.expr(f"max_by(payload, IF(whole_row, {place}, NULL)) AS last_row"),
+        F.expr(f"map_filter({patch}, (name, value) -> isnotnull(value)) AS patch"),
     )
     columns = [
-        f"{stored_value(field, f'latest[{place}]')} AS {column(field.name)}"
-        for place, field in enumerate(target.fields)
+        f"{stored_value(field, f'latest[{number}]')} AS {column(field.name)}"
+        for number, field in enumerate(target.fields)
     ]
     latest = f"transform({_names(target)}, name -> coalesce(last_row[name], patch[name]))"
     return pin(per_key, latest=latest).selectExpr(
@@ -98,18 +112,39 @@ def changes_by_key(rows: DataFrame, target: Target) -> DataFrame:
 
 
 def assignments_for(
-    changes: DataFrame, target: Target, columns: Collection[str] = ()
+    changes: DataFrame, target: Target, columns: Collection[str] | None = None
 ) -> dict[str, Sql]:
-    """How changes set each column of their target, for ``upsert``; empty if there are none."""
-    held = changes.selectExpr("explode_outer(__held) AS name").distinct().collect()
-    written = {target.merge_key, *(columns or (row.name for row in held))}
-    return {field.name: _assignment(field.name, written) for field in target.fields if held}
+    """How changes set each column of their target, for ``upsert``."""
+    if columns is None:
+        columns = [name for (name,) in changes.selectExpr("explode(__held)").distinct().collect()]
+    written = {target.merge_key, *columns}
+    return {field.name: _assignment(field.name, written) for field in target.fields}
+
+
+def held_columns(rows: DataFrame, target: Target) -> set[str]:
+    """The columns that any whole row holds, whether or not it is the last of its key."""
+    names = f"explode(array_intersect(map_keys(payload), {_names(target)}))"
+    return {name for (name,) in rows.where("whole_row").selectExpr(names).distinct().collect()}
+
+
+def standing_rows(rows: DataFrame, target: Target) -> DataFrame:
+    """As few rows as merge like the given ones, now and together with any later ones.
+
+    For each ``key`` that is its last whole row, and for each field its last patch of that field.
+    """
+    key = lit(target.merge_key)
+    names = f"IF(whole_row, array(''), array_intersect(map_keys(payload), {_names(target)}))"
+    part = f"IF(whole_row, payload, map_filter(payload, (other, held) -> other IN (name, {key})))"
+    last = F.max_by(F.struct(F.expr(part).alias("payload"), *FAILURE_ORDER), F.expr(FAILURE_PLACE))
+    cells = rows.selectExpr("*", f"explode({names}) AS name").groupBy("key", "whole_row", "name")
+    return cells.agg(last.alias("last")).select("key", "whole_row", "last.*")
 
 
 def stored_value(field: Field, value: Sql) -> Sql:
     """A storable JSON value as the Spark value of its field, lists and records included."""
     if field.repeated:
-        converted = f"transform({json_values.items(value, is_value=True)}, item -> {_single_value(field, 'item')})"
+        items = json_values.items(value, is_value=True)
+        converted = f"transform({items}, item -> {_single_value(field, 'item')})"
     else:
         converted = _single_value(field, value)
     return f"IF({value} <> 'null', {converted}, NULL)"

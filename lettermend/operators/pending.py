@@ -7,7 +7,7 @@ from lettermend.functions import field_types, json_values, temporal
 from lettermend.functions.json_values import quoted, text_of
 from lettermend.functions.sql import Sql, constant, let, lit
 from lettermend.functions.text import label, replaced
-from lettermend.operators import decisions
+from lettermend.operators import decisions, targets
 from lettermend.operators.frames import pin
 from lettermend.operators.merge import upsert
 from lettermend.operators.ordering import FAILURE_PLACE
@@ -52,6 +52,7 @@ def park(
         assignments = {
             **{name: f"new.{name}" for name in changes.columns},
             **{"status": "'PENDING'", "next_retry_at": now, "updated_at": now},
+            "max_retry_count": f"{settings.max_retries}L",
             **{name: f"IF({is_new}, {value}, old.{name})" for name, value in on_insert.items()},
         }
         table.update(
@@ -64,9 +65,12 @@ def park(
 def change_rows(outcomes: DataFrame, settings: Settings, has_ids: bool) -> DataFrame:
     """The parked letters as change events, one for each ``pending_key``."""
     raw = quoted("coalesce(original_message, 'None')")
+    own_key = f"""{constant(settings.merge_keys, "map<string,string>")}[
+        {targets.full_name("table_name", settings)}]"""
     parked = pin(
         outcomes.where(decisions.decided(decisions.PARKED)),
         payload=f"coalesce(payload, map({lit(RAW_MESSAGE_NAME)}, {raw}))",
+        merge_key=f"coalesce({own_key}, {lit(settings.merge_key)})",
     )
     operation = f"{constant(_OPERATIONS, 'map<string,string>')}[{label(text_of('given'))}]"
     timestamp = temporal.clock_instant(field_types.clock_of("given"))
@@ -74,8 +78,8 @@ def change_rows(outcomes: DataFrame, settings: Settings, has_ids: bool) -> DataF
         "source_dlq_table": lit(settings.queue_table),
         "source_dlq_row_id": "dlq_id" if has_ids else "string(NULL)",
         "target_table": "table_name",
-        "merge_key": lit(settings.merge_key),
-        "merge_key_value": text_of(f"payload[{lit(settings.merge_key)}]"),
+        "merge_key": "merge_key",
+        "merge_key_value": text_of("payload[merge_key]"),
         "operation": _either("operation", "op", operation),
         "event_version": _either("version", "event_version", field_types.integer_of("given")),
         "event_timestamp": _either("timestamp", "event_timestamp", timestamp),

@@ -1,9 +1,11 @@
 """Fetching from a dead-letter table and stamping outcomes on it, with or without an id column."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lettermend.functions.sql import Sql, column, lit, one_of, struct
 from lettermend.operators import decisions, fetch, hints
@@ -33,31 +35,41 @@ class Queue:
         self._settings = settings
 
     @cached_property
-    def _rows(self) -> DataFrame:
+    def _schema(self) -> StructType:
+        name = self._settings.queue_table
         if not self._table.exists():
-            raise FileNotFoundError(f"the queue {self._settings.queue_table} does not exist")
-        return self._table.read()
+            raise FileNotFoundError(f"the queue {name} does not exist")
+        schema = self._table.stored_schema()
+        if lacking := [one for one in layouts.PLAIN_LETTERS.names if one not in schema.names]:
+            raise ValueError(f"the queue {name} lacks the columns {', '.join(lacking)}")
+        return schema
 
     @property
     def has_ids(self) -> bool:
         """Whether rows have an id. If not, their composite identity stands in for it."""
-        return self._settings.id_column in self._rows.columns
+        return self._settings.id_column in self._schema.names
 
     @property
     def _row_id(self) -> Sql:
         return f"string({column(self._settings.id_column)})" if self.has_ids else COMPOSITE_IDENTITY
 
-    def fetch(self) -> DataFrame:
-        """The letters for one run, each with a unique ``dlq_id``."""
-        names = layouts.PLAIN_LETTERS.names
-        letters = fetch.due(self._rows, self._settings).selectExpr(
-            f"{self._row_id} AS dlq_id", *names
+    def due(self) -> DataFrame:
+        """All letters that are due, each with a unique ``dlq_id``."""
+        rows = replace(self._table, layout=self._schema).scan()
+        letters = fetch.due(rows, self._settings).selectExpr(
+            f"{self._row_id} AS dlq_id", *layouts.PLAIN_LETTERS.names
         )
-        if not self.has_ids:
-            letters = _one_per_identity(letters)
+        return letters if self.has_ids else _one_per_identity(letters)
+
+    def limited(self, letters: DataFrame) -> DataFrame:
+        """The oldest of some due letters, as many as one run takes."""
         size = self._settings.run_size
         return fetch.oldest(letters, size) if size else letters
 
+    def fetch(self) -> DataFrame:
+        """The letters for one run."""
+        return self.limited(self.due())
+
     def stamp(self, verdicts: DataFrame, write_id: str) -> None:
         """Record verdicts, at most one for each ``dlq_id``, on the rows that are still open."""
         self._table.update(
@@ -65,6 +77,7 @@ class Queue:
             write_id,
             keys=verdicts.select("dlq_id"),
             stored_keys=[self._row_id],
+            among="NOT reprocessed",
         )
 
     def _stamped(self, stored: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -83,8 +96,7 @@ class Queue:
             for name, (condition, value) in updates.items()
             if name in stored.columns
         }
-        # Rows that were settled before skip the join. That also puts them in files of their own,
-        # which later runs need not read or rewrite.
+        # Rows that were settled before skip the join.
         same_letter = F.expr(f"{self._row_id} = stamp.dlq_id")
         joined = stored.where("NOT reprocessed").join(stamps, same_letter, "left")
         closed = stored.where("reprocessed OR isnull(reprocessed)")

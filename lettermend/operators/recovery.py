@@ -12,14 +12,20 @@ from lettermend.sources.terms import ErrorTerms
 _MESSAGE = "original_message"
 
 
-def recover(letters: DataFrame, wanted: Sql, repair_json: bool) -> DataFrame:
+def unpack(letters: DataFrame, terms: ErrorTerms) -> DataFrame:
+    """Add ``decoded`` and ``inflated`` for ``recover``. Only transport failures reach Python."""
+    in_transport = f"{hints.error_class(terms)} <=> 'transport'"
+    others = letters.where(f"NOT {in_transport}")
+    return _unpacked(letters.where(in_transport)).unionByName(others, allowMissingColumns=True)
+
+
+def recover(unpacked: DataFrame, wanted: Sql, repair_json: bool) -> DataFrame:
     """Fill ``payload`` where it is null and ``wanted`` holds, if any recovery succeeds.
 
     Letters of the transport class are decoded. With ``repair_json``, broken JSON is salvaged
     first, and decoded text may be repaired as well. Adds ``recovery_notes``.
     """
     lost = f"{wanted} AND isnull(payload)"
-    unpacked = _with_unpacked(letters, f"{lost} AND error_class = 'transport'")
     candidates = f"IF(error_class = 'transport', {_transport_candidates()}, array())"
     if repair_json:
         candidates = _with_syntax_repairs(f"concat({_salvage_candidates()}, {candidates})")
@@ -28,7 +34,7 @@ def recover(letters: DataFrame, wanted: Sql, repair_json: bool) -> DataFrame:
         found,
         payload=f"IF(isnull(winner), payload, {json_values.members('winner.text', is_value=True)})",
         recovery_notes="coalesce(winner.steps, array())",
-    ).drop("decoded", "inflated", "winner")
+    ).drop("decoded", "winner")
 
 
 def salvage_non_objects(letters: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def repair_syntax(letters: DataFrame) -> DataFrame:
 def decode_transport(letters: DataFrame, terms: ErrorTerms) -> DataFrame:
     """For each transport failure without a payload, the object that decoding yields."""
     damaged = payloads.without_payload(letters.where(f"{hints.error_class(terms)} = 'transport'"))
-    return _outcomes(_with_unpacked(damaged, "true"), _transport_candidates())
+    return _outcomes(_unpacked(damaged), _transport_candidates())
 
 
 def _outcomes(letters: DataFrame, candidates: Sql) -> DataFrame:
@@ -56,16 +62,16 @@ def _outcomes(letters: DataFrame, candidates: Sql) -> DataFrame:
     )
 
 
-def _with_unpacked(letters: DataFrame, wanted: Sql) -> DataFrame:
-    """Add ``decoded`` and ``inflated``. For unwanted letters Python only ever sees a null."""
-    decoded = pin(letters, decoded=f"IF({wanted}, {transport.base64_decoded(_MESSAGE)}, NULL)")
+def _unpacked(letters: DataFrame) -> DataFrame:
+    decoded = pin(letters, decoded=transport.base64_decoded(_MESSAGE))
     return decoded.withColumn("inflated", transport.inflated(F.col("decoded.bytes")))
 
 
 def _transport_candidates() -> Sql:
     steps = "IF(size(reading.steps) = 0, array('raw_text'), reading.steps)"
     noted = struct(text="reading.text", steps=f"array(concat_ws('_', 'transport_repair', {steps}))")
-    return f"transform({transport.readings(_MESSAGE, 'decoded', 'inflated')}, reading -> {noted})"
+    readings = transport.readings(_MESSAGE, "decoded", "inflated.content")
+    return f"transform({readings}, reading -> {noted})"
 
 
 def _salvage_candidates() -> Sql:

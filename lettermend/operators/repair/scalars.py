@@ -109,9 +109,9 @@ NORMALIZE_TIMESTAMPS = Rule(
 
 def string_readings(letters: DataFrame, catalog: Catalog, *types: str) -> DataFrame:
     """Each string in a scalar field of these types: ``raw_value`` and its ``standard_text``."""
-    keep = targets.names_field(catalog, lambda field: field.type in types)
-    strings = fields_where(f"{one_of('field.type', types)} AND {IS_SCALAR} AND {is_string(HELD)}")
-    return explode_cells(targets.addressed(letters, catalog, keep), strings).selectExpr(
+    wanted = f"{one_of('field.type', types)} AND {IS_SCALAR}"
+    addressed = targets.addressed(letters, catalog, targets.IS_WANTED, wanted)
+    return explode_cells(addressed, fields_where(f"{wanted} AND {is_string(HELD)}")).selectExpr(
         "dlq_id",
         "field.name AS field_name",
         f"{json_values.text_of('value')} AS raw_value",

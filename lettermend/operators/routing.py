@@ -52,8 +52,10 @@ GUARDS = {
 
 def with_guard(letters: DataFrame, terms: ErrorTerms, settings: Settings) -> DataFrame:
     """Add ``error_class``, ``operational`` and ``guard``: the first guard that takes the letter."""
-    classified = pin(
-        letters, error_class=hints.error_class(terms), operational=hints.is_operational(terms)
+    classified = letters.selectExpr(
+        "*",
+        f"{hints.error_class(terms)} AS error_class",
+        f"{hints.is_operational(terms)} AS operational",
     )
     return pin(
         classified,

@@ -69,7 +69,7 @@ def outbox_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """One message for each requeued letter: its body unchanged, and attributes for the consumer."""
     attributes = {
         "source": lit(settings.job_name),
-        "reason": "'requeue_error_type'",
+        "reason": "IF(route = 'requeue', 'requeue_error_type', 'operational_merge_error')",
         "dlq_error_type": "coalesce(error_type, '')",
         "dlq_table_name": "coalesce(table_name, '')",
         settings.retry_count_attribute: f"string(greatest({hints.NEXT_RETRIES}, 1))",

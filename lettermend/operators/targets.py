@@ -1,29 +1,26 @@
 """Finding the table that a letter is meant for."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lettermend.functions.sql import Sql, constant, let, lit
-from lettermend.functions.text import trimmed
+from lettermend.functions.sql import Sql, let, lit, one_of
+from lettermend.functions.text import is_blank, trimmed
 from lettermend.operators import hints, payloads
 from lettermend.operators.frames import pin, spread
 from lettermend.settings import Settings
-from lettermend.sources.catalog import Catalog, Field
+from lettermend.sources.catalog import Catalog
+
+IS_WANTED = "array_contains(wanted_names, name)"
 
 
 def full_name(name: Sql, settings: Settings) -> Sql:
     """A table name as ``project.dataset.table``; null if the defaults cannot complete it."""
-    project = lit(f"{settings.project}.")
-    dataset = lit(settings.default_dataset or None)
-    dots = "length(dotted) - length(replace(dotted, '.', ''))"
-    given = f"IF(written <> '', written, {lit(settings.default_target or None)})"
-    return let(
-        "dotted",
-        f"replace({let('written', trimmed(name), given)}, ':', '.')",
-        f"""CASE {dots} WHEN 2 THEN dotted WHEN 1 THEN concat({project}, dotted)
-            ELSE concat({project}, {dataset}, '.', dotted) END""",
-    )
+    default = lit(settings.default_target or None)
+    dotted = f"replace(IF({is_blank(name)}, {default}, {trimmed(name)}), ':', '.')"
+    dataset = settings.default_dataset and f"{settings.project}.{settings.default_dataset}."
+    lacking = f"""CASE regexp_count({dotted}, '[.]') WHEN 2 THEN ''
+        WHEN 1 THEN {lit(f"{settings.project}.")} ELSE {lit(dataset or None)} END"""
+    return f"concat({lacking}, {dotted})"
 
 
 def no_target_reason(settings: Settings) -> Sql:
@@ -45,26 +42,29 @@ def with_target(letters: DataFrame, catalog: Catalog) -> DataFrame:
 
     The error details are only parsed for the few letters whose own table does not exist.
     """
-    existing = constant({name: name for name in catalog.targets}, "map<string,string>")
-    attempted = full_name("attempted", catalog.settings)
+
+    def if_listed(name: Sql) -> Sql:
+        return f"IF({one_of(name, catalog.targets)}, {name}, NULL)"
+
+    attempted = f"IF(isnull(attempted), NULL, {full_name('attempted', catalog.settings)})"
     fallback = let(
-        "attempted",
-        hints.attempted_table(),
-        f"IF(isnull(own_name) OR isnull(attempted), NULL, {existing}[{attempted}])",
+        "tried", let("attempted", hints.attempted_table(), attempted), if_listed("tried")
     )
-    own_name = full_name("table_name", catalog.settings)
-    found = let("own_name", own_name, f"coalesce({existing}[own_name], {fallback})")
-    return pin(letters, target_table=found)
-
-
-def with_fields(letters: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the ``fields`` and ``merge_key`` of each letter's target."""
-    special_keys = constant(catalog.settings.merge_keys, "map<string,string>")
-    return letters.selectExpr(
-        "*",
-        f"{catalog.scopes}[target_table] AS fields",
-        f"coalesce({special_keys}[target_table], {lit(catalog.settings.merge_key)}) AS merge_key",
+    named = letters.selectExpr("*", f"{full_name('table_name', catalog.settings)} AS resolved_name")
+    found = f"coalesce({if_listed('resolved_name')}, IF(isnull(resolved_name), NULL, {fallback}))"
+    return pin(named, target_table=found)
+
+
+def with_fields(letters: DataFrame, catalog: Catalog, wanted: Sql = "true") -> DataFrame:
+    """Add the ``merge_key``, ``fields`` and ``scopes`` of each letter's target.
+
+    Also adds ``wanted_names``, those of the fields that meet a condition on ``field``. The
+    catalog's size was checked when it was read, so it is safe to broadcast.
+    """
+    schemas = catalog.as_table(letters.sparkSession).selectExpr(
+        "*", f"filter(fields, field -> {wanted}).name AS wanted_names"
     )
+    return letters.join(F.broadcast(schemas), "target_table", "left")
 
 
 def targeted(letters: DataFrame, catalog: Catalog) -> DataFrame:
@@ -72,12 +72,16 @@ def targeted(letters: DataFrame, catalog: Catalog) -> DataFrame:
     return with_target(spread(letters), catalog).where("isnotnull(target_table)")
 
 
-def addressed(letters: DataFrame, catalog: Catalog, keep: Sql | None = None) -> DataFrame:
+def addressed(
+    letters: DataFrame, catalog: Catalog, keep: Sql | None = None, wanted: Sql = "true"
+) -> DataFrame:
     """The letters that have both a target and a payload, with the target's fields.
 
-    With ``keep``, the payload holds just the members whose ``name`` meets that condition.
+    With ``keep``, the payload holds just the members whose ``name`` meets that condition. It may
+    use ``IS_WANTED``: whether that names a field of the target which meets the condition
+    ``wanted``.
     """
-    return with_fields(payloads.with_payload(targeted(letters, catalog), keep), catalog)
+    return payloads.with_payload(with_fields(targeted(letters, catalog), catalog, wanted), keep)
 
 
 def addressed_to(letters: DataFrame, catalog: Catalog, table_id: str) -> DataFrame:
@@ -91,19 +95,9 @@ def keyed(letters: DataFrame, catalog: Catalog) -> DataFrame:
     return with_key.where("isnotnull(event_id)")
 
 
-def names_field(catalog: Catalog, condition: Callable[[Field], bool] = bool) -> Sql:
-    """Whether ``name`` is a field of the letter's target, and one that meets the condition."""
-    names = {
-        table_id: [field.name for field in target.fields if condition(field)]
-        for table_id, target in catalog.targets.items()
-    }
-    return f"array_contains({constant(names, 'map<string,array<string>>')}[target_table], name)"
-
-
 def resolution(letters: DataFrame, catalog: Catalog) -> DataFrame:
     """For each letter, how its target was found, or why none was."""
-    resolved = pin(spread(letters), resolved_name=full_name("table_name", catalog.settings))
-    return with_target(resolved, catalog).selectExpr(
+    return with_target(spread(letters), catalog).selectExpr(
         "dlq_id",
         "resolved_name",
         "target_table",

@@ -54,13 +54,30 @@ def can_store(value: Sql, catalog: Catalog) -> Sql:
     return f"forall({faults_among(cells.nodes_of(value, catalog))}, fault -> fault.null_list)"
 
 
-def bad_fields(catalog: Catalog, suspects: Sql | None = None) -> Sql:
-    """The names of the fields that keep a payload from being stored.
+def bad_fields(catalog: Catalog) -> Sql:
+    """The names of the fields that keep a payload from being stored."""
+    unusable = f"NOT {can_store(cells.HELD, catalog)}"
+    return f"{cells.fields_where(unusable, cells.unsettled(catalog))}.name"
+
 
-    ``suspects`` are the unsettled fields, if the caller knows them already.
+def refusal(catalog: Catalog, suspects: Sql) -> Sql:
+    """The first ``bad_field`` of a payload, and the ``message`` that a target refuses it with.
+
+    Null if it has no bad field and the target has its merge key.
     """
-    unusable = f"NOT {can_store(cells.HELD, catalog)}"
-    return f"{cells.fields_where(unusable, suspects or cells.unsettled(catalog))}.name"
+    message = f"""CASE
+        WHEN field.required AND {is_missing("value")}
+            THEN {template("Missing required field: {field.name}")}
+        WHEN {json_values.is_list("value")} AND NOT field.repeated
+            THEN {template("Array specified for non-repeated field: {field.name}")}
+        WHEN NOT ({cells.IS_SCALAR}) THEN {template("Type mismatch: {field.name}")}
+        WHEN {json_values.is_record("value")}
+            THEN {template("This field: {field.name} is not a record")}
+        ELSE 'Cannot convert value (bad value): ' || {json_values.text_of("value")} END"""
+    unusable = cells.fields_where(f"NOT {can_store(cells.HELD, catalog)}", suspects)
+    refusals = cells.each_cell(struct(bad_field="field.name", message=message), unusable)
+    keyless = struct(bad_field="merge_key", message=template("Type mismatch: {merge_key}"))
+    return f"coalesce(get({refusals}, 0), IF({has_stored_key()}, NULL, {keyless}))"
 
 
 def has_stored_key() -> Sql:
@@ -68,9 +85,9 @@ def has_stored_key() -> Sql:
     return f"NOT {is_missing(_stored_value('merge_key'))}"
 
 
-def is_storable(catalog: Catalog, suspects: Sql | None = None) -> Sql:
+def is_storable(catalog: Catalog) -> Sql:
     """Whether a payload can be merged into its target just as it is."""
-    return f"{has_stored_key()} AND size({bad_fields(catalog, suspects)}) = 0"
+    return f"{has_stored_key()} AND size({bad_fields(catalog)}) = 0"
 
 
 def storable(letters: DataFrame, catalog: Catalog) -> DataFrame:

@@ -1,6 +1,13 @@
-"""Jobs that do one part of a replay, for when just that part is needed."""
+"""Jobs that do one part of a replay, for when just that part is needed.
 
-from collections.abc import Collection
+A job picks its own letters first and only then applies the limit of a run, so repeating it drains
+them however many others are due. Like a whole run, it journals what it took before it writes.
+"""
+
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,65 +21,108 @@ from lettermend.operators import (
     merge,
     payloads,
     pending,
+    release,
     routing,
     side_tables,
     targets,
     validation,
 )
-from lettermend.operators.decisions import verdict, with_verdict
+from lettermend.operators.decisions import decided, verdict, with_verdict
 from lettermend.operators.frames import pin, spread
 from lettermend.operators.ordering import FAILURE_ORDER, FAILURE_PLACE
 from lettermend.operators.queue import Queue
 from lettermend.operators.repair import chain, hygiene, scalars
 from lettermend.operators.repair.rule import apply_rules
 from lettermend.plans.decide import undeliverable_verdict
-from lettermend.sources.scratch import materialize, staged
+from lettermend.settings import Settings
+from lettermend.sources.catalog import Catalog
 from lettermend.sources.tables import Table
 from lettermend.sources.warehouse import Warehouse
 
+# What letters carry about their target while they are judged. No journal needs it.
+_SCHEMA_COLUMNS = ("fields", "scopes", "suspects", "wanted_names")
 
-class _Chore:
-    """The reads and writes of one job.
 
-    A job is identified by its name and its time, so running it again with the same ``as_of``
-    finishes whatever writes are missing and repeats none.
-    """
+@dataclass(frozen=True)
+class Chore:
+    """The reads and writes of one job, all under one write id."""
+
+    warehouse: Warehouse
+    queue: Queue
+    journal: Table
+    write_id: str
+
+    @property
+    def settings(self) -> Settings:
+        """The settings that the job began with."""
+        return self.warehouse.settings
+
+    def due(self, unstamped: bool = False) -> DataFrame:
+        """The due letters. A job that leaves letters ``unstamped`` skips those it took before."""
+        letters = self.queue.due()
+        if unstamped and self.journal.exists():
+            return letters.join(self.journal.read().select("dlq_id"), "dlq_id", "left_anti")
+        return letters
+
+    def take(self, letters: DataFrame) -> DataFrame:
+        """The oldest of the job's own letters, as many as a run takes. A restart gets the same."""
+        return self.record(lambda: self.queue.limited(letters.drop(*_SCHEMA_COLUMNS)))
 
-    def __init__(self, name: str, warehouse: Warehouse):
-        self.warehouse = warehouse.at_fixed_time()
-        self.settings = self.warehouse.settings
-        self.queue = Queue(self.warehouse.queue, self.settings)
-        self.write_id = f"{name}-{self.settings.queue_table}-{self.settings.now:%Y%m%dT%H%M%S%f}"
+    def record(self, decide: Callable[[], DataFrame]) -> DataFrame:
+        """The rows that the job acts on, which are decided only once."""
+        commit = self.journal.commit_of(self.write_id)
+        note = {"settings": self.settings.as_mapping()}
+        return self.journal.added_by(commit or self.journal.append(decide(), self.write_id, note))
 
-    def routed(self) -> DataFrame:
-        return routing.route(spread(self.queue.fetch()), self.warehouse.terms, self.settings)
+    def routed(self, unstamped: bool = False) -> DataFrame:
+        """The due letters with their guard's route and verdict."""
+        return routing.route(spread(self.due(unstamped)), self.warehouse.terms, self.settings)
 
     def unguarded(self, letters: DataFrame) -> DataFrame:
+        """The letters that no guard takes."""
         guarded = routing.with_guard(letters, self.warehouse.terms, self.settings)
         return guarded.where("isnull(guard)")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, and return them as stored."""
         return table.added_by(table.append(rows, self.write_id))
 
     def archive(self, outcomes: DataFrame) -> DataFrame:
+        """Archive the discards among the outcomes."""
         rows = side_tables.archive_rows(outcomes, self.settings)
         return self.append(self.warehouse.archive, rows)
 
     def merge(
-        self, table_id: str, rows: DataFrame, whole_rows: bool, columns: Collection[str] = ()
+        self, table_id: str, rows: DataFrame, whole: bool, columns: Collection[str] | None = None
     ) -> None:
+        """Merge storable letters into a target, as whole rows or as patches."""
         table, target = self.warehouse.target(table_id), self.warehouse.catalog.targets[table_id]
-        marked = rows.withColumn("whole_row", F.lit(whole_rows))
-        merge.merge_into(table, target, marked, self.write_id, columns)
+        changes = merge.changes_by_key(
+            rows.withColumn("whole_row", F.lit(whole)), target, not whole
+        )
+        merge.merge_into(table, target, changes, self.write_id, columns if whole else ())
 
     def stamp(self, verdicts: DataFrame) -> None:
+        """Record verdicts on the queue."""
         self.queue.stamp(verdicts, self.write_id)
 
 
+@contextmanager
+def started(name: str, warehouse: Warehouse) -> Iterator[Chore]:
+    """Start the named job, or carry on under its own settings if it stopped early the last time."""
+    journal = warehouse.table(f"{warehouse.settings.queue_table}_{name}")
+    last, write_id = journal.latest(), f"{name}-{uuid4().hex}"
+    if last.note:
+        warehouse, write_id = warehouse.using(Settings.load(last.note["settings"])), last.write_id
+    warehouse = warehouse.at_fixed_time()
+    yield Chore(warehouse, Queue(warehouse.queue, warehouse.settings), journal, write_id)
+    journal.mark(note=None)
+
+
 def archive_guarded(warehouse: Warehouse) -> None:
-    """Add the poison pills and policy-routed letters to the review archive."""
-    chore = _Chore("archive-guarded", warehouse)
-    chore.archive(chore.routed())
+    """Add the poison pills and policy-routed letters to the review archive, each of them once."""
+    with started("archive-guarded", warehouse) as chore:
+        chore.archive(chore.take(chore.routed(unstamped=True).where(decided(decisions.DISCARD))))
 
 
 def discard_undeliverable(warehouse: Warehouse) -> DataFrame:
@@ -81,71 +131,89 @@ def discard_undeliverable(warehouse: Warehouse) -> DataFrame:
     Transport failures without a payload are left for a full run to decode. Returns the verdicts
     together with the archived rows.
     """
-    chore = _Chore("discard-undeliverable", warehouse)
-    checked = pin(
-        targets.with_target(chore.unguarded(spread(chore.queue.fetch())), warehouse.catalog),
-        has_payload=json_values.is_json_object("original_message"),
-    )
-    discards = materialize(
-        with_verdict(checked, undeliverable_verdict("has_payload", chore.settings))
-        .where("isnotnull(decision) AND (has_payload OR NOT error_class <=> 'transport')")
-        .selectExpr("*", "IF(has_payload, 'no_target', 'unparsed') AS route")
-    )
-    archived = chore.archive(discards)
-    chore.stamp(discards)
+    with started("discard-undeliverable", warehouse) as chore:
+        checked = pin(
+            targets.with_target(chore.unguarded(spread(chore.due())), warehouse.catalog),
+            has_payload=json_values.is_json_object("original_message"),
+        )
+        discards = chore.take(
+            with_verdict(checked, undeliverable_verdict("has_payload", chore.settings))
+            .where("isnotnull(decision) AND (has_payload OR NOT error_class <=> 'transport')")
+            .selectExpr("*", "IF(has_payload, 'no_target', 'unparsed') AS route")
+        )
+        archived = chore.archive(discards)
+        chore.stamp(discards)
     return discards.select("dlq_id", *decisions.VERDICT_COLUMNS).join(archived, "dlq_id")
 
 
 def requeue(warehouse: Warehouse) -> DataFrame:
     """Put the letters that failed for a passing reason in the outbox. Returns their messages."""
-    chore = _Chore("requeue", warehouse)
-    requeued = chore.routed().where("route = 'requeue'")
-    messages = chore.append(warehouse.outbox, side_tables.outbox_rows(requeued, chore.settings))
-    chore.stamp(requeued)
+    with started("requeue", warehouse) as chore:
+        requeued = chore.take(chore.routed().where("route = 'requeue'"))
+        messages = chore.append(warehouse.outbox, side_tables.outbox_rows(requeued, chore.settings))
+        chore.stamp(requeued)
     return messages
 
 
 def park_changes(warehouse: Warehouse) -> None:
     """Move conflicting and out-of-order change events to the pending table."""
-    chore = _Chore("park-changes", warehouse)
-    changes = chore.routed().where("route = 'cdc'")
-    opened = pin(changes, payload=json_values.members("original_message"))
-    pending.park(warehouse.pending, opened, chore.settings, chore.write_id, chore.queue.has_ids)
-    chore.stamp(changes)
+    with started("park-changes", warehouse) as chore:
+        changes = chore.take(chore.routed().where("route = 'cdc'"))
+        opened = pin(changes, payload=json_values.members("original_message"))
+        pending.park(warehouse.pending, opened, chore.settings, chore.write_id, chore.queue.has_ids)
+        chore.stamp(changes)
+
+
+def apply_changes(warehouse: Warehouse) -> None:
+    """Apply the parked changes whose turn it is, and record on all ready ones how they fared."""
+    with started("apply-changes", warehouse) as chore:
+        catalog, settings = chore.warehouse.catalog, chore.settings
+        stored_keys = warehouse.stored_keys(catalog.targets)
+        turns = chore.record(lambda: release.turns(warehouse.pending.scan(), catalog, stored_keys))
+        applied = turns.where(f"resolution = {lit(release.APPLIED)}")
+        for (table_id,) in applied.select("target_table").distinct().collect():
+            own = applied.where(f"target_table = {lit(table_id)}")
+            release.apply(
+                warehouse.target(table_id), catalog.targets[table_id], own, chore.write_id
+            )
+        release.settle(warehouse.pending, turns, settings, chore.write_id)
 
 
 def log_sanitized(warehouse: Warehouse) -> None:
-    """Log every due payload before and after the one repair that needs no target: cleaning."""
-    chore = _Chore("log-sanitized", warehouse)
-    parsed = payloads.with_payload_json(spread(chore.queue.fetch()))
-    logged = with_verdict(
-        parsed.withColumnRenamed("payload_json", "original_json"),
-        verdict(decisions.FIX_ONLY, lit(hygiene.SANITIZED_NOTE)),
-    )
-    cleaned = json_values.without_stray_characters("original_json")
-    chore.append(warehouse.fix_log, side_tables.fix_log_rows(logged, cleaned))
+    """Log each due payload once, before and after the one repair that needs no target: cleaning."""
+    with started("log-sanitized", warehouse) as chore:
+        parsed = chore.take(payloads.with_payload_json(spread(chore.due(unstamped=True))))
+        logged = with_verdict(
+            parsed.withColumnRenamed("payload_json", "original_json"),
+            verdict(decisions.FIX_ONLY, lit(hygiene.SANITIZED_NOTE)),
+        )
+        cleaned = json_values.without_stray_characters("original_json")
+        chore.append(warehouse.fix_log, side_tables.fix_log_rows(logged, cleaned))
 
 
 def stamp_from_attempts(warehouse: Warehouse) -> None:
-    """Bring the open letters up to date with their latest write attempt."""
+    """Stamp the open letters by their latest write attempt, once for each ``as_of``."""
+    settings = warehouse.at_fixed_time().settings
     verdicts = attempts.latest_verdicts(warehouse.attempts.scan(), warehouse.letters())
-    _Chore("stamp-from-attempts", warehouse).stamp(verdicts)
+    Queue(warehouse.queue, settings).stamp(verdicts, f"attempts-{settings.now:%Y%m%dT%H%M%S%f}")
 
 
 def merge_storable(warehouse: Warehouse, table_id: str, whole_rows: bool) -> None:
-    """Merge a target's due letters that need no repair, as whole rows or as patches."""
-    chore = _Chore("merge-rows" if whole_rows else "merge-patches", warehouse)
-    letters = targets.addressed_to(chore.queue.fetch(), warehouse.catalog, table_id)
-    chore.merge(table_id, validation.storable(letters, warehouse.catalog), whole_rows)
+    """Merge, once, a target's due letters that need no repair, as whole rows or as patches."""
+    with started(f"merge-{'rows' if whole_rows else 'patches'}-{table_id}", warehouse) as chore:
+        letters = targets.addressed_to(chore.due(unstamped=True), warehouse.catalog, table_id)
+        storable = validation.storable(letters, warehouse.catalog)
+        chore.merge(table_id, chore.take(storable.select("payload", *FAILURE_ORDER)), whole_rows)
 
 
 def merge_after_outage(warehouse: Warehouse, table_id: str) -> None:
     """Merge and stamp a target's undamaged letters that only failed because of an outage."""
-    chore, catalog = _Chore(f"merge-after-outage-{table_id}", warehouse), warehouse.catalog
-    stranded = chore.unguarded(chore.queue.fetch()).where("operational")
-    storable = validation.storable(targets.addressed_to(stranded, catalog, table_id), catalog)
-    with staged(storable.select("payload", *FAILURE_ORDER)) as rows:
-        chore.merge(table_id, rows, whole_rows=False)
+    catalog = warehouse.catalog
+    with started(f"merge-after-outage-{table_id}", warehouse) as chore:
+        stranded = chore.unguarded(chore.due()).where("operational")
+        storable = validation.storable(targets.addressed_to(stranded, catalog, table_id), catalog)
+        rows = chore.take(storable.select("payload", *FAILURE_ORDER))
+        chore.merge(table_id, rows, whole=False)
         chore.stamp(with_verdict(rows, verdict(decisions.REPLAY, lit(decisions.DIRECT_MERGE_FIX))))
 
 
@@ -154,21 +222,22 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
 
     Returns each letter's ``key``, ``outcome`` and ``bad_fields``.
     """
-    chore, catalog = _Chore(f"merge-or-quarantine-{table_id}", warehouse), warehouse.catalog
-    letters = targets.addressed_to(chore.queue.fetch(), catalog, table_id)
-    bad_fields = f"sort_array({validation.bad_fields(catalog)})"
-    checked = materialize(
-        pin(letters, key=merge.KEY, bad_fields=bad_fields).selectExpr(
-            "key",
-            "bad_fields",
-            "payload",
-            f"size(bad_fields) = 0 AND {validation.has_stored_key()} AS storable",
-            *FAILURE_ORDER,
+    catalog = warehouse.catalog
+    with started(f"merge-or-quarantine-{table_id}", warehouse) as chore:
+        letters = targets.addressed_to(chore.due(unstamped=True), catalog, table_id)
+        bad_fields = f"sort_array({validation.bad_fields(catalog)})"
+        checked = chore.take(
+            pin(letters, key=merge.KEY, bad_fields=bad_fields).selectExpr(
+                "key",
+                "bad_fields",
+                "payload",
+                f"size(bad_fields) = 0 AND {validation.has_stored_key()} AS storable",
+                *FAILURE_ORDER,
+            )
         )
-    )
-    storable = checked.where("storable")
-    chore.merge(table_id, storable, whole_rows=True)
-    chore.stamp(with_verdict(storable, verdict(decisions.REPLAY, "''")))
+        storable = checked.where("storable")
+        chore.merge(table_id, storable, whole=True)
+        chore.stamp(with_verdict(storable, verdict(decisions.REPLAY, "''")))
 
     winners = storable.groupBy("key").agg(F.expr(f"max({FAILURE_PLACE}).dlq_id AS winner"))
     return checked.join(winners.select("winner"), F.expr("dlq_id = winner"), "left").selectExpr(
@@ -181,17 +250,26 @@ def merge_with_quarantine(warehouse: Warehouse, table_id: str) -> DataFrame:
 
 
 def replay_conversion_failures(
-    warehouse: Warehouse, table_id: str, columns: Collection[str] = ()
+    warehouse: Warehouse, table_id: str, columns: Collection[str] | None = None
 ) -> None:
     """Replay a target's type-conversion failures with no repair but coercing their strings.
 
     Letters with unknown fields, or that still cannot be stored, are archived instead.
     ``columns`` fixes the columns that the last accepted letter of a key sets.
     """
-    chore, catalog = _Chore(f"replay-conversions-{table_id}", warehouse), warehouse.catalog
-    has_retries_left = f"{hints.RETRIES} < {chore.settings.max_retries}"
-    failures = chore.queue.fetch().where(hints.error_is(*scalars.CONVERSION_ERRORS))
-    letters = targets.addressed_to(failures.where(has_retries_left), catalog, table_id)
+    with started(f"replay-conversions-{table_id}", warehouse) as chore:
+        has_retries_left = f"{hints.RETRIES} < {chore.settings.max_retries}"
+        failures = chore.due(unstamped=True).where(hints.error_is(*scalars.CONVERSION_ERRORS))
+        letters = targets.addressed_to(
+            failures.where(has_retries_left), warehouse.catalog, table_id
+        )
+        outcomes = chore.take(_judged_after_coercion(letters, warehouse.catalog))
+        chore.archive(outcomes)
+        accepted = outcomes.where(decided(decisions.FIX_AND_REPLAY))
+        chore.merge(table_id, accepted, whole=True, columns=columns)
+
+
+def _judged_after_coercion(letters: DataFrame, catalog: Catalog) -> DataFrame:
     coerced = pin(
         apply_rules(chain.with_suspects(letters, catalog), [scalars.COERCE_OR_NULL_STRINGS]),
         unknown=hygiene.UNKNOWN_NAMES,
@@ -204,8 +282,4 @@ def replay_conversion_failures(
         WHEN size(errors) > 0
             THEN {verdict(decisions.DISCARD, notes, validation.reason_from("errors"))}
         ELSE {verdict(decisions.FIX_AND_REPLAY, notes)} END"""
-    judged = with_verdict(coerced, judgement).withColumn("route", F.lit("repair"))
-    with staged(judged.drop("fields", "suspects")) as outcomes:
-        chore.archive(outcomes)
-        accepted = outcomes.where(decisions.decided(decisions.FIX_AND_REPLAY))
-        chore.merge(table_id, accepted, whole_rows=True, columns=columns)
+    return with_verdict(coerced, judgement).withColumn("route", F.lit("repair"))

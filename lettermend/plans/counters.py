@@ -21,7 +21,7 @@ COUNTERS = {
     "discarded_routed_to_manual": decided(decisions.DISCARD),
     "manual_intervention_routed": decided(decisions.DISCARD),
     "cdc_pending_routed": decided(decisions.PARKED),
-    "merge_failed": "merge_failed",
+    "merge_failed": "isnotnull(merge_error) OR direct_merge <> 'stored'",
     "failed": decided(decisions.RETRY_PENDING),
 }
 

@@ -1,4 +1,4 @@
-"""Deciding every letter's outcome in one pass, without a shuffle and without writing anything."""
+"""Deciding every letter's outcome, without grouping letters and without writing anything."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,7 @@ from lettermend.functions.sql import Sql, lit, template
 from lettermend.operators import decisions, recovery, routing, targets, validation
 from lettermend.operators.decisions import verdict
 from lettermend.operators.frames import pin, spread
-from lettermend.operators.payloads import PARSE_ERROR
+from lettermend.operators.payloads import EVENT_ID, PARSE_ERROR, key_of
 from lettermend.operators.repair import chain
 from lettermend.settings import Settings
 from lettermend.sources.catalog import Catalog
@@ -32,22 +32,30 @@ _IS_DELIVERABLE = "isnull(guard) AND isnotnull(payload) AND isnotnull(target_tab
 def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str) -> DataFrame:
     """One outcome for each letter, with any ``extra`` columns of the letter passed along.
 
-    An outcome has the letter's ``route`` and ``target_table``; the ``decision``, ``fix_applied``
-    and ``discard_reason`` to stamp on it; its final ``payload``; ``original_json``, the payload
-    before repair if it was repaired; and ``merge_failed``, if a direct merge was not possible.
+    An outcome has the letter's ``route``, ``target_table`` and ``sent_id``, its event id as sent;
+    the ``decision``, ``fix_applied`` and ``discard_reason`` to stamp on it; its final ``payload``;
+    and ``original_json``, the payload before repair if it was repaired.
+
+    If only an outage had stopped the letter, ``direct_merge`` tells whether it is ``stored`` as it
+    is, ``keyless`` or ``refused``. Repair then takes its hints from that ``refusal``, since the
+    outage's message has none. ``merge_error`` is null until a write fails.
     """
     settings = catalog.settings
-    guarded = routing.with_guard(spread(letters).select(*_CARRIED, *extra), terms, settings)
+    unpacked = spread(recovery.unpack(letters.select(*_CARRIED, *extra), terms), like=letters)
+    guarded = routing.with_guard(unpacked, terms, settings)
     opened = _opened(targets.with_target(guarded, catalog), settings)
     screened = chain.with_suspects(targets.with_fields(opened, catalog), catalog, _IS_DELIVERABLE)
-    tried = pin(screened, direct_merge=_direct_merge(catalog)).selectExpr(
-        "*",
+    tried = _tried_directly(screened, catalog).selectExpr(
+        "* EXCEPT (error_message)",
         f"{_IS_DELIVERABLE} AND coalesce(direct_merge, 'refused') = 'refused' AS repairing",
         "payload AS original_payload",
+        "error_message AS first_error_message",
+        "coalesce(refusal.message, error_message) AS error_message",
     )
     errors = "array()::array<string>" if settings.fix_only else chain.remaining_errors(catalog)
     checked = pin(
         chain.repair(tried, catalog, where="repairing"),
+        error_message="first_error_message",
         review_notes=chain.REVIEW_NOTES,
         errors=f"IF(repairing AND size({chain.REVIEW_NOTES}) = 0, {errors}, NULL)",
     )
@@ -57,10 +65,13 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str)
         *extra,
         f"{_route(settings)} AS route",
         "target_table",
+        f"IF(intact, {key_of(f'original_payload[{lit(EVENT_ID)}]')}, NULL) AS sent_id",
         "verdict.*",
-        "payload",
+        f"IF({_NEEDS_PAYLOAD}, payload, NULL) AS payload",
         f"IF(repairing, {original_json}, NULL) AS original_json",
-        "coalesce(direct_merge <> 'stored', false) AS merge_failed",
+        "direct_merge",
+        "refusal",
+        "string(NULL) AS merge_error",
     )
 
 
@@ -75,17 +86,21 @@ def undeliverable_verdict(has_payload: Sql, settings: Settings) -> Sql:
 
 def _opened(letters: DataFrame, settings: Settings) -> DataFrame:
     """Add ``payload``, recovered if need be, and ``intact``: whether it was readable as sent."""
-    as_sent = f"IF({_NEEDS_PAYLOAD}, {json_values.members('original_message')}, NULL)"
-    parsed = pin(letters, payload=as_sent).selectExpr("*", "isnotnull(payload) AS intact")
-    return recovery.recover(parsed, _NEEDS_PAYLOAD, settings.json_repair)
+    parsed = pin(letters, payload=json_values.members("original_message"))
+    checked = parsed.selectExpr("*", "isnotnull(payload) AS intact")
+    return recovery.recover(checked, _NEEDS_PAYLOAD, settings.json_repair)
 
 
-def _direct_merge(catalog: Catalog) -> Sql:
-    """How a merge without repair fares, for letters that only failed because of an outage."""
-    return f"""IF({lit(not catalog.settings.fix_only)} AND operational AND {_IS_DELIVERABLE}, CASE
-        WHEN {json_values.is_missing("payload[merge_key]")} THEN 'keyless'
-        WHEN {validation.is_storable(catalog, "suspects")} THEN 'stored'
-        ELSE 'refused' END, NULL)"""
+def _tried_directly(letters: DataFrame, catalog: Catalog) -> DataFrame:
+    """Add ``direct_merge`` and ``refusal``: how a merge without repair fares after an outage."""
+    stranded = f"{lit(not catalog.settings.fix_only)} AND operational AND {_IS_DELIVERABLE}"
+    keyless = json_values.is_missing("payload[merge_key]")
+    refusal = f"IF({stranded} AND NOT {keyless}, {validation.refusal(catalog, 'suspects')}, NULL)"
+    return pin(letters, refusal=refusal).selectExpr(
+        "*",
+        f"""CASE WHEN NOT ({stranded}) THEN NULL WHEN {keyless} THEN 'keyless'
+            WHEN isnull(refusal) THEN 'stored' ELSE 'refused' END AS direct_merge""",
+    )
 
 
 def _route(settings: Settings) -> Sql:
@@ -100,10 +115,11 @@ def _route(settings: Settings) -> Sql:
 
 def _verdict(settings: Settings) -> Sql:
     unrecoverable = routing.MANUAL_PREFIX + "unrecoverable_transport_error"
+    why = f"IF(inflated.too_large, 'inflated_content_too_large', {PARSE_ERROR})"
     lost_in_transport = verdict(
         decisions.DISCARD,
         lit(f"{unrecoverable}_route"),
-        template(unrecoverable + ":{error_type}:{why}", why=PARSE_ERROR),
+        template(unrecoverable + ":{error_type}:{why}", why=why),
     )
     keyless = verdict(
         decisions.RETRY_PENDING,

@@ -9,28 +9,35 @@ and carry the run's id, so they agree with each other and none happens twice:
 4. publish the counters, which marks the run as finished.
 
 A job that finds an unfinished run completes it instead of starting another.
+
+A target or an outbox that refuses its write does not stop the run. The failure is logged in
+``write_attempts``, just the letters of that write are deferred or requeued, and the rest finish.
 """
 
 import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from threading import Lock
+from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lettermend.functions.sql import lit
-from lettermend.operators import decisions, fanout, merge, payloads, pending, side_tables, targets
+from lettermend.functions.sql import Sql, lit
+from lettermend.operators import attempts, decisions, fanout, merge, pending, side_tables, targets
 from lettermend.operators.decisions import decided
 from lettermend.operators.queue import Queue
 from lettermend.plans.counters import COUNTERS, count_outcomes, publish
 from lettermend.plans.decide import decide
 from lettermend.settings import SET_BASED, Settings
 from lettermend.sources.catalog import Catalog
-from lettermend.sources.tables import Table
+from lettermend.sources.tables import Table, WriteError
 from lettermend.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,6 +46,8 @@ IS_MERGED = decided(decisions.REPLAY, decisions.FIX_AND_REPLAY)
 
 # How many tables are written at the same time.
 _PARALLEL_WRITES = 8
+# Several of them may fail at once, but their log takes one writer at a time.
+_ATTEMPT_LOG_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -55,46 +64,116 @@ class Run:
         """The run's counters by name."""
         return {name: sum(row[name] for row in self._counts_by_target) for name in COUNTERS}
 
-    def deliver(self, rows: DataFrame | None = None) -> None:
-        """Write the targets and side tables. ``rows`` overrides which rows are merged."""
-        writes = [*self._merges(rows), *self._side_writes()]
-        in_this_session = inheritable_thread_target(self.warehouse.spark)
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            for started in [pool.submit(in_this_session(write)) for write in writes]:
-                started.result()
+    def deliver(self) -> "Run":
+        """Write the targets and side tables, and return the run as it stands after any failures."""
+        warehouse, outcomes, table_ids = self.warehouse, self.outcomes, self.merged_targets
+        merges = [
+            partial(self._attempt, "merge", one, attempts.is_merged_into(one), self._merge)
+            for one in table_ids
+        ]
+        for table_id, error in zip(table_ids, self._in_parallel(*merges, *self._first_writes())):
+            if error:
+                outcomes = attempts.after_failed_merge(
+                    outcomes, table_id, error, warehouse.terms, warehouse.settings
+                )
+        run = self if outcomes is self.outcomes else replace(self, outcomes=outcomes)
+        outbox, requeued = warehouse.settings.outbox_table, decided(decisions.REQUEUED)
+        requeue = partial(run._attempt, "publish", outbox, requeued, lambda _: run._requeue())
+        error, _ = self._in_parallel(requeue, run._archive)
+        return replace(run, outcomes=attempts.after_failed_publish(outcomes)) if error else run
+
+    def deliver_or_fail(self, merge_target: Callable[[str], None]) -> None:
+        """Write the side tables, and each target with the given function. Any failure is raised."""
+        merges = [partial(merge_target, table_id) for table_id in self.merged_targets]
+        self._in_parallel(*merges, *self._first_writes(), self._requeue, self._archive)
 
     def publish_counters(self) -> None:
         """Report the counters to monitoring."""
         publish(self.warehouse, self.run_id, self.counters)
         log.info("%s finished: %s", self.run_id, self.counters)
 
+    @property
+    def merged_targets(self) -> list[str]:
+        """The targets that the run writes to."""
+        addressed = (row.target_table for row in self._counts_by_target if row.merges)
+        return [one for one in addressed if self.warehouse.catalog.targets[one].key_field]
+
+    def rows_for(self, table_id: str) -> DataFrame:
+        """The rows to merge into one target."""
+        own = self.outcomes.where(f"target_table = {lit(table_id)}")
+        return rows_to_merge(own, self.warehouse.catalog)
+
     @cached_property
     def _counts_by_target(self) -> list[Row]:
-        return count_outcomes(self.outcomes, "target_table").collect()
-
-    def _merges(self, rows: DataFrame | None) -> Iterator[Callable[[], object]]:
-        catalog = self.warehouse.catalog
-        rows = rows_to_merge(self.outcomes, catalog) if rows is None else rows
-        for counts in self._counts_by_target:
-            if counts.target_table and counts.replayed + counts.fixed_and_replayed:
-                target = catalog.targets[counts.target_table]
-                own_rows = rows.where(f"target_table = {lit(target.table_id)}")
-                table = self.warehouse.target(target.table_id)
-                yield partial(merge.merge_into, table, target, own_rows, self.run_id)
-
-    def _side_writes(self) -> Iterator[Callable[[], object]]:
+        marked = self.outcomes.selectExpr("*", f"{IS_MERGED} OR direct_merge <=> 'refused' merges")
+        return count_outcomes(marked, "target_table", "merges").collect()
+
+    def _in_parallel(self, *writes: Callable[[], Any]) -> list[Any]:
+        in_this_session = inheritable_thread_target(self.warehouse.spark)
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            return [one.result() for one in [pool.submit(in_this_session(x)) for x in writes]]
+
+    def _attempt(self, kind: str, table: str, affected: Sql, write: Callable[[str], None]) -> str:
+        """Make a write that may be refused, and return its error, or "" if there was none.
+
+        A failure is recorded before anything follows from it, so a restarted run keeps to it.
+        """
+        log_table, failure_id = self.warehouse.attempts, f"{self.run_id}-{table}"
+        if recorded := log_table.commit_of(failure_id):
+            return recorded.note["error"]
+        try:
+            write(table)
+        except (WriteError, PySparkException, Py4JJavaError) as failure:
+            log.exception("%s could not write to %s", self.run_id, table)
+            error, now = _error_text(failure), self.warehouse.settings.now
+            rows = attempts.failure_rows(
+                self.outcomes.where(affected), kind, error, self.run_id, now
+            )
+            with _ATTEMPT_LOG_LOCK:
+                log_table.append(rows, failure_id, note={"error": error})
+            return error
+        return ""
+
+    def _merge(self, table_id: str) -> None:
+        warehouse, rows = self.warehouse, self.rows_for(table_id)
+        target = warehouse.catalog.targets[table_id]
+        direct = any(x.replayed for x in self._counts_by_target if x.merges and x[0] == table_id)
+        changes = merge.changes_by_key(
+            rows, target, direct or warehouse.settings.merge_mode != SET_BASED
+        )
+        columns = merge.held_columns(rows, target)
+        merge.merge_into(warehouse.target(table_id), target, changes, self.run_id, columns)
+
+    def _first_writes(self) -> Iterator[Callable[[], object]]:
+        """The writes to side tables that no failed merge can change."""
         warehouse, outcomes, counters = self.warehouse, self.outcomes, self.counters
         settings, run_id = warehouse.settings, self.run_id
         if counters["cdc_pending_routed"]:
             yield partial(pending.park, warehouse.pending, outcomes, settings, run_id, self.has_ids)
-        if settings.archive_table and counters["discarded"]:
-            discards = side_tables.archive_rows(outcomes, settings)
-            yield partial(warehouse.archive.append, discards, run_id)
         if settings.fix_log_table and counters["fetched"]:
             yield partial(warehouse.fix_log.append, side_tables.fix_log_rows(outcomes), run_id)
-        if settings.retry_topic and counters["replayed"]:
-            messages = side_tables.outbox_rows(outcomes, settings)
-            yield partial(warehouse.outbox.append, messages, run_id)
+
+    def _archive(self) -> None:
+        settings = self.warehouse.settings
+        if settings.archive_table and self.counters["discarded"]:
+            discards = side_tables.archive_rows(self.outcomes, settings)
+            self.warehouse.archive.append(discards, self.run_id)
+
+    def _requeue(self) -> None:
+        settings = self.warehouse.settings
+        if settings.retry_topic and self.counters["replayed"]:
+            messages = side_tables.outbox_rows(self.outcomes, settings)
+            self.warehouse.outbox.append(messages, self.run_id)
+
+
+def _error_text(failure: Exception) -> str:
+    """What a failed write said, without the stack trace in which any phrase might occur."""
+    if not isinstance(failure, Py4JJavaError):
+        return str(failure).partition("\n")[0] or type(failure).__name__
+    cause = failure.java_exception
+    while cause.getCause():
+        cause = cause.getCause()
+    return cause.toString().partition("\n")[0]
 
 
 def replay(warehouse: Warehouse) -> Run:
@@ -102,8 +181,7 @@ def replay(warehouse: Warehouse) -> Run:
     if warehouse.settings.dry_run:
         letters = Queue(warehouse.queue, warehouse.settings).fetch()
         return Run(warehouse, "dry-run", decide(letters, warehouse.catalog, warehouse.terms))
-    run = unfinished_run(warehouse) or begin_run(warehouse)
-    run.deliver()
+    run = (unfinished_run(warehouse) or begin_run(warehouse)).deliver()
     # A fix-only letter was only looked at, so it stays due.
     verdicts = run.outcomes.where(f"NOT {decided(decisions.FIX_ONLY)}")
     Queue(run.warehouse.queue, run.warehouse.settings).stamp(verdicts, run.run_id)
@@ -164,7 +242,7 @@ def summarize(outcomes: DataFrame) -> DataFrame:
     """For each route and target: its letters, their event ids, and how many would be merged."""
     return outcomes.groupBy("route", F.expr("coalesce(target_table, '') AS target_table")).agg(
         F.count("*").alias("letters"),
-        F.count_distinct(F.expr(payloads.message_key(payloads.EVENT_ID))).alias("distinct_keys"),
+        F.count_distinct("sent_id").alias("distinct_keys"),
         F.min("failed_timestamp").alias("oldest_failure"),
         F.expr(f"count_if({IS_MERGED}) AS would_merge"),
     )

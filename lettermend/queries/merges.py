@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lettermend.insights import previews
 from lettermend.operators import fanout, merge, targets, validation
+from lettermend.operators.cells import IS_RECORD
 from lettermend.plans import chores
 from lettermend.queries.deployment import (
     EVENT_ID_RULE,
@@ -29,10 +30,8 @@ def validate_nested_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every missing member and misshapen item inside unrepaired records, by path."""
     warehouse = for_reading(spark, sf_dir)
     catalog = warehouse.catalog
-    records = targets.names_field(catalog, lambda field: field.type == "RECORD")
-    return validation.check_records(
-        targets.addressed(warehouse.letters(), catalog, records), catalog
-    )
+    letters = targets.addressed(warehouse.letters(), catalog, targets.IS_WANTED, IS_RECORD)
+    return validation.check_records(letters, catalog)
 
 
 def validate_fanout_children(spark: SparkSession, sf_dir: str) -> DataFrame:

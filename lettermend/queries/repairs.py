@@ -1,7 +1,5 @@
 """What each repair rule does to the queue on its own, and what all of them do together."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lettermend.functions import json_values, temporal
@@ -9,13 +7,12 @@ from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES, TEMPO
 from lettermend.functions.json_values import text_of
 from lettermend.functions.sql import Sql, lit, one_of
 from lettermend.operators import fanout, merge, payloads, targets
-from lettermend.operators.cells import IS_SCALAR
+from lettermend.operators.cells import IS_RECORD, IS_SCALAR
 from lettermend.operators.frames import pin, spread
 from lettermend.operators.payloads import EVENT_ID, PAYLOAD_JSON
 from lettermend.operators.repair import chain, defaults, hygiene, keys, scalars, shapes
 from lettermend.operators.repair.rule import EDITED_PAYLOAD
 from lettermend.queries.deployment import FANOUT_FIELDS, PAYMENTS, for_reading
-from lettermend.sources.catalog import Field
 from lettermend.sources.warehouse import Warehouse
 
 _LISTED_TYPES = ("STRING", "INT64", "BOOL", "TIMESTAMP", "RECORD")
@@ -61,7 +58,7 @@ def flag_unknown_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The letters whose payload has names that the target lacks, with their review note."""
     warehouse = for_reading(spark, sf_dir)
     catalog = warehouse.catalog
-    letters = targets.addressed(warehouse.letters(), catalog, f"NOT {targets.names_field(catalog)}")
+    letters = targets.addressed(warehouse.letters(), catalog, f"NOT {targets.IS_WANTED}")
     return (
         pin(letters, unknown=hygiene.UNKNOWN_NAMES)
         .where("size(unknown) > 0")
@@ -172,7 +169,7 @@ def coerce_dates_and_times(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_type_conversion(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each doubtful value of a conversion failure is coerced, nulled or sent to review."""
     letters = _addressed(
-        for_reading(spark, sf_dir), lambda field: field.type in CHECKED_TYPES, "event_type"
+        for_reading(spark, sf_dir), one_of("field.type", CHECKED_TYPES), "event_type"
     )
     return scalars.REPAIR_CONVERSION.proposals(letters).selectExpr(
         *_CELL_ACTION, "notes[0] AS note"
@@ -188,7 +185,7 @@ def repair_reported_bad_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each timestamp value after spelling it in UTC or replacing it by the failure time."""
-    letters = _addressed(for_reading(spark, sf_dir), lambda field: field.type == "TIMESTAMP")
+    letters = _addressed(for_reading(spark, sf_dir), "field.type = 'TIMESTAMP'")
     return scalars.NORMALIZE_TIMESTAMPS.proposals(letters).selectExpr(
         *_CELL_ACTION, f"{text_of('value')} AS new_value"
     )
@@ -197,7 +194,7 @@ def normalize_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
 def normalize_repeated_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each repeated field as a list of converted items, with the positions that did not convert."""
     letters = _addressed(
-        for_reading(spark, sf_dir), lambda field: field.repeated and field.type in _LISTED_TYPES
+        for_reading(spark, sf_dir), f"field.repeated AND {one_of('field.type', _LISTED_TYPES)}"
     )
     return shapes.NORMALIZE_LISTS.proposals(letters).selectExpr(
         "dlq_id",
@@ -211,7 +208,7 @@ def normalize_repeated_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_record_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record that was sent as a string, parsed if some harmless edit allows it."""
-    letters = _addressed(for_reading(spark, sf_dir), lambda field: field.type == "RECORD")
+    letters = _addressed(for_reading(spark, sf_dir), IS_RECORD)
     return shapes.PARSE_RECORD_STRINGS.proposals(letters).selectExpr(
         *_CELL_ACTION,
         "IF(action = 'parsed', coalesce(get(evidence, 0), 'plain'), NULL) AS method",
@@ -222,7 +219,7 @@ def parse_record_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def null_incomplete_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that lack required members: which, and whether the record is nulled for it."""
     warehouse = for_reading(spark, sf_dir)
-    letters = _addressed(warehouse, lambda field: field.type == "RECORD")
+    letters = _addressed(warehouse, IS_RECORD)
     return (
         shapes.drop_incomplete_records(warehouse.catalog)
         .proposals(letters)
@@ -257,7 +254,10 @@ def reshape_scalar_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fan_out_list_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every unrepaired payload, as one row for each combination of its skus and quantities."""
     return fanout.children(_addressed(for_reading(spark, sf_dir)), FANOUT_FIELDS).selectExpr(
-        "dlq_id", "child_no", f"{merge.KEY} AS event_id", f"{PAYLOAD_JSON} AS payload_json"
+        "dlq_id",
+        "int(child_no) AS child_no",
+        f"{merge.KEY} AS event_id",
+        f"{PAYLOAD_JSON} AS payload_json",
     )
 
 
@@ -265,13 +265,10 @@ def _opened(spark: SparkSession, sf_dir: str, keep: Sql | None = None) -> DataFr
     return payloads.with_payload(spread(for_reading(spark, sf_dir).letters()), keep)
 
 
-def _addressed(
-    warehouse: Warehouse, wanted: Callable[[Field], bool] | None = None, *other_names: str
-) -> DataFrame:
+def _addressed(warehouse: Warehouse, wanted: Sql | None = None, *other_names: str) -> DataFrame:
     """All addressed letters, their payloads cut down to the wanted fields and the other names."""
-    catalog = warehouse.catalog
-    keep = wanted and f"{targets.names_field(catalog, wanted)} OR {one_of('name', other_names)}"
-    return targets.addressed(warehouse.letters(), catalog, keep)
+    keep = wanted and f"{targets.IS_WANTED} OR {one_of('name', other_names)}"
+    return targets.addressed(warehouse.letters(), warehouse.catalog, keep, wanted or "true")
 
 
 def _readings(spark: SparkSession, sf_dir: str, types: tuple[str, ...], *results: Sql) -> DataFrame:

@@ -1,12 +1,13 @@
 """Whole runs of the replay job, in each of its modes."""
 
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lettermend.functions.sql import column, lit
-from lettermend.operators import decisions, fetch
+from lettermend.operators import decisions, fetch, hints
 from lettermend.operators.frames import splittable
 from lettermend.operators.payloads import PAYLOAD_JSON
 from lettermend.plans.counters import count_outcomes
@@ -14,6 +15,8 @@ from lettermend.plans.replay import Run, begin_run, replay, rows_to_merge, summa
 from lettermend.queries import deployment
 from lettermend.queries.deployment import for_reading, for_writing
 from lettermend.settings import PER_MESSAGE
+from lettermend.sources.tables import Table
+from lettermend.sources.warehouse import Warehouse
 
 # The target of a letter whose payload was readable as sent; null on every other route.
 ROUTED_TARGET = "IF(route IN ('direct', 'repair'), target_table, NULL) AS target_table"
@@ -182,7 +185,73 @@ def replay_run_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_outcomes(replay(for_reading(spark, sf_dir, dry_run=True)).outcomes)
 
 
-def _as_stamped(run: Run) -> DataFrame:
+def repair_refused_merges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each outage letter that its target refuses: why, and what repair makes of that error."""
+    outcomes = replay(for_reading(spark, sf_dir, dry_run=True)).outcomes
+    # The error type alone already rules out most letters, before any of them is parsed.
+    refused = outcomes.where(hints.error_is(hints.INSERT_FAILED)).where("isnotnull(refusal)")
+    return refused.selectExpr(
+        "dlq_id",
+        "refusal.bad_field",
+        "refusal.message AS refusal",
+        f"{PAYLOAD_JSON} AS payload_json",
+        "decision",
+    )
+
+
+def successive_runs(warehouses: Iterable[Warehouse]) -> DataFrame:
+    """Replay once on each view of a warehouse; return how each run left each of its letters.
+
+    ``merge_failed`` tells whether the write to the letter's target failed, and ``failure_reason``
+    names the failure, of that write or of the outbox, that changed its decision.
+    """
+    hindered = f"merge_failed OR route = 'requeue' AND {decisions.decided(decisions.RETRY_PENDING)}"
+    reports = (
+        _as_stamped(replay(warehouse), "merge_error").selectExpr(
+            f"{number} AS run_no",
+            "dlq_id",
+            "route",
+            "decision",
+            "retry_count",
+            "isnotnull(merge_error) AS merge_failed",
+            f"IF({hindered}, substring_index(discard_reason, ':', 1), NULL) AS failure_reason",
+        )
+        for number, warehouse in enumerate(warehouses, start=1)
+    )
+    return reduce(DataFrame.union, reports)
+
+
+def partitions_around_run(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
+    """Replay every due letter; return the rows of each partition of the tables before and after.
+
+    The tables are partitioned by a day, and perhaps by ``reprocessed``. A null value shows as "".
+    """
+
+    def sizes(when: str) -> Iterator[DataFrame]:
+        for name, table in tables.items():
+            counted = table.partition_sizes()
+            (day,) = set(counted.columns) - {"reprocessed", "rows"}
+            flag = "reprocessed" if "reprocessed" in counted.columns else "''"
+            yield counted.selectExpr(
+                f"{lit(name)} AS stored_table",
+                f"coalesce({column(day)}, '') AS partition_day",
+                f"coalesce({flag}, '') AS partition_flag",
+                f"{lit(when)} AS moment",
+                "rows",
+            )
+
+    before = list(sizes("rows_before"))
+    replay(warehouse)
+    return (
+        reduce(DataFrame.union, [*before, *sizes("rows_after")])
+        .groupBy("stored_table", "partition_day", "partition_flag")
+        .pivot("moment", ["rows_before", "rows_after"])
+        .sum("rows")
+        .fillna(0)
+    )
+
+
+def _as_stamped(run: Run, *more: str) -> DataFrame:
     """The run's letters as the queue holds them now, with their route and target."""
-    routes = run.outcomes.select("dlq_id", "route", "target_table")
+    routes = run.outcomes.select("dlq_id", "route", "target_table", *more)
     return run.warehouse.letters().join(routes, "dlq_id")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lettermend.operators import attempts, fetch, hints, routing, targets
 from lettermend.operators.decisions import VERDICT_COLUMNS
+from lettermend.operators.frames import splittable
 from lettermend.plans import chores
 from lettermend.queries.deployment import due_letters, for_reading, for_writing
 from lettermend.settings import Settings
@@ -98,6 +99,25 @@ def upsert_pending_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def apply_pending_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Park the due change events and apply those whose turn it is, in version order.
+
+    Returns the state of every pending change, and how many rows its target now holds for its key.
+    """
+    warehouse = for_writing(spark, sf_dir)
+    chores.park_changes(warehouse)
+    chores.apply_changes(warehouse)
+    copies = warehouse.stored_keys(warehouse.catalog.targets).groupBy("target_table", "key").count()
+    states = ("pending_key", "status", "resolution", "retry_count", "max_retry_count")
+    resolved_name = targets.full_name("target_table", warehouse.settings)
+    return (
+        warehouse.pending.scan()
+        .selectExpr(*states, f"{resolved_name} AS target_table", "merge_key_value AS key")
+        .join(splittable(copies), ["target_table", "key"], "left")
+        .selectExpr(*states, "coalesce(count, 0) AS stored_rows")
+    )
+
+
 def append_fix_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log every due payload's cleaning, and return the fix log in its current layout."""
     warehouse = for_writing(spark, sf_dir)

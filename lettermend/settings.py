@@ -33,6 +33,8 @@ class Settings:
     pending_table: str = "pending_changes"
     outbox_table: str = "retry_outbox"
     stored_as: dict[str, str] = field(default_factory=dict)
+    day_partitions: dict[str, str] = field(default_factory=dict)
+    key_buckets: int = 8
 
     # Which letters a run takes
     as_of: datetime | None = None
@@ -72,6 +74,10 @@ class Settings:
             raise SettingsError(f"merge_mode must be {SET_BASED} or {PER_MESSAGE}")
         if {self.merge_key, *self.merge_keys.values()} & set(self.fanout_fields):
             raise SettingsError("a merge key cannot be a fan-out field")
+        if not self.key_buckets:
+            raise SettingsError("key_buckets must be at least 1")
+        if not all(re.fullmatch(r"\w+=.+", entry) for entry in self.day_partitions.values()):
+            raise SettingsError("a day partition must be given as folder_name=time_column")
         if self.as_of is not None and self.as_of.tzinfo is None:
             raise SettingsError("as_of needs a time zone")
 

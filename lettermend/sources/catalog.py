@@ -1,14 +1,15 @@
 """The schemas of the target tables."""
 
+import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lettermend.functions.sql import Sql, constant
 from lettermend.settings import Settings
 from lettermend.sources.settled import settled_pattern
 
@@ -26,8 +27,8 @@ _SPARK_TYPES = {
     "DATETIME": T.TimestampNTZType(),
 }
 
-# A field as expressions see it. `scope` leads to a record's own fields in `Catalog.scopes`, and
-# `shape` to the field's branch of `Catalog.settled_pattern`.
+# A field as expressions see it. `scope` leads to a record's own fields in its target's `scopes`,
+# and `shape` to the field's branch of `Catalog.settled_pattern`.
 FIELD_MEMBERS = {
     "name": "string",
     "type": "string",
@@ -101,61 +102,67 @@ class Target:
 class Catalog:
     """All targets by id, and the settings by which letters name them.
 
-    Expressions look fields up in ``scopes`` instead of being generated for each target, so the
-    number of expressions in a plan does not grow with the number of targets or fields.
+    Each letter is joined with its own target's row of ``as_table``, and expressions visit the
+    fields in that row. So neither a plan nor the work on a letter grows with the number of targets.
     """
 
     def __init__(self, targets: Iterable[Target], settings: Settings):
         self.targets = {target.table_id: target for target in targets}
         self.settings = settings
+        # Targets with equal schemas share one tuple of fields, which is described only once.
+        self._schemas = {id(target.fields): target.fields for target in self.targets.values()}
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row], settings: Settings) -> "Catalog":
+    def from_rows(cls, rows: Iterable[tuple], settings: Settings) -> "Catalog":
         """The catalog described by rows of the ``target_fields`` table."""
-        by_parent = defaultdict(list)
-        for row in sorted(rows, key=lambda row: (row.table_id, row.field_no, row.field_path)):
-            by_parent[row.table_id, row.field_path.rpartition(".")[0]].append(row)
-
-        def fields_under(table_id: str, parent: str) -> tuple[Field, ...]:
-            return tuple(
-                Field(
-                    row.field_path.rpartition(".")[2],
-                    row.field_type,
-                    row.field_mode,
-                    fields_under(table_id, row.field_path) if row.field_type == "RECORD" else (),
-                )
-                for row in by_parent.get((table_id, parent), ())
-            )
-
-        keys = defaultdict(lambda: settings.merge_key, settings.merge_keys)
-        table_ids = dict.fromkeys(table_id for table_id, _ in by_parent)
-        return cls([Target(id_, fields_under(id_, ""), keys[id_]) for id_ in table_ids], settings)
-
-    @property
-    def fields(self) -> list[Field]:
-        """The top-level fields of all targets."""
-        return [field for target in self.targets.values() for field in target.fields]
+        declared = defaultdict(set)
+        for table_id, path, number, field_type, mode in rows:
+            declared[table_id].add((number, path, field_type, mode))
+        fields_of, keys = cache(_fields), settings.merge_keys
+        targets = (
+            Target(table_id, fields_of(frozenset(entries)), keys.get(table_id, settings.merge_key))
+            for table_id, entries in sorted(declared.items())
+        )
+        return cls(targets, settings)
 
     @cached_property
-    def scopes(self) -> Sql:
-        """A constant map from each target's id, and each record's scope, to its fields in order."""
-        described = {
-            scope: fields
-            for target in self.targets.values()
-            for scope, fields in self._describe(target.table_id, target.fields)
-        }
-        return constant(described, f"map<string,array<{FIELD_TYPE}>>")
+    def levels(self) -> int:
+        """How many lists and records lie above the deepest scalar of any target."""
+        return max((field.levels for field in self._top_level()), default=0)
 
     @cached_property
     def settled_pattern(self) -> str:
         """Matches a top-level field's shape followed by a value that is settled for it."""
         return "|".join(shape + pattern for pattern, shape in self._shapes.items())
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row for each ``target_table``: its ``merge_key``, ``fields`` and ``scopes``."""
+        return spark.createDataFrame(self._described).selectExpr(
+            "inline(targets)",
+            f"from_json(fields, 'array<{FIELD_TYPE}>') AS fields",
+            f"from_json(scopes, 'map<string,array<{FIELD_TYPE}>>') AS scopes",
+        )
+
+    @cached_property
+    def _described(self) -> pa.Table:
+        rows = {}
+        for number, fields in self._schemas.items():
+            scopes = dict(self._describe("", fields))
+            top_level = json.dumps(scopes.pop(""))
+            rows[number] = {"targets": [], "fields": top_level, "scopes": json.dumps(scopes)}
+        for target in self.targets.values():
+            entry = {"target_table": target.table_id, "merge_key": target.merge_key}
+            rows[id(target.fields)]["targets"].append(entry)
+        return pa.Table.from_pylist(list(rows.values()))
+
     @cached_property
     def _shapes(self) -> dict[str, str]:
-        patterns = Counter(settled_pattern(field) for field in self.fields)
+        patterns = Counter(map(settled_pattern, self._top_level()))
         return {pattern: f"{rank}:" for rank, (pattern, _) in enumerate(patterns.most_common())}
 
+    def _top_level(self) -> Iterator[Field]:
+        return (field for fields in self._schemas.values() for field in fields)
+
     def _describe(self, scope: str, fields: tuple[Field, ...]) -> Iterator[tuple[str, list[dict]]]:
         inner = {field.name: f"{scope}/{field.name}" for field in fields if field.type == "RECORD"}
         yield scope, [
@@ -175,5 +182,20 @@ class Catalog:
                 yield from self._describe(inner[field.name], field.children)
 
 
+def _fields(entries: frozenset[tuple[int, str, str, str]]) -> tuple[Field, ...]:
+    """The tree of fields with the given numbers, paths, types and modes."""
+    by_parent = defaultdict(list)
+    for _, path, field_type, mode in sorted(entries):
+        by_parent[path.rpartition(".")[0]].append((path, field_type, mode))
+
+    def under(parent: str) -> tuple[Field, ...]:
+        return tuple(
+            Field(path.rpartition(".")[2], kind, mode, under(path) if kind == "RECORD" else ())
+            for path, kind, mode in by_parent.get(parent, ())
+        )
+
+    return under("")
+
+
 def _struct_of(fields: Iterable[Field]) -> T.StructType:
     return T.StructType([T.StructField(field.name, field.spark_type) for field in fields])

@@ -6,11 +6,11 @@ The patterns only have to be sound: whatever they do not match takes the full, e
 """
 
 import json
-import re
 from typing import TYPE_CHECKING
 
 from lettermend.functions.json_exact import STRING_PATTERN
 from lettermend.functions.temporal import STANDARD_DAY, STANDARD_TIME, STANDARD_TIMESTAMP
+from lettermend.functions.text import literal_pattern
 
 if TYPE_CHECKING:
     from lettermend.sources.catalog import Field
@@ -45,6 +45,5 @@ def settled_pattern(field: "Field") -> str:
 
 
 def _member(field: "Field") -> str:
-    name = json.dumps(field.name, ensure_ascii=False)
-    literal = re.sub(r"[^\w\"]", lambda hit: rf"\x{{{ord(hit[0]):x}}}", name)
+    literal = literal_pattern(json.dumps(field.name, ensure_ascii=False))
     return f"(?:{literal}:{settled_pattern(field)}{_SEPARATOR})" + ("" if field.required else "?")

@@ -4,8 +4,6 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Row
-
 
 @dataclass(frozen=True)
 class ErrorTerms:
@@ -15,11 +13,11 @@ class ErrorTerms:
     phrases: dict[str, list[str]]
 
     @classmethod
-    def from_rows(cls, rows: Iterable[Row]) -> "ErrorTerms":
+    def from_rows(cls, rows: Iterable[tuple[str, str, str]]) -> "ErrorTerms":
         """The terms listed by rows of the ``error_terms`` table."""
         by_kind = defaultdict(dict)
-        for row in sorted(rows):
-            by_kind[row.term_kind].setdefault(row.term_class, []).append(row.term)
+        for term, term_kind, term_class in sorted(rows):
+            by_kind[term_kind].setdefault(term_class, []).append(term)
         return cls(types=by_kind["type"], phrases=by_kind["phrase"])
 
     @property

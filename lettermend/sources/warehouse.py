@@ -5,11 +5,11 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lettermend.functions.sql import column, lit
+from lettermend.functions.sql import Sql, column, lit
 from lettermend.functions.temporal import utc_day
 from lettermend.session import allow_repeated_json_names
 from lettermend.settings import Settings
@@ -18,9 +18,11 @@ from lettermend.sources.catalog import Catalog
 from lettermend.sources.tables import Table, safe_name
 from lettermend.sources.terms import ErrorTerms
 
-# The catalog and the terms are configuration: they are read whole and become constants of a plan.
+# The catalog and the terms are configuration: they are read whole and sent to every task.
 MAX_CONFIGURATION_ROWS = 100_000
 
+KEY_BUCKET = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -48,8 +50,11 @@ class Warehouse:
         return self.using(replace(self.settings, as_of=self.settings.now))
 
     def table(self, name: str, layout: StructType | None = None, **options: Any) -> Table:
-        """Any table by name."""
+        """Any table by name. A day partition in the settings replaces the usual partitioning."""
         stored_name = safe_name(self.settings.stored_as.get(name, name))
+        if entry := self.settings.day_partitions.get(name):
+            folder_name, _, time_column = entry.partition("=")
+            options["partition_by"] = {folder_name: utc_day(column(time_column))}
         return Table(
             self.spark,
             folder=self.state_folder and f"{self.state_folder}/{stored_name}",
@@ -59,8 +64,14 @@ class Warehouse:
         )
 
     def target(self, table_id: str) -> Table:
-        """A target table, typed as the catalog describes it."""
-        return self.table(table_id, self.catalog.targets[table_id].layout)
+        """A target table, typed as the catalog describes it and usually in buckets of its key."""
+        target = self.catalog.targets[table_id]
+        buckets = {KEY_BUCKET: self.bucket_of(column(target.merge_key))} if target.key_field else {}
+        return self.table(table_id, target.layout, partition_by=buckets)
+
+    def bucket_of(self, key: Sql) -> Sql:
+        """Which of the configured number of partitions a key belongs in."""
+        return f"pmod(xxhash64({key}), {self.settings.key_buckets})"
 
     def stored_keys(self, table_ids: Iterable[str]) -> DataFrame:
         """The ``target_table`` and ``key`` of every row that the given targets hold."""
@@ -75,7 +86,7 @@ class Warehouse:
 
     def letters(self) -> DataFrame:
         """Every letter of the queue in the full layout, for reading."""
-        table = self.table(self.settings.queue_table, layouts.LETTERS)
+        table = replace(self.queue, layout=layouts.LETTERS)
         id_column = self.settings.id_column
         if id_column in ("dlq_id", ""):
             return table.scan()
@@ -84,7 +95,10 @@ class Warehouse:
     @property
     def queue(self) -> Table:
         """The dead-letter queue, with just those optional columns that it has."""
-        return self.table(self.settings.queue_table, layouts.PLAIN_LETTERS)
+        partitions = {
+            "reprocessed": column("reprocessed"), "failed_day": utc_day("failed_timestamp")
+        }
+        return self.table(self.settings.queue_table, layouts.PLAIN_LETTERS, partition_by=partitions)
 
     @property
     def archive(self) -> Table:
@@ -137,9 +151,9 @@ class Warehouse:
         return ErrorTerms.from_rows(_configuration(self.table("error_terms", layouts.ERROR_TERMS)))
 
 
-def _configuration(table: Table) -> list[Row]:
+def _configuration(table: Table) -> list[tuple]:
     """All rows of a configuration table. An empty one is refused, as it would misroute letters."""
-    rows = table.scan().take(MAX_CONFIGURATION_ROWS + 1)
+    rows = table.scan().limit(MAX_CONFIGURATION_ROWS + 1).toArrow()
     if not 0 < len(rows) <= MAX_CONFIGURATION_ROWS:
         raise ValueError(f"{table.source} must hold between 1 and {MAX_CONFIGURATION_ROWS} rows")
-    return rows
+    return list(zip(*(values.to_numpy().tolist() for values in rows.columns)))

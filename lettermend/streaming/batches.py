@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lettermend.sources.files import Files
 from lettermend.sources.tables import safe_name
 from lettermend.sources.warehouse import Warehouse
 
@@ -16,6 +17,8 @@ def arrivals(
     """The Parquet files at ``path``, a folder or a single file, as a stream in the given layout."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(layout).option("maxFilesPerTrigger", files_per_batch)
+    if Files(spark, path).is_folder(path):
+        return reader.parquet(path)
     # Spark streams from a single file only if it is named by a pattern.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 

@@ -1,50 +1,51 @@
-"""Keeping a late letter from undoing what newer letters of earlier batches have written."""
+"""Merging a stream's rows as if all had come in failure order, in one batch."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lettermend.operators import targets
-from lettermend.operators.frames import pin
-from lettermend.operators.ordering import FAILURE_PLACE
-from lettermend.sources.catalog import Catalog
-from lettermend.sources.scratch import staged
+from lettermend.operators import merge
+from lettermend.operators.ordering import FAILURE_ORDER
+from lettermend.sources.warehouse import KEY_BUCKET, Warehouse
 
-_KEY = ["target_table", "key"]
-# Stands for all fields at once. No field has a dot in its name.
-_WHOLE_ROW = "'.'"
 
+def merge_in_order(
+    warehouse: Warehouse,
+    stream_name: str,
+    table_id: str,
+    batch: DataFrame,
+    write_id: str,
+    columns: Collection[str] | None = None,
+) -> None:
+    """Merge a batch's rows together with the rows of their keys that still stand from before.
 
-@contextmanager
-def behind_newer(rows: DataFrame, history: DataFrame, catalog: Catalog) -> Iterator[DataFrame]:
-    """Rows to merge, changed to act as if they had come before the newer rows of ``history``.
+    The stream keeps those in a table of its own, in buckets of the key. That table grows with the
+    keys and not with the letters, and a batch opens only the buckets of its own keys.
 
-    A newer whole row supersedes a late row altogether. Newer patches only override their own
-    fields, so the late row takes on their values.
+    Unless ``columns`` names them, whole rows set every column that any of them has held so far. In
+    the rare batch that adds such a column, all keys are therefore merged again.
     """
-    if history.isEmpty():
-        yield rows
-        return
-    superseded = f"coalesce(written[{_WHOLE_ROW}].place > {FAILURE_PLACE}, false)"
-    newer = f"map_filter(written, (name, cell) -> cell.place > {FAILURE_PLACE})"
-    overridden = f"map_zip_with(payload, {newer}, (name, own, cell) -> coalesce(cell.value, own))"
-    with staged(_last_writes(history, rows, catalog)) as last_writes:
-        standing = rows.join(last_writes, _KEY, "left").where(f"NOT {superseded}")
-        yield pin(standing, payload=f"coalesce({overridden}, payload)")
-
-
-def _last_writes(history: DataFrame, rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """For each key, the place and value of the last write to each field since the oldest row."""
-    since = rows.select(F.min("failed_timestamp")).scalar()
-    cells = f"explode(IF(whole_row, map({_WHOLE_ROW}, ''), payload)) AS (name, value)"
-    return (
-        history.where(F.col("failed_timestamp") >= since)
-        .selectExpr(*_KEY, f"{FAILURE_PLACE} AS place", cells)
-        .where(f"name = {_WHOLE_ROW} AND value = '' OR {targets.names_field(catalog)}")
-        .groupBy(*_KEY, "name")
-        .agg(F.max(F.struct("place", "value")).alias("cell"))
-        .groupBy(*_KEY)
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "cell"))).alias("written"))
+    target = warehouse.catalog.targets[table_id]
+    rows = batch.select("key", "whole_row", "payload", *FAILURE_ORDER)
+    by_key = {KEY_BUCKET: warehouse.bucket_of("key")}
+    standing = warehouse.table(
+        f"{stream_name}_{table_id}_standing", rows.schema, partition_by=by_key
     )
+
+    if not (commit := standing.commit_of(write_id)):
+        last = standing.latest()
+        earlier = set(last.note["columns"] if last.note else columns or ())
+        written = earlier | merge.held_columns(rows, target) if columns is None else set(columns)
+        buckets = rows.selectExpr((last.partition_by or by_key)[KEY_BUCKET]).distinct().collect()
+        commit = standing.within(KEY_BUCKET, [bucket for (bucket,) in buckets]).update(
+            lambda stored: merge.standing_rows(stored.unionByName(rows), target),
+            write_id,
+            note={"columns": sorted(written), "widened": written != earlier},
+        )
+
+    if commit.note["widened"]:
+        current = standing.read()
+    else:
+        current = standing.added_by(commit).join(rows.select("key").distinct(), "key", "left_semi")
+    changes = merge.changes_by_key(current, target)
+    merge.merge_into(warehouse.target(table_id), target, changes, write_id, commit.note["columns"])

@@ -8,10 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lettermend.operators import fetch, merge, targets, validation
 from lettermend.operators.ordering import FAILURE_ORDER
 from lettermend.plans.decide import decide
-from lettermend.plans.replay import Run, journal_of, rows_to_merge
+from lettermend.plans.replay import Run, journal_of
 from lettermend.settings import Settings
+from lettermend.sources.scratch import staged
 from lettermend.sources.warehouse import Warehouse
-from lettermend.streaming import batches, late
+from lettermend.streaming import batches
+from lettermend.streaming.late import merge_in_order
 
 
 def replay_arrivals(
@@ -20,7 +22,8 @@ def replay_arrivals(
     """Run the replay job on each micro-batch of letters.
 
     Arrived files cannot be stamped, so the journal ``<name>_outcomes`` is the record of what became
-    of each letter. A late letter does not overwrite a newer one from an earlier batch.
+    of each letter. The targets end as one run over all the letters would leave them. A failed write
+    stops the stream, which retries the batch when it is restarted: no letter would come back later.
     """
     catalog, journal = warehouse.catalog, journal_of(warehouse, name)
 
@@ -29,9 +32,11 @@ def replay_arrivals(
         commit = journal.append(outcomes, write_id, note)
         as_begun = warehouse.using(Settings.load(commit.note["settings"]))
         run = Run(as_begun, write_id, journal.added_by(commit))
-        history = rows_to_merge(journal.kept_by(commit), catalog)
-        with late.behind_newer(rows_to_merge(run.outcomes, catalog), history, catalog) as rows:
-            run.deliver(rows)
+        run.deliver_or_fail(
+            lambda table_id: merge_in_order(
+                warehouse, name, table_id, run.rows_for(table_id), write_id
+            )
+        )
         run.publish_counters()
 
     outcomes = decide(_taken(letters, warehouse.settings), catalog, warehouse.terms)
@@ -51,16 +56,14 @@ def merge_arrivals(
     letters happen to share a batch.
     """
     catalog, name = warehouse.catalog, f"{table_id}_arrivals"
-    target, log = catalog.targets[table_id], warehouse.table(name)
 
-    def step(rows: DataFrame, write_id: str) -> None:
-        commit = log.append(rows, write_id)
-        with late.behind_newer(log.added_by(commit), log.kept_by(commit), catalog) as current:
-            merge.merge_into(warehouse.target(table_id), target, current, write_id, columns)
+    def step(batch: DataFrame, write_id: str) -> None:
+        with staged(batch) as rows:
+            merge_in_order(warehouse, name, table_id, rows, write_id, columns)
 
     addressed = targets.addressed_to(_taken(letters, warehouse.settings), catalog, table_id)
     storable = validation.storable(addressed, catalog).selectExpr(
-        "target_table", f"{merge.KEY} AS key", "payload", "true AS whole_row", *FAILURE_ORDER
+        f"{merge.KEY} AS key", "payload", "true AS whole_row", *FAILURE_ORDER
     )
     return batches.start(storable, warehouse, name, step, interval)
 

@@ -11,7 +11,7 @@ from lettermend.functions.temporal import window_number, window_start
 from lettermend.insights import monitoring
 from lettermend.operators import hints
 from lettermend.operators.queue import COMPOSITE_IDENTITY
-from lettermend.sources.warehouse import Warehouse
+from lettermend.sources.warehouse import KEY_BUCKET, Warehouse
 from lettermend.streaming import batches
 
 # The tables that these jobs keep current.
@@ -23,6 +23,7 @@ FAILURE_BURSTS = "failure_bursts"
 
 BURST_GAP_SECONDS = 600
 _HOUR_SECONDS = 3600
+_PERIOD_HOURS = 72
 _HOUR = window_number("window_start", _HOUR_SECONDS)
 
 
@@ -93,7 +94,8 @@ def track_failure_bursts(
 
     def step(batch: DataFrame, write_id: str) -> None:
         spans = _combine(batch, span)
-        warehouse.table(FAILURE_BURSTS, spans.schema).update(
+        by_job = {KEY_BUCKET: warehouse.bucket_of("pipeline_job_id")}
+        warehouse.table(FAILURE_BURSTS, spans.schema, partition_by=by_job).update(
             lambda stored: _combine(stored.unionByName(spans), burst),
             write_id,
             keys=batch.select("pipeline_job_id"),
@@ -131,15 +133,16 @@ def _refresh_windows(
     finish: Callable[[DataFrame], DataFrame],
     write_id: str,
 ) -> None:
-    """Log a batch's partial results, then work out the hours that they touch anew from the log."""
-    log = warehouse.table(f"{name}_partials", cluster_by=["hour"])
+    """Log a batch's partial results, then work out the hours that they touch anew from the log.
+
+    Log and result are partitioned by period, so a batch never lists the folders of other periods.
+    """
+    by_period = {"period": window_number("window_start", _PERIOD_HOURS * _HOUR_SECONDS)}
+    log = warehouse.table(f"{name}_partials", partition_by=by_period, cluster_by=["hour"])
     added = log.added_by(log.append(partials.selectExpr("*", f"{_HOUR} AS hour"), write_id))
-    touched = added.select("hour").distinct()
-    hours = [row.hour for row in touched.collect()]
-    fresh = finish(log.read().where(one_of("hour", hours)))
-    warehouse.table(name, fresh.schema).update(
-        lambda stored: stored.where(f"NOT {one_of(_HOUR, hours)}").unionByName(fresh),
-        write_id,
-        keys=touched,
-        stored_keys=[_HOUR],
+    hours = [row.hour for row in added.select("hour").distinct().collect()]
+    periods = {hour // _PERIOD_HOURS for hour in hours}
+    fresh = finish(log.within("period", periods).read().where(one_of("hour", hours)))
+    warehouse.table(name, fresh.schema, partition_by=by_period).within("period", periods).update(
+        lambda stored: stored.where(f"NOT {one_of(_HOUR, hours)}").unionByName(fresh), write_id
     )

@@ -61,6 +61,9 @@ class Tables:
     def rows(self, name):
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
 
+    def columns(self, name):
+        return pq.read_schema(f"{self.folder}/{name}.parquet").names
+
     def stored_rows(self, table_id):
         return self.rows(STORED_AS[table_id]) if table_id in STORED_AS else []
 

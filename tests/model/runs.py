@@ -3,11 +3,13 @@
 import copy
 import hashlib
 import itertools
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass, replace
 
 from tests.model import repair
 from tests.model import values as v
-from tests.model.letters import NOW, Letter, key_of
+from tests.model.letters import NOW, Letter, key_of, resolve
 from tests.model.recovery import recovered
 from tests.model.values import ABSENT, canonical
 
@@ -51,6 +53,22 @@ def children(letter, payload):
     ]
 
 
+def refusal(letter, payload):
+    """The first field that keeps a payload from being stored, and the target's words for that."""
+    name = next((one for one in letter.fields if one in letter.bad_fields(payload)), None)
+    if name is None:
+        return "event_id", "Type mismatch: event_id"
+    field, value = letter.fields[name], payload.get(name)
+    cases = {
+        f"Missing required field: {name}": field.required and v.missing(value),
+        f"Array specified for non-repeated field: {name}": isinstance(value, list)
+        and not field.repeated,
+        f"This field: {name} is not a record": isinstance(value, dict) and field.scalar,
+        f"Cannot convert value (bad value): {v.as_text(value)}": field.scalar,
+    }
+    return name, next(filter(cases.get, cases), f"Type mismatch: {name}")
+
+
 def decide(letter, repair_json=False, fix_only=False, fan_out=False):
     recovery_notes, payload = recovered(letter, repair_json)
     if letter.guard or payload is None or not letter.target:
@@ -62,6 +80,9 @@ def decide(letter, repair_json=False, fix_only=False, fan_out=False):
             return Outcome(letter, "REPLAY", payload, rows=(payload,))
 
     as_repaired = copy.copy(letter)
+    if letter.operational and not fix_only:
+        as_repaired.error_message = refusal(letter, payload)[1]
+        as_repaired.says = as_repaired.error_message.lower()
     if fan_out:
         lists = {n: replace(letter.fields[n]) for n in expanding(letter, payload)}
         for field in lists.values():
@@ -139,9 +160,19 @@ def parked(tables, letters):
             "error_type": letter.error_type,
         }
         key = sha1(identity | {"dlq_table": "proj.ops.dead_letters", "dlq_row_id": letter.dlq_id})
-        new = {"pending_key": key, "retry_count": 0, "first_seen_at": NOW, "created_at": NOW}
+        new = dict.fromkeys(tables.columns("pending_changes")) | {
+            "pending_key": key,
+            "pending_id": str(uuid.UUID(key[:32])),
+            **{"retry_count": 0, "first_seen_at": NOW, "created_at": NOW},
+        }
+        details = v.parse(letter.error_details)
         rows.setdefault(key, new).update(
             identity,
+            source_dlq_table="proj.ops.dead_letters",
+            payload_json=canonical(payload),
+            route_reason=letter.guard[1],
+            source_metadata_json="{}" if details is ABSENT else canonical(details),
+            max_retry_count=5,
             source_dlq_row_id=letter.dlq_id,
             event_timestamp=v.iso_time(moment),
             error_message=letter.error_message,
@@ -150,3 +181,60 @@ def parked(tables, letters):
             updated_at=NOW,
         )
     return list(rows.values())
+
+
+def released(tables, pending):
+    """Give each parked change its turn. Changes the rows, and returns the targets' rows by key."""
+    stored, groups = defaultdict(list), defaultdict(list)
+    for table_id in tables.catalog:
+        for row in tables.stored_rows(table_id):
+            stored[table_id, row["event_id"]].append(row)
+    for row in pending:
+        if None not in (row["merge_key_value"], row["event_version"]):
+            groups[resolve(row["target_table"]), row["merge_key_value"]].append(row)
+
+    def exhausted(row):
+        return row["retry_count"] >= (
+            5 if row["max_retry_count"] is None else row["max_retry_count"]
+        )
+
+    def ready(row):
+        is_time = row["next_retry_at"] and row["next_retry_at"] <= NOW
+        return row["status"] == "PENDING" and not exhausted(row) and is_time
+
+    def apply(key, row):
+        fields, payload = tables.catalog.get(key[0]), v.parse_object(row["payload_json"])
+        if fields and row["operation"] == "DELETE":
+            stored[key].clear()
+            return True
+        if not fields or row["operation"] not in ("INSERT", "UPDATE") or payload is None:
+            return False
+        payload["event_id"] = key[1]
+        checked = [name for name in fields if name in payload or not stored[key]]
+        if not (key[1] and "event_id" in fields):
+            return False
+        if not all(fields[name].accepts(payload.get(name)) for name in checked):
+            return False
+        stored[key] = stored[key] or [dict.fromkeys(fields)]
+        for target_row in stored[key]:
+            target_row.update({name: fields[name].store(payload.get(name)) for name in checked})
+        return True
+
+    for key, rows in groups.items():
+        versions = sorted({row["event_version"] for row in rows})
+        waiting = (row for row in rows if row["status"] == "PENDING")
+        for row in sorted(waiting, key=lambda row: (row["event_version"], row["pending_key"])):
+            version = row["event_version"]
+            if not ready(row) or version != versions[0] + versions.index(version):
+                break
+            if any(x["status"] == "RESOLVED" and x["event_version"] >= version for x in rows):
+                row.update(status="RESOLVED", resolution="SUPERSEDED")
+            elif apply(key, row):
+                row.update(status="RESOLVED", resolution="APPLIED")
+            else:
+                break
+    for row in pending:
+        row["retry_count"] += bool(ready(row))
+        if row["status"] == "PENDING" and exhausted(row):
+            row["status"] = "MANUAL"
+    return stored

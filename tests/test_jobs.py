@@ -1,13 +1,18 @@
 """What jobs leave behind in small, hand-made warehouses, also when they are interrupted."""
 
+import gzip
 import json
+import re
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from lettermend import cli
+from lettermend.functions import transport
 from lettermend.operators import side_tables, targets
+from lettermend.operators.queue import Queue
 from lettermend.plans import chores
 from lettermend.plans.replay import replay
 from lettermend.queries import deployment
@@ -85,6 +90,82 @@ def test_a_run_that_keeps_crashing_ends_like_one_that_does_not(spark, folder, mo
         assert_same_rows(resumed.read(), expected.read())
 
 
+def test_a_target_that_refuses_its_write_defers_just_its_own_letters(spark, folder):
+    drifted = spark.sql("SELECT 'o' AS event_id, 'many' AS quantity")
+    drifted.write.parquet(f"{folder}/order_events.parquet")
+    Path(folder, "device_readings.parquet").write_text("not Parquet; made up for the test")
+    warehouse = for_writing(spark, folder)
+    counters = replay(warehouse).counters
+    assert (
+        counters["merge_failed"], counters["failed"], counters["fixed_and_replayed"]
+    ) == (3, 3, 1)
+    assert_same_rows(warehouse.attempts.read().select("dlq_id"), [["mended"], ["stranded"]])
+    assert warehouse.target(PAYMENTS).read().count() == 1
+
+    moved = deployment.settings(stored_as={warehouse.settings.queue_table: "dead_letters"})
+    assert replay(warehouse.using(moved)).counters["fetched"] == 3
+    assert_same_rows(
+        warehouse.letters().where("retry_count IN (1, 2)").select(
+            "dlq_id", "decision", "retry_count"
+        ),
+        [
+            ("mended", "FIX_AND_REPLAY", 1),
+            ("stranded", "REPLAY", 1),
+            ("keyless", "RETRY_PENDING", 2),
+        ],
+    )
+
+
+def test_a_partitioned_queue_is_pruned_and_reads_like_a_flat_one(spark, folder):
+    flat = for_writing(spark, folder)
+    flat.letters().write.partitionBy("reprocessed", "table_name").parquet(f"{folder}/parts.parquet")
+    parted = for_writing(spark, folder, queue_table="parts", table_name=READINGS)
+    plan = Queue(parted.queue, parted.settings).fetch()._jdf.queryExecution().executedPlan()
+    assert re.search(r"PartitionFilters: \[[^\]]*reprocessed[^\]]*table_name", plan.toString())
+    for warehouse in (flat, parted):
+        chores.merge_after_outage(warehouse, READINGS)
+    assert_same_rows(parted.letters(), flat.letters())
+    (rewritten,) = parted.queue.latest().folders
+    assert rewritten.endswith(f"/reprocessed=true/table_name={READINGS}")
+
+
+def test_a_queue_that_lacks_a_column_is_refused(spark, folder):
+    for_reading(spark, folder).letters().drop("table_name").write.parquet(f"{folder}/few.parquet")
+    with pytest.raises(ValueError, match="table_name"):
+        replay(for_writing(spark, folder, queue_table="few"))
+
+
+def test_limited_chores_drain_their_own_letters_and_write_each_once(
+    spark, make_tables, monkeypatch
+):
+    error_types = ["VALIDATION_ERROR"] * 3 + ["RATE_LIMITED"] * 3 + ["FK_NOT_FOUND"] * 3
+    letters = [letter(ORDER, dlq_id=str(n), error_type=one) for n, one in enumerate(error_types)]
+    warehouse = for_writing(spark, make_tables(dead_letters=letters).folder, limit=2)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Queue, "stamp", None)
+        chores.requeue(warehouse)
+    for day in ("2024-02-01", "2024-02-02", "2024-02-03"):
+        later = warehouse.using(deployment.settings(as_of=day, limit=2))
+        chores.requeue(later)
+        chores.archive_guarded(later)
+    assert_same_rows(warehouse.outbox.read().select("dlq_id"), zip("345"))
+    assert_same_rows(warehouse.archive.read().select("dlq_id"), zip("678"))
+
+
+def test_content_that_no_row_can_hold_is_not_taken_for_corrupt(spark, monkeypatch):
+    monkeypatch.setattr(transport, "MAX_VALUE_BYTES", 3 << 20)
+    packed = [
+        pack(b"x" * (size << 20)) for size in (2, 4) for pack in (gzip.compress, zlib.compress)
+    ]
+    frame = spark.createDataFrame([(one,) for one in (*packed, packed[0][:-9])], "data binary")
+    results = frame.coalesce(1).select(transport.inflated(frame.data).alias("result"))
+    assert results.selectExpr("length(result.content)", "result.too_large").collect() == [
+        *[(2 << 20, False)] * 2,
+        *[(None, True)] * 2,
+        (None, False),
+    ]
+
+
 def test_the_command_line_reports_counters_and_failed_letters(spark, folder, tmp_path, capsys):
     command = ["replay", "--tables", folder, "--state", str(tmp_path)]
     command += ["--settings", str(deployment.SETTINGS_FILE)]

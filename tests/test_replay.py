@@ -1,9 +1,12 @@
 """Whole runs, compared with deciding and merging the letters one after another."""
 
 import json
+import re
 from collections import Counter, defaultdict
+from decimal import MAX_EMAX, Context, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lettermend.plans.replay import replay
 from lettermend.queries import runs as queries
@@ -27,6 +30,15 @@ def finished(spark, tables):
     return replay(for_writing(spark, tables.folder)).warehouse
 
 
+def decimals(text):
+    """A JSON text in a form that does not depend on how its numbers are spelled."""
+
+    def number(digits):
+        return ("number", str(Decimal(digits).normalize(Context(prec=999, Emax=MAX_EMAX))))
+
+    return json.dumps(json.loads(text, parse_int=number, parse_float=number))
+
+
 def merged_rows(outcomes, table_id, *decisions):
     wanted = (
         one for one in outcomes if one.letter.target == table_id and one.decision in decisions
@@ -36,7 +48,8 @@ def merged_rows(outcomes, table_id, *decisions):
 
 def set_based_target(tables, outcomes, table_id):
     direct, repaired = (merged_rows(outcomes, table_id, decision) for decision in MERGED)
-    return runs.merged(tables, table_id, patches=direct, whole_rows=repaired)
+    held = {name for payload in repaired for name in payload}
+    return runs.merged(tables, table_id, patches=direct, whole_rows=repaired, columns=held)
 
 
 def test_replay_batch(spark, tables, outcomes):
@@ -58,6 +71,21 @@ def test_replay_batch(spark, tables, outcomes):
     assert all(
         stamped_notes[one.letter.dlq_id] == ",".join(one.notes) for one in outcomes if one.notes
     )
+    reasons = dict(actual.select("dlq_id", "discard_reason").collect())
+    for one in outcomes:
+        reason = reasons[one.letter.dlq_id]
+        if one.letter.guard:
+            assert reason == one.letter.guard[1]
+        elif one.letter.route == "unparsed":
+            assert reason == one.letter.parse_error
+        elif one.review_notes:
+            assert reason == ";".join(one.review_notes[:5])
+        elif one.notes and one.decision == "DISCARD":
+            null_lists = {
+                f.name for f, x in one.letter.cells(one.payload) if f.repeated and x is None
+            }
+            blamed = {re.split(r"[:.\[]", error)[1] for error in reason.split(";")}
+            assert blamed <= {*one.letter.bad_fields(one.payload), *null_lists}
 
 
 def test_unknown_fields_are_discarded_and_plain_storable_payloads_replayed(tables, finished):
@@ -68,12 +96,12 @@ def test_unknown_fields_are_discarded_and_plain_storable_payloads_replayed(table
             v.kind(x) in ("string", "number", "boolean") and len(v.as_text(x)) < 16000
             for x in values
         )
-        has_hints = letter.details or letter.record_field
-        untouched = not has_hints and v.cleaned(letter.payload) == letter.payload
         if repair.unknown_names(letter, letter.payload):
             assert decisions[letter.dlq_id] == "DISCARD"
-        elif letter.storable and plain and untouched:
-            assert decisions[letter.dlq_id] == "FIX_AND_REPLAY"
+        elif letter.storable and plain and not letter.details:
+            cells = letter.cells(repair.repaired(letter, letter.payload)[0])
+            emptied = any(f.required and x == "" or f.repeated and x is None for f, x in cells)
+            assert decisions[letter.dlq_id] == ("DISCARD" if emptied else "FIX_AND_REPLAY")
 
 
 def test_targets_hold_direct_and_then_repaired_letters(tables, outcomes, finished):
@@ -114,9 +142,7 @@ def test_completed_repairs_are_logged(outcomes, finished):
 
 def test_change_events_are_parked_and_requeued_letters_reach_the_outbox(tables, finished):
     pending = runs.parked(tables, [letter for letter in tables.due if letter.route == "cdc"])
-    assert_same_rows(
-        finished.pending.read().select("pending_key"), [[row["pending_key"]] for row in pending]
-    )
+    assert_same_rows(finished.pending.read(), pending)
     requeued = [[letter.dlq_id] for letter in tables.due if letter.route == "requeue"]
     assert_same_rows(finished.outbox.read().select("dlq_id"), requeued)
 
@@ -129,18 +155,32 @@ def test_letters_that_were_not_due_are_untouched(tables, finished):
     assert_same_rows([row for row in after if row["dlq_id"] not in due], others)
 
 
-def test_replay_final_targets(spark, tables, outcomes):
-    actual = rows_of(queries.replay_final_targets(spark, tables.folder))
+def test_replay_final_targets(spark, tables, outcomes, finished):
+    actual = queries.replay_final_targets(spark, tables.folder)
+    for table_id, target in finished.catalog.targets.items():
+        rows = actual.where(F.col("target_table") == table_id)
+        assert_same_rows(
+            rows.select("event_id", F.from_json("row_json", target.layout)),
+            [(row["event_id"], row) for row in set_based_target(tables, outcomes, table_id)],
+        )
+
+
+def test_repair_refused_merges(spark, tables, outcomes):
     expected = [
-        (table_id, row["event_id"], [name for name in row if row[name] is not None])
-        for table_id in tables.catalog
-        for row in set_based_target(tables, outcomes, table_id)
+        (
+            one.letter.dlq_id,
+            *runs.refusal(one.letter, one.letter.payload),
+            decimals(v.canonical(one.payload)),
+            one.decision,
+        )
+        for one in outcomes
+        if one.letter.route == "direct" and one.letter.key and not one.letter.storable
     ]
-    for row in actual:
-        row["row_json"] = [
-            name for name, value in json.loads(row["row_json"]).items() if value is not None
-        ]
-    assert_same_rows(actual, expected)
+    actual = rows_of(queries.repair_refused_merges(spark, tables.folder))
+    assert len({row["refusal"].split()[0] for row in actual}) == 5
+    assert_same_rows(
+        [row | {"payload_json": decimals(row["payload_json"])} for row in actual], expected
+    )
 
 
 def test_per_message_merges_set_only_the_fields_a_letter_holds(spark, tables, outcomes):
@@ -173,8 +213,19 @@ def test_replay_per_message(spark, tables, outcomes):
 def test_replay_run_counters(spark, tables, outcomes):
     counters = queries.replay_run_counters(spark, tables.folder).first()
     tried_directly = [one for one in outcomes if one.letter.route == "direct"]
-    assert counters.fetched == len(outcomes)
-    assert counters.merge_failed == sum(one.decision != "REPLAY" for one in tried_directly)
+    decided = Counter(one.decision for one in outcomes)
+    assert counters.asDict() == {
+        "fetched": len(outcomes),
+        "fixed_only": 0,
+        "replayed": decided["REPLAY"] + decided["REQUEUED_TO_INPUT_TOPIC"],
+        "fixed_and_replayed": decided["FIX_AND_REPLAY"],
+        "discarded": decided["DISCARD"],
+        "discarded_routed_to_manual": decided["DISCARD"],
+        "manual_intervention_routed": decided["DISCARD"],
+        "cdc_pending_routed": decided["CDC_PENDING_ROUTED"],
+        "merge_failed": sum(one.decision != "REPLAY" for one in tried_directly),
+        "failed": decided["RETRY_PENDING"],
+    }
 
 
 def test_replay_dry_run(spark, tables, outcomes):
@@ -202,11 +253,11 @@ def test_replay_fix_only(spark, tables):
         before = v.canonical(letter.payload) if route == "repair" else None
         logged = [None, None]
         if outcome.decision == "FIX_ONLY":
-            logged = [outcome.payload["event_id"], ",".join(outcome.notes)]
+            logged = [decimals(v.canonical(outcome.payload)), ",".join(outcome.notes)]
         expected.append((letter.dlq_id, route, outcome.decision, before, *logged))
     actual = rows_of(queries.replay_fix_only(spark, tables.folder))
     for row in actual:
-        row["fixed_message"] = row["fixed_message"] and json.loads(row["fixed_message"])["event_id"]
+        row["fixed_message"] = row["fixed_message"] and decimals(row["fixed_message"])
     assert_same_rows(actual, expected)
 
 

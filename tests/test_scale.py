@@ -2,16 +2,19 @@
 
 import re
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pytest
 
-from lettermend.insights import parked
-from lettermend.operators import fetch, merge
+from lettermend.insights import parked, previews
+from lettermend.operators import fanout, fetch, merge, targets
 from lettermend.operators.frames import spread
 from lettermend.operators.ordering import in_slices, numbered
 from lettermend.plans.decide import decide
 from lettermend.queries import merges, repairs, reports, triage
 from lettermend.queries.deployment import due_letters, for_reading
+from tests.awkward import letter
+from tests.model.letters import NOW
 from tests.support import assert_same_rows
 
 UNCOALESCED = {"adaptive.coalescePartitions.enabled": "false"}
@@ -33,15 +36,19 @@ def plan_of(frame):
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def test_deciding_is_one_filtered_scan_without_joins_or_grouping(spark, sample):
+def test_deciding_groups_nothing_and_sends_only_transport_failures_to_python(spark, sample):
     warehouse = for_reading(spark, str(sample))
     # Spark gives up on an expression after 100 passes; the rules must leave room to grow.
     with configured(spark, {"analyzer.maxIterations": "80"}):
         plan = plan_of(decide(due_letters(warehouse), warehouse.catalog, warehouse.terms))
-    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
-    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+    assert plan.count("FileScan") == 2 and plan.count("ArrowEvalPython") == 1
+    assert re.search(
+        "(?s)Union.*ArrowEvalPython.*Filter .* <=> transport.*FileScan.*FileScan", plan
+    )
+    assert plan.count(" Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
     assert "EqualTo(reprocessed" in plan and "LessThan(failed_timestamp" in plan
-    assert not re.search("Join|ENSURE_REQUIREMENTS|SinglePartition|BatchEvalPython", plan)
+    assert not re.search("ENSURE_REQUIREMENTS|SinglePartition|BatchEvalPython", plan)
 
 
 def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
@@ -53,7 +60,7 @@ def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
     "query", [merges.validate_payloads, repairs.coerce_integers, repairs.reshape_scalar_fields]
 )
 def test_a_message_is_parsed_once(spark, sample, query):
-    assert plan_of(query(spark, str(sample))).count("concat([, original_message") == 1
+    assert plan_of(query(spark, str(sample))).count("aggregate([], original_message") == 1
 
 
 @pytest.mark.parametrize(
@@ -86,6 +93,32 @@ def test_an_upsert_splits_a_key_that_floods_the_stored_table(spark):
     assert "skew=true" in plan_of(merged)
 
 
+def test_archived_discards_of_one_run_are_spread_evenly(spark, make_tables, monkeypatch):
+    rows = [{"raw_original_message": uuid4().hex * 3, "created_at": NOW} for _ in range(20_000)]
+    warehouse = for_reading(spark, make_tables(manual_reviews=rows).folder)
+    by_task = ("family", "spark_partition_id() AS decision")
+    monkeypatch.setattr(
+        previews, "decide", lambda letters, *_: spread(letters).selectExpr(*by_task)
+    )
+    tasks = previews.second_chances(warehouse.archive.scan(), warehouse.catalog, warehouse.terms)
+    assert max(row.reviews for row in tasks.collect()) < 0.6 * len(rows)
+
+
+def test_the_children_of_one_letter_are_made_in_several_tasks(spark, make_tables):
+    payload = {"event_id": "k", "sku": list(range(400)), "quantity": list(range(400))}
+    warehouse = for_reading(spark, make_tables(dead_letters=[letter(payload, dlq_id="a")]).folder)
+    addressed = targets.addressed(warehouse.letters(), warehouse.catalog)
+    children = fanout.children(addressed, ["sku", "quantity"]).selectExpr(
+        "child_no",
+        "spark_partition_id() AS task",
+        """payload.event_id = format_string('"k__fanout_sku_%s__fanout_quantity_%s"', payload.sku,
+            payload.quantity)
+            AND child_no = 400 * int(payload.sku) + int(payload.quantity) AS sound""",
+    )
+    counts = ("count(*)", "count(DISTINCT child_no)", "every(sound)", "count(DISTINCT task) > 5")
+    assert children.selectExpr(*counts).first() == (160_000, 160_000, True, True)
+
+
 def test_numbering_spreads_rows_that_tie_in_time(spark):
     rows = spark.range(9000).selectExpr("IF(id < 6000, 0, id) AS time", "id")
     with configured(spark, UNCOALESCED):

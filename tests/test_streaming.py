@@ -1,16 +1,19 @@
 """Streams must give the batch result however their input is cut up, delayed and interrupted."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lettermend.plans.replay import begin_run
 from lettermend.queries import streams
 from lettermend.queries.deployment import MANUAL_REVIEW_THRESHOLD, READING_COLUMNS, for_writing
 from lettermend.sources import layouts
 from lettermend.sources.tables import Table
 from lettermend.streaming import rollups
 from lettermend.streaming.batches import arrivals
+from lettermend.streaming.late import merge_in_order
 from tests.awkward import letter
 from tests.model import runs
 from tests.model.letters import NOW, ORDERS, READINGS
@@ -101,6 +104,39 @@ def test_each_reading_ends_as_its_last_letter_in_failure_order(spark, tables, de
     )
 
 
+def test_shuffled_waves_leave_the_targets_of_one_batch_run(spark, tables, deliver):
+    streamed, at_once = for_writing(spark, tables.folder), for_writing(spark, tables.folder)
+    waves = shuffled_waves(tables.rows("dead_letters"))
+    deliver("dead_letters", waves, lambda stream: streams.replayed_arrivals(stream, streamed))
+    begin_run(at_once).deliver()
+    for table_id in tables.catalog:
+        assert_same_rows(streamed.target(table_id).read(), at_once.target(table_id).read())
+
+
+def test_a_batch_opens_only_the_state_of_its_own_keys(spark, make_tables):
+    warehouse = for_writing(spark, make_tables().folder)
+
+    def merge(keys, write_id):
+        rows = spark.range(keys).selectExpr(
+            "string(id) AS key",
+            "true AS whole_row",
+            f"map('event_id', key, 'quantity', '{keys}') AS payload",
+            "timestamp_seconds(0) AS failed_timestamp",
+            f"'{write_id}' AS dlq_id",
+        )
+        merge_in_order(warehouse, "test", ORDERS, rows, write_id)
+
+    merge(100, "first")
+    own = spark.range(1).selectExpr(warehouse.bucket_of("'0'")).first()[0]
+    for url in warehouse.table(f"test_{ORDERS}_standing").read().inputFiles():
+        if f"/key_bucket={own}/" not in url:
+            Path(url.removeprefix("file://")).write_text("unreadable")
+    merge(1, "second")
+    assert_same_rows(
+        warehouse.target(ORDERS).read().groupBy("quantity").count(), [(1, 1), (100, 99)]
+    )
+
+
 def test_replaying_stores_each_outcome_once_and_puts_late_letters_behind(
     spark, make_tables, deliver
 ):
