@@ -81,7 +81,7 @@ def test_a_run_that_keeps_crashing_ends_like_one_that_does_not(spark, folder, mo
         return write(table, *arguments)
 
     monkeypatch.setattr(Table, "_write", write_or_crash)
-    for _ in range(3):
+    for _ in range(len(crashes)):
         with pytest.raises(ConnectionError):
             replay(troubled)
     next_day = troubled.using(deployment.settings(as_of="2024-02-01"))
