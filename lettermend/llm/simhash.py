@@ -6,25 +6,26 @@ components. No link is missed. A key with many fingerprints is cut into tiles of
 task hands on only a spanning forest of what it found, never all pairs.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lettermend.functions.sql import column, let, lit
 from lettermend.llm import golay
-from lettermend.llm.support.arrays import from_lists, histograms, owners
+from lettermend.llm.support.arrays import histograms, offsets_of, owners, ranges
 from lettermend.llm.support.joins import connected_components, lookup
-from lettermend.llm.support.workers import map_batches, named, row_key
+from lettermend.llm.support.words import word_list
+from lettermend.llm.support.workers import batch_slices, map_batches, named, row_key, whole_text
 from lettermend.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
-
-_BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
+_SEED = 42
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 # A task compares its buckets once it has read so many rows.
 _ROWS_AT_ONCE = 200_000
 
@@ -65,9 +66,11 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, that with the least id."""
     rows = _fingerprinted(docs, id_column, text_column, shingle_words)
     kept = _grouped(rows, max_distance, tile_rows).where("row = keeper.row").select("row")
-    packed = docs.select(row_key(docs, id_column, text_column).alias("row"), F.struct("*").alias("doc"))
-    repeat = F.row_number().over(Window.partitionBy("row").orderBy("row"))
-    once = packed.withColumn("repeat", repeat).where("repeat = 1")
+    packed = docs.select(
+        row_key(docs, id_column, text_column).alias("row"), F.struct("*").alias("doc")
+    )
+    copy = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    once = packed.withColumn("copy", copy).where("copy = 1")
     return once.join(kept, "row", "left_semi").select("doc.*")
 
 
@@ -75,7 +78,9 @@ def links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFra
     """Pairs ``(node, other)`` that connect exactly those distinct fingerprints that links do."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {golay.MAX_DISTANCE}")
-    keyed = map_batches(fingerprints.select("fingerprint"), _with_keys, "key long, fingerprint long")
+    keyed = map_batches(
+        fingerprints.select("fingerprint"), _with_keys, "key long, fingerprint long"
+    )
     chunks = F.ceil(F.count("*") / tile_rows).alias("chunks")
     crowded = materialize(keyed.groupBy("key").agg(chunks).where("chunks > 1"))
     # A crowded key is dealt into chunks, and every two chunks meet in a tile of their own.
@@ -84,7 +89,9 @@ def links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFra
         .fillna(1, ["chunks"])
         .selectExpr("*", "pmod(xxhash64(fingerprint), chunks) AS own")
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS other")
-        .selectExpr("key", "least(own, other) * chunks + greatest(own, other) AS tile", "fingerprint")
+        .selectExpr(
+            "key", "least(own, other) * chunks + greatest(own, other) AS tile", "fingerprint"
+        )
     )
     buckets = tiled.repartition("key", "tile").sortWithinPartitions("key", "tile")
     return map_batches(buckets, partial(_verify, max_distance), "node long, other long")
@@ -93,29 +100,21 @@ def links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFra
 def _fingerprinted(
     docs: DataFrame, id_column: str, text_column: str, shingle_words: int
 ) -> DataFrame:
-    """``doc_id``, ``row``, and the bits that are set in most XXH64 hashes of the text's shingles."""
-    upper, lower = lit(string.ascii_uppercase), lit(string.ascii_lowercase)
-    shingle = ", ".join(f"get(words, first + {place})" for place in range(shingle_words))
-    firsts = f"sequence(0, greatest(size(words) - {shingle_words}, 0))"
-    hashed = f"transform({firsts}, first -> xxhash64(concat_ws(' ', {shingle})))"
-    hashes = let(
-        "words",
-        f"regexp_extract_all(translate({column(text_column)}, {upper}, {lower}), {lit(WORD)}, 0)",
-        f"if(size(words) > 0, {hashed}, array())",
-    )
     rows = docs.select(
         named(id_column).alias("doc_id"),
         row_key(docs, id_column, text_column).alias("row"),
-        F.expr(hashes).alias("hashes"),
+        whole_text(named(text_column)).alias("text"),
     )
     schema = f"doc_id {rows.dtypes[0][1]}, row string, fingerprint long"
-    return materialize(map_batches(rows, _with_fingerprints, schema))
+    return materialize(map_batches(rows, partial(_with_fingerprints, shingle_words), schema))
 
 
 def _grouped(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Add each row's ``component_size`` and the ``keeper`` that stands for its group."""
     rank = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")
-    distinct = rows.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("copies"))
+    distinct = rows.groupBy("fingerprint").agg(
+        F.min(rank).alias("rank"), F.count("*").alias("copies")
+    )
     distinct = materialize(distinct)
     roots = connected_components(links(distinct, max_distance, tile_rows))
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -127,18 +126,33 @@ def _grouped(rows: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     return lookup(rows, named_groups, "fingerprint", spread_by="row")
 
 
-def _with_fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        fingerprints = _majority_bits(batch["hashes"])
-        yield batch.drop_columns("hashes").append_column("fingerprint", fingerprints)
+def _with_fingerprints(
+    shingle_words: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batch_slices(batches, "text"):
+        fingerprints = _majority_bits(*_shingle_hashes(batch["text"], shingle_words))
+        yield batch.drop_columns("text").append_column("fingerprint", fingerprints)
+
 
+def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of every shingle, and the offsets that part the texts."""
+    words, offsets = word_list(pc.ascii_lower(texts))
+    lengths = np.diff(offsets)
+    shingles = np.maximum(lengths - shingle_words + 1, lengths > 0)
+    first, end = ranges(offsets[:-1], shingles), np.repeat(offsets[1:], shingles)
+    places = (pa.array(first + step, mask=first + step >= end) for step in range(shingle_words))
+    parts = map(words.cast(pa.binary()).take, places)
+    joined = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
+    hashes = map(xxhash.xxh64_intdigest, joined.to_numpy(zero_copy_only=False), repeat(_SEED))
+    return np.fromiter(hashes, "<u8", len(joined)), offsets_of(shingles)
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    values, offsets = from_lists(hashes)
+
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each text, the bits that are set in more than half of its hashes."""
     text, shingles = owners(offsets), np.diff(offsets)[:, None]
     set_in = [
-        histograms(text, byte, np.zeros((len(hashes), 256))) @ _BITS_OF_BYTE.astype(float)
-        for byte in values.astype("<i8").view(np.uint8).reshape(-1, 8).T
+        histograms(text, byte, np.zeros((len(shingles), 256))) @ _BITS_OF_BYTE
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
     bits = 2 * np.hstack(set_in) > shingles
     return pa.array(np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())
@@ -176,7 +190,9 @@ def _spanning_links(
         found.append(close + [[0], [gap]])
         if gap % 64 == 0:
             found = [_forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)]
-    node, other = fingerprints[_forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)]
+    node, other = fingerprints[
+        _forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)
+    ]
     return pa.record_batch({"node": node, "other": other})
 
 

@@ -32,13 +32,17 @@ class Words:
         return mix(segment_sums(placed, offsets, np.uint64))[self.codes]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of characters between ASCII white space."""
+def word_list(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters between ASCII white space, and the offsets that part the texts."""
     lists = pc.ascii_split_whitespace(texts)
-    parts = lists.flatten()
-    filled = pc.not_equal(parts, "")
-    encoded = parts.filter(filled).dictionary_encode()
-    offsets = offsets_of(filled.to_numpy(zero_copy_only=False))[lists.offsets.to_numpy()]
+    filled = pc.not_equal(lists.flatten(), "")
+    return lists.flatten().filter(filled), offsets_of(np.asarray(filled))[lists.offsets.to_numpy()]
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The same words, each distinct one held once."""
+    words, offsets = word_list(texts)
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
