@@ -1,28 +1,36 @@
 """Subword ids from a byte-level BPE file of the ``tokenizers`` library.
 
 Most words of a corpus repeat, so texts are cut where the tokenizer would cut them anyway, and each
-distinct stretch is encoded once. The ids are exactly those of encoding each text whole.
+distinct stretch is encoded once. ``tiktoken`` applies the same merges several times faster, and
+takes the stretches on which the two libraries cannot differ. The ids are exactly those that
+``tokenizers`` gives for each text whole.
 """
 
 import json
 import os
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from lettermend.llm.support.arrays import from_blobs, offsets_of, ranges, to_blobs
+from lettermend.llm.support.arrays import from_blobs, offsets_of, ranges, segment_sums, to_blobs
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
+# How a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The bytes that a byte-level vocabulary spells as themselves. The others follow U+0100 in order.
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # A worker remembers the first stretches it meets, up to this size; frequent ones come early.
-_MEMO_BYTES = 16 << 20
-_STRETCHES_PER_CALL = 256
+_MEMO_BYTES = 6 << 20
+# On longer stretches, the time that `tiktoken` takes can grow with the square of their size.
+_LONGEST_MERGED = 256
 
 
 @dataclass(frozen=True)
@@ -37,11 +45,8 @@ class Subwords:
         """Read a tokenizer file; by default the one in the folder ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter["add_prefix_space"] or parts["normalizer"]:
-            raise ValueError(f"{file} must be a byte-level tokenizer that leaves texts as they are")
+        if not _is_plain(json.loads(definition)):
+            raise ValueError(f"{file} must be a plain byte-level BPE, numbered in order of merges")
         return cls(definition, Tokenizer.from_str(definition).get_vocab_size())
 
     @property
@@ -57,34 +62,51 @@ class Subwords:
         ids, offsets = from_blobs(_encoder(self).encode(stretches.dictionary), self.dtype)
         codes = stretches.indices.to_numpy()
         sizes = np.diff(offsets)[codes]
-        return (
-            ids[ranges(offsets[codes], sizes)], offsets_of(sizes)[cuts.searchsorted(text_offsets)]
-        )
+        per_text = offsets_of(sizes)[cuts.searchsorted(text_offsets)]
+        return ids[ranges(offsets[codes], sizes)], per_text
+
+
+def _is_plain(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return False
+    merged = [model["vocab"].get("".join(pair).replace(" ", ""), -1) for pair in model["merges"]]
+    changes_text = splitter["add_prefix_space"] or definition["normalizer"]
+    return not changes_text and merged == sorted(set(merged))
 
 
 def _safe_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of texts, and each space after a visible ASCII character or before a letter a-z."""
-    before, after = content[:-2], content[2:] | 0x20
-    beside_word = (before > 0x20) & (before < 0x7F) | (after >= ord("a")) & (after <= ord("z"))
+    """The ends of texts, a space or line feed after visible ASCII, and a space before a-z."""
+    before, here, after = content[:-2], content[1:-1], content[2:] | 0x20
+    ends_word = (before > 0x20) & (before < 0x7F)
+    starts_word = (after >= ord("a")) & (after <= ord("z"))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-2] = (content[1:-1] == ord(" ")) & beside_word
+    is_cut[1:-2] = (here == ord(" ")) & (ends_word | starts_word) | (here == ord("\n")) & ends_word
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
 class _Encoder:
-    """A worker's tokenizer, with the ids of the stretches that it remembers."""
+    """A worker's tokenizers, with the ids of the stretches that it remembers."""
 
     def __init__(self, subwords: Subwords):
-        self._dtype = subwords.dtype
+        self._dtype, self._separator = subwords.dtype, subwords.size
         self._tokenizer = Tokenizer.from_str(subwords.definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        # A byte-level vocabulary spells each byte as one character.
-        spellings = map(self._tokenizer.id_to_token, range(subwords.size))
-        self._token_bytes = np.fromiter(map(len, spellings), np.int64)
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
+        to_latin1 = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=0x100))
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False).items()
+        self._merger = tiktoken.Encoding(
+            "stretches",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks={x.translate(to_latin1).encode("latin1"): n for x, n in vocabulary},
+            special_tokens={"\0": self._separator},
+        )
+        # Bytes that may start an added token, the separator, or a character from U+0800 on, whose
+        # class can differ between the Unicode versions of the two libraries.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._needs_care = np.arange(256) >= 0xE0
+        self._needs_care[[0, *(token.content.encode()[0] for token in added)]] = True
         self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, stretches: pa.Array) -> pa.Array:
@@ -92,21 +114,32 @@ class _Encoder:
         found = pc.index_in(self._known, stretches).fill_null(-1).to_numpy()
         places = np.full(len(stretches), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = stretches.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._tokenize(new)])
-        if self._known.nbytes + new.nbytes <= _MEMO_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        content, offsets = from_blobs(stretches)
+        careful = segment_sums(self._needs_care[content], offsets, bool)
+        careful |= np.diff(offsets) > _LONGEST_MERGED
+        new, ids = [], [self._known_ids]
+        for chosen, tokenize in ((careful, self._tokenize), (~careful, self._merge)):
+            unknown = np.flatnonzero(chosen & (places < 0))
+            places[unknown] = sum(map(len, ids)) + np.arange(len(unknown))
+            new.append(stretches.take(unknown))
+            ids.append(tokenize(new[-1]))
+        ids = pa.concat_arrays(ids)
+        if self._known.nbytes + sum(some.nbytes for some in new) <= _MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, *new]), ids
         return ids.take(places)
 
     def _tokenize(self, stretches: pa.Array) -> pa.Array:
-        parts = [np.zeros(0, self._dtype)]
-        for some in batched(stretches.cast(pa.string()).to_numpy(False), _STRETCHES_PER_CALL):
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, self._dtype))
-        ids = np.concatenate(parts)
-        token_ends = offsets_of(self._token_bytes[ids])
-        return to_blobs(ids, token_ends.searchsorted(from_blobs(stretches)[1]))
+        texts = stretches.cast(pa.string()).to_pylist()
+        ids = [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return to_blobs(np.fromiter(chain(*ids), self._dtype), offsets_of(list(map(len, ids))))
+
+    def _merge(self, stretches: pa.Array) -> pa.Array:
+        content, offsets = from_blobs(stretches)
+        separated = np.insert(content, offsets[1:], 0).tobytes().decode()
+        ids = self._merger.encode_to_numpy(separated, allowed_special="all")
+        ends = np.flatnonzero(ids == self._separator)
+        sizes = np.diff(ends, prepend=-1) - 1
+        return to_blobs(np.delete(ids, ends).astype(self._dtype), offsets_of(sizes))
 
 
 @lru_cache(maxsize=1)
