@@ -34,7 +34,8 @@ class Sketcher:
         """Walks of twice the length, which is where one ends on average."""
         random = np.random.default_rng([length, walks])
         coins = random.integers(1 << 32, size=(2 * length, walks, 1), dtype=np.uint32) | 1
-        return cls(coins, random.integers(2 * length, size=(_PLACES_PER_KEY, walks * _KEYS_PER_WALK)))
+        places = random.integers(2 * length, size=(_PLACES_PER_KEY, walks * _KEYS_PER_WALK))
+        return cls(coins, places)
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """The symbol at each step of each walk over each window."""
@@ -51,13 +52,14 @@ class Sketcher:
         embedding, repetitions = self.embed(windows), np.arange(self.places.shape[1])
         keys = repetitions.astype(np.uint64)[:, None]
         for steps in self.places:
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + embedding[steps, repetitions // _KEYS_PER_WALK]
+            sampled = embedding[steps, repetitions // _KEYS_PER_WALK]
+            keys = keys * np.uint64(0x9E3779B97F4A7C15) + sampled
         return keys.T
 
 
 @lru_cache(maxsize=1024)
 def calibrated(length: int, edits: int, recall: float) -> Sketcher:
-    """A sketcher with enough walks that this share of the strings so many edits away share a key."""
+    """A sketcher with enough walks to find this share of the strings so many edits away."""
     random = np.random.default_rng([length, edits])
     symbols = random.integers(1, 1 << 32, (2, _CALIBRATION_PAIRS, length + edits), np.uint32)
     # Edit 1 replaces a symbol, 2 inserts one before it, and 3 deletes it.
@@ -78,10 +80,13 @@ def calibrated(length: int, edits: int, recall: float) -> Sketcher:
     raise ValueError(f"recall {recall} is out of reach for {edits} edits in {length} symbols")
 
 
-def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int, int]:
+def closest_passage(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """The least edit distance of the pattern to any passage of the text, with its start and end."""
-    distance, end = _closest_end(pattern, text)
-    return distance, end - _closest_end(pattern[::-1], text[:end][::-1])[1], end
+    start, misaligned = divmod(text.tobytes().find(pattern.tobytes()), text.itemsize)
+    if start >= 0 and not misaligned:
+        return 0, start, start + len(pattern)
+    distance, end = _closest_end(pattern.tolist(), text.tolist())
+    return distance, end - _closest_end(pattern[::-1].tolist(), text[:end][::-1].tolist())[1], end
 
 
 def _closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -100,6 +105,4 @@ def _closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]
         rises, falls = (down << 1 | ~(level | up << 1)) & ones, up << 1 & level & ones
         if distance < best[0]:
             best = distance, end
-            if not distance:
-                break
     return best

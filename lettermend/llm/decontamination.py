@@ -82,7 +82,9 @@ def find_leaks(
     documents clean, and an empty table gives no rows.
     """
     leaks = _leaks_by_row(docs, benchmark, matching, id_column, text_column)
-    rows = docs.select(named(id_column).alias("doc_id"), row_key(docs, id_column, text_column).alias("row"))
+    rows = docs.select(
+        named(id_column).alias("doc_id"), row_key(docs, id_column, text_column).alias("row")
+    )
     return rows.join(leaks, "row", "left").selectExpr(
         "doc_id", "isnotnull(leaks) AS contaminated", "coalesce(leaks, array()) AS leaks"
     )
@@ -114,7 +116,9 @@ def _leaks_by_row(
         some = items.where(F.pmod(F.hash("item_id", "text"), F.lit(blocks)) == block).toArrow()
         find = column_function(docs.sparkSession, ItemIndex(some, matching).search, leak_type)
         leak = F.explode_outer(find(whole_text(named(text_column)))).alias("leak")
-        return materialize(docs.select(row_key(docs, id_column, text_column).alias("row"), leak).dropna())
+        return materialize(
+            docs.select(row_key(docs, id_column, text_column).alias("row"), leak).dropna()
+        )
 
     found = reduce(DataFrame.union, map(search, range(blocks)))
     return found.groupBy("row").agg(F.array_sort(F.collect_set("leak")).alias("leaks"))
@@ -135,8 +139,8 @@ class ItemIndex:
     def __init__(self, items: pa.Table, matching: Matching):
         self._matching = matching
         words = plain_words(items["text"].combine_chunks())
-        ids_of = defaultdict(list)
-        for item_id, item in zip(items["item_id"].to_pylist(), np.split(words.hashes(), words.offsets[1:])):
+        hashed_items, ids_of = np.split(words.hashes(), words.offsets[1:]), defaultdict(list)
+        for item_id, item in zip(items["item_id"].to_pylist(), hashed_items):
             if len(item) >= matching.min_item_words:
                 ids_of[item.tobytes()].append(item_id)
         self._items = [np.frombuffer(item, np.uint64) for item in ids_of]
@@ -176,10 +180,13 @@ class ItemIndex:
         return pa.array(leaks, pa.list_(pa.struct(dict.fromkeys(_LEAK_FIELDS, pa.int64()))))
 
     def _pairs(self, symbols: np.ndarray) -> np.ndarray:
-        return (symbols[..., :-1] * np.uint32(0x9E3779B1) + symbols[..., 1:]) >> 32 - self._pair_bits
+        hashed = symbols[..., :-1] * np.uint32(0x9E3779B1) + symbols[..., 1:]
+        return hashed >> (32 - self._pair_bits)
 
-    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item that share a key, the words at about which the item would start."""
+    def _candidates(
+        self, symbols: np.ndarray, offsets: np.ndarray
+    ) -> dict[tuple[int, int], set[int]]:
+        """For each text and item that share a key, about where the item would start."""
         lengths_with = self._lengths_with[self._pairs(symbols)]
         known = np.flatnonzero(lengths_with)
         lengths_with = lengths_with[known]
@@ -192,13 +199,15 @@ class ItemIndex:
                 candidates[text, item].add(start - part_start)
         return candidates
 
-    def _closest(self, item: np.ndarray, document: np.ndarray, starts: list[int]) -> tuple[int, int, int]:
+    def _closest(
+        self, item: np.ndarray, document: np.ndarray, starts: list[int]
+    ) -> tuple[int, int, int]:
         """The closest passage around any of the starts. Nearby starts share one comparison."""
         reach = len(item) + 2 * self._matching.edits(len(item))
         passages = []
         for nearby in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * reach) + 1):
             first, last = max(0, int(nearby[0]) - reach), int(nearby[-1]) + 2 * reach
-            edits, start, end = cgk.closest_passage(item.tolist(), document[first:last].tolist())
+            edits, start, end = cgk.closest_passage(item, document[first:last])
             passages.append((edits, first + start, first + end))
         return min(passages)
 
@@ -210,7 +219,7 @@ def _symbols(hashes: np.ndarray) -> np.ndarray:
 def _possible_windows(
     hits: np.ndarray, offsets: np.ndarray, length: int, edits: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The text and start of each window that enough known pairs follow. It may overhang its text."""
+    """The text and start of each window with enough known pairs. It may overhang its text."""
     needed, span = length - 1 - 2 * edits, length + edits - 2
     last = hits[needed - 1 :]
     dense = last - hits[: len(last)] <= span

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -31,16 +32,20 @@ def edited(words, edits, chance):
     return words
 
 
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=70), st.lists(st.integers(0, 3), max_size=90)
+)
 def test_the_closest_passage_is_exact(pattern, text):
-    distance, start, end = cgk.closest_passage(pattern, text)
+    distance, start, end = cgk.closest_passage(np.array(pattern), np.array(text, int))
     assert distance == min(edit_distances(pattern, text, anywhere=True))
     assert distance == edit_distances(pattern, text[start:end], anywhere=False)[-1]
 
 
 def test_recall_reaches_its_target_and_no_leak_is_false():
     chance, matching = random.Random(0), Matching(max_window_words=64)
-    items = [prose(f"item {n}", words).split() for n, words in enumerate([5, 9, 15, 24, 40, 60, 150] * 2)]
+    items = [
+        prose(f"item {n}", words).split() for n, words in enumerate([5, 9, 15, 24, 40, 60, 150] * 2)
+    ]
     benchmark = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
     texts, expected = [], set()
     for number in range(420):
@@ -53,14 +58,24 @@ def test_recall_reaches_its_target_and_no_leak_is_false():
             expected.add((number, item_id, edits))
 
     leaks = ItemIndex(benchmark, matching).search(pa.array(texts)).to_pylist()
-    found = {(number, one["item_id"], one["edits"]) for number, some in enumerate(leaks) for one in some}
+    found = {
+        (number, one["item_id"], one["edits"]) for number, some in enumerate(leaks) for one in some
+    }
     assert found <= expected
     assert len(found) >= matching.recall * len(expected) > 300
 
 
 def test_leaks_in_odd_rows_across_benchmark_blocks(spark):
     first, second = prose("first", 30), prose("second", 12, "bb")
-    items = [(1, first), (1, first), (2, second), (3, second.upper()), (4, "ka"), (5, None), (None, first)]
+    items = [
+        (1, first),
+        (1, first),
+        (2, second),
+        (3, second.upper()),
+        (4, "ka"),
+        (5, None),
+        (None, first),
+    ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     texts = [
         f"{prose(0, 20_000)} {first}",
@@ -78,7 +93,9 @@ def test_leaks_in_odd_rows_across_benchmark_blocks(spark):
     assert_same_rows(decontaminate(docs, benchmark), clean)
 
 
-@pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d e f")]), (["a b c d e f", ""], [])])
+@pytest.mark.parametrize(
+    ("texts", "items"), [([], [(1, "a b c d e f")]), (["a b c d e f", ""], [])]
+)
 def test_empty_tables(spark, texts, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_leaks(documents(spark, numbered(texts)), benchmark)
