@@ -19,7 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lettermend.llm.support.arrays import from_blobs, histograms, rows_to_blobs, to_structs
+from lettermend.llm.support.arrays import (
+    from_blobs,
+    histograms,
+    owners,
+    rows_to_blobs,
+    to_blobs,
+    to_structs,
+)
 from lettermend.llm.support.sampling import draw, sample_per_label
 from lettermend.llm.support.words import char_ngrams
 from lettermend.llm.support.workers import (
@@ -170,7 +177,18 @@ def _normalised(vectors: np.ndarray) -> np.ndarray:
 
 
 def _packed_vectors(idf: np.ndarray, texts: pa.Array) -> pa.Array:
-    return rows_to_blobs(_unit_vectors(_ngram_counts(texts), idf))
+    """Each text's vector as pairs of dimension and value, without its zeros."""
+    vectors = _unit_vectors(_ngram_counts(texts), idf)
+    text, dimension = vectors.nonzero()
+    pairs = np.column_stack([dimension, vectors[text, dimension]]).astype(np.float32)
+    return to_blobs(pairs.ravel(), 2 * text.searchsorted(np.arange(len(texts) + 1)))
+
+
+def _unpacked_vectors(packed: pa.ChunkedArray) -> np.ndarray:
+    pairs, offsets = from_blobs(packed, np.float32)
+    vectors = np.zeros((len(packed), _DIMENSIONS), np.float32)
+    vectors[owners(offsets // 2), pairs[::2].astype(int)] = pairs[1::2]
+    return vectors
 
 
 def _count_texts(slices: Iterable[pa.Array]) -> np.ndarray:
@@ -190,7 +208,7 @@ def _inverse_frequencies(labelled: DataFrame, texts: int) -> np.ndarray:
 
 def _cluster(wanted: int, sample: pa.Table) -> pa.Table:
     """Spherical k-means on one language's vectors, from an even random split."""
-    vectors = from_blobs(sample.sort_by("draw")["vector"], np.float32)[0].reshape(-1, _DIMENSIONS)
+    vectors = _unpacked_vectors(sample.sort_by("draw")["vector"])
     cluster = np.arange(len(vectors)) % wanted
     for _ in range(_CLUSTERING_ROUNDS):
         centroids = _normalised((cluster == np.unique(cluster)[:, None]).astype("f") @ vectors)
