@@ -67,18 +67,16 @@ def pack(
     encoded = corpus.select(
         "doc_id", draw("doc_id", "text").alias("draw"), encode("text").alias("doc")
     )
-    # Topics lie end to end, and a document falls anywhere in its own. A large one spans many
-    # shards.
+    # Topics lie end to end, and a document falls anywhere in its own. Large ones span shards.
     sharded = encoded.selectExpr(
         *("doc_id", "draw", "doc.ids", "doc.terms", "doc.counts"),
         f"floor((doc.topic_start + draw * doc.topic_bytes) / {shard_bytes}) AS shard",
     )
+    statistics = Statistics.of(holding, documents, words)
     return map_groups(
         sharded,
         "shard",
-        _ShardPacker(
-            Statistics.of(holding, documents, words), encoder.subwords.dtype, window, end_id
-        ),
+        _ShardPacker(statistics, encoder.subwords.dtype, window, end_id),
         f"doc_id {corpus.schema['doc_id'].dataType.simpleString()}, start long, length long,"
         " token_ids binary, doc_tokens long, sequence_id long, offset long",
     )
@@ -187,6 +185,7 @@ class _ShardPacker:
         starts = offsets_of(lengths[order])
         cuts = np.union1d(starts, np.arange(0, len(stream), self.window))
         turn = starts.searchsorted(cuts[:-1], "right") - 1
+        first_sequence = shard["shard"][0].as_py() << _SEQUENCE_BITS
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(order[turn]),
@@ -194,9 +193,7 @@ class _ShardPacker:
                 "length": np.diff(cuts),
                 "token_ids": to_blobs(stream, cuts),
                 "doc_tokens": lengths[order[turn]],
-                "sequence_id": shard["shard"][
-                    0
-                ].as_py() << _SEQUENCE_BITS | cuts[:-1] // self.window,
+                "sequence_id": first_sequence + cuts[:-1] // self.window,
                 "offset": cuts[:-1] % self.window,
             }
         )

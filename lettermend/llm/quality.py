@@ -55,9 +55,8 @@ class Logistic:
         for _ in range(_NEWTON_STEPS):
             chance = sigmoid(design @ fitted.astype(design.dtype))
             slope = (importance * (chance - targets)).astype(design.dtype) @ design + ridge * fitted
-            scaled = (
-                design * np.sqrt(importance * chance * (1 - chance), dtype=design.dtype)[:, None]
-            )
+            curvature = importance * chance * (1 - chance)
+            scaled = design * np.sqrt(curvature, dtype=design.dtype)[:, None]
             fitted -= np.linalg.solve(scaled.T @ scaled + ridge * np.eye(len(fitted)), slope)
         return cls(fitted[:-1], float(fitted[-1]))
 
@@ -91,9 +90,8 @@ class QualityModel:
         features = {view: _matrix(view, labelled[view]) for view in VIEWS}
         unseen = np.zeros(len(labels), bool)
         for label in (0, 1):
-            unseen[
-                np.flatnonzero(labels == label)[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]
-            ] = True
+            members = np.flatnonzero(labels == label)
+            unseen[members[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]] = True
 
         def teach(view: str, pseudo_rows: np.ndarray, pseudo_labels: np.ndarray) -> Logistic:
             rows = np.concatenate([features[view][~unseen], pseudo_rows])

@@ -63,9 +63,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
         "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), NULL))"
         " AS embedding",
     )
-    return VectorIndex.build(vectors).search(
-        vectors.where("vec_id % 50 = 0"), k=5, skip_own_id=True
-    )
+    asked = vectors.where("vec_id % 50 = 0")
+    return VectorIndex.build(vectors).search(asked, k=5, skip_own_id=True)
 
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,11 +106,9 @@ def identified_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, overall and by each view."""
-    held_out = _fold(3, of=5)
+    docs, held_out = table(spark, sf_dir, "documents"), _fold(3, of=5)
     labels = table(spark, sf_dir, "labels").where(~held_out)
-    return _with_held_out(
-        quality.score_documents(table(spark, sf_dir, "documents"), labels), held_out
-    )
+    return _with_held_out(quality.score_documents(docs, labels), held_out)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,8 +120,7 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the three basic kinds.
 
-    The ledger is new each time, unless the session's ``LEDGER_SETTING`` names a folder to keep it
-    in.
+    The ledger is new each time, unless the session's ``LEDGER_SETTING`` names its folder.
     """
     ledger = BlobLedger(spark, spark.conf.get(LEDGER_SETTING, None) or session_folder(spark))
     kinds = [rule.kind for rule in BASE_RULES]
@@ -147,6 +143,5 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, and its checksum."""
     pieces = packing.pack(table(spark, sf_dir, "documents"))
-    return pieces.withColumn("token_ids", F.crc32("token_ids")).withColumnRenamed(
-        "token_ids", "ids_crc32"
-    )
+    digested = pieces.withColumn("token_ids", F.crc32("token_ids"))
+    return digested.withColumnRenamed("token_ids", "ids_crc32")

@@ -102,9 +102,8 @@ class BlobLedger:
 
         with staged(self._unseen(addresses)) as unseen:
             if not unseen.isEmpty():
-                self.table.append(
-                    self._examine(addressed.join(unseen, ["blob", "copy"])), uuid4().hex
-                )
+                entries = self._examine(addressed.join(unseen, ["blob", "copy"]))
+                self.table.append(entries, write_id=uuid4().hex)
 
         return lookup(addresses, self._findings(), "blob", spread_by="copy").selectExpr(
             "version", "lower(hex(blob)) AS blob", "coalesce(findings, array()) AS findings"
@@ -131,9 +130,8 @@ class BlobLedger:
             for rule in self.rules
         )
         walked = blobs.selectExpr("blob", f"inline(concat({steps}))").distinct()
-        end = F.sum(F.col("gap") + F.col("size")).over(
-            Window.partitionBy("blob", "rule").orderBy("place")
-        )
+        along_text = Window.partitionBy("blob", "rule").orderBy("place")
+        end = F.sum(F.col("gap") + F.col("size")).over(along_text)
         placed = walked.withColumn("end", end).where("counts")
         return placed.selectExpr("blob", "rule", "end - size AS start", "end")
 
@@ -145,9 +143,8 @@ class BlobLedger:
             F.array_sort(F.collect_set(finding)),
             lambda one: F.struct(*(one[name].alias(name) for name in ("kind", "start", "end"))),
         )
-        return self._entries().where("isnotnull(start)").groupBy("blob").agg(
-            in_order.alias("findings")
-        )
+        found = self._entries().where("isnotnull(start)")
+        return found.groupBy("blob").agg(in_order.alias("findings"))
 
 
 def _steps(rule: Rule) -> Sql:

@@ -190,9 +190,8 @@ def _spanning_links(
         found.append(close + [[0], [gap]])
         if gap % 64 == 0:
             found = [_forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)]
-    node, other = fingerprints[
-        _forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)
-    ]
+    forest = _forest(_met_here(np.hstack(found), keys, fingerprints), fingerprints)
+    node, other = fingerprints[forest]
     return pa.record_batch({"node": node, "other": other})
 
 
