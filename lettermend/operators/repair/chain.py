@@ -56,10 +56,14 @@ def repair(letters: DataFrame, catalog: Catalog, where: Sql = "true") -> DataFra
 
 
 def remaining_errors(catalog: Catalog) -> Sql:
-    """The validation errors of a repaired letter, or with fan-out those of all its children."""
+    """The validation errors of a repaired letter, or with fan-out those of all its children.
+
+    A null list is an error, but not where slimming made it to save the rest of the row.
+    """
     values = fanout.CHILD_VALUES if catalog.settings.fanout_fields else f"array({cells.HELD})"
     of_field = f"flatten(transform({values}, checked -> {cells.nodes_of('checked', catalog)}))"
-    nodes = f"flatten(transform({cells.unsettled(catalog, 'suspects')}, field -> {of_field}))"
+    kept = cells.fields_where(f"NOT array_contains(notes, {hygiene.DROPPED_FOR_SIZE})", "suspects")
+    nodes = f"flatten(transform({cells.unsettled(catalog, kept)}, field -> {of_field}))"
     return validation.payload_errors(nodes, catalog.settings)
 
 

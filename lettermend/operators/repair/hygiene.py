@@ -81,6 +81,7 @@ FLAG_UNKNOWN_FIELDS = Rule(
     applies=f"size({UNKNOWN_NAMES}) > 0", letter_note=unknown_fields_note(UNKNOWN_NAMES)
 )
 
+DROPPED_FOR_SIZE = note("dropped_complex_{field}_for_row_size")
 _TRUNCATED = edit(
     "truncated",
     note("truncated_nullable_{field}_for_row_size"),
@@ -96,7 +97,7 @@ SLIM_OVERSIZED = Rule(
         WHEN cell.kind = 'string' AND length(cell.text) > {MAX_STRING_LENGTH}
             THEN IF(field.required, {edit("manual", review_note("row_size_{field}"))}, {_TRUNCATED})
         WHEN {is_container("value")} AND NOT field.required
-            THEN {edit("dropped", note("dropped_complex_{field}_for_row_size"), to=NULL)} END""",
+            THEN {edit("dropped", DROPPED_FOR_SIZE, to=NULL)} END""",
     letter_note=note("applied_large_payload_slimming"),
 )
 

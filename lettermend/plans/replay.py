@@ -137,10 +137,9 @@ class Run:
     def _merge(self, table_id: str) -> None:
         warehouse, rows = self.warehouse, self.rows_for(table_id)
         target = warehouse.catalog.targets[table_id]
-        direct = any(x.replayed for x in self._counts_by_target if x.merges and x[0] == table_id)
-        changes = merge.changes_by_key(
-            rows, target, direct or warehouse.settings.merge_mode != SET_BASED
-        )
+        (counts,) = (x for x in self._counts_by_target if x.merges and x.target_table == table_id)
+        has_patches = counts.replayed > 0 or warehouse.settings.merge_mode != SET_BASED
+        changes = merge.changes_by_key(rows, target, has_patches)
         columns = merge.held_columns(rows, target)
         merge.merge_into(warehouse.target(table_id), target, changes, self.run_id, columns)
 

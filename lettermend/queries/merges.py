@@ -1,9 +1,11 @@
 """Validating payloads, and merging them into their targets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lettermend.insights import previews
-from lettermend.operators import fanout, merge, targets, validation
+from lettermend.operators import fanout, merge, stored_schemas, targets, validation
 from lettermend.operators.cells import IS_RECORD
 from lettermend.plans import chores
 from lettermend.queries.deployment import (
@@ -48,6 +50,16 @@ def field_quality_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return validation.field_profile(letters, warehouse.catalog, warehouse.target_fields.scan())
 
 
+def audit_all_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every field of every target, whether it is stored as the catalog says, and complete."""
+    warehouse = for_reading(spark, sf_dir)
+    as_stored = {}
+    for table_id, target in warehouse.catalog.targets.items():
+        table = warehouse.target(table_id)
+        as_stored[table_id] = replace(table, layout=table.stored_schema()).scan(), target
+    return stored_schemas.audit(as_stored)
+
+
 def latest_payload_per_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last due payload of each target and key, and how many others it supersedes."""
     warehouse = for_reading(spark, sf_dir)

@@ -99,7 +99,11 @@ def decide(letter, repair_json=False, fix_only=False, fan_out=False):
     if fix_only:
         return replace(discarded, decision="FIX_ONLY")
     rows = children(letter, payload) if fan_out else [payload]
-    null_list = any(field.repeated and value is None for field, value in letter.cells(payload))
+    null_list = any(
+        field.repeated and value is None
+        for field, value in letter.cells(payload)
+        if f"dropped_complex_{field.name}_for_row_size" not in notes
+    )
     if null_list or not all(map(letter.can_store, rows)):
         return discarded
     return replace(discarded, decision="FIX_AND_REPLAY", rows=tuple(rows))

@@ -1,6 +1,7 @@
 """Comparing a stored table with the catalog."""
 
 from lettermend.operators import stored_schemas
+from lettermend.queries import merges
 from lettermend.sources.catalog import Field, Target
 from tests.support import assert_same_rows
 
@@ -36,3 +37,11 @@ def test_findings_and_missing_values_at_every_depth(spark):
             ("parcels.label", "ok", 1),
         ],
     )
+
+
+def test_the_sample_targets_are_stored_as_listed(spark, sample):
+    listed = spark.read.parquet(f"{sample}/target_fields.parquet")
+    assert_same_rows(
+        merges.audit_all_targets(spark, str(sample)).drop("missing_rows"),
+        listed.selectExpr("table_id", "field_path", "'ok'", "true"),
+    )
