@@ -28,7 +28,7 @@ class Architecture:
     window: int = 32
     stride: int = 24
     width: int = 16
-    heads: int = 2
+    heads: int = 1
     hidden: int = 32
     windows_per_batch: int = 512
 
