@@ -11,6 +11,7 @@ or distort is read by ``json_exact`` instead.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from lettermend.functions import json_exact
 from lettermend.functions.json_exact import STRING_PATTERN
@@ -25,13 +26,10 @@ _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "bool
 
 # What a VARIANT may distort: a number with an exponent or of over 38 characters, which it rounds,
 # and characters in or beside the surrogate range, which it sorts by UTF-16 unit or replaces.
-_DISTORTED = "|".join(
-    (
-        r"[:,\[]\s*+-?[0-9][0-9.]{0,37}+(?:[0-9.]|[eE][-+]?[0-9]++\s*+[,\]}])",
-        r"[\x{D7FF}\x{10000}-\x{10FFFF}]",
-        r"\\u[dD][7-9a-fA-F]",
-    )
-)
+_LONG_NUMBER = r"[:,\[]\s*+-?[0-9][0-9.]{0,37}+(?:[0-9.]|[eE][-+]?[0-9]++\s*+[,\]}])"
+_FAR_CHARACTER = r"[\x{D7FF}\x{10000}-\x{10FFFF}]|\\u[dD][7-9a-fA-F]"
+# Marks the end of a text while it is parsed. It is drawn at random, so no letter can imitate it.
+_END_MARK = uuid4().hex
 # No text shorter than this can reach a VARIANT's limit on depth, the lowest of its limits.
 _WITHIN_LIMITS = 1000
 
@@ -200,20 +198,19 @@ def _read(
     """Read a text as the VARIANT ``parsed`` if that is safe, else exactly; null unless it is JSON.
 
     Spark stops after the first complete value and so overlooks trailing text. What is parsed is
-    therefore a list of the text and its own digest, which no text can contain: only if that turns
-    up as the second item was the text exactly one value.
+    therefore a list of the text and a mark: only if that turns up as the second item was the text
+    exactly one value.
     """
-    listed = """concat('[', source, ',"', md5(source), '"]')"""
-    is_distorted = matches("concat('[', source, ']')", _DISTORTED)
+    listed = f"""concat('[', source, ',"{_END_MARK}"]')"""
+    may_be_far = f"{has_escapes('source')} OR length(source) < octet_length(source)"
+    is_distorted = f"""{matches(listed, _LONG_NUMBER)}
+        OR ({may_be_far}) AND {matches("source", _FAR_CHARACTER)}"""
     reading = f"""CASE
-        WHEN {_part("$[1]", "string")} = md5(source) THEN {from_variant}
+        WHEN {_part("$[1]", "string")} = '{_END_MARK}' THEN {from_variant}
         WHEN octet_length(source) >= {_WITHIN_LIMITS} OR {is_distorted}
             THEN {from_outline(json_exact.outline("source", canonical))} END"""
-    return let(
-        "source",
-        text,
-        let("parsed", f"try_parse_json(IF({is_distorted}, NULL, {listed}))", reading),
-    )
+    parsing = let("parsed", f"try_parse_json(IF({is_distorted}, NULL, {listed}))", reading)
+    return let("source", text, parsing)
 
 
 def _part(path: str, data_type: str) -> Sql:

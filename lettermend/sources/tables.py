@@ -13,7 +13,7 @@ import json
 import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
@@ -61,6 +61,11 @@ class Commit:
         """All written folders that count."""
         return self.kept + self.added
 
+    @property
+    def added_root(self) -> list[str]:
+        """The one folder above all added ones, if any. Spark lists it faster than each of them."""
+        return ["/" + folder.split("/")[1] for folder in self.added[:1]]
+
     def successor(self, write_id: str, note: dict[str, Any] | None) -> "Commit":
         """The next commit, so far without any change."""
         number, folders = self.version + 1, self.folders
@@ -128,7 +133,7 @@ class Table:
     def added_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit wrote."""
         schema = self._schema(commit, None)
-        return self._union(self._written(commit.added, schema), schema)
+        return self._union(self._written(commit.added_root, schema), schema)
 
     def partition_sizes(self) -> DataFrame:
         """The values, as text, of each partition that holds rows, and its number of ``rows``."""
@@ -197,7 +202,7 @@ class Table:
         """Commit a note, and no rows."""
         return self._commit(self.latest().successor(f"mark-{uuid4().hex}", note))
 
-    @property
+    @cached_property
     def _files(self) -> Files:
         if self.folder is None:
             raise PermissionError("the table is open for reading only")
@@ -233,7 +238,9 @@ class Table:
         self, commit: Commit, landing: Landing | None, schema: StructType
     ) -> list[DataFrame]:
         landed = [landing.rows(schema, commit.absorbed, commit.manifests)] if landing else []
-        return landed + self._written(self._in_scope(commit.folders), schema)
+        whole = commit.kept + commit.added_root
+        folders = whole if self.scope is None else self._in_scope(commit.folders)
+        return landed + self._written(folders, schema)
 
     def _written(self, folders: list[str], schema: StructType) -> list[DataFrame]:
         if not folders:
@@ -315,6 +322,5 @@ def _folders_holding(
     )
     folders = files.distinct().selectExpr("__landed", f"CASE __landed {' '.join(by_root)} END")
     found = folders.distinct().collect()
-    return (
-        [one for landed, one in found if landed], [unquote(x) for landed, x in found if not landed]
-    )
+    written = [unquote(folder) for landed, folder in found if not landed]
+    return [folder for landed, folder in found if landed], written

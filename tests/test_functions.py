@@ -50,7 +50,7 @@ def damaged(originals, alphabet, count):
 @pytest.mark.parametrize("reader", ["either", "exact only"])
 def test_exactly_the_valid_json_texts_get_their_canonical_form(spark, monkeypatch, reader):
     if reader == "exact only":
-        monkeypatch.setattr(json_values, "_DISTORTED", "")
+        monkeypatch.setattr(json_values, "_LONG_NUMBER", "")
     objects = [f'{{"b": {value}, "a": [{value}]}}' for value in SHORT_VALUES]
     texts = list(damaged([*SHORT_VALUES, *objects], '{}[]",:\\ \n019.eE-+ud', 30_000))
     texts += TREACHEROUS
