@@ -2,7 +2,8 @@
 
 import hashlib
 
-from lettermend.queries import parsing
+from lettermend.queries import parsing, repairs
+from tests.awkward import letter as due_letter
 from tests.model import recovery
 from tests.model.values import canonical, trim
 from tests.support import assert_same_rows
@@ -28,6 +29,25 @@ def test_parse_messages(spark, tables):
     assert_same_rows(parsing.parse_messages(spark, tables.folder), expected)
 
 
+def test_giant_letters_reach_the_repairs_that_are_meant_for_them(spark, make_tables):
+    nested = "[" * 1199 + "]" * 1199
+    letters = [
+        due_letter(f'{{"note": {nested}}}', dlq_id="deep", error_type="NESTING_DEPTH_EXCEEDED"),
+        due_letter({"_" * 50_001: 1}, dlq_id="named"),
+        due_letter({"note": "x" * 21_000_000}, dlq_id="long", error_type="ROW_SIZE_LIMIT_EXCEEDED"),
+    ]
+    folder = make_tables(dead_letters=letters).folder
+    depths = repairs.guard_payload_depth(spark, folder).select("dlq_id", "depth")
+    assert_same_rows(depths, [("deep", 1200), ("named", 1), ("long", 1)])
+    assert_same_rows(
+        repairs.limit_nesting_depth(spark, folder), [("deep", "note", 1199, "serialized", nested)]
+    )
+    assert_same_rows(
+        repairs.slim_oversized_rows(spark, folder),
+        [("long", ["note"], [], [], canonical({"note": "x" * 16_000}))],
+    )
+
+
 def test_salvage_non_objects(spark, tables):
     expected = []
     for letter in unparsed(tables):
