@@ -6,7 +6,7 @@ A value *fits* a type if it can be stored as it is. A string that does not fit m
 
 from lettermend.functions import json_values, numeric, temporal
 from lettermend.functions.sql import Sql, constant, let, one_of
-from lettermend.functions.text import matches, matches_whole, replaced, trimmed
+from lettermend.functions.text import matches_whole, replaced, trimmed
 
 DECIMAL_TYPES = tuple(numeric.DECIMAL_LIMITS)
 NUMBER_TYPES = ("INT64", "FLOAT64", *DECIMAL_TYPES)

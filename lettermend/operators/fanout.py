@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lettermend.functions import json_values
-from lettermend.functions.sql import Sql, constant, let, lit, struct, template
+from lettermend.functions.sql import Sql, constant, let, struct, template
 from lettermend.operators import cells, validation
 from lettermend.operators.frames import pin
 from lettermend.sources.catalog import FIELD_MEMBERS, Catalog

@@ -55,14 +55,16 @@ def repair(letters: DataFrame, catalog: Catalog, where: Sql = "true") -> DataFra
     return pin(fanout.with_choices(repaired, fanout_fields), notes=f"notes || {fanout.NOTES}")
 
 
-def remaining_errors(catalog: Catalog) -> Sql:
+def remaining_errors(catalog: Catalog, strict: Sql = "false") -> Sql:
     """The validation errors of a repaired letter, or with fan-out those of all its children.
 
-    A null list is an error, but not where slimming made it to save the rest of the row.
+    A null list is an error, except, unless ``strict`` holds, where slimming made it to save the
+    row.
     """
     values = fanout.CHILD_VALUES if catalog.settings.fanout_fields else f"array({cells.HELD})"
     of_field = f"flatten(transform({values}, checked -> {cells.nodes_of('checked', catalog)}))"
-    kept = cells.fields_where(f"NOT array_contains(notes, {hygiene.DROPPED_FOR_SIZE})", "suspects")
+    slimmed = f"array_contains(notes, {hygiene.DROPPED_FOR_SIZE})"
+    kept = cells.fields_where(f"{strict} OR NOT {slimmed}", "suspects")
     nodes = f"flatten(transform({cells.unsettled(catalog, kept)}, field -> {of_field}))"
     return validation.payload_errors(nodes, catalog.settings)
 

@@ -78,8 +78,7 @@ def addressed(
     """The letters that have both a target and a payload, with the target's fields.
 
     With ``keep``, the payload holds just the members whose ``name`` meets that condition. It may
-    use ``IS_WANTED``: whether that names a field of the target which meets the condition
-    ``wanted``.
+    use ``IS_WANTED``: whether it names one of the fields that are ``wanted``.
     """
     return payloads.with_payload(with_fields(targeted(letters, catalog), catalog, wanted), keep)
 

@@ -52,7 +52,9 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str)
         "error_message AS first_error_message",
         "coalesce(refusal.message, error_message) AS error_message",
     )
-    errors = "array()::array<string>" if settings.fix_only else chain.remaining_errors(catalog)
+    # A refusal is never about size, even if the value that it quotes reads that way.
+    remaining = chain.remaining_errors(catalog, strict="isnotnull(refusal)")
+    errors = "array()::array<string>" if settings.fix_only else remaining
     checked = pin(
         chain.repair(tried, catalog, where="repairing"),
         error_message="first_error_message",

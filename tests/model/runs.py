@@ -102,7 +102,7 @@ def decide(letter, repair_json=False, fix_only=False, fan_out=False):
     null_list = any(
         field.repeated and value is None
         for field, value in letter.cells(payload)
-        if f"dropped_complex_{field.name}_for_row_size" not in notes
+        if letter.operational or f"dropped_complex_{field.name}_for_row_size" not in notes
     )
     if null_list or not all(map(letter.can_store, rows)):
         return discarded
