@@ -5,7 +5,7 @@ that mean. Embeddings and softmax are trained together. A misspelt insult shares
 the right spelling, so it is recognised although it was never seen.
 
 A few words make a long text toxic, and all its other n-grams would only add noise. So only the
-n-grams that depend most on the label get an embedding; the others are the zero vector.
+n-grams that point most to toxic texts get an embedding; the others are the zero vector.
 """
 
 from collections.abc import Iterable, Iterator
@@ -179,7 +179,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _telling_ngrams(examples: DataFrame, wanted: int) -> np.ndarray:
-    """The n-grams whose occurrence depends most on the label, by the likelihood-ratio test."""
+    """The n-grams that are most surely commoner in toxic texts, by the likelihood-ratio test."""
     classes = ("harmless", "toxic")
     sums = [F.sum(name).alias(name) for name in classes]
     counted = map_batches(examples, _count_ngrams, "hash long, harmless int, toxic int")
@@ -192,7 +192,8 @@ def _telling_ngrams(examples: DataFrame, wanted: int) -> np.ndarray:
         F.col(name) * F.zeroifnull(F.log(F.col(name) / (expected * totals[name])))
         for name in classes
     )
-    best = counts.orderBy(evidence.desc(), "hash").limit(wanted)
+    leaning = counts.where(F.col("toxic") > expected * totals["toxic"])
+    best = leaning.orderBy(evidence.desc(), "hash").limit(wanted)
     return best.select("hash").toArrow()["hash"].to_numpy()
 
 
