@@ -19,6 +19,7 @@ from lettermend.llm.support.learning import Adam
 # Logits are clipped to this size, so that exponentials need no shift by the maximum.
 _LOGIT_LIMIT = 25.0
 _WARM_UP_STEPS = 10
+_BLOCK_ROWS = 768
 
 
 @dataclass(frozen=True)
@@ -82,8 +83,9 @@ class Windows:
 
     def batches(self, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The given windows as inputs, targets, and which targets are not padding."""
-        stride = self._sizes.stride
-        for chosen in np.array_split(order, math.ceil(len(order) / self._sizes.windows_per_batch)):
+        stride, size = self._sizes.stride, self._sizes.windows_per_batch
+        # A small rest joins the last batch, where it would make a noisy step of its own.
+        for chosen in np.split(order, range(size, len(order) - size // 2, size)):
             tokens = self._views[self._start[chosen]]
             yield tokens[:, :-1], tokens[:, -stride:], np.arange(stride) < self._left[chosen, None]
 
@@ -179,6 +181,7 @@ class Layers:
         distance = places[-sizes.stride :, None, None] - places
         self._visible = distance >= 0
         self._bias_cell = np.arange(sizes.heads)[:, None] * sizes.window + distance.clip(min=0)
+        self._embedding_cells = np.arange(self._weight["embedding"].size).reshape(-1, sizes.width)
 
     def run(
         self,
@@ -197,16 +200,17 @@ class Layers:
         embedded = weight["embedding"].take(inputs, axis=0)
         keys = np.ascontiguousarray(embedded.transpose(0, 2, 1))
         current = embedded[:, -stride:].reshape(-1, width)
-        queries = (current @ weight["query"]).reshape(by_head)
+        queries = _times(current, weight["query"]).reshape(by_head)
         mask = _exp(weight["distance"].take(self._bias_cell)) * self._visible
         attention = _exp(queries @ keys)
         attention *= mask.reshape(attention.shape[1:])
-        attention *= 1 / _row_sums(attention)
+        attention /= _row_sums(attention, self._sizes.window)
         context = attention @ embedded
+        gathered = context.reshape(len(current), -1)
 
-        hidden = current @ weight["hidden"][:width]
-        hidden += context.reshape(len(current), -1) @ weight["hidden"][width:]
-        hidden += weight["hidden_bias"]
+        hidden = _times(current, weight["hidden"][:width])
+        hidden += _times(gathered, weight["hidden"][width:])
+        hidden.reshape(len(inputs), -1)[:] += np.tile(weight["hidden_bias"], stride)
         hidden.clip(0, np.inf, out=hidden)
         hidden[:, -1] = 1
         scores, d_hidden = self._predict(hidden, targets.ravel(), real.ravel(), gradient)
@@ -216,22 +220,23 @@ class Layers:
         d_hidden *= hidden > 0
         d_hidden[:, -1] = 0
         gradient["hidden_bias"] += np.ones(len(hidden), hidden.dtype) @ d_hidden
-        gradient["hidden"][:width] += current.T @ d_hidden
-        gradient["hidden"][width:] += context.reshape(len(current), -1).T @ d_hidden
+        gradient["hidden"][:width] += _outer_sum(current, d_hidden)
+        gradient["hidden"][width:] += _outer_sum(gathered, d_hidden)
 
-        d_context = (d_hidden @ weight["hidden"][width:].T).reshape(by_head)
+        d_context = _times(d_hidden, weight["hidden"][width:].T).reshape(by_head)
         d_logits = d_context @ keys
-        d_logits -= _row_sums(d_context * context)
+        d_logits -= _row_sums(d_context * context, self._sizes.window)
         d_logits *= attention
         np.add.at(gradient["distance"].ravel(), self._bias_cell.ravel(), d_logits.sum(0).ravel())
         d_queries = (d_logits @ embedded).reshape(len(current), -1)
-        gradient["query"] += current.T @ d_queries
+        gradient["query"] += _outer_sum(current, d_queries)
 
-        d_current = d_hidden @ weight["hidden"][:width].T + d_queries @ weight["query"].T
+        d_current = _times(d_hidden, weight["hidden"][:width].T)
+        d_current += _times(d_queries, weight["query"].T)
         d_embedded = attention.transpose(0, 2, 1) @ d_context
         d_embedded += d_logits.transpose(0, 2, 1) @ queries
         d_embedded[:, -stride:] += d_current.reshape(by_head)
-        cells = inputs.reshape(-1, 1) * width + np.arange(width)
+        cells = self._embedding_cells.take(inputs, axis=0)
         np.add.at(gradient["embedding"].ravel(), cells.ravel(), d_embedded.ravel())
         return scores.reshape(targets.shape)
 
@@ -246,34 +251,53 @@ class Layers:
         order = np.argsort(self._class_of[targets], kind="stable")
         hidden, targets = hidden.take(order, axis=0), targets[order]
         real, classes = real[order].astype(hidden.dtype), self._class_of[targets]
-        scores, d_hidden = np.zeros(len(targets)), np.zeros_like(hidden)
-
-        def choose(layer: str, options: slice, rows: slice, right: np.ndarray) -> None:
-            matrix = self._weight[layer][options]
-            odds = _exp(hidden[rows] @ matrix.T)
-            totals, cells = _row_sums(odds), np.arange(0, odds.size, len(matrix)) + right
-            scores[rows] += np.log(odds.take(cells) / totals.ravel())
-            if gradient is not None:
-                odds *= real[rows, None] / totals
-                odds.ravel()[cells] -= real[rows]
-                gradient[layer][options] += odds.T @ hidden[rows]
-                d_hidden[rows] += odds @ matrix
-
-        choose("class", slice(None), slice(None), classes)
-        row_offsets = classes.searchsorted(np.arange(len(self._class_offsets))).tolist()
-        for members, rows in zip(pairwise(self._class_offsets.tolist()), pairwise(row_offsets)):
-            if rows[0] < rows[1]:
-                choose("token", slice(*members), slice(*rows), targets[slice(*rows)] - members[0])
+
+        def choose(layer: str, options: slice, rows: slice, right: np.ndarray) -> tuple:
+            """The chance of each row's right option, and the loss's gradient at ``hidden``."""
+            matrix, own = self._weight[layer][options], hidden[rows]
+            odds = _exp(matrix @ own.T)
+            totals = np.ones(len(matrix), odds.dtype) @ odds
+            cells = right * len(own) + np.arange(len(own))
+            chances = odds.take(cells) / totals
+            if gradient is None:
+                return chances, None
+            odds *= real[rows] / totals
+            odds.ravel()[cells] -= real[rows]
+            gradient[layer][options] += odds @ own
+            return chances, odds.T @ matrix
+
+        chances, d_hidden = choose("class", slice(None), slice(None), classes.astype(int))
+        chances = chances.astype(np.float64)
+        row_offsets = classes.searchsorted(np.arange(len(self._class_offsets), dtype=np.uint16))
+        for members, span in zip(pairwise(self._class_offsets), pairwise(row_offsets.tolist())):
+            if span[0] < span[1]:
+                rows = slice(*span)
+                within, d_rows = choose("token", slice(*members), rows, targets[rows] - members[0])
+                chances[rows] *= within
+                if gradient is not None:
+                    d_hidden[rows] += d_rows
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        return scores[back], None if gradient is None else d_hidden.take(back, axis=0)
+        return np.log(chances)[back], None if gradient is None else d_hidden.take(back, axis=0)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis, which is kept. A product is much faster than ``sum`` here."""
-    sums = values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-    return sums.reshape(*values.shape[:-1], 1)
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """A tall matrix as a stack of small ones, which BLAS multiplies without repacking them."""
+    return rows.reshape(-1, math.gcd(len(rows), _BLOCK_ROWS), rows.shape[1])
+
+
+def _times(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return (_blocks(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_blocks(left).transpose(0, 2, 1) @ _blocks(right)).sum(axis=0)
+
+
+def _row_sums(values: np.ndarray, copies: int) -> np.ndarray:
+    """Sums along the last axis, repeated. On short rows a product is the fastest way."""
+    return values @ np.ones((values.shape[-1], copies), values.dtype)
