@@ -38,9 +38,16 @@ class Schedule:
     tokens_per_copy: int = 1_000_000
     min_tokens: int = 3_000_000
     max_epochs: int = 4
+    tokens_per_weight: int = 16
+    max_copies: int = 4096
+
+    def copies(self, tokens: int, weights: int) -> int:
+        """How many tasks share a round. Each reads far more than the weights that it sends back."""
+        share = max(self.tokens_per_copy, self.tokens_per_weight * weights)
+        return min(self.max_copies, math.ceil(tokens / share))
 
     def rounds(self, tokens: int) -> list[range]:
-        """The lots of each round. Rounds and parallel copies grow alike, up to a round a lot."""
+        """The lots of each round. A larger corpus gets more rounds, up to one for each lot."""
         if not tokens:
             return []
         per_epoch = min(_LOTS, math.ceil(math.sqrt(tokens / self.tokens_per_copy)))
@@ -116,7 +123,7 @@ def train(
     rounds = schedule.rounds(sum(tokens_in.values()))
     for done, chosen in enumerate(rounds):
         if tokens := sum(tokens_in.get(lot, 0) for lot in chosen):
-            copies, dealt_by = math.ceil(tokens / schedule.tokens_per_copy), draw("doc_id", "ids")
+            copies, dealt_by = schedule.copies(tokens, len(network.weights)), draw("doc_id", "ids")
             shares = (
                 encoded.where(F.col("lot").isin(*chosen))
                 .repartitionById(copies, (dealt_by * copies).cast("int"))

@@ -99,7 +99,7 @@ def test_averaged_copies_learn_and_odd_rows_score_alike_by_join_and_broadcast(sp
     options = {
         "learn_from": F.col("doc_id") >= 0,
         "architecture": Architecture(windows_per_batch=16),
-        "schedule": Schedule(tokens_per_copy=30_000, min_tokens=1),
+        "schedule": Schedule(tokens_per_copy=30_000, tokens_per_weight=0, min_tokens=1),
     }
     joined, broadcast = (
         rows_of(score_documents(docs, broadcast_words=words, **options).orderBy("doc_id", "score"))
