@@ -85,24 +85,24 @@ def settlement_delays(letters: DataFrame) -> DataFrame:
 
 
 def error_signatures(letters: DataFrame, top: int = 10) -> DataFrame:
-    """The commonest message patterns of each error type, with their share and an example."""
+    """The commonest message patterns of each error type, with their share and an example.
+
+    A type's total is counted in the same pass, as a row without a signature that ranks first.
+    """
     signed = letters.selectExpr(
         f"{label('error_type')} AS error_type", f"{SIGNATURE} AS signature", "dlq_id"
     )
-    by_frequency = Window.partitionBy("error_type").orderBy(F.desc("letters"), "signature")
-    commonest = (
-        signed.groupBy("error_type", "signature")
+    keys, by_type = ["error_type", "signature"], Window.partitionBy("error_type")
+    return (
+        signed.groupingSets([keys, ["error_type"]], *keys)
         .agg(F.count("*").alias("letters"), F.min("dlq_id").alias("example_dlq_id"))
-        .withColumn("position", F.row_number().over(by_frequency))
-        .where(F.col("position") <= top)
-    )
-    return commonest.join(signed.groupBy("error_type").count(), "error_type").selectExpr(
-        "error_type",
-        "position",
-        "signature",
-        "letters",
-        "letters / count AS share",
-        "example_dlq_id",
+        .withColumn("rank", F.row_number().over(by_type.orderBy(F.desc("letters"), "signature")))
+        .where(F.col("rank") <= top + 1)
+        .withColumn("share", F.col("letters") / F.max("letters").over(by_type))
+        .where("rank > 1")
+        .selectExpr(
+            "error_type", "rank - 1 AS position", "signature", "letters", "share", "example_dlq_id"
+        )
     )
 
 

@@ -144,3 +144,9 @@ def test_a_batch_too_large_for_a_top_k_is_still_exact(spark, tables, monkeypatch
         )
     expected = [(one.dlq_id, place) for place, one in enumerate(tables.due[:700], start=1)]
     assert_same_rows(batch.select("dlq_id", "position"), expected)
+
+
+def test_signatures_and_their_totals_come_from_one_scan(spark, sample):
+    plan = plan_of(reports.error_signatures(spark, str(sample)))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert re.search("WindowGroupLimit .*Partial", plan)
