@@ -50,7 +50,11 @@ _TEXTS_AT_ONCE = 64
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the labelled sample, and ``ngrams`` the number of embeddings."""
+    """``max_rows`` bounds the labelled sample, and ``ngrams`` the number of embeddings.
+
+    If ``balanced``, both classes weigh the same in the loss, so that fewer of the rare toxic texts
+    are missed. Without it, scores reflect how common toxic texts are among the labels.
+    """
 
     max_rows: int = 20_000
     ngrams: int = 4096
@@ -58,6 +62,7 @@ class Training:
     steps: int = 150
     learning_rate: float = 0.05
     weight_decay: float = 1e-3
+    balanced: bool = True
 
 
 @dataclass(frozen=True)
@@ -209,13 +214,17 @@ def _train(bags: pa.Array, labels: np.ndarray, training: Training) -> list[np.nd
     texts, random = owners(offsets), np.random.default_rng(0)
     embeddings = random.normal(0, 0.001, (training.ngrams, training.dimensions))
     output = random.normal(0, 0.3, (training.dimensions, 2))
-    bias = np.log(np.bincount(labels, minlength=2) + [1.0, 0.99])
+    class_sizes = np.bincount(labels, minlength=2)
+    bias = np.log(class_sizes + [1.0, 0.99])
+    # With no n-gram to go by, balancing would turn every verdict into a toss-up.
+    balanced = training.balanced and len(slots) > 0
+    loss_divisor = 2 * class_sizes[labels, None] if balanced else len(labels)
     model = [embeddings, output, bias]
     optimisers = list(map(Adam, model))
     for _ in range(training.steps if len(labels) else 0):
         # The mean is linear, so the output matrix is applied to each embedding, not to each text.
         logits = segment_sums((embeddings @ output)[slots] * weights[:, None], offsets) + bias
-        d_logits = (softmax(logits) - np.eye(2)[labels]) / len(labels)
+        d_logits = (softmax(logits) - np.eye(2)[labels]) / loss_divisor
         d_toxic = np.bincount(slots, weights * d_logits[texts, 1], training.ngrams)
         d_products = np.outer(d_toxic, [-1, 1])
         gradients = (

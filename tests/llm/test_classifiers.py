@@ -48,6 +48,16 @@ def test_toxicity_carries_over_to_unseen_misspellings(spark):
     assert model.score(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("balanced", [True, False])
+def test_balanced_classes_flag_a_word_that_is_only_often_toxic(spark, balanced):
+    texts = [INSULTS[0]] * 30 + ["kettle"] * 170
+    marks = labels(spark, [(n, int(n < 10)) for n in range(len(texts))])
+    docs = documents(spark, numbered(texts))
+    model = ToxicityModel.fit(docs, marks, training=Training(balanced=balanced))
+    scored = model.score(documents(spark, numbered([INSULTS[0], "kettle", ""]))).collect()
+    assert [row.predicted for row in scored] == [balanced, 0, 0]
+
+
 @pytest.mark.parametrize(("marks", "predicted"), [([], 0), ([(0, 1), (1, 1)], 1)])
 def test_toxicity_without_both_classes(spark, marks, predicted):
     docs = documents(spark, numbered(["some text", None]))
