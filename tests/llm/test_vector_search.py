@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from lettermend.llm import queries
+from lettermend.llm import queries, vector_search
 from lettermend.llm.vector_search import VectorIndex, read_until_certain
 from tests.support import assert_same_rows
 
@@ -70,3 +70,30 @@ def test_reading_stops_once_the_result_is_certain():
     exact[20:] = 5000
     rows, _ = read_until_certain(3, np.arange(1000), exact, np.array([1]), upper, upper > 0)
     assert rows.tolist() == [0, 1, 2]
+
+
+def test_what_leaves_the_tasks_does_not_grow_with_the_number_of_files(spark, monkeypatch):
+    cores, produced = spark.sparkContext.defaultParallelism, []
+    rows = list(enumerate(np.random.default_rng(1).integers(-99, 99, (160 * cores, 8)).tolist()))
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    index, map_batches = VectorIndex.build(frame, rows_per_file=16), vector_search.map_batches
+
+    def watched(*arguments):
+        produced.append(map_batches(*arguments))
+        return produced[-1]
+
+    monkeypatch.setattr(vector_search, "map_batches", watched)
+    found = index.search(frame.where("vec_id < 10"), 3)
+    assert_same_rows(found, brute_force(rows, rows[:10], 3, False))
+    assert sum(one.count() for one in produced) <= 10 * 3 * 2 * cores
+
+
+@pytest.mark.parametrize(
+    "kind, unit", [("long", 1), ("double", 2.0**-300), ("double", 2.0**300)]
+)
+def test_scores_that_single_precision_cannot_tell_apart_or_hold(spark, kind, unit):
+    vectors = (2**24 + np.random.default_rng(2).integers(-2, 3, (300, 4))) * [1, -1, 1, 1] * unit
+    rows = list(enumerate(vectors.tolist()))
+    frame = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+    found = VectorIndex.build(frame, rows_per_file=60).search(frame.where("vec_id < 20"), 5)
+    assert_same_rows(found, brute_force(rows, rows[:20], 5, False))
