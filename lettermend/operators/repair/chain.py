@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lettermend.functions.field_types import DECIMAL_TYPES
+from lettermend.functions.json_values import is_string
 from lettermend.functions.sql import Sql, let, lit, one_of
 from lettermend.operators import cells, fanout, validation
 from lettermend.operators.frames import pin
@@ -73,9 +74,11 @@ def _fit_to_schema(catalog: Catalog) -> Rule:
     """One pass in which each doubtful cell gets the repair that its field and shape call for.
 
     Decimals are visited even when settled, since reading one from a string always earns a note.
+    A string in a text field is passed over, since none of these repairs concerns it.
     """
     is_doubtful = f"array_contains(doubted, field.name) OR {one_of('field.type', DECIMAL_TYPES)}"
-    visits = cells.fields_where(f"({is_doubtful}) AND {cells.HELD} <> 'null'")
+    is_text = f"field.type = 'STRING' AND NOT field.repeated AND {is_string(cells.HELD)}"
+    visits = cells.fields_where(f"({is_doubtful}) AND {cells.HELD} <> 'null' AND NOT ({is_text})")
     for_single_values = (
         shapes.drop_incomplete_records(catalog),
         shapes.PARSE_RECORD_STRINGS,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from lettermend.functions import json_values
 from lettermend.functions.json_values import NULL, is_container
 from lettermend.functions.sql import Sql, constant, let, lit, struct
+from lettermend.functions.text import matches
 from lettermend.operators import hints
 from lettermend.operators.cells import HELD, fields_where
 from lettermend.operators.frames import expand
@@ -58,10 +59,15 @@ def overdeep_note(depth: Sql) -> Sql:
     return let("levels", depth, f"IF(levels > {MAX_DEPTH}, {too_deep}, NULL)")
 
 
+# Each level takes an opening bracket, so a payload with few of them need not be measured.
+_MAY_BE_OVERDEEP = f"""exists(map_values(payload), held -> octet_length(held) >= {2 * MAX_DEPTH}
+    AND NOT {json_values.is_string("held")}
+    AND {matches("held", rf"\A(?:[^\[{{]*+[\[{{]){{{MAX_DEPTH}}}")})"""
+
 # Send a schema or insert failure to review if its payload is too deep, whatever the message says.
 GUARD_DEPTH = Rule(
     applies=hints.error_is(hints.SCHEMA_ERROR, hints.INSERT_FAILED),
-    letter_note=overdeep_note(PAYLOAD_DEPTH),
+    letter_note=f"IF({_MAY_BE_OVERDEEP}, {overdeep_note(PAYLOAD_DEPTH)}, NULL)",
 )
 
 # Names that the target lacks, sorted. The event id counts even if absent, since repair adds it.

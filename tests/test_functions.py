@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lettermend.functions import field_types, json_values, transport
+from lettermend.functions import field_types, json_exact, json_values, transport
 from lettermend.functions.sql import column, lit
 from lettermend.functions.text import matches_whole
 from lettermend.operators.frames import pin
@@ -71,6 +71,27 @@ def test_exactly_the_valid_json_texts_get_their_canonical_form(spark, monkeypatc
     assert_same_rows(actual, expected)
 
 
+def test_emoji_in_values_do_not_need_the_exact_reader(spark, monkeypatch):
+    monkeypatch.setattr(json_exact, "outline", lambda *_: "string(NULL)")
+    texts = ['{"b": "📦 sent", "a": ["\\uD83D\\udce6"]}', '{"a": "' + "📦 " * 100_000 + '"}']
+    actual = evaluate(spark, texts, value=json_values.canonical("text"))
+    assert_same_rows(actual, [(text, v.canonical(v.parse(text))) for text in texts])
+
+
+def test_surrogates_keep_their_spelling_and_order_wherever_they_stand(spark):
+    pieces = ["📦", "퟿", "", "\\ud83d", "\\uDCE6", "\\ud83d\\udce6", "\\ud7ff", "\\uffff"]
+    pieces += ["\\\\", "ud83d", '\\"', ":", "\\u001F", "\\n", " "]
+    chance = random.Random(5)
+    texts = [
+        '{"%s" :"%s","k":["%s"],"":{"":1,"%s":2}}'
+        % tuple("".join(chance.choices(pieces, k=chance.choice([0, 0, 1, 3]))) for _ in range(4))
+        for _ in range(10_000)
+    ]
+    opened = evaluate(spark, texts, payload=json_values.members("text"))
+    actual = opened.selectExpr("text", json_values.object_json("payload"))
+    assert_same_rows(actual, [(text, v.canonical(v.parse(text))) for text in texts])
+
+
 def test_giant_values_are_read_whole(spark):
     texts = [
         "0." + "0" * 300_000 + "100",

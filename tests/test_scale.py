@@ -10,6 +10,7 @@ from lettermend.insights import parked, previews
 from lettermend.operators import fanout, fetch, merge, targets
 from lettermend.operators.frames import spread
 from lettermend.operators.ordering import in_slices, numbered
+from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
 from lettermend.queries import merges, repairs, reports, triage
 from lettermend.queries.deployment import due_letters, for_reading
@@ -56,6 +57,19 @@ def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
     assert spread(many) is many
 
 
+def test_a_rule_does_not_pay_for_the_readings_of_another(spark, make_tables, monkeypatch):
+    monkeypatch.setitem(rule._READINGS, "items", "array(string(raise_error(field.name)))")
+    rows = [letter({"event_id": "k"}, dlq_id="a")]
+    warehouse = for_reading(spark, make_tables(dead_letters=rows).folder)
+    addressed = targets.addressed(warehouse.letters(), warehouse.catalog)
+    rules = [
+        rule.Rule(visits="fields", edit=rule.edit("kept", "cell.text")),
+        rule.Rule("dlq_id = 'b'", visits="fields", edit=rule.edit("kept"), reads=("items",)),
+    ]
+    repaired = rule.apply_rules(chain.with_suspects(addressed, warehouse.catalog), rules)
+    assert repaired.first().notes == ["k"]
+
+
 @pytest.mark.parametrize(
     "query", [merges.validate_payloads, repairs.coerce_integers, repairs.reshape_scalar_fields]
 )
