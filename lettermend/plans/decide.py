@@ -6,7 +6,7 @@ from lettermend.functions import json_values
 from lettermend.functions.sql import Sql, lit, template
 from lettermend.operators import decisions, recovery, routing, targets, validation
 from lettermend.operators.decisions import verdict
-from lettermend.operators.frames import pin, spread
+from lettermend.operators.frames import in_even_shares, pin
 from lettermend.operators.payloads import EVENT_ID, PARSE_ERROR, key_of
 from lettermend.operators.repair import chain
 from lettermend.settings import Settings
@@ -41,8 +41,8 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str)
     outage's message has none. ``merge_error`` is null until a write fails.
     """
     settings = catalog.settings
-    unpacked = spread(recovery.unpack(letters.select(*_CARRIED, *extra), terms), like=letters)
-    guarded = routing.with_guard(unpacked, terms, settings)
+    unpacked = recovery.unpack(letters.select(*_CARRIED, *extra), terms)
+    guarded = routing.with_guard(in_even_shares(unpacked, like=letters), terms, settings)
     opened = _opened(targets.with_target(guarded, catalog), settings)
     screened = chain.with_suspects(targets.with_fields(opened, catalog), catalog, _IS_DELIVERABLE)
     tried = _tried_directly(screened, catalog).selectExpr(

@@ -1,13 +1,14 @@
 """The properties of plans that decide whether they hold up on large and skewed input."""
 
 import re
+from collections import Counter
 from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
 
 from lettermend.insights import parked, previews
-from lettermend.operators import fanout, fetch, merge, targets
+from lettermend.operators import fanout, fetch, frames, merge, targets
 from lettermend.operators.frames import spread
 from lettermend.operators.ordering import in_slices, numbered
 from lettermend.operators.repair import chain, rule
@@ -57,6 +58,28 @@ def test_only_small_inputs_are_shuffled_to_idle_cores(spark):
     assert spread(many) is many
 
 
+def test_a_large_queue_in_one_file_is_decided_in_even_shares(spark, sample, monkeypatch):
+    monkeypatch.setattr(frames, "_ROW_GROUP_BYTES", 1)
+    monkeypatch.setattr(frames, "_BYTES_PER_BUSY_CORE", 1)
+    warehouse = for_reading(spark, str(sample))
+    outcomes = decide(due_letters(warehouse), warehouse.catalog, warehouse.terms)
+    shares = Counter(outcomes.selectExpr("spark_partition_id()").collect())
+    assert len(shares) == spark.sparkContext.defaultParallelism
+    assert max(shares.values()) < 2 * shares.total() / len(shares)
+
+
+def test_the_shares_of_a_larger_queue_are_more_and_not_larger(spark):
+    def shares(rows):
+        numbers = spark.range(rows)
+        letters = numbers.selectExpr("string(id) AS dlq_id", "now() AS failed_timestamp")
+        plan = plan_of(frames.in_even_shares(letters, like=numbers))
+        return int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    cores = spark.sparkContext.defaultParallelism
+    assert shares(6 * cores << 24) == 6 * shares(cores << 24)
+    assert shares(10**9) % cores == 0
+
+
 def test_a_rule_does_not_pay_for_the_readings_of_another(spark, make_tables, monkeypatch):
     monkeypatch.setitem(rule._READINGS, "items", "array(string(raise_error(field.name)))")
     rows = [letter({"event_id": "k"}, dlq_id="a")]
