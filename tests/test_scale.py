@@ -80,6 +80,16 @@ def test_the_shares_of_a_larger_queue_are_more_and_not_larger(spark):
     assert shares(10**9) % cores == 0
 
 
+def test_a_batch_of_one_file_is_decided_on_all_cores(spark, sample, tmp_path):
+    warehouse, tasks = for_reading(spark, str(sample)), set()
+    reader = spark.readStream.schema(warehouse.letters().schema)
+    letters = reader.parquet(str(sample), pathGlobFilter="dead_letters.parquet")
+    placed = decide(letters, warehouse.catalog, warehouse.terms).selectExpr("spark_partition_id()")
+    writer = placed.writeStream.foreachBatch(lambda batch, _: tasks.update(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_a_rule_does_not_pay_for_the_readings_of_another(spark, make_tables, monkeypatch):
     monkeypatch.setitem(rule._READINGS, "items", "array(string(raise_error(field.name)))")
     rows = [letter({"event_id": "k"}, dlq_id="a")]
