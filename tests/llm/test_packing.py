@@ -7,6 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 
 from lettermend.llm import bm25, packing, queries
 from lettermend.llm.support.subwords import Subwords
+from lettermend.llm.support.words import plain_words, split_words
 from tests.llm.corpus import SYLLABLES, documents, numbered, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -51,6 +53,31 @@ def test_encoding_by_stretches_equals_encoding_whole_texts(texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(token_ids, texts))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, *"⺀。İ𠀀"]) | st.text(max_size=2)).map("".join)))
+def test_plain_words_are_those_that_patterns_find_in_whole_texts(texts):
+    texts = pa.array(["sliced off", *texts])[1:]
+    folded = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pN\pM ]+", " ")
+    unspaced = r"([\p{Han}\p{Hiragana}\p{Katakana}])"
+    expected = split_words(pc.replace_substring_regex(folded, unspaced, r" \1 "))
+    actual = plain_words(texts)
+    assert actual.vocabulary == expected.vocabulary
+    assert actual.codes.tolist() == expected.codes.tolist()
+    assert actual.offsets.tolist() == expected.offsets.tolist()
+
+
+def test_patterns_read_no_more_of_a_longer_text(monkeypatch):
+    read = []
+
+    def counted(search):
+        return lambda texts, *more: read.extend(texts.to_pylist()) or search(texts, *more)
+
+    for name in ("match_substring_regex", "replace_substring_regex"):
+        monkeypatch.setattr(pc, name, counted(getattr(pc, name)))
+    assert bm25.Bags.of(pa.array(["Größe, 語語! " * 1000])).counts.sum() == 3000
+    assert len("".join(read)) < 10
+
+
 def test_the_index_gives_bm25_scores():
     texts = [prose(n, 3 * n) for n in range(12)]
     counts = [Counter(text.split()) for text in texts]
