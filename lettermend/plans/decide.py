@@ -42,7 +42,8 @@ def decide(letters: DataFrame, catalog: Catalog, terms: ErrorTerms, *extra: str)
     """
     settings = catalog.settings
     unpacked = recovery.unpack(letters.select(*_CARRIED, *extra), terms)
-    guarded = routing.with_guard(in_even_shares(unpacked, like=letters), terms, settings)
+    shares = _alike_together(in_even_shares(unpacked, like=letters))
+    guarded = routing.with_guard(shares, terms, settings)
     opened = _opened(targets.with_target(guarded, catalog), settings)
     screened = chain.with_suspects(targets.with_fields(opened, catalog), catalog, _IS_DELIVERABLE)
     tried = _tried_directly(screened, catalog).selectExpr(
@@ -86,6 +87,17 @@ def undeliverable_verdict(has_payload: Sql, settings: Settings) -> Sql:
             THEN {verdict(decisions.DISCARD, "'routing_config_validation'", no_target)} END"""
 
 
+def _alike_together(letters: DataFrame) -> DataFrame:
+    """Order each task's letters by their failure. A stream cannot be sorted and stays as it is.
+
+    Letters that failed alike take the same few branches of a very large expression, and a processor
+    runs those faster when they follow one another.
+    """
+    if letters.isStreaming:
+        return letters
+    return letters.sortWithinPartitions("error_type", "table_name", "error_message")
+
+
 def _opened(letters: DataFrame, settings: Settings) -> DataFrame:
     """Add ``payload``, recovered if need be, and ``intact``: whether it was readable as sent."""
     parsed = pin(letters, payload=json_values.members("original_message"))
