@@ -1,5 +1,7 @@
 """Work that a run repeats for every letter, and so must not do more of than it needs."""
 
+from lettermend.operators import targets
+from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
 from lettermend.queries.deployment import for_reading
 from tests.awkward import letter
@@ -14,3 +16,16 @@ def test_letters_that_failed_alike_are_decided_one_after_another(spark, make_tab
     warehouse = for_reading(spark, make_tables(dead_letters=rows).folder)
     outcomes = decide(warehouse.letters(), warehouse.catalog, warehouse.terms).collect()
     assert [outcome.error_type for outcome in outcomes] == sorted(errors)
+
+
+def test_the_conditions_of_rules_are_not_part_of_the_interpreted_fold(spark, make_tables):
+    rows = [letter({"event_id": "k"}, dlq_id=name) for name in ("singled_out", "other")]
+    warehouse = for_reading(spark, make_tables(dead_letters=rows).folder)
+    addressed = targets.addressed(warehouse.letters(), warehouse.catalog)
+    rules = [rule.Rule("dlq_id = 'singled_out'", visits="fields", edit=rule.edit("kept", "'seen'"))]
+    repaired = rule.apply_rules(chain.with_suspects(addressed, warehouse.catalog), rules)
+    noted = repaired.select("dlq_id", "notes")
+    plan = noted._jdf.queryExecution().optimizedPlan().toString()
+    (step,) = (line for line in plan.splitlines() if "singled_out" in line)
+    assert "Project" in step
+    assert dict(noted.collect()) == {"singled_out": ["seen"], "other": []}
