@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from lettermend.functions.field_types import DECIMAL_TYPES
 from lettermend.functions.json_values import is_string
-from lettermend.functions.sql import Sql, let, lit, one_of
+from lettermend.functions.sql import Sql, among, has_item, let, lit
 from lettermend.operators import cells, fanout, validation
 from lettermend.operators.frames import pin
 from lettermend.operators.repair import defaults, hygiene, keys, scalars, shapes
@@ -76,7 +76,7 @@ def _fit_to_schema(catalog: Catalog) -> Rule:
     Decimals are visited even when settled, since reading one from a string always earns a note.
     A string in a text field is passed over, since none of these repairs concerns it.
     """
-    is_doubtful = f"array_contains(doubted, field.name) OR {one_of('field.type', DECIMAL_TYPES)}"
+    is_doubtful = f"{has_item('doubted', 'field.name')} OR {among('field.type', DECIMAL_TYPES)}"
     is_text = f"field.type = 'STRING' AND NOT field.repeated AND {is_string(cells.HELD)}"
     visits = cells.fields_where(f"({is_doubtful}) AND {cells.HELD} <> 'null' AND NOT ({is_text})")
     for_single_values = (

@@ -3,7 +3,7 @@
 from lettermend.functions import field_types, json_values, numeric
 from lettermend.functions.field_types import CHECKED_TYPES, DECIMAL_TYPES
 from lettermend.functions.json_values import NULL, is_container, is_missing, is_string
-from lettermend.functions.sql import Sql, compact, let, one_of
+from lettermend.functions.sql import Sql, among, compact, let
 from lettermend.operators import cells, hints
 from lettermend.operators.cells import HELD, IS_SINGLE_RECORD, fields_where
 from lettermend.operators.repair.rule import Rule, edit, fields_named, note, review_note
@@ -61,7 +61,7 @@ REPAIR_NAMED_RECORD = Rule(
             THEN {edit("kept", _reported("kept_{field}_as_record"))}
         WHEN coalesce(field.type, 'STRING') = 'STRING' AND {is_container("value")}
             THEN {_serialized(_reported("serialized_{field}"))}
-        WHEN field.type NOT IN ('RECORD', 'STRING') AND NOT field.required
+        WHEN NOT {among("field.type", ("RECORD", "STRING"))} AND NOT field.required
             THEN {edit("nulled", _reported("dropped_{field}"), to=NULL)}
         ELSE {edit("kept")} END""",
     reads=("record",),
@@ -73,7 +73,8 @@ RESHAPE = Rule(
     edit=f"""CASE
         WHEN NOT {is_container("value")} THEN NULL
         WHEN field.type = 'STRING' THEN {_serialized(note("serialized_{field}_to_string"))}
-        WHEN cell.kind = 'object' AND field.type IN ('JSON', 'RECORD') THEN {edit("kept")}
+        WHEN cell.kind = 'object' AND {among("field.type", ("JSON", "RECORD"))}
+            THEN {edit("kept")}
         WHEN size(cell.items) = 1 THEN {_flattened(note("flattened_single_item_array_{field}"))}
         WHEN field.required THEN {edit("kept")}
         ELSE {edit("nulled", note("dropped_{cell.kind}_value_for_{field}"), to=NULL)} END""",
@@ -123,7 +124,7 @@ def drop_incomplete_records(catalog: Catalog) -> Rule:
 def _converted_item() -> Sql:
     """`item` as a value of the repeated field's type; null if it cannot be converted."""
     readable = f"""kind = 'string' OR kind = 'boolean' AND field.type = 'BOOL'
-        OR kind = 'number' AND {one_of("field.type", DECIMAL_TYPES)}"""
+        OR kind = 'number' AND {among("field.type", DECIMAL_TYPES)}"""
     coerced = field_types.coerced_text("field.type", json_values.text_of("item"))
     standard_text = f"""coalesce(
         CASE WHEN kind = 'number' AND field.type = 'INT64'
@@ -134,9 +135,9 @@ def _converted_item() -> Sql:
         IF(field.type = 'TIMESTAMP' AND kind <> 'boolean', failed_at, NULL))"""
     converted = f"""CASE
         WHEN kind = 'null' THEN item
-        WHEN {one_of("field.type", CHECKED_TYPES)}
+        WHEN {among("field.type", CHECKED_TYPES)}
             THEN {field_types.typed_value("field.type", standard_text)}
-        WHEN field.type IN ('STRING', 'JSON', 'BYTES') AND kind <> 'string'
+        WHEN {among("field.type", ("STRING", "JSON", "BYTES"))} AND kind <> 'string'
             THEN {json_values.serialized("item")}
         ELSE item END"""
     return let("kind", json_values.kind_of("item"), converted)

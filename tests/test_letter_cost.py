@@ -1,5 +1,6 @@
 """Work that a run repeats for every letter, and so must not do more of than it needs."""
 
+from lettermend.functions.sql import among, one_of
 from lettermend.operators import targets
 from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
@@ -29,3 +30,17 @@ def test_the_conditions_of_rules_are_not_part_of_the_interpreted_fold(spark, mak
     (step,) = (line for line in plan.splitlines() if "singled_out" in line)
     assert "Project" in step
     assert dict(noted.collect()) == {"singled_out": ["seen"], "other": []}
+
+
+def test_among_agrees_with_in(spark):
+    words = ("DATE", "DATETIME", '""')
+    texts = [*words, "TIME", "date", "DATE,DATETIME", ",", "", None]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    answers = frame.selectExpr(among("text", words), one_of("text", words)).collect()
+    assert all(found is expected for found, expected in answers)
+
+
+def test_no_rule_tests_its_fields_with_a_function_that_throws_at_a_match(spark, sample):
+    for one in chain.standard_rules(for_reading(spark, str(sample)).catalog):
+        for_each_field = f"{one.visits} {one.edit}"
+        assert " IN (" not in for_each_field and "array_contains(" not in for_each_field
