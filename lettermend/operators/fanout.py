@@ -31,9 +31,10 @@ def with_choices(
     """Add ``choices``, a map from each expanding field's name to its items."""
     single = "exists(fields, known -> known.name = fanned AND NOT known.repeated)"
     is_list = json_values.is_list("payload[fanned]")
-    listed = f"IF({where} AND {is_list} AND {single}, payload[fanned], NULL)"
-    entry = struct(name="fanned", items=json_values.items(listed, is_value=True))
-    entries = f"transform({constant(fanout_fields, 'array<string>')}, fanned -> {entry})"
+    names = constant(fanout_fields, "array<string>")
+    listed = f"filter({names}, fanned -> {where} AND {is_list} AND {single})"
+    entry = struct(name="fanned", items=json_values.items("payload[fanned]", is_value=True))
+    entries = f"transform({listed}, fanned -> {entry})"
     return pin(letters, choices=f"map_from_entries(filter({entries}, one -> size(one.items) > 1))")
 
 

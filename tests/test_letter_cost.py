@@ -1,13 +1,20 @@
 """Work that a run repeats for every letter, and so must not do more of than it needs."""
 
+from lettermend.functions import json_values
 from lettermend.functions.sql import among, one_of
-from lettermend.operators import targets
+from lettermend.operators import fanout, targets
 from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
 from lettermend.queries.deployment import for_reading
 from tests.awkward import letter
 
 
+def forbid(monkeypatch, module, name, data_type):
+    """Make a builder's expression fail for any row that reaches it."""
+    failing = f"CAST(raise_error('{name} was reached') AS {data_type})"
+    monkeypatch.setattr(module, name, lambda *arguments, **options: failing)
+
+
 def test_letters_that_failed_alike_are_decided_one_after_another(spark, make_tables):
     errors = ["SCHEMA_MISMATCH", "PARTITION_ERROR"] * 3
     rows = [
@@ -44,3 +51,11 @@ def test_no_rule_tests_its_fields_with_a_function_that_throws_at_a_match(spark,
     for one in chain.standard_rules(for_reading(spark, str(sample)).catalog):
         for_each_field = f"{one.visits} {one.edit}"
         assert " IN (" not in for_each_field and "array_contains(" not in for_each_field
+
+
+def test_fan_out_reads_items_only_where_there_is_a_list(spark, make_tables, monkeypatch):
+    rows = [letter({"event_id": "k", "sku": "one"}, dlq_id="a")]
+    warehouse = for_reading(spark, make_tables(dead_letters=rows).folder)
+    addressed = targets.addressed(warehouse.letters(), warehouse.catalog)
+    forbid(monkeypatch, json_values, "items", "array<string>")
+    assert fanout.with_choices(addressed, ("sku", "quantity")).first().choices == {}
