@@ -1,7 +1,11 @@
 """Work that a run repeats for every letter, and so must not do more of than it needs."""
 
+import json
+
+import pytest
+
 from lettermend.functions import json_values
-from lettermend.functions.sql import among, one_of
+from lettermend.functions.sql import among, constant, one_of
 from lettermend.operators import fanout, targets
 from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
@@ -59,3 +63,17 @@ def test_fan_out_reads_items_only_where_there_is_a_list(spark, make_tables, monk
     addressed = targets.addressed(warehouse.letters(), warehouse.catalog)
     forbid(monkeypatch, json_values, "items", "array<string>")
     assert fanout.with_choices(addressed, ("sku", "quantity")).first().choices == {}
+
+
+def test_the_names_of_an_object_are_checked_for_escapes_all_at_once(spark, monkeypatch):
+    all_names = "isnull(assert_true({} = 'ba'))"
+    monkeypatch.setattr(json_values, "matches", lambda text, _: all_names.format(text))
+    written = json_values.object_json("map('b', '1', 'a', NULL)")
+    assert spark.sql(f"SELECT {written}").first()[0] == '{"a":null,"b":1}'
+
+
+@pytest.mark.parametrize("names", [[], ["a_", "a0", "a", "", "B"], ["a!", "a", 'a"', "a b", "é"]])
+def test_members_are_written_in_the_order_of_their_names(spark, names):
+    written = json_values.object_json(constant(dict.fromkeys(names, "1"), "map<string,string>"))
+    expected = json.dumps(dict.fromkeys(sorted(names), 1), separators=",:", ensure_ascii=False)
+    assert spark.sql(f"SELECT {written}").first()[0] == expected
