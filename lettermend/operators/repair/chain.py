@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from lettermend.functions.field_types import DECIMAL_TYPES
 from lettermend.functions.json_values import is_string
 from lettermend.functions.sql import Sql, among, has_item, let, lit
+from lettermend.functions.temporal import STANDARD_TIMESTAMP
+from lettermend.functions.text import matches_whole
 from lettermend.operators import cells, fanout, validation
 from lettermend.operators.frames import pin
 from lettermend.operators.repair import defaults, hygiene, keys, scalars, shapes
@@ -14,6 +16,8 @@ from lettermend.sources.catalog import Catalog
 # Those of a letter's `notes` that keep it from being replayed.
 REVIEW_NOTES = f"filter(notes, one_note -> startswith(one_note, {lit(NEEDS_REVIEW)}))"
 
+_HOLDS_STANDARD_TIME = matches_whole(cells.HELD, f'"{STANDARD_TIMESTAMP}"')
+
 
 def standard_rules(catalog: Catalog) -> tuple[Rule, ...]:
     """The chain: first the repairs that the error calls for, then those that every payload gets."""
@@ -30,7 +34,7 @@ def standard_rules(catalog: Catalog) -> tuple[Rule, ...]:
         hygiene.SLIM_OVERSIZED,
         hygiene.LIMIT_NESTING,
         defaults.REPAIR_PARTITION_COLUMNS,
-        defaults.REPAIR_EVENT_TIME,
+        defaults.REPAIR_EVENT_TIME.limited_to(f"{_HOLDS_STANDARD_TIME} IS NOT TRUE"),
         defaults.BACKFILL_REQUIRED,
         _fit_to_schema(catalog),
         keys.FILL_MERGE_KEY,
@@ -65,8 +69,8 @@ def remaining_errors(catalog: Catalog, strict: Sql = "false") -> Sql:
     values = fanout.CHILD_VALUES if catalog.settings.fanout_fields else f"array({cells.HELD})"
     of_field = f"flatten(transform({values}, checked -> {cells.nodes_of('checked', catalog)}))"
     slimmed = f"array_contains(notes, {hygiene.DROPPED_FOR_SIZE})"
-    kept = cells.fields_where(f"{strict} OR NOT {slimmed}", "suspects")
-    nodes = f"flatten(transform({cells.unsettled(catalog, kept)}, field -> {of_field}))"
+    kept = cells.fields_where(f"{strict} OR NOT {slimmed}", cells.unsettled(catalog, "suspects"))
+    nodes = f"flatten(transform({kept}, field -> {of_field}))"
     return validation.payload_errors(nodes, catalog.settings)
 
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from lettermend.functions import json_values
+from lettermend.functions import field_types, json_values, numeric, temporal
 from lettermend.functions.sql import among, constant, one_of
 from lettermend.operators import fanout, targets
 from lettermend.operators.repair import chain, rule
@@ -77,3 +77,18 @@ def test_members_are_written_in_the_order_of_their_names(spark, names):
     written = json_values.object_json(constant(dict.fromkeys(names, "1"), "map<string,string>"))
     expected = json.dumps(dict.fromkeys(sorted(names), 1), separators=",:", ensure_ascii=False)
     assert spark.sql(f"SELECT {written}").first()[0] == expected
+
+
+def test_plainly_spelled_strings_are_coerced_without_a_search(spark, monkeypatch):
+    forbid(monkeypatch, numeric, "find_number", "string")
+    forbid(monkeypatch, temporal, "clock_text", "string")
+    cases = [
+        ("INT64", " -42 ", "-42"),
+        ("FLOAT64", "10.50", "10.5"),
+        ("DATE", "2024-01-31", "2024-01-31"),
+        ("DATETIME", "2024-01-31T08:00:00.250000", "2024-01-31T08:00:00.250000"),
+        ("TIME", "18:30:00", "18:30:00"),
+    ]
+    frame = spark.createDataFrame(cases, "type string, sent string, standard string")
+    coerced = frame.selectExpr("type", "sent", field_types.coerced_text("type", "sent"))
+    assert coerced.collect() == cases
