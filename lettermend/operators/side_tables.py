@@ -18,6 +18,8 @@ REASON_FAMILY = first_match("coalesce(reason, '')", f"^(?:{AUTOMATIC_PREFIX})?([
 _SENT_BY_REPAIR = f"startswith(discard_reason, {lit(NEEDS_REVIEW)})"
 # On these routes a letter without a message is archived as JSON null.
 _POLICY_ROUTES = "('publish_failed', 'observability', 'decorator', 'manual')"
+# On these routes ``original_json`` is the message as sent, which need not be parsed again.
+_INTACT_ROUTES = "('direct', 'repair')"
 
 
 def archive_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
@@ -28,11 +30,13 @@ def archive_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """
     requested = f"startswith(discard_reason, {lit(MANUAL_PREFIX)})"
     raw_text = json_values.quoted("coalesce(original_message, 'None')")
+    as_sent = json_values.canonical("original_message")
+    if "original_json" in outcomes.columns:
+        as_sent = f"coalesce(IF(route IN {_INTACT_ROUTES}, original_json, NULL), {as_sent})"
     message = f"""CASE
         WHEN isnull(original_message) AND NOT {requested} THEN '{{}}'
         WHEN isnull(original_message) AND route IN {_POLICY_ROUTES} THEN 'null'
-        ELSE coalesce({json_values.canonical("original_message")},
-                      {json_values.wrapped_in(RAW_MESSAGE_NAME, raw_text)}) END"""
+        ELSE coalesce({as_sent}, {json_values.wrapped_in(RAW_MESSAGE_NAME, raw_text)}) END"""
     table = "table_name"
     if "payload" in outcomes.columns:
         message = f"IF({_SENT_BY_REPAIR}, {PAYLOAD_JSON}, {message})"

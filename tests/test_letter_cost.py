@@ -6,7 +6,7 @@ import pytest
 
 from lettermend.functions import field_types, json_values, numeric, temporal
 from lettermend.functions.sql import among, constant, one_of
-from lettermend.operators import fanout, targets
+from lettermend.operators import fanout, side_tables, targets
 from lettermend.operators.repair import chain, rule
 from lettermend.plans.decide import decide
 from lettermend.queries.deployment import for_reading
@@ -92,3 +92,22 @@ def test_plainly_spelled_strings_are_coerced_without_a_search(spark, monkeypatch
     frame = spark.createDataFrame(cases, "type string, sent string, standard string")
     coerced = frame.selectExpr("type", "sent", field_types.coerced_text("type", "sent"))
     assert coerced.collect() == cases
+
+
+def test_a_letter_that_fails_validation_is_archived_without_a_second_parse(
+    spark, make_tables, monkeypatch
+):
+    rows = [letter({"sku": "one", "event_id": "k"}, dlq_id="a", error_type="VALIDATION_ERROR")]
+    warehouse = for_reading(spark, make_tables(dead_letters=rows).folder)
+    outcomes = decide(warehouse.letters(), warehouse.catalog, warehouse.terms)
+    forbid(monkeypatch, json_values, "canonical", "string")
+    (archived,) = side_tables.archive_rows(outcomes, warehouse.settings).collect()
+    assert archived.fixed_message == '{"event_id":"k","sku":"one"}'
+
+
+def test_every_way_to_start_a_json_text_reaches_the_parser(spark):
+    sound = ["{}", "[]", '""', "true", "false", "null", "-1", *"0123456789"]
+    sound += [space + "1" for space in " \t\n\r"]
+    frame = spark.createDataFrame([(text,) for text in (*sound, "", "x", "+1", None)], "t string")
+    answers = frame.selectExpr("t", json_values.is_json("t")).collect()
+    assert [text for text, is_json in answers if is_json] == sound
