@@ -1,8 +1,10 @@
 """The attention model is a proper causal distribution, learns, and has an exact baseline."""
 
 import math
+import tracemalloc
 import zlib
 from dataclasses import replace
+from functools import partial
 
 import duckdb
 import numpy as np
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from lettermend.llm import queries
 from lettermend.llm.attention import Architecture, Layers, Network, Vocabulary, Windows
-from lettermend.llm.lm_scoring import Schedule, score_documents
+from lettermend.llm.lm_scoring import Schedule, _count_ids, score_documents
+from lettermend.llm.support.workers import sum_vectors
 from tests.llm.corpus import DOCUMENTS, documents, numbered, odd_rows, prose
 from tests.support import rows_of
 
@@ -77,6 +80,54 @@ def test_a_score_does_not_depend_on_the_other_texts_of_a_batch(network):
     assert network.log10_probabilities(ids, offsets) == pytest.approx(alone)
 
 
+@pytest.mark.parametrize("sizes", [TINY, replace(TINY, width=3)])
+def test_batches_of_any_size_give_what_their_windows_give_alone(network, sizes):
+    random = np.random.default_rng(4)
+    network = Network.untrained(sizes, network.vocabulary)
+    network = replace(network, weights=random.normal(0, 0.6, len(network.weights)))
+    reused = Layers(network)
+    for windows in (3, 300, 129):
+        tokens = random.integers(len(network.vocabulary.counts), size=(windows, sizes.window + 1))
+        targets = tokens[:, -sizes.stride :]
+        batch = tokens[:, :-1], targets, random.random(targets.shape) < 0.8
+        together, apart = np.zeros((2, len(network.weights)))
+        alone = np.concatenate(
+            [
+                Layers(network).run(*(array[n : n + 1] for array in batch), network.parts(apart))
+                for n in range(windows)
+            ]
+        )
+        assert reused.run(*batch) == pytest.approx(alone)
+        assert reused.run(*batch, network.parts(together)) == pytest.approx(alone)
+        assert together == pytest.approx(apart)
+
+
+@pytest.mark.parametrize("learning", [True, False])
+def test_a_batch_reuses_the_memory_of_the_one_before(learning):
+    sizes = Architecture()
+    network = Network.untrained(sizes, Vocabulary.of(np.arange(1000), texts=3))
+    tokens = np.random.default_rng(5).integers(1000, size=(512, sizes.window + 1))
+    targets = tokens[:, -sizes.stride :]
+    gradient = network.parts(np.zeros_like(network.weights)) if learning else None
+    layers, batch = Layers(network), (tokens[:, :-1], targets, targets >= 0, gradient)
+    layers.run(*batch)
+    tracemalloc.start()
+    try:
+        layers.run(*batch)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 << 20
+
+
+@pytest.mark.parametrize("cells_per_row", [1, 32])
+def test_vectors_sum_exactly_in_rows_of_any_width(spark, cells_per_row):
+    ids = [0, 1, 1, 31, 99]
+    texts = spark.range(9, numPartitions=3).select(F.lit(bytes(ids)))
+    total = sum_vectors(texts, partial(_count_ids, 100, np.uint8), 100, cells_per_row)
+    assert total.tolist() == [9 * ids.count(n) for n in range(100)]
+
+
 def test_the_baseline_matches_sql(spark, tmp_path):
     texts = [prose(n, 20 + n).title() for n in range(40)] + [row["text"] for row in odd_rows()]
     table = pa.Table.from_pylist(numbered([*texts, "x" * 5000, "x" * 5001]), DOCUMENTS)
